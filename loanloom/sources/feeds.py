@@ -13,10 +13,6 @@ from loanloom.sources.files import Folder
 from loanloom.workspace import concurrently
 
 
-def _is_parquet(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
-
-
 class Feeds:
     """Where the delivered tables lie, and how to read them.
 
@@ -48,10 +44,7 @@ class Feeds:
     def read(self, feed: Feed) -> DataFrame:
         """A feed as text. Declared columns are found by name in any order and case; others pass through."""
         location = self.location(feed.delivered_as)
-        if _is_parquet(location):
-            delivered = self.spark.read.parquet(location)
-        else:
-            delivered = self.spark.read.options(**self._csv_options).csv(location)
+        delivered = self.spark.read.load(location, **self._format(location))
         text = delivered.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in delivered.columns))
         return conform(text, feed.raw)
 
@@ -60,29 +53,35 @@ class Feeds:
 
     def resends(self) -> DataFrame:
         """Loan rows delivered after their extract: missed rows, corrections and withdrawals."""
-        return self._open(self.spark.read, "loan_resends", LOAN_RESENDS)
+        return self._read_declared("loan_resends", LOAN_RESENDS)
 
     def outcomes(self) -> DataFrame:
         """Whether each labelled loan was written off in the end."""
-        return self._open(self.spark.read, "loan_outcomes", LOAN_OUTCOMES)
+        return self._read_declared("loan_outcomes", LOAN_OUTCOMES)
 
     def attribute_lines(self) -> DataFrame:
         """The branches' attribute files, line by line."""
-        return self._open(self.spark.read, "attribute_csv_lines", LANDED_LINES)
+        return self._read_declared("attribute_csv_lines", LANDED_LINES)
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """A feed's files as they arrive, with its declared columns."""
-        return self._open(self._stream_reader(files_per_batch), feed.delivered_as, feed.raw)
+        return self._stream_declared(feed.delivered_as, feed.raw, files_per_batch)
 
     def stream_resends(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._open(self._stream_reader(files_per_batch), "loan_resends", LOAN_RESENDS)
-
-    def _stream_reader(self, files_per_batch: int | None):
-        reader = self.spark.readStream
-        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-    def _open(self, reader, table: str, schema: Schema) -> DataFrame:
-        location, declared = self.location(table), reader.schema(ddl(schema))
-        if _is_parquet(location):
-            return declared.parquet(location)
-        return declared.options(**self._csv_options).csv(location)
+        return self._stream_declared("loan_resends", LOAN_RESENDS, files_per_batch)
+
+    def _format(self, location: str) -> dict[str, str]:
+        is_parquet = location.rstrip("/").endswith(".parquet")
+        return {"format": "parquet"} if is_parquet else {"format": "csv", **self._csv_options}
+
+    def _read_declared(self, table: str, schema: Schema) -> DataFrame:
+        location = self.location(table)
+        return self.spark.read.load(location, schema=ddl(schema), **self._format(location))
+
+    def _stream_declared(self, table: str, schema: Schema, files_per_batch: int | None) -> DataFrame:
+        location = self.location(table).rstrip("/")
+        options = self._format(location) | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
+        parent, _, name = location.rpartition("/")
+        # A stream watches a folder or a pattern, so a lone file is named by a pattern that matches only itself.
+        watched = f"{parent or '.'}/{{{name}}}" if Folder(self.spark, parent or ".").holds_file(name) else location
+        return self.spark.readStream.load(watched, schema=ddl(schema), **options)

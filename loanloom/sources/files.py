@@ -23,6 +23,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 
+    def holds_file(self, name: str) -> bool:
+        return self._system.isFile(self._hadoop_path(self / name))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         depth = pattern.count("/") + 1
