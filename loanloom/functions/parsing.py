@@ -13,7 +13,8 @@ def _padded(pattern: str) -> str:
     return rf"r'\A{_PADDING}{pattern}{_PADDING}\z'"
 
 
-_SHORT_INT = r"r'\A-?[0-9]{1,9}\z'"
+_SHORT_INT = r"r'\A-?[0-9]{1,9}+\z'"
+_SHORT_DECIMAL = r"r'\A-?[0-9]{1,30}+(?:\.[0-9]*+)?+\z'"
 _INT = _padded(r"([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?")
 _FLOAT = _padded(r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 _DATE = _padded(r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: 00:00:00)?")
@@ -32,7 +33,8 @@ def as_int(text: str) -> str:
 def as_float(text: str) -> str:
     """The nearest 32-bit float to a decimal or scientific number, if that is finite."""
     number = f"try_cast({text} AS float)"
-    return f"CASE WHEN {text} RLIKE {_FLOAT} AND abs({number}) < float('inf') THEN {number} END"
+    is_finite = f"{text} RLIKE {_FLOAT} AND abs({number}) < float('inf')"
+    return f"CASE WHEN {text} RLIKE {_SHORT_DECIMAL} OR ({is_finite}) THEN {number} END"
 
 
 def as_date(text: str) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame
 
 from loanloom.functions.cleaning import null_if_empty
@@ -10,11 +13,32 @@ from loanloom.schemas import quoted
 from loanloom.snapshots import Snapshots, in_snapshots
 
 
-def empty_text_as_null(raw: DataFrame) -> DataFrame:
+def _text_columns(raw: DataFrame) -> dict[str, str]:
     """CSV cannot tell empty text from null, so the two mean the same whatever format a feed came in."""
-    return raw.selectExpr(
-        *(f"{null_if_empty(quoted(name))} AS {quoted(name)}" if kind == "string" else quoted(name) for name, kind in raw.dtypes)
-    )
+    return {name: null_if_empty(quoted(name)) if kind == "string" else quoted(name) for name, kind in raw.dtypes}
+
+
+def _project(frame: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return frame.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+
+
+def empty_text_as_null(raw: DataFrame) -> DataFrame:
+    return _project(raw, _text_columns(raw))
+
+
+def _dated_on(snapshots: Snapshots) -> str:
+    """SQL predicate on the raw date text.
+
+    Its first half is a test for substrings, which Parquet takes over to skip the row groups of other months. In the
+    second, only unusual spellings have to be parsed.
+    """
+    days = sorted({snapshot.isoformat() for snapshot in snapshots})
+    if not days:
+        return "false"
+    stems = (commonprefix(list(year)) for _, year in groupby(days, key=lambda day: day[:4]))
+    nearby = " OR ".join(f"contains(snapshot_date, '{stem}')" for stem in stems)
+    written_plainly = f"snapshot_date IN ({', '.join(map(repr, days))})"
+    return f"({nearby}) AND ({written_plainly} OR {in_snapshots(snapshots, as_date('snapshot_date'))})"
 
 
 def slice_feed(raw: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -22,7 +46,6 @@ def slice_feed(raw: DataFrame, snapshots: Snapshots) -> DataFrame:
 
     Rows of other days belong to no snapshot, and neither do those with a missing or malformed date.
     """
-    dated = raw.selectExpr(
-        *(f"{as_date(name)} AS snapshot_date" if name == "snapshot_date" else quoted(name) for name in raw.columns)
-    )
-    return empty_text_as_null(dated.where(in_snapshots(snapshots)))
+    columns = _text_columns(raw)
+    columns["snapshot_date"] = f"try_cast({columns['snapshot_date']} AS date)"
+    return _project(raw.where(_dated_on(snapshots)), columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.arithmetic import month_number, ratio
 from loanloom.functions.cleaning import floor_at_zero, keep_only, null_if_matches, null_outside, remove
 from loanloom.functions.parsing import as_int, as_months, as_type
-from loanloom.operators.frames import aggregate, conform, rewrite
+from loanloom.operators.frames import aggregate, conform, rewrite, rewrite_wide
 from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, COUNTERS, FINANCIALS, LOANS, Feed
 
 
@@ -55,7 +55,7 @@ def _readers(feed: Feed) -> dict[str, str]:
 
 def clean_loans(bronze: DataFrame) -> DataFrame:
     """Type the loan rows, count a missing number as 0, and derive the delinquency columns."""
-    typed = rewrite(conform(bronze, LOANS.bronze), _readers(LOANS))
+    typed = rewrite_wide(conform(bronze, LOANS.bronze), _readers(LOANS))
     numbers = [name for name, kind in LOANS.types.items() if kind in ("int", "float")]
     return add_delinquency(typed.fillna(0, numbers))
 
@@ -81,7 +81,7 @@ def clean_clickstream(bronze: DataFrame) -> DataFrame:
 
     The total is null if any counter is unknown or the sum overflows, and such a row counts as inactive.
     """
-    typed = rewrite(conform(bronze, CLICKSTREAM.bronze), _readers(CLICKSTREAM))
+    typed = rewrite_wide(conform(bronze, CLICKSTREAM.bronze), _readers(CLICKSTREAM))
     floored = rewrite(typed, {name: floor_at_zero(name) for name in COUNTERS})
     totalled = rewrite(floored, {"total_clicks": f"try_cast(0L + {' + '.join(COUNTERS)} AS int)"})
     return conform(rewrite(totalled, {"is_active": "IF(total_clicks > 0, 1, 0)"}), CLICKSTREAM.silver)
@@ -153,4 +153,5 @@ def clean_financials(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -
         "credit_mix": null_if_matches("credit_mix", "_+"),
         "payment_behaviour": null_if_matches("payment_behaviour", f" *|[0-9]+|.{{{rules.max_behaviour_length + 1},}}"),
     }
-    return rewrite(rewrite(rewrite(conform(bronze, FINANCIALS.bronze), stripping), readers), limits)
+    stripped = rewrite_wide(conform(bronze, FINANCIALS.bronze), stripping)
+    return rewrite(rewrite_wide(stripped, readers), limits)

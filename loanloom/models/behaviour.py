@@ -42,8 +42,11 @@ class Segments:
 
     @classmethod
     def fit(cls, points: DataFrame, segments: int = 6, seed: int = 7) -> Segments:
-        if points.isEmpty():
-            return cls([[0.0] * len(COUNTERS)])
+        """MLlib needs two different points. With fewer, there is a single segment."""
+        point = f"array({', '.join(COUNTERS)})"
+        least, greatest = points.selectExpr(f"min({point})", f"max({point})").first()
+        if least == greatest:
+            return cls([[float(value) for value in least or [0] * len(COUNTERS)]])
         vectors = points.select(array_to_vector(F.array(*COUNTERS)).alias("features"))
         # Counters are whole numbers, so centres that move by less than a tenth have settled.
         fitted = KMeans(k=segments, seed=seed, maxIter=200, tol=0.1).fit(vectors)

@@ -40,6 +40,15 @@ def rewrite(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def rewrite_wide(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``rewrite`` for many long expressions.
+
+    Spark would inline them all into one method, too large for the JVM to compile, which then runs at less than half
+    the speed. An expression that is named twice is computed once, in a method of its own.
+    """
+    return rewrite(frame, {name: f"greatest({value}, {value})" for name, value in expressions.items()})
+
+
 def aggregate(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Group by ``keys`` and compute named SQL aggregates."""
     return frame.groupBy(*keys).agg(*(F.expr(f"{measure} AS {quoted(name)}") for name, measure in measures.items()))

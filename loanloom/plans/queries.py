@@ -1,4 +1,7 @@
-"""The store's jobs, run from the feeds in ``data_dir`` against tables in the shared scratch folder."""
+"""The store's jobs, run from the feeds in ``data_dir``.
+
+Stores are built in the shared scratch folder, and so are merged tables unless ``output_dir`` names their place.
+"""
 
 from __future__ import annotations
 
@@ -71,9 +74,11 @@ def rerun_late_months(spark: SparkSession, data_dir: str, snapshots: Snapshots =
     return store.gold.read().selectExpr(*GOLD_DIGEST, f"{in_snapshots(rerun)} AS rerun")
 
 
-def loan_upsert(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def loan_upsert(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Store the loan book, merge late, corrected and withdrawn rows into it, and read it back."""
-    loans = CorrectedLoans(spark, scratch_folder(spark, "corrected-loans"))
+    loans = CorrectedLoans(spark, output_dir or scratch_folder(spark, "corrected-loans"))
     loans.start_from(open_layers(spark, data_dir, snapshots).loan_book(), snapshots)
     loans.merge(Feeds(spark, data_dir).resends(), snapshots)
     return loans.read()
@@ -87,18 +92,22 @@ def gold_restatement_diff(spark: SparkSession, data_dir: str, snapshots: Snapsho
     return restated_features(layers.loan_book(), decided, others)
 
 
-def latest_features_upsert(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def latest_features_upsert(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Fill a serving table year by year, newest first, so that current customers are served soonest."""
-    serving = LatestFeatures(spark, scratch_folder(spark, "latest-features"))
+    serving = LatestFeatures(spark, output_dir or scratch_folder(spark, "latest-features"))
     with cached(open_layers(spark, data_dir, snapshots).gold().selectExpr(*SERVED)) as gold:
         for year in reversed(_by_year(snapshots)):
             serving.merge(gold.where(in_snapshots(year)))
     return serving.read()
 
 
-def attribute_history(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def attribute_history(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Build the history of names, SSNs and occupations by merging one year of snapshots after another."""
-    history = AttributeHistory(spark, scratch_folder(spark, "attribute-history"))
+    history = AttributeHistory(spark, output_dir or scratch_folder(spark, "attribute-history"))
     for year in _by_year(snapshots):
         history.merge(open_layers(spark, data_dir, year).silver(ATTRIBUTES))
     return history.read()

@@ -54,10 +54,10 @@ def feature_information_value(
 
 
 def approx_distinct_borrowers(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
 ) -> DataFrame:
     """Estimated borrowers per month and over the trailing year, from sketches stored per month."""
-    stored = sketches.BorrowerSketches(spark, scratch_folder(spark, "borrower-sketches"))
+    stored = sketches.BorrowerSketches(spark, output_dir or scratch_folder(spark, "borrower-sketches"))
     stored.update(open_layers(spark, data_dir, snapshots).silver(LOANS), snapshots)
     return stored.monthly(snapshots)
 

@@ -75,7 +75,9 @@ def heavy_hitters(table: DataFrame, column: str, share: float = 0.0045) -> DataF
     filled = table.where(f"{column} != ''").selectExpr(column, "spark_partition_id() % 256 AS merger")
     accumulated = {"n": "count(*)", "sketch": f"approx_top_k_accumulate({column}, {tracked})"}
     combined = {"total_rows": "sum(n)", "sketch": f"approx_top_k_combine(sketch, {tracked})"}
-    merged = aggregate(aggregate(filled, ["merger"], accumulated), [], combined).where("total_rows > 0")
+    # Grouped by a constant, so that no rows give no sketch at all instead of one that cannot be read.
+    partial = rewrite(aggregate(filled, ["merger"], accumulated), {"everything": "true"})
+    merged = aggregate(partial, ["everything"], combined)
     frequent = f"inline(approx_top_k_estimate(sketch, {candidates})) AS ({column}, estimated_rows)"
     return merged.selectExpr(frequent, "total_rows").where(f"estimated_rows >= {share} * total_rows")
 

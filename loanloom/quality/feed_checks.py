@@ -28,12 +28,12 @@ def rejected_rows(raw: DataFrame, snapshots: Snapshots) -> DataFrame:
     return rewrite(left_out, {"reason": reason}).drop("parsed_date")
 
 
-def quarantine_rejects(raw: Tables, snapshots: Snapshots, folder: str) -> DataFrame:
-    """Replace each feed's quarantine, ``<folder>/<feed>``, with its rejected rows, and list them by id and raw date."""
+def quarantine_rejects(raw: Tables, snapshots: Snapshots, output_dir: str) -> DataFrame:
+    """Replace each feed's quarantine, ``<output_dir>/rejected_<feed>``, and list its rows by id and raw date."""
     spark = next(iter(raw.values())).sparkSession
 
     def quarantine(feed: Feed) -> DataFrame:
-        rejected, path = rejected_rows(raw[feed], snapshots), f"{folder}/{feed.name}"
+        rejected, path = rejected_rows(raw[feed], snapshots), f"{output_dir}/rejected_{feed.name}"
         rejected.write.mode("overwrite").parquet(path)
         loan_id = "loan_id" if "loan_id" in feed.types else "string(NULL) AS loan_id"
         listed = (f"'{feed.name}' AS source", "reason", "customer_id", loan_id, "snapshot_date AS raw_date")

@@ -1,4 +1,7 @@
-"""Quality reports over a folder of feeds or a store. Quarantines and side tables go to the shared scratch folder."""
+"""Quality reports over a folder of feeds or a store.
+
+Quarantines and side tables are written under ``output_dir``, or in the shared scratch folder if there is none.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +16,10 @@ from loanloom.sources.feeds import Feeds
 from loanloom.workspace import scratch_folder
 
 
-def csv_attribute_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_attribute_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the branches' attribute files, read by each file's header, with unreadable lines set aside."""
     lines = Feeds(spark, data_dir).attribute_lines()
-    return landed_csv.load_lines(lines, list(ATTRIBUTES.types), scratch_folder(spark, "line-quarantine"))
+    return landed_csv.load_lines(lines, list(ATTRIBUTES.types), output_dir or scratch_folder(spark, "lines"))
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +27,12 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_csv.validate_files(Feeds(spark, data_dir).attribute_lines(), list(ATTRIBUTES.types))
 
 
-def snapshot_rejects(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def snapshot_rejects(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """The feed rows that land in no snapshot, quarantined with the reason."""
     raw = Feeds(spark, data_dir).read_all()
-    return feed_checks.quarantine_rejects(raw, snapshots, scratch_folder(spark, "rejects"))
+    return feed_checks.quarantine_rejects(raw, snapshots, output_dir or scratch_folder(spark, "rejects"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
@@ -71,10 +76,12 @@ def gold_loan_choice_audit(spark: SparkSession, data_dir: str, snapshots: Snapsh
     return coverage.hidden_loans(layers.gold(), layers.loan_book())
 
 
-def gold_validation(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def gold_validation(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """The violations of each basic rule per month, with the offenders written to a side table."""
     gold = open_layers(spark, data_dir, snapshots).gold()
-    return validation.validate_gold(gold, snapshots, scratch_folder(spark, "violations"))
+    return validation.validate_gold(gold, snapshots, output_dir or scratch_folder(spark, "validation"))
 
 
 def loan_snapshot_gaps(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:

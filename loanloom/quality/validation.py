@@ -35,9 +35,9 @@ class BrokenKeyError(ValueError):
 
 
 def validate_gold(
-    gold: DataFrame, snapshots: Snapshots, violations_path: str, rules: Mapping[str, str] = GOLD_RULES
+    gold: DataFrame, snapshots: Snapshots, output_dir: str, rules: Mapping[str, str] = GOLD_RULES
 ) -> DataFrame:
-    """Count the violations of each rule per snapshot, and write each one's key and rule to ``violations_path``.
+    """Count the violations of each rule per snapshot, and write each one's key and rule to ``<output_dir>/violations``.
 
     A repeated or null key is no mere violation, since every reader relies on the key: it raises ``BrokenKeyError``.
     """
@@ -55,7 +55,7 @@ def validate_gold(
             raise BrokenKeyError(f"repeated or null keys per snapshot: {broken}")
 
         offenders = checked.unpivot(list(CUSTOMER_MONTH), None, "rule_name", "is_broken").where("is_broken")
-        offenders.drop("is_broken").write.mode("overwrite").parquet(violations_path)
+        offenders.drop("is_broken").write.mode("overwrite").parquet(f"{output_dir}/violations")
 
     report = []
     for snapshot in snapshots:

@@ -10,6 +10,7 @@ from loanloom.operators.frames import conform
 from loanloom.schemas import FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, Feed, Schema, ddl, quoted
 from loanloom.sources.csv_dialect import CSV_OPTIONS
 from loanloom.sources.files import Folder
+from loanloom.sources.landed_csv import read_lines
 from loanloom.workspace import concurrently
 
 
@@ -17,8 +18,8 @@ class Feeds:
     """Where the delivered tables lie, and how to read them.
 
     ``locations`` maps a table's delivered name, such as ``loan_daily``, to a file or a folder of files. Other tables
-    are looked for in ``folder``, as ``<name>.parquet`` or ``<name>.csv``. A location that does not end in ``.parquet``
-    is CSV. Set ``multiline`` if CSV fields can hold line breaks; each file is then read by a single task.
+    are looked for in ``folder``, as ``<name>.parquet``, ``<name>.csv`` or ``<name>``. A location that does not end in
+    ``.parquet`` is CSV. Set ``multiline`` if CSV fields can hold line breaks; each file is then read by a single task.
     """
 
     def __init__(
@@ -36,7 +37,7 @@ class Feeds:
     def location(self, table: str) -> str:
         if table in self._locations:
             return str(self._locations[table])
-        for name in (f"{table}.parquet", f"{table}.csv"):
+        for name in (f"{table}.parquet", f"{table}.csv", table):
             if self._folder and self._folder.exists(name):
                 return self._folder / name
         raise FileNotFoundError(f"no location for {table}" + (f" in {self._folder.path}" if self._folder else ""))
@@ -60,7 +61,10 @@ class Feeds:
         return self._read_declared("loan_outcomes", LOAN_OUTCOMES)
 
     def attribute_lines(self) -> DataFrame:
-        """The branches' attribute files, line by line."""
+        """The branches' attribute files line by line, from a Parquet table of their lines or a folder of the files."""
+        location = self.location("attribute_csv_lines")
+        if self._format(location)["format"] == "csv":
+            return read_lines(self.spark, location)
         return self._read_declared("attribute_csv_lines", LANDED_LINES)
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:

@@ -79,13 +79,13 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rewrite(rewrite(split, picked), values).drop("places", "fields")
 
 
-def load_lines(lines: DataFrame, columns: Sequence[str], quarantine: str) -> DataFrame:
-    """The readable records. Broken lines and all lines of rejected files go to a Parquet table at ``quarantine``."""
+def load_lines(lines: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:
+    """The readable records. Broken lines and all lines of rejected files go to ``<output_dir>/quarantined_lines``."""
     parsed = parse_lines(lines, columns)
     bad_lines = parsed.where("reason IN ('rejected_file', 'broken_line')").select(*lines.columns, "reason")
     bad_headers = _with_header_checks(lines.where("line_no = 1"), columns).where("NOT accepted")
     set_aside = bad_lines.unionByName(bad_headers.selectExpr(*lines.columns, "'rejected_file' AS reason"))
-    set_aside.write.mode("overwrite").parquet(quarantine)
+    set_aside.write.mode("overwrite").parquet(f"{output_dir}/quarantined_lines")
     return parsed.where("reason IS NULL").select("file_name", "line_no", *columns)
 
 

@@ -1,4 +1,8 @@
-"""Each stream run until it has read all the files now in ``data_dir``, and its stored table afterwards."""
+"""Each stream run until it has read all the files now in ``data_dir``, and its stored table afterwards.
+
+Given the ``output_dir`` of an earlier run, a stream reads only the files that have arrived since. Without one it starts
+afresh in the shared scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -17,51 +21,68 @@ def _caught_up(job, source, snapshots: Snapshots) -> DataFrame:
     return job.read()
 
 
-def stream_silver_loans(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_silver_loans(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Loan rows cleaned as they arrive and appended to a silver table."""
-    job = layers.StreamedSilverLoans(spark, scratch_folder(spark, "streamed-loans"))
+    job = layers.StreamedSilverLoans(spark, output_dir or scratch_folder(spark, "streamed-loans"))
     return _caught_up(job, Feeds(spark, data_dir).stream(LOANS), snapshots)
 
 
-def stream_silver_attributes(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_silver_attributes(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Attribute rows cleaned as they arrive, with filled ages revised whenever late rows move a month's mean."""
-    job = layers.StreamedSilverAttributes(spark, scratch_folder(spark, "streamed-attributes"))
+    job = layers.StreamedSilverAttributes(spark, output_dir or scratch_folder(spark, "streamed-attributes"))
     return _caught_up(job, Feeds(spark, data_dir).stream(ATTRIBUTES), snapshots)
 
 
-def stream_gold_features(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_gold_features(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """The feature store kept current from four independent streams."""
-    feeds, job = Feeds(spark, data_dir), layers.StreamedGold(spark, scratch_folder(spark, "streamed-gold"))
+    feeds = Feeds(spark, data_dir)
+    job = layers.StreamedGold(spark, output_dir or scratch_folder(spark, "streamed-gold"))
     return _caught_up(job, {feed: feeds.stream(feed) for feed in FEEDS}, snapshots).selectExpr(*GOLD_DIGEST)
 
 
-def stream_loan_upsert(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_loan_upsert(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """The stored loan book, with corrections and withdrawals applied as they are delivered."""
-    job = layers.StreamedCorrections(spark, scratch_folder(spark, "streamed-corrections"))
+    job = layers.StreamedCorrections(spark, output_dir or scratch_folder(spark, "streamed-corrections"))
     job.start_from(open_layers(spark, data_dir, snapshots).loan_book(), snapshots)
     corrected = _caught_up(job, Feeds(spark, data_dir).stream_resends(), snapshots)
     return corrected.select(*LOAN_MONTH, "customer_id", "paid_amt", "overdue_amt", "balance", "dpd", "resend_id")
 
 
-def stream_monthly_activity(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_monthly_activity(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Running monthly totals of web activity and incomplete rows."""
-    job = monitors.MonthlyActivity(spark, scratch_folder(spark, "monthly-activity"))
+    job = monitors.MonthlyActivity(spark, output_dir or scratch_folder(spark, "monthly-activity"))
     return _caught_up(job, Feeds(spark, data_dir).stream(CLICKSTREAM), snapshots)
 
 
-def stream_loan_status(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_loan_status(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """Each loan's latest position and worst arrears, kept current while its rows arrive out of order."""
-    job = monitors.LoanStatus(spark, scratch_folder(spark, "loan-status"))
+    job = monitors.LoanStatus(spark, output_dir or scratch_folder(spark, "loan-status"))
     return _caught_up(job, Feeds(spark, data_dir).stream(LOANS), snapshots)
 
 
-def stream_arrears_alerts(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_arrears_alerts(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """One alert per loan when it first reaches 30, 60 and 90 days past due."""
-    job = monitors.ArrearsAlerts(spark, scratch_folder(spark, "arrears-alerts"))
+    job = monitors.ArrearsAlerts(spark, output_dir or scratch_folder(spark, "arrears-alerts"))
     return _caught_up(job, Feeds(spark, data_dir).stream(LOANS), snapshots)
 
 
-def stream_resend_windows(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def stream_resend_windows(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
     """How many late loan rows arrive each day for each month, and how late they are."""
-    job = monitors.ResendArrivals(spark, scratch_folder(spark, "resend-arrivals"))
+    job = monitors.ResendArrivals(spark, output_dir or scratch_folder(spark, "resend-arrivals"))
     return _caught_up(job, Feeds(spark, data_dir).stream_resends(), snapshots)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -48,6 +49,17 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_csv_feeds(folder, tables):
+    """Write the four feeds as CSV, with their headers capitalised as source systems tend to."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for feed in FEEDS:
+        with open(Path(folder) / f"{feed.delivered_as}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
+            writer.writerow(name.title() for name in feed.raw)
+            writer.writerows([row.get(name) for name in feed.raw] for row in tables[feed.delivered_as])
+    return str(folder)
+
+
 def database(folder):
     """DuckDB, with a view of each delivered table in ``folder``."""
     connection = duckdb.connect()
