@@ -49,6 +49,16 @@ def as_type(text: str, kind: str) -> str:
     return {"int": as_int, "float": as_float, "date": as_date}[kind](text)
 
 
+def narrowest_type(text: str) -> str:
+    """The first of ``null``, ``int``, ``float``, ``date`` and ``text`` that fits. An int has no decimal point here."""
+    return f"""
+        CASE WHEN {text} IS NULL THEN 'null'
+             WHEN NOT contains({text}, '.') AND ({text} RLIKE {_SHORT_INT} OR {as_int(text)} IS NOT NULL) THEN 'int'
+             WHEN {text} RLIKE {_SHORT_DECIMAL} OR {as_float(text)} IS NOT NULL THEN 'float'
+             WHEN {as_date(text)} IS NOT NULL THEN 'date'
+             ELSE 'text' END"""
+
+
 def as_months(text: str) -> str:
     """A length of time in months, from a count of months, ``9 years`` or ``9 years 4 months``."""
     years, months = (f"int(concat('0', regexp_extract({text}, {_WORDED_MONTHS}, {group})))" for group in (1, 2))

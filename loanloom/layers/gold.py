@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from loanloom.layers.silver import add_delinquency
 from loanloom.operators.frames import conform
+from loanloom.operators.joins import likely_matches
 from loanloom.operators.top_rows import top_rows
-from loanloom.schemas import CUSTOMER_MONTH, FEEDS, GOLD, LOAN_MONTH, LOANS, Feed
+from loanloom.schemas import CLICKSTREAM, CUSTOMER_MONTH, FEEDS, FINANCIALS, GOLD, LOAN_MONTH, LOANS, Feed
 
 
 def customer_months(silver: DataFrame) -> DataFrame:
@@ -22,6 +23,16 @@ def customer_months(silver: DataFrame) -> DataFrame:
     return top_rows(silver.where("customer_id IS NOT NULL"), CUSTOMER_MONTH)
 
 
+def candidates(tables: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+    """Bronze or silver tables without most of the rows that cannot reach gold.
+
+    Financials exist only for the months of applications, so their keys weed out nine in ten loan and web rows before
+    those are parsed, sorted or shuffled. Attributes stay whole, because all of them count towards the mean age.
+    """
+    dense = (LOANS, CLICKSTREAM)
+    return {**tables, **{feed: likely_matches(tables[feed], tables[FINANCIALS], CUSTOMER_MONTH) for feed in dense}}
+
+
 def feature_store(silver: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row for each customer and snapshot that all four silver tables hold; nothing carries over between months.
 

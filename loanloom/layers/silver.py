@@ -81,8 +81,9 @@ def clean_clickstream(bronze: DataFrame) -> DataFrame:
 
     The total is null if any counter is unknown or the sum overflows, and such a row counts as inactive.
     """
-    typed = rewrite_wide(conform(bronze, CLICKSTREAM.bronze), _readers(CLICKSTREAM))
-    floored = rewrite(typed, {name: floor_at_zero(name) for name in COUNTERS})
+    # This floor keeps null, and names each reader twice for the reason given at ``rewrite_wide``.
+    floors = {name: f"greatest({number}, 0 * {number})" for name, number in _readers(CLICKSTREAM).items()}
+    floored = rewrite(conform(bronze, CLICKSTREAM.bronze), floors)
     totalled = rewrite(floored, {"total_clicks": f"try_cast(0L + {' + '.join(COUNTERS)} AS int)"})
     return conform(rewrite(totalled, {"is_active": "IF(total_clicks > 0, 1, 0)"}), CLICKSTREAM.silver)
 

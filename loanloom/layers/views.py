@@ -55,7 +55,8 @@ class FeedLayers(Layers):
         return clean(feed, self.bronze(feed), self._rules)
 
     def gold(self) -> DataFrame:
-        return gold.feature_store(self.all_silver())
+        bronze = gold.candidates(self.all_bronze())
+        return gold.feature_store({feed: clean(feed, rows, self._rules) for feed, rows in bronze.items()})
 
 
 class StoredLayers(Layers):

@@ -1,4 +1,4 @@
-"""Joins from many rows to one, where a single key may hold a large share of the many."""
+"""Joins in which a single key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,28 @@ from loanloom.schemas import quoted
 
 _SLOTS_PER_PARTITION = 64
 _PIECES_PER_PARTITION = 8
+# A million words of 64 bits tell some tens of millions of keys apart.
+_FILTER_WORDS = 2**20
+
+
+def likely_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``frame`` whose key is in ``other``, and a few more, found without shuffling ``frame``.
+
+    This is a Bloom filter for use ahead of an exact join. Each key of ``other`` sets one bit among a fixed number of
+    words, so the broadcast does not grow with the data. Too many keys only make it let more rows through.
+    """
+    _require_same_types(frame, other, keys)
+    digest = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod({digest}, {_FILTER_WORDS})", f"int(shiftrightunsigned({digest}, 58))"
+    marks = other.selectExpr(f"{word} AS _word", f"shiftleft(1L, {bit}) AS _bits")
+    words = aggregate(marks, ["_word"], {"_bits": "bit_or(_bits)"})
+    return frame.join(F.broadcast(words), F.expr(f"_word = {word} AND bit_get(_bits, {bit}) = 1"), "left_semi")
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise TypeError(f"join key {key} needs the same type on both sides, or its hashes would differ")
 
 
 def lookup_join(
@@ -23,10 +45,7 @@ def lookup_join(
     should tell the rows of one key apart, and the slot's lookup rows are copied to each salt. Other keys join as they
     are. Null keys match nothing and are spread like any other. ``how`` is ``left`` or ``inner``.
     """
-    for key in keys:
-        if facts.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
-            raise TypeError(f"join key {key} needs the same type on both sides, or its hashes would differ")
-
+    _require_same_types(facts, lookup, keys)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.expr(f"pmod(xxhash64({', '.join(keys)}), {partitions * _SLOTS_PER_PARTITION})")
     hot_slots = _hot_slots(facts.select(slot.alias("_slot")), partitions * _PIECES_PER_PARTITION)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loanloom.layers.bronze import slice_feed
-from loanloom.layers.gold import feature_store
+from loanloom.layers.gold import candidates, feature_store
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean
 from loanloom.operators.frames import small_table
 from loanloom.schemas import FEEDS, Feed
@@ -40,7 +40,7 @@ def refine(
 def assemble(store: Store, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
     """Replace gold snapshots from stored silver, and return their row counts."""
     silver = concurrently(store.spark, lambda feed: store.silver[feed].read(snapshots), FEEDS)
-    return write_gold(store.gold, feature_store(dict(zip(FEEDS, silver))), snapshots, run)
+    return write_gold(store.gold, feature_store(candidates(dict(zip(FEEDS, silver)))), snapshots, run)
 
 
 def write_gold(table: SnapshotTable, gold: DataFrame, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:

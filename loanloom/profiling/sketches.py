@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layers.bronze import empty_text_as_null
-from loanloom.operators.frames import aggregate, for_every_snapshot, melt, rewrite, small_table, union_all
+from loanloom.operators.frames import aggregate, for_every_snapshot, rewrite, union_all
 from loanloom.schemas import Feed
 from loanloom.snapshots import Snapshots, month_starts
 from loanloom.sources.snapshot_table import SnapshotTable
@@ -84,15 +84,13 @@ def heavy_hitters(table: DataFrame, column: str, share: float = 0.0045) -> DataF
 
 def column_cardinality(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and column, the exact number of values and an estimate of how many differ, compared as text."""
-    keys = ["source", "column_name"]
-    cells = union_all(
-        rewrite(melt(empty_text_as_null(rows), [], list(feed.types), "string"), {"source": f"'{feed.name}'"})
-        for feed, rows in raw.items()
-    )
-    measures = {
-        "value_count": "count(value)",
-        "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg(value, {_HLL_BITS}))",
-    }
-    declared = [(feed.name, name) for feed in raw for name in feed.types]
-    columns = small_table(cells.sparkSession, declared, dict.fromkeys(keys, "string"))
-    return columns.join(aggregate(cells, keys, measures), keys, "left").fillna(0)
+    reports = []
+    for feed, rows in raw.items():
+        summaries = {
+            name: f"struct(count({name}) AS n, hll_sketch_estimate(hll_sketch_agg({name}, {_HLL_BITS})) AS estimate)"
+            for name in feed.types
+        }
+        columns = aggregate(empty_text_as_null(rows), [], summaries).unpivot([], None, "column_name", "summary")
+        measures = ("summary.n AS value_count", "summary.estimate AS distinct_estimate")
+        reports.append(columns.selectExpr(f"'{feed.name}' AS source", "column_name", *measures))
+    return union_all(reports)

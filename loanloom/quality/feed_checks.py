@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.parsing import as_date, as_float, as_int, as_type
+from loanloom.functions.parsing import as_date, as_type, narrowest_type
 from loanloom.layers.bronze import empty_text_as_null
-from loanloom.operators.frames import aggregate, melt, rewrite, small_table, union_all
+from loanloom.operators.frames import aggregate, rewrite, rewrite_wide, small_table, union_all
 from loanloom.schemas import Feed
 from loanloom.snapshots import Snapshots, in_snapshots
 from loanloom.workspace import concurrently
@@ -42,8 +42,15 @@ def quarantine_rejects(raw: Tables, snapshots: Snapshots, output_dir: str) -> Da
     return union_all(concurrently(spark, quarantine, raw))
 
 
-def _cells(feed: Feed, bronze: DataFrame, columns: list[str]) -> DataFrame:
-    return rewrite(melt(bronze, ["snapshot_date"], columns, "string"), {"source": f"'{feed.name}'"})
+def _cell_counts(feed: Feed, cells: DataFrame, ids: Sequence[str], columns: Sequence[str], value: str) -> DataFrame:
+    """How many ``copies`` each column has of each result of ``value``, an expression of a cell's ``value``.
+
+    Columns are told apart by their position until they are counted, which is much faster than by their names.
+    """
+    positioned = cells.selectExpr(*ids, f"posexplode(array({', '.join(columns)})) AS (place, value)")
+    counts = aggregate(rewrite(positioned, {"value": value}), [*ids, "place", "value"], {"copies": "count(*)"})
+    names = f"array({', '.join(map(repr, columns))})"
+    return rewrite(counts, {"source": f"'{feed.name}'", "column_name": f"{names}[place]"}).drop("place")
 
 
 def inferred_types(bronze: Tables) -> DataFrame:
@@ -51,23 +58,20 @@ def inferred_types(bronze: Tables) -> DataFrame:
 
     A column whose inferred type differs between months is one that would drift without a declared schema.
     """
-    cells = union_all(
-        _cells(feed, rows, [name for name in feed.types if name != "snapshot_date"]) for feed, rows in bronze.items()
+    kinds = union_all(
+        _cell_counts(
+            feed, rows, ["snapshot_date"], [name for name in feed.types if name != "snapshot_date"], narrowest_type("value")
+        )
+        for feed, rows in bronze.items()
     )
-    kind = f"""
-        CASE WHEN value IS NULL THEN 'null'
-             WHEN NOT contains(value, '.') AND {as_int("value")} IS NOT NULL THEN 'int'
-             WHEN {as_float("value")} IS NOT NULL THEN 'float'
-             WHEN {as_date("value")} IS NOT NULL THEN 'date'
-             ELSE 'text' END"""
     keys = ["source", "snapshot_date", "column_name"]
-    counts = {f"{name}_values": f"count_if(kind = '{name}')" for name in ("null", "int", "float", "date", "text")}
+    counts = {f"{kind}_values": f"sum(IF(value = '{kind}', copies, 0))" for kind in ("null", "int", "float", "date", "text")}
     inferred = """
         CASE WHEN text_values > 0 OR int_values + float_values + date_values = 0 THEN 'string'
              WHEN date_values > 0 THEN IF(int_values + float_values = 0, 'date', 'string')
              WHEN float_values > 0 THEN 'float'
              ELSE 'int' END AS inferred_type"""
-    return aggregate(rewrite(cells, {"kind": kind}), keys, counts).selectExpr(*keys, inferred, *counts)
+    return aggregate(kinds, keys, counts).selectExpr(*keys, inferred, *counts)
 
 
 def cast_failures(bronze: Tables) -> DataFrame:
@@ -81,10 +85,10 @@ def cast_failures(bronze: Tables) -> DataFrame:
         declared += [(feed.name, name, kind) for name, kind in feed.parsed.items()]
         # Empty text stands for a value that reads; bronze holds none of its own.
         offenders = {name: f"IF({as_type(name, kind)} IS NULL, {name}, '')" for name, kind in feed.parsed.items()}
-        judged.append(_cells(feed, rewrite(rows, offenders), list(offenders)))
+        judged.append(_cell_counts(feed, rewrite_wide(rows, offenders), [], list(offenders), "value"))
 
     totals = aggregate(
-        aggregate(union_all(judged), [*keys, "value"], {"copies": "count(*)"}),
+        union_all(judged),
         keys,
         {
             "row_count": "sum(copies)",

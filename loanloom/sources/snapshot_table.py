@@ -111,11 +111,13 @@ class SnapshotTable:
 
         counts = dict.fromkeys(snapshots, 0)
         counts.update(self._scan(snapshots, ddl(file_schema)).groupBy("snapshot_date").count().collect())
-        for snapshot, count in counts.items():
-            self.folder.add_json(f"{_partition(snapshot)}/{FINISHED}", asdict(Slice(count, run, ddl(file_schema))))
-            log.info("%s: %d rows", self.folder / _partition(snapshot), count)
+        concurrently(self.spark, lambda day: self._finish(day, Slice(counts[day], run, ddl(file_schema))), snapshots)
         return counts
 
+    def _finish(self, snapshot: date, stored: Slice) -> None:
+        self.folder.add_json(f"{_partition(snapshot)}/{FINISHED}", asdict(stored))
+        log.info("%s: %d rows", self.folder / _partition(snapshot), stored.rows)
+
     def _write_empty(self, snapshot: date, file_schema: Schema) -> None:
         writer = empty_table(self.spark, file_schema).write.format(self._format).options(**self._options)
         writer.mode("overwrite").save(self.folder / _partition(snapshot))

@@ -38,11 +38,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder and cut its lineage."""
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read it back without its lineage.
+
+    Unlike ``DataFrame.checkpoint`` this runs the last stage only once, and later scans read only the columns they need.
+    """
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    path = scratch_folder(spark, "checkpoint")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from loanloom.operators.components import connected_components
-from loanloom.operators.joins import asof_join, lookup_join
+from loanloom.operators.joins import asof_join, likely_matches, lookup_join
 from loanloom.operators.moments import pairwise_moments
 from loanloom.operators.order_statistics import quantile_place, values_at_places, with_cumulative_share
 from loanloom.operators.top_rows import top_rows
@@ -46,6 +46,15 @@ def test_lookup_join_spreads_a_key_that_holds_a_third_of_the_rows(spark, setting
     assert per_task.total() == 30_000 and max(per_task.values()) < 30_000 / 4
 
 
+def test_likely_matches_lose_no_match_and_keep_few_others(spark):
+    rows = spark.range(60_000).selectExpr("id % 30000 AS id", "string(id % 30000) AS name")
+    kept = Counter(rows_of(likely_matches(rows, rows.where("id % 10 = 0"), ["id", "name"])))
+    assert all(kept[number, str(number)] == 2 for number in range(0, 30_000, 10))
+    assert len(kept) < 3_030
+    with pytest.raises(TypeError):
+        likely_matches(rows, rows.selectExpr("int(id) AS id"), ["id"])
+
+
 def test_asof_join_never_looks_ahead(spark):
     facts = table(spark, [("a", 1), ("a", 2), ("a", 5), ("a", 9), ("b", 5), (None, 5)], key="string", month="int")
     history = table(spark, [("a", 2, "x"), ("a", 6, None)], key="string", month="int", value="string")

@@ -30,8 +30,9 @@ def layers(spark, setting, odd_dir):
     return FeedLayers(Feeds(spark, odd_dir), DEFAULT_SNAPSHOTS)
 
 
-def shuffles(result):
-    return plan_of(result).count("Exchange hashpartitioning")
+def shuffle_keys(result):
+    """The first key of every shuffle."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(result))
 
 
 @pytest.mark.parametrize("feed", [LOANS, CLICKSTREAM, FINANCIALS], ids=lambda feed: feed.name)
@@ -44,13 +45,19 @@ def test_cleaning_is_one_compiled_stage(spark, layers, odd_store, feed):
 
 
 def test_only_monthly_means_are_shuffled_for_attributes(layers):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(layers.silver(ATTRIBUTES))) == ["snapshot_date"]
+    assert shuffle_keys(layers.silver(ATTRIBUTES)) == ["snapshot_date"]
 
 
 def test_gold_shuffles_each_feed_once_and_after_reducing_it(layers):
     plan = plan_of(layers.gold())
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id.*\n.*partial_max", plan)) == len(FEEDS)
-    assert shuffles(layers.gold()) == len(FEEDS) + 1
+    # Besides those: the monthly mean ages, and the words of the filter on loans and on web activity.
+    assert sorted(shuffle_keys(layers.gold())) == ["_word"] * 2 + ["customer_id"] * len(FEEDS) + ["snapshot_date"]
+
+
+def test_gold_weeds_out_rows_before_it_parses_them(layers):
+    below_filters = re.findall(r"BroadcastHashJoin .*LeftSemi.*\n(.*)\n.*Filter .*\n.*FileScan", plan_of(layers.gold()))
+    assert len(below_filters) == 2 and not any("RLIKE" in projection for projection in below_filters)
 
 
 def test_one_month_is_pushed_into_the_feed_scan(spark, odd_dir, layers):
