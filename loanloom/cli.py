@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.layers.silver import REPAIRED_RULES, STANDARD_RULES
+from loanloom.layers.silver import REPAIRED_RULES, STANDARD_RULES, CleaningRules
 from loanloom.plans import publish
 from loanloom.plans.backfill import backfill, run_month
+from loanloom.plans.refresh import refresh
 from loanloom.plans.resends import rerun_late_snapshots
 from loanloom.schemas import LOANS, PUBLISHED_FEATURES
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, month_starts, parse_day, parse_snapshot
@@ -67,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--months-per-write", type=int, help="limit the work that one failure can cost")
 
     command("add-month", _add_month, feeds).add_argument("snapshot", type=parse_snapshot)
+    command("refresh", _refresh, feeds, months)
     command("rerun-late", _rerun_late, feeds, months)
 
     added = command("publish", _publish, store)
@@ -96,7 +98,7 @@ def _open(arguments: argparse.Namespace) -> tuple[Feeds, Store]:
     return Feeds(spark, arguments.feeds, dict(arguments.source), arguments.multiline), Store(spark, arguments.store)
 
 
-def _rules(arguments: argparse.Namespace):
+def _rules(arguments: argparse.Namespace) -> CleaningRules:
     return REPAIRED_RULES if arguments.repair else STANDARD_RULES
 
 
@@ -116,6 +118,14 @@ def _add_month(arguments: argparse.Namespace) -> None:
     _show_counts(run_month(*_open(arguments), arguments.snapshot, rules=_rules(arguments)))
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Redo the months in which a feed differs from what was ingested."""
+    feeds, store = _open(arguments)
+    stale = refresh(store, feeds.read_all(), month_starts(arguments.start, arguments.end), _rules(arguments))
+    for feed, snapshots in stale.items():
+        print(f"{feed.name}: re-ran", ", ".join(map(str, snapshots)) or "nothing")
+
+
 def _rerun_late(arguments: argparse.Namespace) -> None:
     """Redo the months that have late loan rows."""
     feeds, store = _open(arguments)

@@ -24,6 +24,14 @@ PRE_LOAN_ACTIVITY = over_layers(f"""
         ON web.customer_id = loans.customer_id AND date_diff('month', web.snapshot_date, loan_start_date) BETWEEN 1 AND 6
     GROUP BY loan_id, loans.customer_id, loan_start_date""")
 
+EARLY_ARREARS = over_layers("""
+    SELECT loan_id, first(customer_id ORDER BY snapshot_date) AS customer_id,
+        (count(DISTINCT mob) FILTER (early))::INTEGER AS months_observed,
+        IF(count(*) FILTER (early AND dpd >= 30) > 0, true, IF(months_observed = 6, false, NULL)) AS is_bad,
+        CASE is_bad WHEN true THEN min(snapshot_date) FILTER (early AND dpd >= 30)
+                    WHEN false THEN max(snapshot_date) FILTER (early) END AS known_on
+    FROM (SELECT *, mob IN (1, 2, 3, 4, 5, 6) AND dpd >= 0 AS early FROM book) GROUP BY loan_id""")
+
 CUSTOMER_MONTH_EXPOSURE = over_layers("""
     SELECT customer_id, snapshot_date, count(*) AS loans,
         count(*) FILTER (date_diff('month', loan_start_date, snapshot_date) = 0) AS new_loans,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loanloom.operators.frames import aggregate
 from loanloom.operators.joins import lookup_join
 from loanloom.schemas import CUSTOMER_MONTH
 
@@ -11,3 +12,26 @@ from loanloom.schemas import CUSTOMER_MONTH
 def with_outcomes(gold: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add ``defaulted`` to each gold row; it is null where the loan has no label."""
     return lookup_join(gold, outcomes, ["loan_id"], spread_by=CUSTOMER_MONTH)
+
+
+def early_arrears(book: DataFrame, months: int = 6, bad_dpd: int = 30) -> DataFrame:
+    """Per loan, whether it was ``bad_dpd`` days past due in its first ``months`` on book, and since when that is known.
+
+    This outcome is settled long before a loan is written off. A loan is good only if every one of those months was
+    seen with a known ``dpd``; until then, or if some never arrive, ``is_bad`` and ``known_on`` are null.
+    """
+    observed = f"mob BETWEEN 1 AND {months} AND dpd IS NOT NULL"
+    measures = {
+        "customer_id": "min_by(customer_id, snapshot_date)",
+        "months_observed": f"size(collect_set(mob) FILTER (WHERE {observed}))",
+        "first_bad": f"min(snapshot_date) FILTER (WHERE {observed} AND dpd >= {bad_dpd})",
+        "last_observed": f"max(snapshot_date) FILTER (WHERE {observed})",
+    }
+    complete = f"months_observed = {months}"
+    return aggregate(book, ["loan_id"], measures).selectExpr(
+        "loan_id",
+        "customer_id",
+        "months_observed",
+        f"CASE WHEN first_bad IS NOT NULL THEN true WHEN {complete} THEN false END AS is_bad",
+        f"coalesce(first_bad, IF({complete}, last_observed, NULL)) AS known_on",
+    )

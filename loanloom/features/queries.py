@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.features import activity, affordability, borrowers, imputation, point_in_time
+from loanloom.features import activity, affordability, borrowers, imputation, labels, point_in_time
 from loanloom.layers.views import open_layers
 from loanloom.schemas import CLICKSTREAM, LOAN_MONTH
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
@@ -22,6 +22,11 @@ def pre_loan_activity(spark: SparkSession, data_dir: str, snapshots: Snapshots =
     return point_in_time.pre_loan_activity(layers.loan_book(), layers.customer_months(CLICKSTREAM))
 
 
+def early_arrears(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+    """Whether each loan was 30 days past due within its first six months, and since when that is known."""
+    return labels.early_arrears(open_layers(spark, data_dir, snapshots).loan_book())
+
+
 def customer_month_exposure(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
     """All of a customer's loans summarised per month."""
     return borrowers.monthly_exposure(open_layers(spark, data_dir, snapshots).loan_book())

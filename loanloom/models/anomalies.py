@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.models.encoding import Encoder
 from loanloom.operators.frames import rewrite
 from loanloom.operators.moments import mean_and_covariance
-from loanloom.operators.order_statistics import quantile_place, values_at_places
+from loanloom.operators.order_statistics import values_at_places
 from loanloom.schemas import COUNTERS, CUSTOMER_MONTH, FINANCIALS
 from loanloom.workspace import checkpoint
 
@@ -31,7 +31,8 @@ def anomaly_scores(
     ``anomaly_score`` is the squared distance per known column, about 1 for an ordinary row. ``strangest_column`` is the
     one that lies furthest from what the row's other columns predict, and ``surprise`` says by how many standard
     deviations and in which direction. Values are clipped first, so a lone typing error ranks below, say, an income that
-    the salary cannot explain. ``needs_review`` marks the highest ``review_percent`` of each month.
+    the salary cannot explain. ``needs_review`` marks the highest ``review_percent`` of each month, rounded up to a
+    whole row, unless their scores are ordinary.
     """
     applications = checkpoint(gold.select(*CUSTOMER_MONTH, *columns))
     encoder = Encoder.fit(applications, columns)
@@ -40,10 +41,10 @@ def anomaly_scores(
     variances, axes = np.linalg.eigh(covariance)
     scored = checkpoint(_distances(standardised, columns, mean, (axes * np.maximum(variances, _VARIANCE_FLOOR)) @ axes.T))
 
-    place = {"ordinary_up_to": quantile_place(100 - review_percent, 100)}
+    place = {"review_from": f"n * {100 - review_percent} DIV 100 + 1"}
     limits = values_at_places(scored.selectExpr("snapshot_date", "anomaly_score AS value"), ["snapshot_date"], place)
     flagged = scored.join(F.broadcast(limits), "snapshot_date")
-    return flagged.selectExpr(*scored.columns, "anomaly_score > ordinary_up_to AS needs_review")
+    return flagged.selectExpr(*scored.columns, "anomaly_score >= review_from AND anomaly_score > 1 AS needs_review")
 
 
 def _distances(standardised: DataFrame, columns: Sequence[str], mean: np.ndarray, covariance: np.ndarray) -> DataFrame:

@@ -42,6 +42,14 @@ GOLD_AFTER_LATE_ROWS = over_layers(
         SELECT {", ".join(LOANS.raw)} FROM (SELECT DISTINCT * FROM loan_resends WHERE withdrawn IS NOT TRUE))""",
 )
 
+STALE_SNAPSHOTS = over_layers("""
+    SELECT snapshot_date, coalesce(stored, 0) AS stored_rows, stored_rows + coalesce(late, 0) AS delivered_rows,
+        late IS NOT NULL AS is_stale
+    FROM calendar
+    LEFT JOIN (SELECT snapshot_date, count(*) AS stored FROM bronze_loans GROUP BY ALL) USING (snapshot_date)
+    LEFT JOIN (SELECT snapshot_date, count(DISTINCT resend_id) AS late FROM bronze_resends
+               WHERE withdrawn IS NOT TRUE GROUP BY ALL) USING (snapshot_date)""")
+
 _CORRECTED = f"""
     SELECT {", ".join(LOANS.silver)}, resend_id
     FROM (SELECT * FROM (FROM book UNION ALL BY NAME FROM silver_resends) WHERE loan_id IS NOT NULL

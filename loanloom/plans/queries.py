@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layers.views import open_layers
-from loanloom.plans import publish
-from loanloom.plans.backfill import backfill, new_store, rebuild, run_month
+from loanloom.plans import publish, resends
+from loanloom.plans.backfill import backfill, ingest, new_store, rebuild, run_month
 from loanloom.plans.history import AttributeHistory
-from loanloom.plans.resends import CorrectedLoans, deciding_resends, rerun_late_snapshots, restated_features
+from loanloom.plans.refresh import compare_with_feed
 from loanloom.plans.serving import SERVED, LatestFeatures
 from loanloom.schemas import ATTRIBUTES, GOLD_DIGEST, LOANS
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, in_snapshots, month_after, month_starts
@@ -70,15 +70,23 @@ def rerun_late_months(spark: SparkSession, data_dir: str, snapshots: Snapshots =
     """Build a store, re-run the months of the late loan rows, and show gold with those months flagged."""
     feeds = Feeds(spark, data_dir)
     store = new_store(feeds, snapshots)
-    rerun = rerun_late_snapshots(store, feeds.read(LOANS), feeds.resends(), snapshots)
+    rerun = resends.rerun_late_snapshots(store, feeds.read(LOANS), feeds.resends(), snapshots)
     return store.gold.read().selectExpr(*GOLD_DIGEST, f"{in_snapshots(rerun)} AS rerun")
 
 
+def stale_snapshots(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+    """Ingest the loan extract, then find the months in which it no longer equals the feed with its late rows."""
+    feeds, store = Feeds(spark, data_dir), Store(spark)
+    extract = feeds.read(LOANS)
+    ingest(store, LOANS, extract, snapshots)
+    return compare_with_feed(store, LOANS, resends.with_late_rows(extract, feeds.resends()), snapshots)
+
+
 def loan_upsert(
     spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the loan book, merge late, corrected and withdrawn rows into it, and read it back."""
-    loans = CorrectedLoans(spark, output_dir or scratch_folder(spark, "corrected-loans"))
+    loans = resends.CorrectedLoans(spark, output_dir or scratch_folder(spark, "corrected-loans"))
     loans.start_from(open_layers(spark, data_dir, snapshots).loan_book(), snapshots)
     loans.merge(Feeds(spark, data_dir).resends(), snapshots)
     return loans.read()
@@ -88,8 +96,8 @@ def gold_restatement_diff(spark: SparkSession, data_dir: str, snapshots: Snapsho
     """The feature rows that merging the loan resends would add, remove or change."""
     layers = open_layers(spark, data_dir, snapshots)
     others = [silver for feed, silver in layers.all_silver().items() if feed is not LOANS]
-    decided = deciding_resends(Feeds(spark, data_dir).resends(), snapshots)
-    return restated_features(layers.loan_book(), decided, others)
+    decided = resends.deciding_resends(Feeds(spark, data_dir).resends(), snapshots)
+    return resends.restated_features(layers.loan_book(), decided, others)
 
 
 def latest_features_upsert(

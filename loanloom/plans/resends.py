@@ -20,18 +20,26 @@ _DELIVERY_ORDER = ("received_at", "resend_id")
 _DELIVERY = {name: LOAN_RESENDS[name] for name in (*_DELIVERY_ORDER, "withdrawn")}
 
 
+def _late_rows(resends: DataFrame) -> DataFrame:
+    """The loan rows among the resends, once per delivery."""
+    return resends.where("withdrawn IS NOT TRUE").select("resend_id", *LOANS.raw).distinct().drop("resend_id")
+
+
+def with_late_rows(loan_feed: DataFrame, resends: DataFrame) -> DataFrame:
+    """The loan feed with the resent rows appended. Nothing is replaced or withdrawn."""
+    return union_all([loan_feed, _late_rows(resends)])
+
+
 def rerun_late_snapshots(
     store: Store, loan_feed: DataFrame, resends: DataFrame, snapshots: Snapshots, rules: CleaningRules = STANDARD_RULES
 ) -> list[date]:
     """Append the resends to the loan feed and redo loans and gold for the snapshots that they fall in, only.
 
-    Nothing is replaced or withdrawn: a late row competes with earlier ones for the top row. The feed is extended anew
-    each time, so repeating the job adds nothing. Returns the snapshots that were re-run.
+    A late row competes with earlier ones for the top row. The feed is extended anew each time, so repeating the job
+    adds nothing. Returns the snapshots that were re-run.
     """
-    late = resends.where("withdrawn IS NOT TRUE")
-    affected = distinct_months(slice_feed(late, snapshots))
-    once_each = late.select("resend_id", *LOANS.raw).distinct().drop("resend_id")
-    rebuild(store, {LOANS: union_all([loan_feed, once_each])}, affected, rules=rules)
+    affected = distinct_months(slice_feed(_late_rows(resends), snapshots))
+    rebuild(store, {LOANS: with_late_rows(loan_feed, resends)}, affected, rules=rules)
     return affected
 
 

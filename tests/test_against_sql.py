@@ -36,6 +36,7 @@ BUILDS = {
     plans.drop_sparse_columns: plans_sql.DENSE_COLUMNS,
     plans.monthly_increment: plans_sql.GOLD_WITH_NEXT_MONTH,
     plans.rerun_late_months: plans_sql.GOLD_AFTER_LATE_ROWS,
+    plans.stale_snapshots: plans_sql.STALE_SNAPSHOTS,
     plans.store_scan: plans_sql.GOLD_OF_PATCHWORK_RUNS,
     streaming.stream_silver_loans: layers_sql.SILVER_LOANS,
     streaming.stream_silver_attributes: layers_sql.SILVER_ATTRIBUTES,
@@ -84,6 +85,7 @@ REPORTS = {
     portfolio.loan_lifetime_summary: portfolio_sql.LOAN_LIFETIME_SUMMARY,
     portfolio.arrears_projection: portfolio_sql.ARREARS_PROJECTION,
     features.final_features_imputed: features_sql.IMPUTED_FEATURES,
+    features.early_arrears: features_sql.EARLY_ARREARS,
     features.asof_features: features_sql.ASOF_FEATURES,
     features.customer_month_exposure: features_sql.CUSTOMER_MONTH_EXPOSURE,
     features.repayment_history_features: features_sql.REPAYMENT_HISTORY,

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from loanloom.layers.check_sql import over_layers
-from loanloom.operators.frames import MissingColumnsError
+from loanloom.operators.frames import MissingColumnsError, rewrite
 from loanloom.plans import publish
 from loanloom.plans.backfill import backfill, rebuild, row_counts, run_month
+from loanloom.plans.refresh import refresh
 from loanloom.plans.resends import rerun_late_snapshots
 from loanloom.quality.validation import BrokenKeyError, validate_gold
 from loanloom.schemas import ATTRIBUTES, GOLD, LOANS
@@ -120,6 +121,20 @@ def test_reruns_touch_only_their_own_slices(feeds, store):
     assert store.gold.read([JUNE]).isEmpty()
 
 
+def test_refresh_redoes_only_the_months_whose_rows_changed(feeds, store):
+    raw = feeds.read_all()
+    rebuild(store, raw, [MAY, JUNE])
+    before = files_under(store.folder.path)
+    raw[LOANS] = raw[LOANS].repartition(3)
+    raw[ATTRIBUTES] = rewrite(raw[ATTRIBUTES], {"name": f"IF(snapshot_date = '{JUNE}', upper(name), name)"})
+
+    stale = refresh(store, raw, SUMMER)
+    assert stale == {feed: [JUNE, JULY] if feed is ATTRIBUTES else [JULY] for feed in raw}
+    in_june = {(name, JUNE) for name in ("bronze/attributes", "silver/attributes", "gold/feature_store")}
+    assert touched_slices(store, before) == in_june | {(f"{layer}/{name}", JULY) for layer, name in store.tables()}
+    assert not any(refresh(store, raw, SUMMER).values())
+
+
 def test_publishing_replaces_the_last_edition_and_leaves_gold_alone(spark, store):
     rows = [
         {"customer_id": f"CU{n}", "snapshot_date": SUMMER[n % 2], "dpd": 1 if n < 3 else None, "name": "" if n < 2 else None}

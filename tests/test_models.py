@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date
 
@@ -121,5 +122,5 @@ def test_an_income_that_the_salary_cannot_explain_is_flagged(spark):
     keyed = [row | {"customer_id": f"CU{n}", "snapshot_date": JUNE, "fe_1": n % 7 or None} for n, row in enumerate(rows)]
     scores = anomalies.anomaly_scores(frame(spark, keyed, GOLD), ["annual_income", "monthly_inhand_salary", "fe_1"])
     ranked = scores.orderBy(scores.anomaly_score.desc()).collect()
-    assert len(ranked) == len(rows) and sum(row.needs_review for row in ranked) == 3
+    assert len(ranked) == len(rows) and sum(row.needs_review for row in ranked) == math.ceil(len(rows) / 100)
     assert ranked[0].customer_id == "CU300" and ranked[0].needs_review and ranked[0].strangest_column != "fe_1"
