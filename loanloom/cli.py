@@ -1,4 +1,4 @@
-"""The command line: ``python -m loanloom <command>``. Master, memory and other settings come from Spark's own config."""
+"""The command line: ``python -m loanloom <command>``. Master, memory and the like come from Spark's own config."""
 
 from __future__ import annotations
 

@@ -20,8 +20,8 @@ PRE_LOAN_ACTIVITY = over_layers(f"""
     SELECT loan_id, loans.customer_id, loan_start_date, count(is_active)::INTEGER AS months_seen,
         coalesce(sum(is_active), 0)::INTEGER AS active_months, {each("avg({0}) AS mean_{0}", COUNTERS)}
     FROM (SELECT * FROM book QUALIFY snapshot_date = min(snapshot_date) OVER (PARTITION BY loan_id)) AS loans
-    LEFT JOIN top_clickstream AS web
-        ON web.customer_id = loans.customer_id AND date_diff('month', web.snapshot_date, loan_start_date) BETWEEN 1 AND 6
+    LEFT JOIN top_clickstream AS web ON web.customer_id = loans.customer_id
+        AND date_diff('month', web.snapshot_date, loan_start_date) BETWEEN 1 AND 6
     GROUP BY loan_id, loans.customer_id, loan_start_date""")
 
 EARLY_ARREARS = over_layers("""
@@ -64,7 +64,8 @@ ROLLING_ACTIVITY = over_layers("""
 
 ACTIVITY_RETENTION = over_layers("""
     WITH active AS (
-        SELECT DISTINCT customer_id, snapshot_date FROM silver_clickstream WHERE is_active = 1 AND customer_id IS NOT NULL),
+        SELECT DISTINCT customer_id, snapshot_date FROM silver_clickstream
+        WHERE is_active = 1 AND customer_id IS NOT NULL),
     cohorts AS (SELECT customer_id, min(snapshot_date) AS cohort FROM active GROUP BY customer_id)
     SELECT cohort, date_diff('month', cohort, calendar.snapshot_date)::INTEGER AS months_since, count(*) AS cohort_size,
         count(active.customer_id) AS active_customers, active_customers / cohort_size AS retention
@@ -92,7 +93,8 @@ _FILLS = {
 }
 
 IMPUTED_FEATURES = over_layers(f"""
-    SELECT snapshot_date, customer_id, {", ".join(f"coalesce(gold.{name}, {fill}) AS {name}" for name, fill in _FILLS.items())},
+    SELECT snapshot_date, customer_id,
+        {", ".join(f"coalesce(gold.{name}, {fill}) AS {name}" for name, fill in _FILLS.items())},
         {" + ".join(f"(gold.{name} IS NULL AND {fill} IS NOT NULL)::INTEGER" for name, fill in _FILLS.items())}
             AS filled_columns
     FROM gold LEFT JOIN (

@@ -100,7 +100,7 @@ def clean_financials(bronze: str) -> str:
 
 
 def top_rows(feed: Feed, source: str) -> str:
-    return f"SELECT * FROM {source} WHERE customer_id IS NOT NULL {greatest_per('customer_id, snapshot_date', feed.types)}"
+    return f"FROM {source} WHERE customer_id IS NOT NULL {greatest_per('customer_id, snapshot_date', feed.types)}"
 
 
 def gold_with(top_loans: str) -> str:
@@ -108,7 +108,9 @@ def gold_with(top_loans: str) -> str:
     return f"SELECT {', '.join(GOLD)} FROM {top_loans} {joins}"
 
 
-def over_layers(statement: str, first: str = "2023-01-01", last: str = "2024-12-01", loan_feed: str = "loan_daily") -> str:
+def over_layers(
+    statement: str, first: str = "2023-01-01", last: str = "2024-12-01", loan_feed: str = "loan_daily"
+) -> str:
     """Complete ``statement`` with the layers that it names, for the snapshots from ``first`` to ``last``."""
     months = f"generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 MONTH)"
     layers = {
@@ -150,9 +152,9 @@ SILVER_ATTRIBUTES_REPAIRED = over_layers(f"""
               IF(read_age BETWEEN 0 AND 100, read_age::DOUBLE, NULL) AS valid_age
           FROM bronze_attributes)""")
 
+_MARKED = (*_AMOUNTS, "num_of_loan", "num_of_delayed_payment")
 _UNMARKED_FINANCIALS = f"""(
-    SELECT * REPLACE (
-            {each("regexp_replace({0}, '[_,$]', '', 'g') AS {0}", (*_AMOUNTS, "num_of_loan", "num_of_delayed_payment"))}),
+    SELECT * REPLACE ({each("regexp_replace({0}, '[_,$]', '', 'g') AS {0}", _MARKED)}),
         regexp_extract(trim(credit_history_age, ' '),
             '^([0-9]{{1,3}}) [yY][eE][aA][rR][sS]( ([0-9]{{1,3}}) [mM][oO][nN][tT][hH][sS])?$',
             ['years', 'rest', 'months']) AS worded

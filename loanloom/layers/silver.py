@@ -134,7 +134,8 @@ def clean_financials(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -
     if rules.repair_numbers:
         stripping = {name: remove(name, "_,$") for name in (*amounts, "num_of_loan", "num_of_delayed_payment")}
     else:
-        stripping = {name: keep_only(name, "0-9.") for name in amounts} | {"num_of_loan": keep_only("num_of_loan", "0-9")}
+        stripping = {name: keep_only(name, "0-9.") for name in amounts}
+        stripping["num_of_loan"] = keep_only("num_of_loan", "0-9")
     stripping["payment_behaviour"] = keep_only("payment_behaviour", "A-Za-z0-9 ")
 
     readers = _readers(FINANCIALS)

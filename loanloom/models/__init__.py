@@ -1 +1 @@
-"""Learned jobs. Spark does every pass over the rows; a fitted model is a few numbers, saved as JSON and applied as SQL."""
+"""Learned jobs. Spark does every pass over the rows; a fitted model is a few numbers, saved as JSON."""

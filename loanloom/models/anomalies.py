@@ -39,7 +39,8 @@ def anomaly_scores(
     standardised = rewrite(applications, {name: encoder.standardised(name) for name in columns})
     _, mean, covariance = mean_and_covariance(standardised, columns)
     variances, axes = np.linalg.eigh(covariance)
-    scored = checkpoint(_distances(standardised, columns, mean, (axes * np.maximum(variances, _VARIANCE_FLOOR)) @ axes.T))
+    invertible = (axes * np.maximum(variances, _VARIANCE_FLOOR)) @ axes.T
+    scored = checkpoint(_distances(standardised, columns, mean, invertible))
 
     place = {"review_from": f"n * {100 - review_percent} DIV 100 + 1"}
     limits = values_at_places(scored.selectExpr("snapshot_date", "anomaly_score AS value"), ["snapshot_date"], place)

@@ -57,7 +57,8 @@ class Encoder:
         if texts:
             known = melt(training, [], texts, "string").where("value IS NOT NULL")
             counts = aggregate(known, ["column_name", "value"], {"copies": "count(*)"})
-            ranked = rewrite(counts, {"rank": "row_number() OVER (PARTITION BY column_name ORDER BY copies DESC, value)"})
+            rank = "row_number() OVER (PARTITION BY column_name ORDER BY copies DESC, value)"
+            ranked = rewrite(counts, {"rank": rank})
             for row in sorted(ranked.where(f"rank <= {_CATEGORIES_PER_COLUMN}").collect()):
                 categories[row.column_name].append(row.value)
         return cls(numbers, categories)

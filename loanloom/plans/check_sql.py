@@ -35,7 +35,8 @@ STORE_PREVIEW = over_layers(f"""
     FROM gold QUALIFY row_position <= 20""")
 
 GOLD_AFTER_LATE_ROWS = over_layers(
-    f"""SELECT {_DIGEST}, snapshot_date IN (SELECT snapshot_date FROM bronze_resends WHERE withdrawn IS NOT TRUE) AS rerun
+    f"""SELECT {_DIGEST},
+            snapshot_date IN (SELECT snapshot_date FROM bronze_resends WHERE withdrawn IS NOT TRUE) AS rerun
         FROM gold""",
     loan_feed=f"""(
         FROM loan_daily UNION ALL

@@ -54,7 +54,8 @@ LOAN_TYPE_BREAKDOWN = over_layers("""
 _STATES_AND_MOVES = """
     states AS (
         SELECT *, CASE WHEN dpd IS NULL THEN 'unknown' WHEN dpd = 0 THEN 'current'
-                       WHEN installments_missed >= 4 THEN 'missed_4_plus' ELSE 'missed_' || installments_missed END AS state
+                       WHEN installments_missed >= 4 THEN 'missed_4_plus'
+                       ELSE 'missed_' || installments_missed END AS state
         FROM book),
     moves AS (
         SELECT now.snapshot_date, now.state AS from_state, coalesce(later.state, 'absent') AS to_state, now.balance
@@ -86,7 +87,8 @@ ARREARS_PROJECTION = over_layers(f"""
 LOAN_LIFETIME_SUMMARY = over_layers("""
     SELECT loan_id, last(customer_id ORDER BY snapshot_date) AS customer_id, min(snapshot_date) AS first_date,
         max(snapshot_date) AS last_date, count(*)::INTEGER AS months_seen, sum(due_amt) AS total_due,
-        sum(paid_amt) AS total_paid, max(dpd) AS max_dpd, (count(*) FILTER (overdue_amt > 0))::INTEGER AS past_due_months,
+        sum(paid_amt) AS total_paid, max(dpd) AS max_dpd,
+        (count(*) FILTER (overdue_amt > 0))::INTEGER AS past_due_months,
         min(snapshot_date) FILTER (overdue_amt > 0) AS first_past_due_date,
         last(balance ORDER BY snapshot_date) AS last_balance, last(dpd ORDER BY snapshot_date) AS last_dpd
     FROM book GROUP BY loan_id""")

@@ -12,13 +12,16 @@ from loanloom.schemas import CATEGORICAL_FEATURES, GOLD, NUMERIC_FEATURES, PUBLI
 def cells(table: str, ids: str, columns: Iterable[str], kind: str) -> str:
     """One row per row of ``table`` and column, as ``column_name`` and ``value``."""
     names = list(columns)
-    return f"(SELECT {ids}, unnest({names}) AS column_name, unnest([{each('{0}::' + kind, names)}]) AS value FROM {table})"
+    values = each("{0}::" + kind, names)
+    return f"(SELECT {ids}, unnest({names}) AS column_name, unnest([{values}]) AS value FROM {table})"
 
 
 def _cut_points(source: str) -> str:
     return f"""(
-        SELECT column_name, list_distinct([ordered[(len(ordered) * tenths + 9) // 10] FOR tenths IN range(1, 10)]) AS cuts
-        FROM (SELECT column_name, list(value ORDER BY value) AS ordered FROM {source} WHERE value IS NOT NULL GROUP BY ALL))"""
+        SELECT column_name,
+            list_distinct([ordered[(len(ordered) * tenths + 9) // 10] FOR tenths IN range(1, 10)]) AS cuts
+        FROM (SELECT column_name, list(value ORDER BY value) AS ordered
+              FROM {source} WHERE value IS NOT NULL GROUP BY ALL))"""
 
 
 _BIN = "IF(value IS NULL, -1, coalesce(len([cut FOR cut IN cuts IF cut < value]), 0))"
@@ -58,7 +61,8 @@ FINANCIAL_OUTLIERS = over_layers(f"""
 
 CORRELATIONS = over_layers(f"""
     WITH names AS (SELECT unnest({list(CORRELATED_FEATURES)}) AS name),
-    known AS (FROM {cells("gold", "customer_id, snapshot_date", CORRELATED_FEATURES, "DOUBLE")} WHERE value IS NOT NULL),
+    known AS (
+        FROM {cells("gold", "customer_id, snapshot_date", CORRELATED_FEATURES, "DOUBLE")} WHERE value IS NOT NULL),
     together AS (
         SELECT a.column_name AS column_a, b.column_name AS column_b, a.value AS x, b.value AS y
         FROM known AS a JOIN known AS b USING (customer_id, snapshot_date))
@@ -71,14 +75,16 @@ FEATURE_DRIFT = over_layers(f"""
     WITH observations AS (FROM {cells("gold", "snapshot_date", PUBLISHED_NUMERIC_FEATURES, "DOUBLE")}),
     binned AS (
         SELECT snapshot_date, column_name, {_BIN} AS bin, (coalesce(len(cuts), 0) + 2)::INTEGER AS bins
-        FROM observations LEFT JOIN {_cut_points("(FROM observations WHERE year(snapshot_date) = 2023)")} USING (column_name)),
+        FROM observations
+        LEFT JOIN {_cut_points("(FROM observations WHERE year(snapshot_date) = 2023)")} USING (column_name)),
     grid AS (
         SELECT *, unnest(range(-1, bins - 1)) AS grid_bin
         FROM (SELECT snapshot_date AS monitored, column_name, bins, count(*) AS row_count
               FROM binned WHERE year(snapshot_date) = 2024 GROUP BY ALL)),
     shares AS (
         SELECT monitored, column_name, grid.bins, row_count,
-            (count(*) FILTER (snapshot_date = monitored AND bin = grid_bin) + 0.5::DOUBLE) / (row_count + grid.bins / 2) AS p,
+            (count(*) FILTER (snapshot_date = monitored AND bin = grid_bin) + 0.5::DOUBLE)
+                / (row_count + grid.bins / 2) AS p,
             (count(*) FILTER (year(snapshot_date) = 2023 AND bin = grid_bin) + 0.5::DOUBLE)
                 / (count(*) FILTER (year(snapshot_date) = 2023) + grid.bins / 2) AS q
         FROM grid JOIN binned USING (column_name) GROUP BY monitored, column_name, grid.bins, row_count, grid_bin)

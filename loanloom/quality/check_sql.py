@@ -10,6 +10,7 @@ from loanloom.quality.cleaning_audits import CLEANED_FINANCIALS
 from loanloom.schemas import ATTRIBUTES, FEEDS, FINANCIALS
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
+_ASCII_LOWER = f"translate(field, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _COLUMNS = list(ATTRIBUTES.types)
 
 _LANDED_FILES = f"""
@@ -20,8 +21,8 @@ _LANDED_FILES = f"""
         FROM attribute_csv_lines),
     headers AS (
         SELECT file_name,
-            coalesce(any_value([translate(field, '{string.ascii_uppercase}', '{string.ascii_lowercase}') FOR field IN fields])
-                FILTER (line_no = 1 AND well_quoted), []) AS header
+            coalesce(any_value([{_ASCII_LOWER} FOR field IN fields]) FILTER (line_no = 1 AND well_quoted), [])
+                AS header
         FROM lines GROUP BY file_name),
     files AS (
         SELECT *, {each("len([name FOR name IN header IF name = '{0}']) = 1", _COLUMNS, " AND ")} AS accepted

@@ -58,20 +58,20 @@ def inferred_types(bronze: Tables) -> DataFrame:
 
     A column whose inferred type differs between months is one that would drift without a declared schema.
     """
-    kinds = union_all(
-        _cell_counts(
-            feed, rows, ["snapshot_date"], [name for name in feed.types if name != "snapshot_date"], narrowest_type("value")
-        )
-        for feed, rows in bronze.items()
-    )
+    judged = []
+    for feed, rows in bronze.items():
+        columns = [name for name in feed.types if name != "snapshot_date"]
+        judged.append(_cell_counts(feed, rows, ["snapshot_date"], columns, narrowest_type("value")))
+
     keys = ["source", "snapshot_date", "column_name"]
-    counts = {f"{kind}_values": f"sum(IF(value = '{kind}', copies, 0))" for kind in ("null", "int", "float", "date", "text")}
+    kinds = ("null", "int", "float", "date", "text")
+    counts = {f"{kind}_values": f"sum(IF(value = '{kind}', copies, 0))" for kind in kinds}
     inferred = """
         CASE WHEN text_values > 0 OR int_values + float_values + date_values = 0 THEN 'string'
              WHEN date_values > 0 THEN IF(int_values + float_values = 0, 'date', 'string')
              WHEN float_values > 0 THEN 'float'
              ELSE 'int' END AS inferred_type"""
-    return aggregate(kinds, keys, counts).selectExpr(*keys, inferred, *counts)
+    return aggregate(union_all(judged), keys, counts).selectExpr(*keys, inferred, *counts)
 
 
 def cast_failures(bronze: Tables) -> DataFrame:

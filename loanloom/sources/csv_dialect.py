@@ -13,5 +13,11 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
-# Bronze must give back any text, line breaks included. Its files are one per task, so they need not be splittable.
-BRONZE_CSV_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "quoteAll": "true"}
+# Bronze must give back any text, line breaks included. Such files cannot be split on reading, so they are kept small.
+BRONZE_CSV_OPTIONS = {
+    **CSV_OPTIONS,
+    "multiLine": "true",
+    "lineSep": "\n",
+    "quoteAll": "true",
+    "maxRecordsPerFile": "1000000",
+}

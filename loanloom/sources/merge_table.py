@@ -59,7 +59,8 @@ class MergeTable:
         live = self._live_copies()
         idle = {month: 1 - live.get(month, 1) for month in months}
         to_second_copy = in_snapshots([month for month, copy in idle.items() if copy], self.split_by)
-        placed = rows.where(in_snapshots(idle, self.split_by)).selectExpr(*self.schema, f"int({to_second_copy}) AS copy")
+        wanted = rows.where(in_snapshots(idle, self.split_by))
+        placed = wanted.selectExpr(*self.schema, f"int({to_second_copy}) AS copy")
         writer = placed.hint("rebalance", self.split_by).write.format("parquet").partitionBy(self.split_by, "copy")
 
         partitions = {month: self._partition(month, copy) for month, copy in idle.items()}

@@ -14,7 +14,7 @@ _RUNS = "_runs"
 
 
 class Store:
-    """The nine tables under one root: ``bronze/<feed>`` as CSV, ``silver/<feed>`` and ``gold/feature_store`` as Parquet.
+    """Nine tables under one root: ``bronze/<feed>`` as CSV, ``silver/<feed>`` and ``gold/feature_store`` as Parquet.
 
     Without a root, the store is a new one in the cluster's shared scratch folder.
     """

@@ -6,7 +6,8 @@ from loanloom.layers.check_sql import greatest_per, over_layers
 from loanloom.plans.check_sql import CORRECTED_LOANS
 
 CORRECTED_POSITIONS = f"""
-    SELECT loan_id, snapshot_date, customer_id, paid_amt, overdue_amt, balance, dpd, resend_id FROM ({CORRECTED_LOANS})"""
+    SELECT loan_id, snapshot_date, customer_id, paid_amt, overdue_amt, balance, dpd, resend_id
+    FROM ({CORRECTED_LOANS})"""
 
 MONTHLY_ACTIVITY = over_layers("""
     SELECT snapshot_date, count(*) AS row_count, count(*) FILTER (is_active = 1) AS active_rows,
@@ -28,5 +29,6 @@ ARREARS_ALERTS = over_layers("""
 
 RESEND_ARRIVALS = over_layers("""
     SELECT received_at::DATE AS received_date, snapshot_date, count(DISTINCT resend_id) AS resends,
-        count(DISTINCT resend_id) FILTER (withdrawn) AS withdrawals, (received_date - snapshot_date)::INTEGER AS days_late
+        count(DISTINCT resend_id) FILTER (withdrawn) AS withdrawals,
+        (received_date - snapshot_date)::INTEGER AS days_late
     FROM bronze_resends GROUP BY received_date, snapshot_date""")

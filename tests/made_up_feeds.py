@@ -33,7 +33,10 @@ _TEXTS = {
     "payment_of_min_amount": ["Yes", "No", "Unstated"],
     "payment_behaviour": ["Pays_in_full", "Pays_late", "Low spend", "@#"],
     "type_of_loan": ["Car", "Car, Home,car", "Home, ___,, Study ", "study,STUDY"],
-    "credit_history_age": ["120", "-4", "9 years", " 9 YEARS 4 Months ", "9  years", "1000 years", "2 years 1 months\n"],
+    "credit_history_age": [
+        *("120", "-4", "9 years", " 9 YEARS 4 Months "),
+        *("9  years", "1000 years", "2 years 1 months\n"),
+    ],
 }
 _HEADERS = [
     "Customer_ID,Name,Age,SSN,Occupation,snapshot_date",
@@ -46,7 +49,8 @@ _HEADERS = [
     "",
     None,
 ]
-_FIELDS = ["", '""', "a", " b ", '"c,d"', '"e""f"', "g\\", '"h\\"', '""""', "é"] * 5 + ['"open', 'st"ray', '"a"b', ' "a"']
+_FIELDS = ["", '""', "a", " b ", '"c,d"', '"e""f"', "g\\", '"h\\"', '""""', "é"] * 5
+_FIELDS += ['"open', 'st"ray', '"a"b', ' "a"']
 
 
 def made_up_tables(seed: int = 5, customers: int = 40) -> dict[str, list[dict]]:
@@ -66,12 +70,13 @@ def made_up_tables(seed: int = 5, customers: int = 40) -> dict[str, list[dict]]:
             if draw.random() < 0.85:
                 level = draw.choice([0, 0, 20, 300])
                 clicks.append(key | {name: str(draw.randint(-2, level)) for name in COUNTERS})
+    resent = [row for row in loans if row["snapshot_date"][5:7] in ("02", "05", "12")]
     return {
         "loan_daily": _dirtied(draw, loans, LOANS, 0.03),
         "clickstream": _dirtied(draw, clicks, CLICKSTREAM, 0.01),
         "customer_attributes": _dirtied(draw, attributes, ATTRIBUTES, 0.12),
         "customer_financials": _dirtied(draw, financials, FINANCIALS, 0.12),
-        "loan_resends": _resends(draw, _dirtied(draw, [row for row in loans if row["snapshot_date"][6] in "25"], LOANS, 0.1)),
+        "loan_resends": _resends(draw, _dirtied(draw, resent, LOANS, 0.1)),
         "loan_outcomes": [{"loan_id": f"L{n}", "defaulted": n % 4 == 0} for n in range(3 * customers) if n % 9],
         "attribute_csv_lines": _landed_lines(draw),
     }
@@ -84,7 +89,8 @@ def _loan_rows(draw, number, ids):
     balance, overdue = due * tenure, 0
     for installment, month in enumerate(MONTHS[first : first + tenure + 3]):
         now_due = due if 1 <= installment <= tenure else 0
-        paid = draw.choice([0, 0, now_due] if number % 4 == 0 else [0, now_due, now_due, now_due + overdue, 2 * now_due])
+        payments = [0, 0, now_due] if number % 4 == 0 else [0, now_due, now_due, now_due + overdue, 2 * now_due]
+        paid = draw.choice(payments)
         balance, overdue = balance - paid, overdue + now_due - paid
         amounts = {"due_amt": now_due, "paid_amt": paid, "overdue_amt": round(overdue, 2), "balance": round(balance, 2)}
         if draw.random() < 0.9:
@@ -121,7 +127,8 @@ def _dirtied(draw, rows, feed, share):
         odd = {"int": ODD_NUMBERS, "float": ODD_NUMBERS, "date": ODD_DATES, "string": ODD_TEXTS}[feed.types[name]]
         return draw.choice(ODD_IDS if name.endswith("_id") else odd)
 
-    spoilt = [{name: spoil(name, value) for name, value in row.items()} for row in rows + draw.sample(rows, len(rows) // 8)]
+    with_rivals = rows + draw.sample(rows, len(rows) // 8)
+    spoilt = [{name: spoil(name, value) for name, value in row.items()} for row in with_rivals]
     delivered = spoilt + draw.sample(spoilt, len(spoilt) // 20)
     draw.shuffle(delivered)
     return delivered
@@ -142,7 +149,8 @@ def _landed_lines(draw):
     lines = [{"file_name": "headless.csv", "line_no": 2, "line": "a,b"}]
     lines.append({"file_name": "only_header.csv", "line_no": 1, "line": _HEADERS[0]})
     for number, header in enumerate(_HEADERS):
-        records = [",".join(draw.choices(_FIELDS, k=draw.choice([1, 5, 6, 6, 6, 7, 8]))) for _ in range(200 // (number + 1))]
+        widths = draw.choices([1, 5, 6, 6, 6, 7, 8], k=200 // (number + 1))
+        records = [",".join(draw.choices(_FIELDS, k=width)) for width in widths]
         content = [header, *records, "", None, header, records[0], '"' + 'x""' * 20_000 + '",']
-        lines += [{"file_name": f"in/{number}.csv", "line_no": n, "line": line} for n, line in enumerate(content, start=1)]
+        lines += [{"file_name": f"in/{number}.csv", "line_no": n, "line": line} for n, line in enumerate(content, 1)]
     return lines

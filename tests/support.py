@@ -106,7 +106,8 @@ def assert_matches_sql(result, statement, folder):
 
 def files_under(folder):
     """Each file with the time of its last change, to tell which ones a job has touched."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
 def changed_files(before, after):

@@ -109,7 +109,8 @@ def test_reruns_touch_only_their_own_slices(feeds, store):
         assert rerun_late_snapshots(store, feeds.read(LOANS), late, SUMMER) == [MAY]
         counts.append(rows_of(row_counts(store)))
     assert counts[0] == counts[1]
-    assert touched_slices(store, before) == {(name, MAY) for name in ("bronze/loans", "silver/loans", "gold/feature_store")}
+    redone = ("bronze/loans", "silver/loans", "gold/feature_store")
+    assert touched_slices(store, before) == {(name, MAY) for name in redone}
 
     before = files_under(store.folder.path)
     rebuild(store, {ATTRIBUTES: feeds.read(ATTRIBUTES).limit(0)}, [JUNE])
@@ -136,10 +137,8 @@ def test_refresh_redoes_only_the_months_whose_rows_changed(feeds, store):
 
 
 def test_publishing_replaces_the_last_edition_and_leaves_gold_alone(spark, store):
-    rows = [
-        {"customer_id": f"CU{n}", "snapshot_date": SUMMER[n % 2], "dpd": 1 if n < 3 else None, "name": "" if n < 2 else None}
-        for n in range(10)
-    ]
+    sparse = [{"dpd": 1, "name": ""}] * 2 + [{"dpd": 1}] + [{}] * 7
+    rows = [{"customer_id": f"CU{n}", "snapshot_date": SUMMER[n % 2], **values} for n, values in enumerate(sparse)]
     store.gold.replace(frame(spark, rows, GOLD), SUMMER)
     gold_files = files_under(store.gold.folder.path)
 
@@ -161,7 +160,8 @@ def test_an_empty_table_keeps_every_column(spark):
 
 def test_validation_lists_offenders_and_fails_on_a_broken_key(spark, tmp_path):
     sound = {"customer_id": "a", "snapshot_date": MAY, "loan_id": "L1", "dpd": 0, "age": 30.0, "total_clicks": 0}
-    validate_gold(frame(spark, [sound, sound | {"customer_id": "b", "age": 101.0, "ssn": "8"}], GOLD), [MAY], str(tmp_path))
+    unsound = sound | {"customer_id": "b", "age": 101.0, "ssn": "8"}
+    validate_gold(frame(spark, [sound, unsound], GOLD), [MAY], str(tmp_path))
     offenders = spark.read.parquet(str(tmp_path / "violations"))
     assert_same_rows(rows_of(offenders), [("b", MAY, "age_range"), ("b", MAY, "ssn_length")])
     for broken in (sound, sound | {"customer_id": None}):

@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql, write_csv_feeds
 
 def test_build_publish_and_report(spark, odd_tables, odd_dir, tmp_path, capsys):
     feeds, store = write_csv_feeds(tmp_path / "feeds", odd_tables), str(tmp_path / "store")
-    places = ["--feeds", feeds, "--multiline", "--source", f"clickstream={odd_dir}/clickstream.parquet", "--store", store]
+    elsewhere = f"clickstream={odd_dir}/clickstream.parquet"
+    places = ["--feeds", feeds, "--multiline", "--source", elsewhere, "--store", store]
     main(["backfill", *places, "--start", "2023-05-15", "--end", "2023-06-01"])
     assert "gold feature_store" in capsys.readouterr().out
     main(["add-month", "2023-07-01", *places])

@@ -39,7 +39,8 @@ def test_default_risk_ranks_later_loans_and_is_saved(spark, sample_dir, tmp_path
     assert quality["area_under_roc"] == pytest.approx(area, abs=1e-3)
     assert quality["mean_squared_error"] < quality["mean_squared_error_of_default_rate"]
     strangers = frame(spark, [{}, {"payment_behaviour": "never seen", "annual_income": 3e38}], GOLD)
-    assert all(0 <= p <= 1 for p in values_of(DefaultRisk.load(spark, str(tmp_path)).score(strangers), "default_probability"))
+    reloaded = DefaultRisk.load(spark, str(tmp_path))
+    assert all(0 <= chance <= 1 for chance in values_of(reloaded.score(strangers), "default_probability"))
 
 
 @pytest.mark.parametrize(("outcomes", "chance"), [([], 0.0), ([False] * 3, 0.0), ([True] * 3, 1.0)])
@@ -88,9 +89,10 @@ def test_equal_points_make_one_segment_and_no_components(spark):
 def test_components_equal_those_of_numpy(spark, sample_dir, tmp_path):
     keys, points = counter_points(sample_dir)
     variances, vectors = np.linalg.eigh(np.cov(points.T))
+    total = variances.sum()
     directions = np.array([way * np.sign(way[abs(way).argmax()]) for way in vectors.T[:-4:-1]])
     assert rows_of(queries.clickstream_components(spark, sample_dir, output_dir=str(tmp_path))) == [
-        (n + 1, name, pytest.approx(loading, abs=1e-6), pytest.approx(variance), pytest.approx(variance / variances.sum()))
+        (n + 1, name, pytest.approx(loading, abs=1e-6), pytest.approx(variance), pytest.approx(variance / total))
         for n, variance in enumerate(variances[:-4:-1])
         for name, loading in zip(COUNTERS, directions[n])
     ]
@@ -109,7 +111,8 @@ def test_selection_finds_the_planted_columns(spark):
         return row | {"defaulted": draw.random() < risk}
 
     training, held_out = (frame(spark, [application() for _ in range(1500)], LABELLED) for _ in range(2))
-    chosen = selection.select_features(training, held_out, ["fe_1", "fe_2", "fe_3", "interest_rate", "credit_mix"]).collect()
+    candidates = ["fe_1", "fe_2", "fe_3", "interest_rate", "credit_mix"]
+    chosen = selection.select_features(training, held_out, candidates).collect()
     assert {row.column_name for row in chosen[:2]} == {"interest_rate", "credit_mix"}
     assert chosen[0].selected_auc > 0.7 > chosen[0].hand_picked_auc
 
@@ -119,7 +122,7 @@ def test_an_income_that_the_salary_cannot_explain_is_flagged(spark):
     salaries = [draw.lognormvariate(8, 0.5) for _ in range(300)]
     rows = [{"monthly_inhand_salary": s, "annual_income": 12 * s * draw.uniform(0.95, 1.05)} for s in salaries]
     rows += [{"monthly_inhand_salary": 1500.0, "annual_income": 80_000.0}, {"annual_income": 80_000.0}, {}]
-    keyed = [row | {"customer_id": f"CU{n}", "snapshot_date": JUNE, "fe_1": n % 7 or None} for n, row in enumerate(rows)]
+    keyed = [dict(row, customer_id=f"CU{n}", snapshot_date=JUNE, fe_1=n % 7 or None) for n, row in enumerate(rows)]
     scores = anomalies.anomaly_scores(frame(spark, keyed, GOLD), ["annual_income", "monthly_inhand_salary", "fe_1"])
     ranked = scores.orderBy(scores.anomaly_score.desc()).collect()
     assert len(ranked) == len(rows) and sum(row.needs_review for row in ranked) == math.ceil(len(rows) / 100)

@@ -34,7 +34,8 @@ def test_lookup_join_equals_a_plain_join(spark, how):
     values = {key: len(key) for key in ["hot", *(f"k{number}" for number in range(40))]}
     lookup = table(spark, [*values.items(), (None, 0)], key="string", value="int")
     joined = lookup_join(table(spark, facts, key="string", id="int"), lookup, ["key"], ["id"], how)
-    assert_same_rows(rows_of(joined), [(*fact, values.get(fact[0])) for fact in facts if how == "left" or fact[0] in values])
+    expected = [(key, number, values.get(key)) for key, number in facts if how == "left" or key in values]
+    assert_same_rows(rows_of(joined), expected)
 
 
 def test_lookup_join_spreads_a_key_that_holds_a_third_of_the_rows(spark, setting):
@@ -104,7 +105,7 @@ def test_moments_use_the_rows_that_each_two_columns_share(spark):
         for _ in range(400)
     ]
     values = np.array(rows, dtype=float)
-    moments = pairwise_moments(table(spark, rows, w="double", x="double", y="double", z="double"), list("wxyz")).collect()
+    moments = pairwise_moments(table(spark, rows, **dict.fromkeys("wxyz", "double")), list("wxyz")).collect()
     assert len(moments) == 10
     for pair in moments:
         both = values[:, [pair.a, pair.b]][~np.isnan(values[:, [pair.a, pair.b]]).any(axis=1)]
@@ -116,7 +117,8 @@ def test_moments_use_the_rows_that_each_two_columns_share(spark):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(4).sample(range(300), 300)
     groups = [set(chain), set(range(1000, 1200)), {5000, 5001}]
-    links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in groups[1]), (5000, 5001), (5001, 5000), (9, 9), (7777, 7777)]
+    links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in groups[1])]
+    links += [(5000, 5001), (5001, 5000), (9, 9), (7777, 7777)]
     members = {}
     for node, component in rows_of(connected_components(table(spark, links, node="int", neighbour="int"))):
         members.setdefault(component, []).append(node)

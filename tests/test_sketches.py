@@ -31,7 +31,8 @@ def test_distinct_borrowers(spark, folder, tmp_path):
     )
     expected = [(month, rows, close_to(now), close_to(year)) for month, rows, now, year in sorted(exact.fetchall())]
     assert sorted(rows_of(queries.approx_distinct_borrowers(spark, folder, output_dir=str(tmp_path)))) == expected
-    assert sketches.BorrowerSketches(spark, str(tmp_path)).borrowers_between("2024-01-01", "2024-12-31") == expected[-1][3]
+    stored = sketches.BorrowerSketches(spark, str(tmp_path))
+    assert stored.borrowers_between("2024-01-01", "2024-12-31") == expected[-1][3]
 
 
 def test_percentiles(spark, folder):

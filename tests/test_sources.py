@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from loanloom.operators.frames import MissingColumnsError
+from loanloom.operators.frames import MissingColumnsError, rewrite
 from loanloom.quality.queries import csv_attribute_scan
 from loanloom.schemas import ATTRIBUTES
 from loanloom.sources import landed_csv
@@ -70,7 +70,7 @@ def test_only_the_requested_snapshots_are_replaced_even_by_nothing(spark, tmp_pa
 def test_a_failed_write_leaves_the_old_slice_and_a_partial_slice_is_hidden(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), NOTES)
     table.replace(notes(spark, (MAY, "a", "old")), [MAY])
-    failing = spark.range(4).selectExpr(f"DATE '{MAY}' AS snapshot_date", "'a' AS key", "string(raise_error(id)) AS note")
+    failing = rewrite(notes(spark, (MAY, "a", "new")).repartition(2), {"note": "string(raise_error(key))"})
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(failing, [MAY])
     notes(spark, (JUNE, "b", "half")).drop("snapshot_date").write.parquet(f"{tmp_path}/snapshot_date={JUNE}")

@@ -75,6 +75,7 @@ def test_gold_waits_for_the_last_feed_and_rewrites_only_months_with_new_rows(spa
 
 def test_a_csv_file_with_other_columns_stops_the_stream(spark, tmp_path):
     (tmp_path / "customer_attributes").mkdir()
-    (tmp_path / "customer_attributes" / "a.csv").write_text("name,customer_id,age,ssn,occupation,snapshot_date\n,,,,,\n")
+    swapped_header = "name,customer_id,age,ssn,occupation,snapshot_date"
+    (tmp_path / "customer_attributes" / "a.csv").write_text(f"{swapped_header}\n,,,,,\n")
     with pytest.raises(StreamingQueryException):
         queries.stream_silver_attributes(spark, str(tmp_path))
