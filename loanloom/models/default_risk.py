@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.encoding import Encoder
@@ -38,7 +38,10 @@ class DefaultRisk:
         if defaults in (0, rows) or not columns:
             return cls(rate, None)
         encoder = encoder.only(columns) if encoder else Encoder.fit(training, columns)
-        estimator = LogisticRegression(regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=100)
+        # With so few terms, reweighted least squares needs a handful of passes where a gradient method needs dozens.
+        # It measures the penalty against the sum of its weights, which are about the variance of the outcome each.
+        penalty = _PRIOR_ROWS / (rows * rate * (1 - rate))
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
         return cls(rate, LinearModel.fit(estimator, encoder, rewrite(training, {"label": "double(defaulted)"})))
 
     def score(self, rows: DataFrame) -> DataFrame:
