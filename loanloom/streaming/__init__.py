@@ -2,6 +2,5 @@
 
 Each job is a class over one folder, which holds its table and its checkpoint. ``start`` takes streaming DataFrames and
 returns the running query, and ``read`` gives the stored table. Started again on the same folder, a job carries on where
-it stopped. Rows may be months late, so no job sets a watermark; state that grows with loans or customers belongs in the
-RocksDB state store.
+it stopped. Rows may be months late, so no job sets a watermark, and state is kept in RocksDB.
 """

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts in this block keep its state in RocksDB, unless the session names a store of its own.
+
+    State grows with loans and customers, and Spark's default store holds it all in memory. A query copies the settings
+    when it starts, so the session is left as it was.
+    """
+    with _starting:
+        chosen = spark.conf.get(STATE_STORE, None)
+        spark.conf.set(STATE_STORE, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(STATE_STORE)
+
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` so often, such as ``5 minutes``; or if None, work off what has arrived and then stop."""
@@ -18,4 +41,5 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch's new or updated rows to ``handle``. After a stop, the last batch may be handed over again."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle), folder, every)
+    with _state_off_heap(stream.sparkSession):
+        return start(stream.writeStream.outputMode("update").foreachBatch(handle), folder, every)

@@ -12,6 +12,7 @@ from loanloom.schemas import ATTRIBUTES, FEEDS
 from loanloom.snapshots import DEFAULT_SNAPSHOTS
 from loanloom.sources.feeds import Feeds
 from loanloom.streaming import check_sql, layers, queries
+from loanloom.streaming.runner import STATE_STORE
 from tests.support import DELIVERED, arrow_table, assert_matches_sql, changed_files, files_under
 
 STREAMS = {
@@ -73,6 +74,12 @@ def test_gold_waits_for_the_last_feed_and_rewrites_only_months_with_new_rows(spa
     assert_matches_sql(job.read(), layers_sql.GOLD_FEATURE_STORE, odd_dir)
 
 
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, odd_dir, tmp_path):
+    queries.stream_arrears_alerts(spark, odd_dir, output_dir=str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_a_csv_file_with_other_columns_stops_the_stream(spark, tmp_path):
     (tmp_path / "customer_attributes").mkdir()
     swapped_header = "name,customer_id,age,ssn,occupation,snapshot_date"
