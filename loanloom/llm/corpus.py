@@ -39,6 +39,12 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return chosen.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *columns)
 
 
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The distinct documents, with all their columns, whose ``doc_id`` is in ``chosen``."""
+    ids = chosen.select("doc_id").hint("shuffle_hash")
+    return distinct_documents(docs).join(ids, "doc_id", "left_semi").select(*map(quoted, docs.columns))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. ``lower`` does just that, and much faster, to a text that is all ASCII."""
     alphabet = "abcdefghijklmnopqrstuvwxyz"

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import read_table
 from loanloom.llm.decontamination import contamination
+from loanloom.llm.identifiers import PERSONAL_KINDS
 from loanloom.llm.mixing import cycling_weights, plan_mix
+from loanloom.llm.near_duplicates import near_duplicate_classes
 from loanloom.llm.quality import judge_quality
+from loanloom.llm.repeated_spans import remove_repeated_spans
+from loanloom.llm.sanitisation import sanitise
+from loanloom.llm.token_counts import count_tokens
+from loanloom.llm.token_files import read_token_files, write_token_files
+from loanloom.llm.toxicity import classify_toxicity
 from loanloom.llm.url_filter import Rule, host_reputation, judge_urls, label_pages
+from loanloom.workspace import scratch_folder
 
+TRAINING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+COUNTING_TOKENIZER, CONTEXT_TOKENS = "byte_bpe_50k.json", 512
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -42,14 +52,70 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the ids is ``held_out`` from all learning, to measure on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = classify_toxicity(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, by ``URL_RULES`` and else by what the pages of its host and domain look like."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages, host_reputation(label_pages(pages)), URL_RULES)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the runs of sentences that an earlier text, or an earlier part of it, already has."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("has_repeats", F.col("n_removed_sentences") > 0)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's personal identifiers, and all the spans that sanitising it replaces."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PERSONAL_KINDS),
+        F.sha2(listed(of_kinds(*PERSONAL_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` as token files, and describe each document as it is read back from them."""
+    path = output_dir or scratch_folder(docs.sparkSession, "tokens")
+    write_token_files(docs, path, TRAINING_TOKENIZER, END_ID)
+    stored = read_token_files(docs.sparkSession, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Where each document lies in the stored token stream, with a checksum of its ids."""
+    return stored_tokens(read_table(spark, data_dir, "documents"), output_dir)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of the corpus's own size, with sources weighted 1, 2, 3 in turn."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(*SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it overflows a context of ``CONTEXT_TOKENS``."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
