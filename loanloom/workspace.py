@@ -7,13 +7,19 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Arguments = ParamSpec("Arguments")
+
+# The checkpoints that the innermost running job has made, and will remove when it ends.
+_made_by_job: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made_by_job", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +50,33 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "checkpoint")
+    if _made_by_job.get() is not None:
+        _made_by_job.get().append((spark, path))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def releasing_checkpoints(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Have ``job`` store its result as a checkpoint, and then remove the other checkpoints that it made itself."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **named: Arguments.kwargs) -> DataFrame:
+        made: list[tuple[SparkSession, str]] = []
+        scope = _made_by_job.set(made)
+        try:
+            try:
+                result = job(*arguments, **named)
+            finally:
+                _made_by_job.reset(scope)
+            return checkpoint(result)
+        finally:
+            for spark, path in made:
+                own = spark._jvm.org.apache.hadoop.fs.Path(path)
+                own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+    return run
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the actions of one block. Lost blocks are recomputed from its lineage."""
