@@ -6,33 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.frames import conform
+from loanloom.operators.frames import conform, empty_table
 from loanloom.schemas import FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, Feed, Schema, ddl, quoted
 from loanloom.sources.csv_dialect import CSV_OPTIONS
+from loanloom.sources.csv_feed import read_csv_feed
 from loanloom.sources.files import Folder
 from loanloom.sources.landed_csv import read_lines
 from loanloom.workspace import concurrently
 
 
+def _is_parquet(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 class Feeds:
     """Where the delivered tables lie, and how to read them.
 
     ``locations`` maps a table's delivered name, such as ``loan_daily``, to a file or a folder of files. Other tables
     are looked for in ``folder``, as ``<name>.parquet``, ``<name>.csv`` or ``<name>``. A location that does not end in
-    ``.parquet`` is CSV. Set ``multiline`` if CSV fields can hold line breaks; each file is then read by a single task.
+    ``.parquet`` is CSV.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        locations: Mapping[str, str] | None = None,
-        multiline: bool = False,
+        self, spark: SparkSession, folder: str | None = None, locations: Mapping[str, str] | None = None
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, folder) if folder else None
         self._locations = dict(locations or {})
-        self._csv_options = {**CSV_OPTIONS, "multiLine": str(multiline).lower()}
 
     def location(self, table: str) -> str:
         if table in self._locations:
@@ -43,9 +43,16 @@ class Feeds:
         raise FileNotFoundError(f"no location for {table}" + (f" in {self._folder.path}" if self._folder else ""))
 
     def read(self, feed: Feed) -> DataFrame:
-        """A feed as text. Declared columns are found by name in any order and case; others pass through."""
+        """A feed as text. Declared columns are found by name in any order and case; others pass through.
+
+        An empty folder is a feed without rows.
+        """
         location = self.location(feed.delivered_as)
-        delivered = self.spark.read.load(location, **self._format(location))
+        if not _is_parquet(location):
+            return read_csv_feed(self.spark, location, list(feed.raw))
+        if Folder(self.spark, location).is_empty():
+            return empty_table(self.spark, feed.raw)
+        delivered = self.spark.read.parquet(location)
         text = delivered.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in delivered.columns))
         return conform(text, feed.raw)
 
@@ -63,7 +70,7 @@ class Feeds:
     def attribute_lines(self) -> DataFrame:
         """The branches' attribute files line by line, from a Parquet table of their lines or a folder of the files."""
         location = self.location("attribute_csv_lines")
-        if self._format(location)["format"] == "csv":
+        if not _is_parquet(location):
             return read_lines(self.spark, location)
         return self._read_declared("attribute_csv_lines", LANDED_LINES)
 
@@ -74,17 +81,20 @@ class Feeds:
     def stream_resends(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream_declared("loan_resends", LOAN_RESENDS, files_per_batch)
 
-    def _format(self, location: str) -> dict[str, str]:
-        is_parquet = location.rstrip("/").endswith(".parquet")
-        return {"format": "parquet"} if is_parquet else {"format": "csv", **self._csv_options}
-
     def _read_declared(self, table: str, schema: Schema) -> DataFrame:
         location = self.location(table)
-        return self.spark.read.load(location, schema=ddl(schema), **self._format(location))
+        if _is_parquet(location):
+            return self.spark.read.schema(ddl(schema)).parquet(location)
+        text = read_csv_feed(self.spark, location, list(schema))
+        return text.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
     def _stream_declared(self, table: str, schema: Schema, files_per_batch: int | None) -> DataFrame:
         location = self.location(table).rstrip("/")
-        options = self._format(location) | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
+        # A stream cannot look at its files beforehand, so each is read whole, in case a field holds a line break.
+        options = {"format": "parquet"} if _is_parquet(location) else {
+            "format": "csv", "multiLine": "true", **CSV_OPTIONS
+        }
+        options |= {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
         parent, _, name = location.rpartition("/")
         # A stream watches a folder or a pattern, so a lone file is named by a pattern that matches only itself.
         watched = f"{parent or '.'}/{{{name}}}" if Folder(self.spark, parent or ".").holds_file(name) else location

@@ -26,6 +26,11 @@ class Folder:
     def holds_file(self, name: str) -> bool:
         return self._system.isFile(self._hadoop_path(self / name))
 
+    def is_empty(self) -> bool:
+        """Whether this is an existing folder with nothing in it but hidden files."""
+        is_folder = self._system.isDirectory(self._hadoop_path(self.path))
+        return is_folder and not self.glob("[^_.]*")
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         depth = pattern.count("/") + 1
