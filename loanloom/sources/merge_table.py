@@ -85,6 +85,12 @@ class MergeTable:
 
         With ``newest_by``, a stored row never gives way to one that is lower in those columns, nulls being lowest.
         """
+        with cached(rows.selectExpr(*self.schema)) as offered:
+            stored = self.read(distinct_months(offered, self.split_by) if self.split_by in self.keys else None)
+            self.replace_keys(self.effective(offered, stored, newest_by))
+
+    def effective(self, offered: DataFrame, stored: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        """The offered rows that neither equal their key's stored row nor are lower than it in ``newest_by``."""
 
         def compare(columns: Iterable[str], operator: str) -> str:
             new, old = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))
@@ -93,9 +99,7 @@ class MergeTable:
         same_key = " AND ".join(f"new.{key} = old.{key}" for key in self.keys)
         older = compare(newest_by, "<") if newest_by else "false"
         superseded = F.expr(f"{same_key} AND ({older} OR {compare(self.schema, '=')})")
-        with cached(rows.selectExpr(*self.schema)) as offered:
-            stored = self.read(distinct_months(offered, self.split_by) if self.split_by in self.keys else None)
-            self.replace_keys(offered.alias("new").join(stored.alias("old"), superseded, "left_anti"))
+        return offered.alias("new").join(stored.alias("old"), superseded, "left_anti")
 
     def _live_copies(self) -> dict[date, int]:
         return {date.fromisoformat(month): copy for month, copy in (self.folder.last_in_log(_VERSIONS) or {}).items()}

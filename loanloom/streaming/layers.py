@@ -11,15 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.layers.bronze import slice_feed
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean, clean_attribute_rows, clean_attributes
 from loanloom.operators.frames import aggregate, conform, union_all
-from loanloom.plans.backfill import write_gold
-from loanloom.plans.resends import CorrectedLoans
+from loanloom.plans.resends import DELIVERY_ORDER, CorrectedLoans, deciding_resends
 from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, FEEDS, FINANCIALS, GOLD, LOANS, Feed, Schema, ddl
 from loanloom.snapshots import Snapshots, parse_snapshot
+from loanloom.sources.buffered_table import BufferedTable
 from loanloom.sources.files import Folder
-from loanloom.sources.merge_table import MergeTable, distinct_months
+from loanloom.sources.merge_table import MergeTable
 from loanloom.sources.snapshot_table import SnapshotTable
 from loanloom.streaming.runner import start, start_batches
-from loanloom.workspace import cached
 
 
 class StreamedSilverLoans:
@@ -67,11 +66,21 @@ class StreamedSilverAttributes:
 
 
 class StreamedCorrections(CorrectedLoans):
-    """The corrected loan book, with each batch of resends merged as it is delivered. A replayed merge does nothing."""
+    """The corrected loan book, with each batch of resends laid over it as it is delivered. A replay changes nothing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.buffered = BufferedTable(self.table, newest_by=DELIVERY_ORDER)
 
     def start(self, resends: DataFrame, snapshots: Snapshots, every: str | None = None) -> StreamingQuery:
         return start_batches(resends, lambda batch, _: self.merge(batch, snapshots), self.table.folder.path, every)
 
+    def merge(self, resends: DataFrame, snapshots: Snapshots) -> None:
+        self.buffered.upsert(deciding_resends(resends, snapshots))
+
+    def _rows(self) -> DataFrame:
+        return self.buffered.read()
+
 
 def _payload(feed: Feed) -> Schema:
     return {name: kind for name, kind in feed.silver.items() if name not in CUSTOMER_MONTH}
@@ -93,16 +102,15 @@ class StreamedGold:
     The join is one streaming aggregate over all four feeds, which keeps each one's top row per customer and month, so
     earlier feed rows are never read again. Two things about ages cannot be settled in that state: the month's mean,
     which is aggregated beside it, and whether a row that needs the mean outranks one with an age of its own, so the
-    best of both kinds is kept. Complete keys and the means are upserted into a table of matches, from which the touched
-    gold snapshots are written.
+    best of both kinds is kept. A batch stores only the complete keys that it changed, with all their columns, and the
+    means. Ages are filled on reading, so a late row that moves a mean rewrites no other row.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = STANDARD_RULES) -> None:
         self.folder, self._rules = Folder(spark, path), rules
-        self.table = SnapshotTable(spark, self.folder / "table", GOLD)
         schema = {name: GOLD[name] for name in CUSTOMER_MONTH} | {"mean_age": "double"}
         schema |= {name: f"struct<{ddl(_payload(feed))}>" for name, feed in _TOP_ROWS.items()}
-        self._matches = MergeTable(spark, self.folder / "matches", schema, CUSTOMER_MONTH)
+        self.table = BufferedTable(MergeTable(spark, self.folder / "table", schema, CUSTOMER_MONTH))
 
     def start(self, raw: Mapping[Feed, DataFrame], snapshots: Snapshots, every: str | None = None) -> StreamingQuery:
         bronze = {feed: slice_feed(rows, snapshots) for feed, rows in raw.items()}
@@ -124,22 +132,17 @@ class StreamedGold:
             CUSTOMER_MONTH,
             {"mean_age": "avg(age_for_mean)", **{name: f"max({name})" for name in _TOP_ROWS}},
         )
-        return start_batches(state, self._update, self.folder.path, every)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _update(self, updated: DataFrame, _batch: int) -> None:
-        is_mean = f"customer_id = {_WHOLE_MONTH}"
         parts = (LOANS.name, CLICKSTREAM.name, FINANCIALS.name, "coalesce(attributes, ageless_attributes)")
         is_complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        with cached(updated.where(f"{is_mean} OR {is_complete}")) as relevant:
-            snapshots = distinct_months(relevant)
-            self._matches.upsert(relevant)
+        relevant = f"customer_id = {_WHOLE_MONTH} OR {is_complete}"
+        return start_batches(
+            state, lambda updated, _: self.table.upsert(updated.where(relevant)), self.folder.path, every
+        )
 
-        matches = self._matches.read(snapshots)
-        means = matches.where(is_mean).select("snapshot_date", "mean_age")
-        customers = matches.where(f"NOT {is_mean}").drop("mean_age").join(F.broadcast(means), "snapshot_date")
+    def read(self) -> DataFrame:
+        stored, is_mean = self.table.read(), f"customer_id = {_WHOLE_MONTH}"
+        means = stored.where(is_mean).select("snapshot_date", "mean_age")
+        customers = stored.where(f"NOT {is_mean}").drop("mean_age").join(F.broadcast(means), "snapshot_date")
         filled = F.col("ageless_attributes").withField("age", F.col("mean_age"))
         chosen = customers.withColumn("attributes", F.greatest("attributes", filled))
-        write_gold(self.table, chosen.selectExpr(*CUSTOMER_MONTH, *(f"{feed.name}.*" for feed in FEEDS)), snapshots)
+        return conform(chosen.selectExpr(*CUSTOMER_MONTH, *(f"{feed.name}.*" for feed in FEEDS)), GOLD)

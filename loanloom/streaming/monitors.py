@@ -13,21 +13,21 @@ from loanloom.layers.silver import clean_clickstream, clean_loans
 from loanloom.operators.frames import aggregate, rewrite
 from loanloom.schemas import LOAN_MONTH, LOANS, Schema
 from loanloom.snapshots import Snapshots
+from loanloom.sources.buffered_table import BufferedTable
 from loanloom.sources.files import Folder
-from loanloom.sources.merge_table import MergeTable, distinct_months
+from loanloom.sources.merge_table import MergeTable
 from loanloom.streaming.runner import start_batches
-from loanloom.workspace import cached
 
 
 class StoredAggregate(ABC):
-    """A streaming aggregate whose updated rows are upserted into a table. A replayed batch brings the same rows."""
+    """A streaming aggregate of which each batch stores just the rows that it updated, the same again if replayed."""
 
     schema: Schema
     keys: Sequence[str]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
-        self.table = MergeTable(spark, self.folder / "table", self.schema, self.keys)
+        self.table = BufferedTable(MergeTable(spark, self.folder / "table", self.schema, self.keys))
 
     @abstractmethod
     def summarise(self, raw: DataFrame, snapshots: Snapshots) -> DataFrame: ...
@@ -73,7 +73,7 @@ class MonthlyActivity(StoredAggregate):
 class LoanStatus(StoredAggregate):
     """Each loan's latest position, as the loan book would choose it, with its worst arrears and its months seen.
 
-    The table is split by the latest snapshot, so loans that have closed lie in months that no batch rewrites.
+    The table is split by the latest snapshot, so loans that have closed lie in months that no compaction rewrites.
     """
 
     keys = ("loan_id",)
@@ -116,14 +116,13 @@ class ArrearsAlerts(StoredAggregate):
         return alerts.selectExpr(*self.keys, "earliest.snapshot_date", "-earliest.negated_dpd AS dpd")
 
 
-class ResendArrivals:
+class ResendArrivals(StoredAggregate):
     """Resends and withdrawals per day of arrival and snapshot, each delivery counted once, and how late they are.
 
-    The deliveries seen so far are a table, from which the touched snapshots are recounted. Unlike a streaming
-    ``dropDuplicates``, that folds a storm of copies inside each task before anything is shuffled.
+    The stream's state remembers every delivery, so a repeat is recognised however much later it comes.
     """
 
-    _DELIVERY = {"resend_id": "bigint", "snapshot_date": "date", "received_date": "date", "withdrawn": "boolean"}
+    keys = ("received_date", "snapshot_date")
     schema = {
         "received_date": "date",
         "snapshot_date": "date",
@@ -132,22 +131,10 @@ class ResendArrivals:
         "days_late": "int",
     }
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.folder = Folder(spark, path)
-        self.table = MergeTable(spark, self.folder / "table", self.schema, ("received_date", "snapshot_date"))
-        self._deliveries = MergeTable(spark, self.folder / "deliveries", self._DELIVERY, ("resend_id", "snapshot_date"))
-
-    def start(self, resends: DataFrame, snapshots: Snapshots, every: str | None = None) -> StreamingQuery:
-        dated = rewrite(slice_feed(resends, snapshots), {"received_date": "date(received_at)"})
-        return start_batches(dated.select(*self._DELIVERY), self._count, self.folder.path, every)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _count(self, deliveries: DataFrame, _batch: int) -> None:
-        with cached(deliveries.distinct()) as once_each:
-            snapshots = distinct_months(once_each)
-            self._deliveries.upsert(once_each)
+    def summarise(self, raw: DataFrame, snapshots: Snapshots) -> DataFrame:
+        deliveries = slice_feed(raw, snapshots).selectExpr(
+            "resend_id", "snapshot_date", "date(received_at) AS received_date", "withdrawn"
+        )
         counts = {"resends": "count(*)", "withdrawals": "count_if(withdrawn)"}
-        days = aggregate(self._deliveries.read(snapshots), self.table.keys, counts)
-        self.table.replace(rewrite(days, {"days_late": "datediff(received_date, snapshot_date)"}), snapshots)
+        days = aggregate(deliveries.dropDuplicates(["resend_id", "snapshot_date"]), self.keys, counts)
+        return rewrite(days, {"days_late": "datediff(received_date, snapshot_date)"})

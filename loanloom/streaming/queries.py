@@ -47,12 +47,13 @@ def stream_gold_features(
 
 
 def stream_loan_upsert(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The stored loan book, with corrections and withdrawals applied as they are delivered."""
+    source = open_layers(spark, data_dir, snapshots)
     job = layers.StreamedCorrections(spark, output_dir or scratch_folder(spark, "streamed-corrections"))
-    job.start_from(open_layers(spark, data_dir, snapshots).loan_book(), snapshots)
-    corrected = _caught_up(job, Feeds(spark, data_dir).stream_resends(), snapshots)
+    job.start_from(source.loan_book(), source.snapshots)
+    corrected = _caught_up(job, Feeds(spark, data_dir).stream_resends(), source.snapshots)
     return corrected.select(*LOAN_MONTH, "customer_id", "paid_amt", "overdue_amt", "balance", "dpd", "resend_id")
 
 

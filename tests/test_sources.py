@@ -11,6 +11,7 @@ from loanloom.operators.frames import MissingColumnsError, rewrite
 from loanloom.quality.queries import csv_attribute_scan
 from loanloom.schemas import ATTRIBUTES
 from loanloom.sources import landed_csv
+from loanloom.sources.buffered_table import BufferedTable
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.files import Folder
 from loanloom.sources.merge_table import MergeTable
@@ -115,6 +116,22 @@ def test_a_merge_that_stops_before_its_switch_changes_nothing(spark, tmp_path, m
     assert_same_rows(rows_of(table.read()), [(JULY, "a", "2"), (JUNE, "b", "1")])
 
 
+def test_a_buffered_batch_reads_nothing_and_compaction_changes_no_row(spark, tmp_path, monkeypatch):
+    merged = MergeTable(spark, str(tmp_path), NOTES, keys=["key"])
+    merged.upsert(notes(spark, (JUNE, "a", "1"), (JUNE, "b", "1")))
+    table = BufferedTable(merged, newest_by=["snapshot_date"], compact_every=2)
+    with monkeypatch.context() as patch:
+        patch.delattr(MergeTable, "read")
+        table.upsert(notes(spark, (JULY, "a", "2"), (MAY, "b", "stale"), (MAY, "c", "2")))
+        table.upsert(notes(spark, (JUNE, "a", "stale"), (MAY, "c", "3")))
+    current = [(JULY, "a", "2"), (JUNE, "b", "1"), (MAY, "c", "3")]
+    assert_same_rows(rows_of(table.read()), current)
+
+    table.upsert(notes(spark, (MAY, "d", "4")))
+    assert_same_rows(rows_of(merged.read()), current)
+    assert_same_rows(rows_of(table.read()), [*current, (MAY, "d", "4")])
+
+
 def test_landed_files_are_read_by_their_own_headers_and_faults_set_aside(spark, tmp_path):
     landed = tmp_path / "attribute_csv_lines"
     landed.mkdir()

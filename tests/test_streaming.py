@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,6 +41,14 @@ def forget_last_commit(output):
         mark.unlink()
 
 
+def rows_added(table, before):
+    """The rows of the files that are new since ``before``, none of whose files may have changed."""
+    after = files_under(table)
+    assert not changed_files(before, after) & before.keys()
+    added = (name for name in after.keys() - before.keys() if name.endswith(".parquet"))
+    return [row for name in added for row in pq.read_table(table / name, partitioning=None).to_pylist()]
+
+
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_a_replayed_batch_and_later_files(spark, odd_tables, odd_dir, tmp_path, stream):
     landing, output = tmp_path / "landing", tmp_path / "output"
@@ -52,7 +62,7 @@ def test_a_replayed_batch_and_later_files(spark, odd_tables, odd_dir, tmp_path,
     assert_matches_sql(stream(spark, str(landing), output_dir=str(output)), STREAMS[stream], odd_dir)
 
 
-def test_gold_waits_for_the_last_feed_and_rewrites_only_months_with_new_rows(spark, odd_tables, odd_dir, tmp_path):
+def test_gold_waits_for_the_last_feed_and_stores_only_months_with_new_rows(spark, odd_tables, odd_dir, tmp_path):
     landing, job = tmp_path / "landing", layers.StreamedGold(spark, str(tmp_path / "output"))
 
     def catch_up():
@@ -65,15 +75,37 @@ def test_gold_waits_for_the_last_feed_and_rewrites_only_months_with_new_rows(spa
     catch_up()
     assert job.read().where("snapshot_date = '2023-09-01'").isEmpty()
 
-    before = files_under(job.table.folder.path)
+    table = tmp_path / "output" / "table"
+    before = files_under(table)
     deliver(landing, "late", {name: late})
     catch_up()
-    assert {name.split("/")[0] for name in changed_files(before, files_under(job.table.folder.path))} == {
-        "snapshot_date=2023-09-01"
-    }
+    assert {str(row["snapshot_date"]) for row in rows_added(table, before)} == {"2023-09-01"}
     assert_matches_sql(job.read(), layers_sql.GOLD_FEATURE_STORE, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (queries.stream_loan_status, "table"),
+        (queries.stream_arrears_alerts, "table"),
+        (queries.stream_resend_windows, "table"),
+        (queries.stream_loan_upsert, "_changes"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_of_one_loan_writes_one_row(spark, odd_tables, tmp_path, stream, table):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    deliver(landing, "first", odd_tables)
+    stream(spark, str(landing), output_dir=str(output))
+    before = files_under(output / table)
+
+    loan = {"loan_id": "L-new", "due_amt": "10", "overdue_amt": "10", "snapshot_date": "2023-06-01"}
+    resend = loan | {"resend_id": 10**6, "received_at": datetime(2025, 1, 1)}
+    deliver(landing, "second", {"loan_daily": [loan], "loan_resends": [resend]})
+    stream(spark, str(landing), output_dir=str(output))
+    assert len(rows_added(output / table, before)) == 1
+
+
 def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, odd_dir, tmp_path):
     queries.stream_arrears_alerts(spark, odd_dir, output_dir=str(tmp_path))
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
