@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layers.silver import REPAIRED_RULES, STANDARD_RULES, CleaningRules
 from loanloom.plans import publish
-from loanloom.plans.backfill import backfill, run_month
+from loanloom.plans.backfill import rebuild, row_counts, run_month, stored_rules
+from loanloom.plans.inspection import inspect_store
 from loanloom.plans.refresh import refresh
 from loanloom.plans.resends import rerun_late_snapshots
+from loanloom.plans.retention import purge_expired
 from loanloom.schemas import LOANS, PUBLISHED_FEATURES
-from loanloom.snapshots import DEFAULT_SNAPSHOTS, month_starts, parse_day, parse_snapshot
+from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, month_starts, parse_day, parse_snapshot
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
 
@@ -48,12 +50,17 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument(
         "--source", type=_source, action="append", default=[], metavar="TABLE=PATH", help="where one feed lies"
     )
-    feeds.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
-    feeds.add_argument("--repair", action="store_true", help="clean with all corrections on")
+
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument(
+        "--repair",
+        action=argparse.BooleanOptionalAction,
+        help="clean with all corrections on, or off; default: as the store was cleaned, and off for a new one",
+    )
 
     months = argparse.ArgumentParser(add_help=False)
-    months.add_argument("--start", type=parse_day, default=DEFAULT_SNAPSHOTS[0], help="default: %(default)s")
-    months.add_argument("--end", type=parse_day, default=DEFAULT_SNAPSHOTS[-1], help="default: %(default)s")
+    months.add_argument("--start", type=parse_day, help=f"default: a store's first month, else {DEFAULT_SNAPSHOTS[0]}")
+    months.add_argument("--end", type=parse_day, help=f"default: a store's last month, else {DEFAULT_SNAPSHOTS[-1]}")
 
     parser = argparse.ArgumentParser(prog="loanloom", description="A monthly feature store for consumer lending.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -63,12 +70,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    added = command("backfill", _backfill, feeds, months)
+    added = command("backfill", _backfill, feeds, months, rules)
     added.add_argument("--resume", action="store_true", help="leave finished snapshots alone")
     added.add_argument("--months-per-write", type=int, help="limit the work that one failure can cost")
 
-    command("add-month", _add_month, feeds).add_argument("snapshot", type=parse_snapshot)
-    command("refresh", _refresh, feeds, months)
+    command("add-month", _add_month, feeds, rules).add_argument("snapshot", type=parse_snapshot)
+    command("refresh", _refresh, feeds, months, rules)
     command("rerun-late", _rerun_late, feeds, months)
 
     added = command("publish", _publish, store)
@@ -79,6 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--sparse-above", type=float, default=publish.SPARSE_ABOVE, help="default: %(default)s")
     added.add_argument("--name", default="dense_features")
 
+    added = command("inspect", _inspect, store)
+    added.add_argument("--sparse-above", type=float, default=publish.SPARSE_ABOVE, help="default: %(default)s")
+
+    command("purge", _purge, store).add_argument("--cutoff", type=parse_day, required=True)
+
     added = command("run", _run, months)
     added.add_argument("job", choices=named_jobs(), metavar="job", help="one of those that `list` shows")
     added.add_argument("data", help="a folder of feeds, or the root of a store")
@@ -95,13 +107,23 @@ def _session() -> SparkSession:
 
 def _open(arguments: argparse.Namespace) -> tuple[Feeds, Store]:
     spark = _session()
-    return Feeds(spark, arguments.feeds, dict(arguments.source), arguments.multiline), Store(spark, arguments.store)
+    return Feeds(spark, arguments.feeds, dict(arguments.source)), Store(spark, arguments.store)
 
 
-def _rules(arguments: argparse.Namespace) -> CleaningRules:
+def _rules(arguments: argparse.Namespace, store: Store) -> CleaningRules:
+    if arguments.repair is None:
+        return stored_rules(store)
     return REPAIRED_RULES if arguments.repair else STANDARD_RULES
 
 
+def _months(arguments: argparse.Namespace, store: Store) -> Snapshots:
+    """The range asked for. Without one, the months of the store, or the default ones if it has none."""
+    known = store.snapshots() or DEFAULT_SNAPSHOTS
+    if arguments.start or arguments.end:
+        return month_starts(arguments.start or known[0], arguments.end or known[-1])
+    return known
+
+
 def _show_counts(counts: DataFrame) -> None:
     tables = counts.selectExpr("snapshot_date", "concat(layer, ' ', table_name) AS stored", "row_count")
     tables.groupBy("snapshot_date").pivot("stored").sum("row_count").orderBy("snapshot_date").show(1200)
@@ -109,19 +131,23 @@ def _show_counts(counts: DataFrame) -> None:
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Build bronze, silver and gold for a range of months."""
-    options = {"rules": _rules(arguments), "resume": arguments.resume, "months_per_write": arguments.months_per_write}
-    _show_counts(backfill(*_open(arguments), arguments.start, arguments.end, **options))
+    feeds, store = _open(arguments)
+    snapshots = _months(arguments, store)
+    options = {"resume": arguments.resume, "months_per_write": arguments.months_per_write}
+    rebuild(store, feeds.read_all(), snapshots, rules=_rules(arguments, store), **options)
+    _show_counts(row_counts(store, snapshots))
 
 
 def _add_month(arguments: argparse.Namespace) -> None:
     """Add or redo one snapshot, and leave the others alone."""
-    _show_counts(run_month(*_open(arguments), arguments.snapshot, rules=_rules(arguments)))
+    feeds, store = _open(arguments)
+    _show_counts(run_month(feeds, store, arguments.snapshot, rules=_rules(arguments, store)))
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    """Redo the months in which a feed differs from what was ingested."""
+    """Redo the months in which a feed differs from what was ingested, or that were cleaned under other rules."""
     feeds, store = _open(arguments)
-    stale = refresh(store, feeds.read_all(), month_starts(arguments.start, arguments.end), _rules(arguments))
+    stale = refresh(store, feeds.read_all(), _months(arguments, store), _rules(arguments, store))
     for feed, snapshots in stale.items():
         print(f"{feed.name}: re-ran", ", ".join(map(str, snapshots)) or "nothing")
 
@@ -129,8 +155,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
 def _rerun_late(arguments: argparse.Namespace) -> None:
     """Redo the months that have late loan rows."""
     feeds, store = _open(arguments)
-    snapshots = month_starts(arguments.start, arguments.end)
-    redone = rerun_late_snapshots(store, feeds.read(LOANS), feeds.resends(), snapshots, _rules(arguments))
+    redone = rerun_late_snapshots(store, feeds.read(LOANS), feeds.resends(), _months(arguments, store))
     print("re-ran", ", ".join(map(str, redone)) or "nothing")
 
 
@@ -141,14 +166,32 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _prune(arguments: argparse.Namespace) -> None:
     """Publish gold without its mostly null columns."""
-    _, kept = publish.publish_dense_features(Store(_session(), arguments.store), arguments.sparse_above, arguments.name)
+    store = Store(_session(), arguments.store)
+    pruned, kept = publish.publish_dense_features(store, arguments.sparse_above, arguments.name)
     kept.show(1000, truncate=False)
+    pruned.show()
+
+
+def _inspect(arguments: argparse.Namespace) -> None:
+    """Count, profile and show the whole gold store, with and without its mostly null columns."""
+    found = inspect_store(Store(_session(), arguments.store), arguments.sparse_above)
+    print(f"{found.total_rows} rows in {found.total_snapshots} snapshots")
+    found.gold.show()
+    found.profile().show(len(found.null_ratios), truncate=False)
+    print(f"{len(found.pruned.columns)} columns remain")
+    found.pruned.show()
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    """Erase the customers not seen since the cutoff from every table of the store."""
+    report = purge_expired(Store(_session(), arguments.store), arguments.cutoff)
+    report.groupBy("layer", "table_name").sum("rows_before", "rows_after").orderBy("layer", "table_name").show()
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a report, feature table, model or stream by name."""
     job = named_jobs()[arguments.job]
-    offered = {"snapshots": month_starts(arguments.start, arguments.end), "output_dir": arguments.output_dir}
+    offered = {"snapshots": _months(arguments, Store(_session(), arguments.data)), "output_dir": arguments.output_dir}
     if not offered["snapshots"]:
         raise SystemExit("loanloom: --start lies after --end")
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, COUNTERS, FEEDS, FINANCIALS, GOLD, LOANS, Feed
 
@@ -36,7 +36,7 @@ def greatest_per(keys: str, columns: Iterable[str]) -> str:
     return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1"
 
 
-def _bronze(feed: Feed, source: str, extra: str = "") -> str:
+def bronze_of(feed: Feed, source: str, extra: str = "") -> str:
     text = each("nullif({0}, '') AS {0}", (name for name in feed.types if name != "snapshot_date"))
     dated = f"SELECT {text}, {read_as('date', 'snapshot_date')} AS snapshot_date {extra} FROM {source}"
     return f"SELECT * FROM ({dated}) WHERE snapshot_date IN (SELECT snapshot_date FROM calendar)"
@@ -109,14 +109,21 @@ def gold_with(top_loans: str) -> str:
 
 
 def over_layers(
-    statement: str, first: str = "2023-01-01", last: str = "2024-12-01", loan_feed: str = "loan_daily"
+    statement: str,
+    first: str = "2023-01-01",
+    last: str = "2024-12-01",
+    sources: Mapping[Feed, str] | None = None,
+    skipped: str = "0001-01-01",
 ) -> str:
-    """Complete ``statement`` with the layers that it names, for the snapshots from ``first`` to ``last``."""
+    """Complete ``statement`` with the layers that it names, for the snapshots from ``first`` to ``last`` but one.
+
+    ``sources`` puts other tables or subqueries in the place of delivered feeds.
+    """
     months = f"generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 MONTH)"
     layers = {
-        "calendar": f"SELECT month::DATE AS snapshot_date FROM {months} AS months(month)",
-        **{f"bronze_{feed.name}": _bronze(feed, loan_feed if feed is LOANS else feed.delivered_as) for feed in FEEDS},
-        "bronze_resends": _bronze(LOANS, "loan_resends", ", resend_id, received_at, withdrawn"),
+        "calendar": f"SELECT month::DATE AS snapshot_date FROM {months} AS months(month) WHERE month != '{skipped}'",
+        **{f"bronze_{feed.name}": bronze_of(feed, (sources or {}).get(feed, feed.delivered_as)) for feed in FEEDS},
+        "bronze_resends": bronze_of(LOANS, "loan_resends", ", resend_id, received_at, withdrawn"),
         "silver_resends": _silver_loans("bronze_resends"),
         "silver_loans": _silver_loans("bronze_loans"),
         "silver_clickstream": _SILVER_CLICKSTREAM,
@@ -144,13 +151,15 @@ SILVER_FINANCIALS = over_layers("FROM silver_financials")
 GOLD_FEATURE_STORE = over_layers("FROM gold")
 LOAN_BOOK = over_layers("FROM book")
 
-SILVER_ATTRIBUTES_REPAIRED = over_layers(f"""
+REPAIRED_ATTRIBUTES = f"""
     SELECT customer_id, name, coalesce(valid_age, avg(valid_age) OVER (PARTITION BY snapshot_date)) AS age,
         IF(length({_SSN_DIGITS}) = 9, {_SSN_DIGITS}, NULL) AS ssn, {_OCCUPATION}, snapshot_date,
         valid_age IS NULL AS age_imputed
     FROM (SELECT *, {read_as("int", "replace(age, '_', '')")} AS read_age,
               IF(read_age BETWEEN 0 AND 100, read_age::DOUBLE, NULL) AS valid_age
-          FROM bronze_attributes)""")
+          FROM bronze_attributes)"""
+
+SILVER_ATTRIBUTES_REPAIRED = over_layers(REPAIRED_ATTRIBUTES)
 
 _MARKED = (*_AMOUNTS, "num_of_loan", "num_of_delayed_payment")
 _UNMARKED_FINANCIALS = f"""(
@@ -160,12 +169,22 @@ _UNMARKED_FINANCIALS = f"""(
             ['years', 'rest', 'months']) AS worded
     FROM bronze_financials)"""
 
+_CORRECTED_NUMBERS = f"""
+    IF(annual_income BETWEEN 0 AND 1000000, annual_income, NULL) AS annual_income,
+    {each("IF({0} >= 0, {0}, NULL) AS {0}", _AMOUNTS[1:])},
+    IF(num_of_loan BETWEEN 0 AND 20, num_of_loan, NULL) AS num_of_loan, {_DELAYED_PAYMENTS},
+    IF(credit_history_age >= 0, credit_history_age,
+       12 * TRY_CAST(worded.years AS INTEGER) + coalesce(TRY_CAST(worded.months AS INTEGER), 0))"""
+
 SILVER_FINANCIALS_REPAIRED = over_layers(f"""
-    SELECT customer_id, snapshot_date,
-        IF(annual_income BETWEEN 0 AND 1000000, annual_income, NULL) AS annual_income,
-        {each("IF({0} >= 0, {0}, NULL) AS {0}", _AMOUNTS[1:])},
-        IF(num_of_loan BETWEEN 0 AND 20, num_of_loan, NULL) AS num_of_loan, {_DELAYED_PAYMENTS},
-        IF(credit_history_age >= 0, credit_history_age,
-           12 * TRY_CAST(worded.years AS INTEGER) + coalesce(TRY_CAST(worded.months AS INTEGER), 0))
-            AS credit_history_months
+    SELECT customer_id, snapshot_date, {_CORRECTED_NUMBERS} AS credit_history_months
     FROM {_typed(FINANCIALS, _UNMARKED_FINANCIALS)}""")
+
+_REPAIRED_COLUMNS = (*_MARKED, "credit_history_age")
+
+# All financial columns: the corrected ones, and the others as they are cleaned by default.
+REPAIRED_FINANCIALS = f"""
+    WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM {_UNMARKED_FINANCIALS})
+    SELECT * FROM (SELECT * EXCLUDE ({", ".join(_REPAIRED_COLUMNS)}) FROM ({clean_financials("numbered")}))
+    JOIN (SELECT row_id, {_CORRECTED_NUMBERS} AS credit_history_age FROM {_typed(FINANCIALS, "numbered")})
+    USING (row_id)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ class CleaningRules:
     repair_numbers: bool = False
     repair_credit_history: bool = False
 
+    def of(self, feed: Feed) -> dict:
+        """The options that shape a feed's silver rows."""
+        options = asdict(self)
+        attributes = {name: options.pop(name) for name in ("max_age", "repair_ages", "repair_ssns")}
+        return {ATTRIBUTES: attributes, FINANCIALS: options}.get(feed, {})
+
 
 STANDARD_RULES = CleaningRules()
 REPAIRED_RULES = CleaningRules(repair_ages=True, repair_ssns=True, repair_numbers=True, repair_credit_history=True)

@@ -6,15 +6,15 @@ feed is scanned once however long the range is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from loanloom.layers.bronze import slice_feed
-from loanloom.layers.gold import candidates, feature_store
+from loanloom.layers.gold import feature_store
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean
-from loanloom.operators.frames import small_table
+from loanloom.operators.frames import small_table, union_all
 from loanloom.schemas import FEEDS, Feed
 from loanloom.snapshots import Snapshots, month_starts, parse_snapshot
 from loanloom.sources.feeds import Feeds
@@ -25,22 +25,62 @@ from loanloom.workspace import concurrently
 ROW_COUNTS = {"layer": "string", "table_name": "string", "snapshot_date": "date", "row_count": "bigint"}
 
 
+class MixedRulesError(ValueError):
+    """A run would leave one table with snapshots that were cleaned under different rules."""
+
+
+def delivered_rows(store: Store, feed: Feed, raw: DataFrame, snapshots: Snapshots) -> DataFrame:
+    """What belongs in bronze: the feed's rows of these snapshots, and the late ones that the store has taken in."""
+    rows = slice_feed(raw, snapshots)
+    with_late_rows = [day for day in store.late[feed].snapshots() if day in snapshots] if feed in store.late else []
+    return union_all([rows, store.late[feed].read(with_late_rows)]) if with_late_rows else rows
+
+
 def ingest(store: Store, feed: Feed, raw: DataFrame, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
     """Replace a feed's bronze snapshots from its raw rows, and return their row counts."""
-    return store.bronze[feed].replace(slice_feed(raw, snapshots), snapshots, run)
+    return store.bronze[feed].replace(delivered_rows(store, feed, raw, snapshots), snapshots, run)
 
 
 def refine(
     store: Store, feed: Feed, snapshots: Snapshots, rules: CleaningRules = STANDARD_RULES, run: int | None = None
 ) -> dict[date, int]:
-    """Replace a feed's silver snapshots from stored bronze, and return their row counts."""
-    return store.silver[feed].replace(clean(feed, store.bronze[feed].read(snapshots), rules), snapshots, run)
+    """Replace a feed's silver snapshots from stored bronze, and return their row counts.
+
+    Silver drops no row, so this also checks that the bronze files hold as many as were written to them.
+    """
+    bronze = store.bronze[feed]
+    expected = {snapshot: stored.rows for snapshot, stored in bronze.slices(snapshots).items()}
+    return store.silver[feed].replace(
+        clean(feed, bronze.read(snapshots), rules), snapshots, run, rules.of(feed), expected
+    )
+
+
+def stored_rules(store: Store) -> CleaningRules:
+    """The rules that the store's silver was cleaned under; the standard ones for an empty store."""
+    markers = (stored for feed in FEEDS if STANDARD_RULES.of(feed) for stored in store.silver[feed].slices().values())
+    return CleaningRules(**{name: value for stored in markers for name, value in stored.rules.items()})
+
+
+def _cleaned_otherwise(store: Store, feed: Feed, rules: CleaningRules) -> set[date]:
+    slices = store.silver[feed].slices() if rules.of(feed) else {}
+    return {snapshot for snapshot, stored in slices.items() if stored.rules != rules.of(feed)}
+
+
+def require_same_rules(store: Store, feeds: Iterable[Feed], snapshots: Snapshots, rules: CleaningRules) -> None:
+    """Other rules than the stored ones are only accepted by a run that covers all snapshots cleaned under those."""
+    for feed in feeds:
+        left_behind = sorted(_cleaned_otherwise(store, feed, rules).difference(snapshots))
+        if left_behind:
+            raise MixedRulesError(
+                f"silver {feed.name} from {left_behind[0]} to {left_behind[-1]} was cleaned under other rules;"
+                " keep to those, or refresh the whole store with the new ones"
+            )
 
 
 def assemble(store: Store, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
     """Replace gold snapshots from stored silver, and return their row counts."""
     silver = concurrently(store.spark, lambda feed: store.silver[feed].read(snapshots), FEEDS)
-    return write_gold(store.gold, feature_store(candidates(dict(zip(FEEDS, silver)))), snapshots, run)
+    return write_gold(store.gold, feature_store(dict(zip(FEEDS, silver))), snapshots, run)
 
 
 def write_gold(table: SnapshotTable, gold: DataFrame, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
@@ -59,10 +99,12 @@ def rebuild(
 ) -> None:
     """Replace ``snapshots`` in bronze and silver of the feeds in ``raw``, and then in gold.
 
-    With ``resume``, finished slices are left alone unless something that they are built from has to be redone.
-    ``months_per_write`` splits the silver and gold jobs, which limits the work that a failure can cost.
+    With ``resume``, finished slices are left alone unless something that they are built from has to be redone, or they
+    were cleaned under other rules. ``months_per_write`` splits the silver and gold jobs, which limits the work that a
+    failure can cost.
     """
     snapshots = sorted(set(map(parse_snapshot, snapshots)))
+    require_same_rules(store, raw, snapshots, rules)
     work: dict[SnapshotTable, list[date]] = {}
 
     def due(table: SnapshotTable, *upstream: SnapshotTable) -> list[date]:
@@ -71,13 +113,14 @@ def rebuild(
 
     for feed in raw:
         work[store.bronze[feed]] = due(store.bronze[feed])
-        work[store.silver[feed]] = due(store.silver[feed], store.bronze[feed])
+        outdated = _cleaned_otherwise(store, feed, rules)
+        work[store.silver[feed]] = sorted(outdated.union(due(store.silver[feed], store.bronze[feed])))
     work[store.gold] = due(store.gold, *(store.silver[feed] for feed in raw))
     if not work[store.gold]:
         return
 
     run = store.start_run(work[store.gold])
-    for table, months in work.items():
+    for table, months in reversed(work.items()):
         table.begin(months)
 
     def build_feed(feed: Feed) -> None:
@@ -120,7 +163,7 @@ def new_store(feeds: Feeds, snapshots: Snapshots) -> Store:
 
 
 def row_counts(store: Store, snapshots: Snapshots | None = None) -> DataFrame:
-    """The rows of each table and finished snapshot, as counted from its files when it was written."""
+    """The rows of each table and finished snapshot, as counted when it was written."""
     counts = [
         (layer, name, snapshot, stored.rows)
         for (layer, name), table in store.tables().items()

@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
-from loanloom.layers.check_sql import each, gold_with, greatest_per, over_layers, top_rows
-from loanloom.schemas import CUSTOMER_MONTH, FEEDS, GOLD, GOLD_DIGEST, LOANS, PUBLISHED_FEATURES
+from loanloom.layers.check_sql import bronze_of, each, gold_with, greatest_per, over_layers, top_rows
+from loanloom.schemas import (
+    ATTRIBUTES,
+    CUSTOMER_MONTH,
+    FEEDS,
+    GOLD,
+    GOLD_DIGEST,
+    LOANS,
+    NUMERIC_FEATURES,
+    PUBLISHED_FEATURES,
+    Feed,
+)
 
 _DIGEST, _PUBLISHED = ", ".join(GOLD_DIGEST), ", ".join(PUBLISHED_FEATURES)
 _TABLES = {(layer, feed.name): f"{layer}_{feed.name}" for layer in ("bronze", "silver") for feed in FEEDS}
@@ -34,22 +44,85 @@ STORE_PREVIEW = over_layers(f"""
         count(*) OVER () AS total_rows, snapshot_date, {_PUBLISHED}
     FROM gold QUALIFY row_position <= 20""")
 
+_CELLS = ", ".join(
+    f"({position}, '{name}', {f'{name}::DOUBLE, NULL' if name in NUMERIC_FEATURES else f'NULL, {name}::VARCHAR'})"
+    for position, name in enumerate(GOLD)
+)
+
+PRUNED_CELLS = over_layers(
+    f"""SELECT row_position, column_name,
+            (row_number() OVER (PARTITION BY row_position ORDER BY place))::INTEGER AS column_position,
+            number_value, text_value, null_ratio, (SELECT count(*) FROM gold) AS total_rows,
+            (SELECT count(DISTINCT snapshot_date)::INTEGER FROM gold) AS total_snapshots
+        FROM (SELECT (row_number() OVER (ORDER BY customer_id, snapshot_date))::INTEGER AS row_position, * FROM gold
+              QUALIFY row_position <= 20), (VALUES {_CELLS}) AS cells(place, column_name, number_value, text_value)
+        JOIN (UNPIVOT (SELECT {each("count_if({0} IS NULL) / count(*) AS {0}", GOLD)} FROM gold)
+              ON {", ".join(GOLD)} INTO NAME profiled VALUE null_ratio) ON profiled = column_name
+        WHERE null_ratio <= 0.7""",
+    first="2022-09-01",
+    last="2025-03-01",
+    skipped="2023-04-01",
+)
+
+
+def _with_late_rows(loan_feed: str) -> str:
+    return f"""(
+        FROM {loan_feed} UNION ALL
+        SELECT {", ".join(LOANS.raw)} FROM (SELECT DISTINCT * FROM loan_resends WHERE withdrawn IS NOT TRUE))"""
+
+
 GOLD_AFTER_LATE_ROWS = over_layers(
     f"""SELECT {_DIGEST},
             snapshot_date IN (SELECT snapshot_date FROM bronze_resends WHERE withdrawn IS NOT TRUE) AS rerun
         FROM gold""",
-    loan_feed=f"""(
-        FROM loan_daily UNION ALL
-        SELECT {", ".join(LOANS.raw)} FROM (SELECT DISTINCT * FROM loan_resends WHERE withdrawn IS NOT TRUE))""",
+    sources={LOANS: _with_late_rows("loan_daily")},
+)
+
+
+def _compared_with_second_delivery(feed: Feed) -> str:
+    """Only the attributes come again with an undeclared column."""
+    desk = ("NULL::VARCHAR", "nullif(desk, '')") if feed is ATTRIBUTES else ("NULL", "NULL")
+    stored = bronze_of(feed, feed.delivered_as, f", {desk[0]} AS desk, 1 AS stored, 0 AS delivered")
+    delivered = bronze_of(feed, f"{feed.delivered_as}_second", f", {desk[1]} AS desk, 0 AS stored, 1 AS delivered")
+    return f"""
+        SELECT '{feed.name}' AS table_name, snapshot_date, coalesce(sum(stored), 0)::BIGINT AS stored_rows,
+            coalesce(sum(delivered), 0)::BIGINT AS delivered_rows, bool_or(stored != delivered) IS TRUE AS is_stale
+        FROM calendar LEFT JOIN (
+            SELECT * REPLACE (sum(stored) AS stored, sum(delivered) AS delivered)
+            FROM ({stored} UNION ALL {delivered}) GROUP BY ALL) USING (snapshot_date)
+        GROUP BY snapshot_date"""
+
+
+_COMPARED = " UNION ALL ".join(map(_compared_with_second_delivery, FEEDS))
+_SECOND_DELIVERY = {feed: f"{feed.delivered_as}_second" for feed in FEEDS}
+
+STALE_SNAPSHOTS = over_layers(_COMPARED)
+
+REFRESHED_GOLD = over_layers(
+    f"""SELECT {_DIGEST}, snapshot_date IN (SELECT snapshot_date FROM ({_COMPARED}) WHERE is_stale) AS refreshed
+        FROM gold""",
+    sources=_SECOND_DELIVERY | {LOANS: _with_late_rows(_SECOND_DELIVERY[LOANS])},
+)
+
+_SIGHTINGS = " UNION ALL ".join(f"SELECT customer_id, snapshot_date FROM bronze_{feed.name}" for feed in FEEDS)
+_EXPIRED = over_layers(f"""
+    SELECT customer_id FROM ({_SIGHTINGS}) WHERE customer_id IS NOT NULL
+    GROUP BY customer_id HAVING max(snapshot_date) < DATE '2024-01-01'""")
+_SLICE_CONTENTS = " UNION ALL ".join(
+    f"""SELECT '{layer}' AS layer, '{name}' AS table_name, snapshot_date, count(rows.snapshot_date) AS row_count,
+            count(DISTINCT customer_id) AS customers,
+            avg({"age" if table in ("gold", "silver_attributes") else "NULL::DOUBLE"}) AS mean_age
+        FROM calendar LEFT JOIN {table} AS rows USING (snapshot_date) GROUP BY snapshot_date"""
+    for (layer, name), table in {**_TABLES, ("gold", "feature_store"): "gold"}.items()
 )
+_WITHOUT_EXPIRED = {feed: f"(FROM {feed.delivered_as} ANTI JOIN expired USING (customer_id))" for feed in FEEDS}
 
-STALE_SNAPSHOTS = over_layers("""
-    SELECT snapshot_date, coalesce(stored, 0) AS stored_rows, stored_rows + coalesce(late, 0) AS delivered_rows,
-        late IS NOT NULL AS is_stale
-    FROM calendar
-    LEFT JOIN (SELECT snapshot_date, count(*) AS stored FROM bronze_loans GROUP BY ALL) USING (snapshot_date)
-    LEFT JOIN (SELECT snapshot_date, count(DISTINCT resend_id) AS late FROM bronze_resends
-               WHERE withdrawn IS NOT TRUE GROUP BY ALL) USING (snapshot_date)""")
+PURGED_SLICES = f"""
+    WITH expired AS MATERIALIZED ({_EXPIRED})
+    SELECT layer, table_name, snapshot_date, old.row_count AS rows_before, new.row_count AS rows_after,
+        old.customers - new.customers AS erased_customers, new.mean_age
+    FROM ({over_layers(_SLICE_CONTENTS)}) AS old
+    JOIN ({over_layers(_SLICE_CONTENTS, sources=_WITHOUT_EXPIRED)}) AS new USING (layer, table_name, snapshot_date)"""
 
 _CORRECTED = f"""
     SELECT {", ".join(LOANS.silver)}, resend_id

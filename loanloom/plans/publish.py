@@ -1,21 +1,29 @@
-"""Feature sets cut from the whole gold store."""
+"""Feature sets cut from the whole gold store.
+
+A set lies in ``published/<name>`` as two Parquet folders and a log of editions. A new edition is written to the folder
+that is not in use and counts once the log names it, so the last one stays readable until then, and after any failure.
+"""
 
 from __future__ import annotations
 
 import logging
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanloom.operators.frames import aggregate, require_columns, small_table
-from loanloom.schemas import CUSTOMER_MONTH, PUBLISHED_FEATURES, quoted
+from loanloom.schemas import CUSTOMER_MONTH, PUBLISHED_FEATURES, ddl, quoted
+from loanloom.sources.files import Folder
 from loanloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 SPARSE_ABOVE = 0.7
 
+_EDITIONS = "_editions"
+_OTHER_FOLDER = {"a": "b", "b": "a"}
 _KEPT_COLUMNS = {
     "column_name": "string",
     "column_position": "int",
@@ -25,54 +33,96 @@ _KEPT_COLUMNS = {
 }
 
 
+def _folder_of(store: Store, name: str) -> Folder:
+    if not re.fullmatch(r"\w+", name):
+        raise ValueError(f"a feature set is named with letters, digits and underscores, got {name!r}")
+    return Folder(store.spark, store.folder / f"published/{name}")
+
+
 def publish_features(
     store: Store, columns: Sequence[str] = PUBLISHED_FEATURES, name: str = "final_features"
 ) -> DataFrame:
-    """Write ``columns`` of every gold row to ``published/<name>``, in place of the last edition, and read it back."""
-    if not re.fullmatch(r"\w+", name):
-        raise ValueError(f"a feature set is named with letters, digits and underscores, got {name!r}")
-    gold = store.gold.read()
+    """Publish ``columns`` of every gold row as the next edition of ``name``, and read it back.
+
+    While any run has left a snapshot unfinished, the table would be short or stale, so this raises instead.
+    """
+    folder = _folder_of(store, name)
+    store.require_finished()
+    gold = store.gold.read(store.snapshots())
     require_columns(gold, columns)
-    features, path = gold.selectExpr(*map(quoted, columns)), store.folder / f"published/{name}"
-    features.write.mode("overwrite").parquet(path)
-    log.info("published %d columns of the store's %d rows to %s", len(columns), store.gold.row_count(), path)
-    return store.spark.read.schema(features.schema).parquet(path)
+    features, last = gold.selectExpr(*map(quoted, columns)), folder.last_in_log(_EDITIONS)
+    idle = _OTHER_FOLDER[last["folder"]] if last else "a"
+    features.write.mode("overwrite").parquet(folder / idle)
+    folder.append_to_log(_EDITIONS, {"folder": idle, "columns": dict(features.dtypes)})
+    log.info("published %d columns of the store's %d rows to %s", len(columns), store.gold.row_count(), folder / idle)
+    return read_published(store, name)
 
 
-def dense_columns(table: DataFrame, sparse_above: float = SPARSE_ABOVE) -> list[tuple]:
-    """Name, new position, rows, nulls and null ratio of each column that is at most ``sparse_above`` null.
+def read_published(store: Store, name: str = "final_features") -> DataFrame:
+    """The newest complete edition of a feature set."""
+    folder = _folder_of(store, name)
+    edition = folder.last_in_log(_EDITIONS)
+    if edition is None:
+        raise FileNotFoundError(f"nothing has been published in {folder.path}")
+    return store.spark.read.schema(ddl(edition["columns"])).parquet(folder / edition["folder"])
 
-    All columns are counted in a single pass. An empty table keeps every column.
-    """
-    if not 0 <= sparse_above <= 1:
-        raise ValueError(f"the threshold is a share from 0 to 1, got {sparse_above}")
+
+def republish_all(store: Store) -> None:
+    """Publish every set anew with the same columns and empty its previous edition, so that no removed row lingers."""
+    for name in sorted({path.split("/")[1] for path in store.folder.glob(f"published/*/{_EDITIONS}/*.json")}):
+        folder = _folder_of(store, name)
+        previous = folder.last_in_log(_EDITIONS)
+        current = publish_features(store, list(previous["columns"]), name)
+        current.limit(0).write.mode("overwrite").parquet(folder / previous["folder"])
+
+
+class NullCounts(NamedTuple):
+    rows: int
+    nulls: dict[str, int]
+
+    def ratio(self, name: str) -> float | None:
+        return self.nulls[name] / self.rows if self.rows else None
+
+    def dense(self, sparse_above: float) -> list[str]:
+        """The columns that are at most ``sparse_above`` null. An empty table keeps them all."""
+        if not 0 <= sparse_above <= 1:
+            raise ValueError(f"the threshold is a share from 0 to 1, got {sparse_above}")
+        return [name for name in self.nulls if (self.ratio(name) or 0) <= sparse_above]
+
+
+def null_counts(table: DataFrame) -> NullCounts:
+    """The nulls of all columns, from a single pass."""
     known = {f"known_{position}": f"count({quoted(name)})" for position, name in enumerate(table.columns)}
     rows, *values = aggregate(table, [], {"row_count": "count(*)", **known}).first()
-    nulls = {name: rows - count for name, count in zip(table.columns, values)}
-    kept = [name for name in table.columns if not rows or nulls[name] / rows <= sparse_above]
-    return [
-        (name, position, rows, nulls[name], nulls[name] / rows if rows else None)
-        for position, name in enumerate(kept, start=1)
-    ]
+    return NullCounts(rows, {name: rows - count for name, count in zip(table.columns, values)})
+
+
+def dense_columns(table: DataFrame, sparse_above: float = SPARSE_ABOVE) -> list[tuple]:
+    """Name, new position, rows, nulls and null ratio of each column that is at most ``sparse_above`` null."""
+    counts = null_counts(table)
+    kept = enumerate(counts.dense(sparse_above), start=1)
+    return [(name, position, counts.rows, counts.nulls[name], counts.ratio(name)) for position, name in kept]
 
 
 def publish_dense_features(
     store: Store, sparse_above: float = SPARSE_ABOVE, name: str = "dense_features"
 ) -> tuple[DataFrame, DataFrame]:
     """Publish gold without its mostly null columns. Returns that table, and one row about each of its columns."""
-    kept = dense_columns(store.gold.read(), sparse_above)
+    kept = dense_columns(store.gold.read(store.snapshots()), sparse_above)
     log.info("%d columns remain after dropping those that are over %.0f%% null", len(kept), 100 * sparse_above)
     pruned = publish_features(store, [column[0] for column in kept], name)
     return pruned, small_table(store.spark, kept, _KEPT_COLUMNS)
 
 
-def preview(gold: DataFrame, rows: int = 20) -> DataFrame:
-    """The first published feature rows by customer and snapshot, numbered, each with the size of the whole store."""
-    shown = ["snapshot_date", *PUBLISHED_FEATURES]
-    ordered = [*CUSTOMER_MONTH, *(name for name in shown if name not in CUSTOMER_MONTH)]
-    first = gold.selectExpr(*ordered).orderBy(*CUSTOMER_MONTH).limit(rows)
+def first_rows(table: DataFrame, rows: int) -> DataFrame:
+    """The first rows by customer and snapshot, each as a struct ``shown`` with its ``row_position`` from 1."""
+    ordered = [*CUSTOMER_MONTH, *(name for name in table.columns if name not in CUSTOMER_MONTH)]
+    first = table.selectExpr(*map(quoted, ordered)).orderBy(*CUSTOMER_MONTH).limit(rows)
     listed = first.selectExpr("sort_array(collect_list(struct(*))) AS listed")
-    numbered = listed.selectExpr("posexplode(listed) AS (place, shown)")
-    return numbered.withColumn("total_rows", gold.selectExpr("count(*)").scalar()).selectExpr(
-        "place + 1 AS row_position", "total_rows", *(f"shown.{name}" for name in shown)
-    )
+    return listed.selectExpr("posexplode(listed) AS (place, shown)").selectExpr("place + 1 AS row_position", "shown")
+
+
+def preview(stored: DataFrame, rows: int = 20) -> DataFrame:
+    """The first rows of a stored table, numbered, each with the table's size, which the files' footers give."""
+    counted = first_rows(stored, rows).withColumn("total_rows", stored.selectExpr("count(*)").scalar())
+    return counted.selectExpr("row_position", "total_rows", *(f"shown.{quoted(name)}" for name in stored.columns))

@@ -13,22 +13,43 @@ from loanloom.layers.views import open_layers
 from loanloom.plans import publish, resends
 from loanloom.plans.backfill import backfill, ingest, new_store, rebuild, run_month
 from loanloom.plans.history import AttributeHistory
-from loanloom.plans.refresh import compare_with_feed
+from loanloom.plans.inspection import inspect_store
+from loanloom.plans.refresh import compare_with_feeds, refresh
+from loanloom.plans.retention import purge_expired
 from loanloom.plans.serving import SERVED, LatestFeatures
-from loanloom.schemas import ATTRIBUTES, GOLD_DIGEST, LOANS
+from loanloom.schemas import ATTRIBUTES, FEEDS, GOLD_DIGEST, LOANS, PUBLISHED_FEATURES, Feed
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, in_snapshots, month_after, month_starts
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
-from loanloom.workspace import cached, scratch_folder
+from loanloom.workspace import cached, concurrently, scratch_folder
 
 # Start and end of three runs: one that begins mid-month, one that overlaps it, and one that covers nothing.
 PATCHWORK_OF_RUNS = (("2022-11-15", "2023-06-10"), ("2023-05-01", "2023-08-01"), ("2024-03-01", "2024-02-01"))
+# Two runs that reach beyond the default months on both sides, and leave a gap between them.
+RUNS_WITH_A_GAP = (("2022-09-01", "2023-03-01"), ("2023-05-01", "2025-03-01"))
+RETENTION_CUTOFF = "2024-01-01"
 
 
 def _by_year(snapshots: Snapshots) -> list[Snapshots]:
     return [[day for day in snapshots if day.year == year] for year in sorted({day.year for day in snapshots})]
 
 
+def _store_of_runs(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]]) -> Store:
+    """The store at ``data_dir``, or else a scratch store with one backfill of the feeds there per range."""
+    if Store.lies_in(spark, data_dir):
+        return Store(spark, data_dir)
+    raw, store = Feeds(spark, data_dir).read_all(), Store(spark)
+    for start, end in ranges:
+        rebuild(store, raw, month_starts(start, end))
+    return store
+
+
+def _second_delivery(feeds: Feeds) -> dict[Feed, DataFrame]:
+    """The feeds as extracted again, each delivered under its name followed by ``_second``."""
+    locations = {feed.delivered_as: feeds.location(f"{feed.delivered_as}_second") for feed in FEEDS}
+    return Feeds(feeds.spark, locations=locations).read_all()
+
+
 def backfill_all_layers(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
     """Build all nine tables and report the rows stored in each, per snapshot."""
     return backfill(Feeds(spark, data_dir), Store(spark), min(snapshots), max(snapshots))
@@ -55,15 +76,19 @@ def monthly_increment(spark: SparkSession, data_dir: str, snapshots: Snapshots =
 
 def store_scan(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]] = PATCHWORK_OF_RUNS) -> DataFrame:
     """Backfill several ranges into one store, then read all of gold without naming any dates."""
-    raw, store = Feeds(spark, data_dir).read_all(), Store(spark)
-    for start, end in ranges:
-        rebuild(store, raw, month_starts(start, end))
-    return store.gold.read().selectExpr(*GOLD_DIGEST)
+    return _store_of_runs(spark, data_dir, ranges).gold.read().selectExpr(*GOLD_DIGEST)
 
 
-def store_preview(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def store_inspection(
+    spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]] = RUNS_WITH_A_GAP
+) -> DataFrame:
+    """The first rows of a whole store without its mostly null columns, cell by cell, with its size and null ratios."""
+    return inspect_store(_store_of_runs(spark, data_dir, ranges)).pruned_cells()
+
+
+def store_preview(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Twenty feature rows and the store's size, as a repeatable check after a run."""
-    return publish.preview(open_layers(spark, data_dir, snapshots).gold())
+    return publish.preview(open_layers(spark, data_dir, snapshots).stored_gold(["snapshot_date", *PUBLISHED_FEATURES]))
 
 
 def rerun_late_months(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
@@ -75,47 +100,67 @@ def rerun_late_months(spark: SparkSession, data_dir: str, snapshots: Snapshots =
 
 
 def stale_snapshots(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
-    """Ingest the loan extract, then find the months in which it no longer equals the feed with its late rows."""
+    """Ingest the four feeds, then find the months in which their second delivery differs from what is stored."""
+    feeds, store = Feeds(spark, data_dir), Store(spark)
+    concurrently(spark, lambda feed: ingest(store, feed, feeds.read(feed), snapshots), FEEDS)
+    return compare_with_feeds(store, _second_delivery(feeds), snapshots)
+
+
+def refresh_stale_store(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+    """Build a store with its late loan rows, redo what the second delivery changes, publish, and show gold."""
     feeds, store = Feeds(spark, data_dir), Store(spark)
-    extract = feeds.read(LOANS)
-    ingest(store, LOANS, extract, snapshots)
-    return compare_with_feed(store, LOANS, resends.with_late_rows(extract, feeds.resends()), snapshots)
+    resends.take_in_late_rows(store, feeds.resends(), snapshots)
+    rebuild(store, feeds.read_all(), snapshots)
+    stale = refresh(store, _second_delivery(feeds), snapshots)
+    publish.publish_features(store)
+    refreshed = in_snapshots(day for days in stale.values() for day in days)
+    return store.gold.read(snapshots).selectExpr(*GOLD_DIGEST, f"{refreshed} AS refreshed")
+
+
+def retention_purge(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, cutoff: str = RETENTION_CUTOFF
+) -> DataFrame:
+    """Build a store, erase the customers not seen since the cutoff from it, and report what each slice lost."""
+    return purge_expired(new_store(Feeds(spark, data_dir), snapshots), cutoff)
 
 
 def loan_upsert(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store the loan book, merge late, corrected and withdrawn rows into it, and read it back."""
+    layers = open_layers(spark, data_dir, snapshots)
     loans = resends.CorrectedLoans(spark, output_dir or scratch_folder(spark, "corrected-loans"))
-    loans.start_from(open_layers(spark, data_dir, snapshots).loan_book(), snapshots)
-    loans.merge(Feeds(spark, data_dir).resends(), snapshots)
+    loans.start_from(layers.loan_book(), layers.snapshots)
+    loans.merge(Feeds(spark, data_dir).resends(), layers.snapshots)
     return loans.read()
 
 
-def gold_restatement_diff(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def gold_restatement_diff(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The feature rows that merging the loan resends would add, remove or change."""
     layers = open_layers(spark, data_dir, snapshots)
     others = [silver for feed, silver in layers.all_silver().items() if feed is not LOANS]
-    decided = resends.deciding_resends(Feeds(spark, data_dir).resends(), snapshots)
+    decided = resends.deciding_resends(Feeds(spark, data_dir).resends(), layers.snapshots)
     return resends.restated_features(layers.loan_book(), decided, others)
 
 
 def latest_features_upsert(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Fill a serving table year by year, newest first, so that current customers are served soonest."""
+    layers = open_layers(spark, data_dir, snapshots)
     serving = LatestFeatures(spark, output_dir or scratch_folder(spark, "latest-features"))
-    with cached(open_layers(spark, data_dir, snapshots).gold().selectExpr(*SERVED)) as gold:
-        for year in reversed(_by_year(snapshots)):
+    with cached(layers.gold().selectExpr(*SERVED)) as gold:
+        for year in reversed(_by_year(layers.snapshots)):
             serving.merge(gold.where(in_snapshots(year)))
     return serving.read()
 
 
 def attribute_history(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Build the history of names, SSNs and occupations by merging one year of snapshots after another."""
+    layers = open_layers(spark, data_dir, snapshots)
     history = AttributeHistory(spark, output_dir or scratch_folder(spark, "attribute-history"))
-    for year in _by_year(snapshots):
+    for year in _by_year(layers.snapshots):
         history.merge(open_layers(spark, data_dir, year).silver(ATTRIBUTES))
     return history.read()

@@ -7,11 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from loanloom.layers.bronze import slice_feed
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules
 from loanloom.operators.frames import aggregate, for_every_snapshot, union_all
-from loanloom.plans.backfill import rebuild
-from loanloom.schemas import Feed
+from loanloom.plans.backfill import delivered_rows, rebuild, require_same_rules
+from loanloom.schemas import Feed, quoted
 from loanloom.snapshots import Snapshots, in_snapshots
 from loanloom.sources.store import Store
 from loanloom.workspace import concurrently
@@ -20,29 +19,46 @@ from loanloom.workspace import concurrently
 def compare_with_feed(store: Store, feed: Feed, raw: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Per snapshot, its rows in bronze and in the feed as it is now, and whether bronze is stale or unfinished.
 
-    Rows are compared by the sum of their 64-bit hashes, which ignores order, counts repeats and shuffles no row.
+    The feed counts with the late rows that the store has taken in. Rows are compared in all columns, declared or not,
+    matched by name; a column that one side lacks is null there. The sum of their 64-bit hashes ignores order, counts
+    repeats and shuffles no row.
     """
     table = store.bronze[feed]
     unfinished = table.unfinished(snapshots)
+    sides = {
+        1: table.read([day for day in snapshots if day not in unfinished]),
+        -1: delivered_rows(store, feed, raw, snapshots),
+    }
+    both = union_all(rows.selectExpr(f"{side} AS _side", "*") for side, rows in sides.items())
     # Bronze has no empty text, so that can stand for null, which the hash would skip.
-    texts = ", ".join(f"coalesce({name}, '')" for name in feed.types if name != "snapshot_date")
-    digest = f"CAST(xxhash64({texts}) AS decimal(38, 0)) AS digest"
-    sides = {1: table.read([day for day in snapshots if day not in unfinished]), -1: slice_feed(raw, snapshots)}
+    texts = ", ".join(f"coalesce({quoted(name)}, '')" for name in both.columns[1:] if name != "snapshot_date")
     totals = {
-        "stored_rows": "count_if(side = 1)",
-        "delivered_rows": "count_if(side = -1)",
-        "differs": "sum(side * digest) != 0",
+        "stored_rows": "count_if(_side = 1)",
+        "delivered_rows": "count_if(_side = -1)",
+        "differs": f"sum(_side * CAST(xxhash64({texts}) AS decimal(20, 0))) != 0",
     }
-    hashed = union_all(rows.selectExpr("snapshot_date", digest, f"{side} AS side") for side, rows in sides.items())
-    monthly = for_every_snapshot(aggregate(hashed, ["snapshot_date"], totals), snapshots, list(totals)[:2])
+    monthly = for_every_snapshot(aggregate(both, ["snapshot_date"], totals), snapshots, list(totals)[:2])
     is_stale = f"differs IS TRUE OR {in_snapshots(unfinished)} AS is_stale"
     return monthly.selectExpr("snapshot_date", "stored_rows", "delivered_rows", is_stale)
 
 
+def compare_with_feeds(store: Store, raw: Mapping[Feed, DataFrame], snapshots: Snapshots) -> DataFrame:
+    """``compare_with_feed`` for several feeds, told apart by ``table_name``."""
+    return union_all(
+        compare_with_feed(store, feed, rows, snapshots).selectExpr(f"'{feed.name}' AS table_name", "*")
+        for feed, rows in raw.items()
+    )
+
+
 def refresh(
     store: Store, raw: Mapping[Feed, DataFrame], snapshots: Snapshots, rules: CleaningRules = STANDARD_RULES
 ) -> dict[Feed, list[date]]:
-    """Redo each feed's stale snapshots, and gold for all of them. Returns the stale snapshots per feed."""
+    """Redo each feed's stale snapshots, and gold for all of them. Returns the stale snapshots per feed.
+
+    Silver slices that were cleaned under other rules are redone too, from bronze as it is. After a stop, running this
+    again finishes the work.
+    """
+    require_same_rules(store, raw, snapshots, rules)
 
     def mark_stale(feed: Feed) -> list[date]:
         compared = compare_with_feed(store, feed, raw[feed], snapshots)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layers.bronze import slice_feed
-from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean_loans
+from loanloom.layers.silver import clean_loans
 from loanloom.operators.frames import aggregate, rewrite, union_all
 from loanloom.operators.top_rows import top_rows
 from loanloom.plans.backfill import rebuild
@@ -16,8 +16,8 @@ from loanloom.snapshots import Snapshots
 from loanloom.sources.merge_table import MergeTable, distinct_months
 from loanloom.sources.store import Store
 
-_DELIVERY_ORDER = ("received_at", "resend_id")
-_DELIVERY = {name: LOAN_RESENDS[name] for name in (*_DELIVERY_ORDER, "withdrawn")}
+DELIVERY_ORDER = ("received_at", "resend_id")
+_DELIVERY = {name: LOAN_RESENDS[name] for name in (*DELIVERY_ORDER, "withdrawn")}
 
 
 def _late_rows(resends: DataFrame) -> DataFrame:
@@ -25,28 +25,33 @@ def _late_rows(resends: DataFrame) -> DataFrame:
     return resends.where("withdrawn IS NOT TRUE").select("resend_id", *LOANS.raw).distinct().drop("resend_id")
 
 
-def with_late_rows(loan_feed: DataFrame, resends: DataFrame) -> DataFrame:
-    """The loan feed with the resent rows appended. Nothing is replaced or withdrawn."""
-    return union_all([loan_feed, _late_rows(resends)])
+def take_in_late_rows(store: Store, resends: DataFrame, snapshots: Snapshots) -> list[date]:
+    """Keep the resent rows as the late rows of their snapshots, and return those. Nothing is withdrawn.
 
+    From then on, every ingest of these snapshots appends them to the loan feed. ``resends`` holds all that there are
+    for a snapshot, so taking them in again adds nothing.
+    """
+    late = slice_feed(_late_rows(resends), snapshots)
+    affected = distinct_months(late)
+    store.bronze[LOANS].begin(affected)
+    store.late[LOANS].replace(late.hint("rebalance", "snapshot_date"), affected)
+    return affected
 
-def rerun_late_snapshots(
-    store: Store, loan_feed: DataFrame, resends: DataFrame, snapshots: Snapshots, rules: CleaningRules = STANDARD_RULES
-) -> list[date]:
-    """Append the resends to the loan feed and redo loans and gold for the snapshots that they fall in, only.
 
-    A late row competes with earlier ones for the top row. The feed is extended anew each time, so repeating the job
-    adds nothing. Returns the snapshots that were re-run.
+def rerun_late_snapshots(store: Store, loan_feed: DataFrame, resends: DataFrame, snapshots: Snapshots) -> list[date]:
+    """Take in the resent rows, and redo loans and gold for the snapshots that they fall in, only.
+
+    A late row competes with earlier ones for the top row. Returns the snapshots that were re-run.
     """
-    affected = distinct_months(slice_feed(_late_rows(resends), snapshots))
-    rebuild(store, {LOANS: with_late_rows(loan_feed, resends)}, affected, rules=rules)
+    affected = take_in_late_rows(store, resends, snapshots)
+    rebuild(store, {LOANS: loan_feed}, affected)
     return affected
 
 
 def deciding_resends(resends: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The last resend received for each loan and snapshot, cleaned as silver loans are. Ties go to the greatest id."""
     cleaned = clean_loans(slice_feed(resends, snapshots)).where("loan_id IS NOT NULL")
-    return top_rows(cleaned, LOAN_MONTH, first=_DELIVERY_ORDER)
+    return top_rows(cleaned, LOAN_MONTH, first=DELIVERY_ORDER)
 
 
 class CorrectedLoans:
@@ -67,11 +72,14 @@ class CorrectedLoans:
 
     def merge(self, resends: DataFrame, snapshots: Snapshots) -> None:
         """Apply inserts, corrections and withdrawals, rewriting only the snapshots that they change."""
-        self.table.upsert(deciding_resends(resends, snapshots), newest_by=_DELIVERY_ORDER)
+        self.table.upsert(deciding_resends(resends, snapshots), newest_by=DELIVERY_ORDER)
 
     def read(self) -> DataFrame:
         """The silver loan columns and the deciding ``resend_id``, which is null where nothing was resent."""
-        return self.table.read().where("withdrawn IS NOT TRUE").selectExpr(*LOANS.silver, "resend_id")
+        return self._rows().where("withdrawn IS NOT TRUE").selectExpr(*LOANS.silver, "resend_id")
+
+    def _rows(self) -> DataFrame:
+        return self.table.read()
 
 
 def restated_features(book: DataFrame, decided: DataFrame, other_silver: list[DataFrame]) -> DataFrame:

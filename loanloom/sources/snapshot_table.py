@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators.frames import conform, empty_table, union_all
 from loanloom.schemas import Schema, ddl
-from loanloom.snapshots import Snapshots, in_snapshots, parse_snapshot
+from loanloom.snapshots import Snapshots, date_literal, in_snapshots, parse_snapshot
 from loanloom.sources.csv_dialect import BRONZE_CSV_OPTIONS
 from loanloom.sources.files import Folder
 from loanloom.sources.partitions import STARTED, mark_started, overwrite_partitions
@@ -27,13 +28,18 @@ class UnfinishedSnapshotError(LookupError):
     """A snapshot was asked for that was never written, or only in part."""
 
 
+class RowCountError(RuntimeError):
+    """A slice got another number of rows than its source was stored with."""
+
+
 @dataclass(frozen=True)
 class Slice:
-    """What the marker of a finished snapshot records."""
+    """What the marker of a finished snapshot records. ``rules`` are the options that its rows were made with."""
 
     rows: int
     run: int | None
     columns: str
+    rules: dict = field(default_factory=dict)
 
 
 def _partition(snapshot: date) -> str:
@@ -54,11 +60,15 @@ class SnapshotTable:
         self._format = file_format
         self._options = BRONZE_CSV_OPTIONS if file_format == "csv" else {}
 
+    def snapshots(self) -> list[date]:
+        """Every snapshot that has a folder, finished or not."""
+        return [date.fromisoformat(name.split("=")[1]) for name in self.folder.glob("snapshot_date=*")]
+
     def slices(self, snapshots: Iterable[date] | None = None) -> dict[date, Slice]:
         """The finished slices among ``snapshots``, or in the whole table."""
-        if snapshots is None:
-            snapshots = [date.fromisoformat(name.split("=")[1]) for name in self.folder.glob("snapshot_date=*")]
-        markers = {snapshot: f"{_partition(snapshot)}/{FINISHED}" for snapshot in snapshots}
+        markers = {
+            day: f"{_partition(day)}/{FINISHED}" for day in (self.snapshots() if snapshots is None else snapshots)
+        }
         return {day: Slice(**self.folder.read_json(name)) for day, name in markers.items() if self.folder.exists(name)}
 
     def row_count(self) -> int:
@@ -66,12 +76,10 @@ class SnapshotTable:
 
     def unfinished(self, snapshots: Snapshots) -> list[date]:
         """The snapshots that have no finished slice, or whose replacement was begun and never completed."""
-        return [
-            snapshot
-            for snapshot in snapshots
-            if not self.folder.exists(f"{_partition(snapshot)}/{FINISHED}")
-            or self.folder.exists(f"{_partition(snapshot)}/{STARTED}")
-        ]
+        finished, started = (
+            {name.split("/")[0] for name in self.folder.glob(f"*/{mark}")} for mark in (FINISHED, STARTED)
+        )
+        return [snapshot for snapshot in snapshots if _partition(snapshot) not in finished - started]
 
     def begin(self, snapshots: Snapshots) -> None:
         """Record that these snapshots are due to be replaced. They stay readable until they are."""
@@ -93,10 +101,18 @@ class SnapshotTable:
             alike[stored.columns].append(snapshot)
         return union_all(conform(self._scan(days, columns), self.schema) for columns, days in alike.items())
 
-    def replace(self, rows: DataFrame, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
-        """Make ``rows`` the whole content of ``snapshots`` and return each one's row count, as stored.
+    def replace(
+        self,
+        rows: DataFrame,
+        snapshots: Snapshots,
+        run: int | None = None,
+        rules: Mapping | None = None,
+        expected: Mapping[date, int] | None = None,
+    ) -> dict[date, int]:
+        """Make ``rows`` the whole content of ``snapshots`` and return each one's row count, as the write saw them.
 
         Other snapshots are not touched, and their rows are ignored. A snapshot without rows becomes an empty slice.
+        Counts that differ from the ``expected`` ones raise, and leave the slices unfinished.
         """
         snapshots = sorted(set(map(parse_snapshot, snapshots)))
         if not snapshots:
@@ -104,14 +120,22 @@ class SnapshotTable:
         rows = conform(rows, self.schema).where(in_snapshots(snapshots))
         file_schema = {name: kind for name, kind in rows.dtypes if name != "snapshot_date"}
 
-        writer = rows.write.format(self._format).options(**self._options).partitionBy("snapshot_date")
+        seen = Observation()
+        counted = rows.observe(
+            seen, *(F.expr(f"count_if(snapshot_date = {date_literal(day)}) AS `{day}`") for day in snapshots)
+        )
+        writer = counted.write.format(self._format).options(**self._options).partitionBy("snapshot_date")
         written = overwrite_partitions(writer, self.folder, [_partition(snapshot) for snapshot in snapshots])
         emptied = [snapshot for snapshot in snapshots if _partition(snapshot) not in written]
         concurrently(self.spark, lambda snapshot: self._write_empty(snapshot, file_schema), emptied)
 
-        counts = dict.fromkeys(snapshots, 0)
-        counts.update(self._scan(snapshots, ddl(file_schema)).groupBy("snapshot_date").count().collect())
-        concurrently(self.spark, lambda day: self._finish(day, Slice(counts[day], run, ddl(file_schema))), snapshots)
+        # A write without rows may be planned away, and then observes nothing.
+        totals = seen.get if written else {}
+        counts = {snapshot: totals.get(str(snapshot), 0) for snapshot in snapshots}
+        if expected is not None and counts != expected:
+            raise RowCountError(f"{self.folder.path} got {counts} rows instead of {dict(expected)}")
+        markers = {day: Slice(count, run, ddl(file_schema), dict(rules or {})) for day, count in counts.items()}
+        concurrently(self.spark, lambda day: self._finish(day, markers[day]), snapshots)
         return counts
 
     def _finish(self, snapshot: date, stored: Slice) -> None:

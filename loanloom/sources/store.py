@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
-from loanloom.schemas import FEEDS, GOLD
+from loanloom.schemas import FEEDS, GOLD, LOANS
 from loanloom.snapshots import Snapshots
 from loanloom.sources.files import Folder
-from loanloom.sources.snapshot_table import SnapshotTable
+from loanloom.sources.snapshot_table import SnapshotTable, UnfinishedSnapshotError
 from loanloom.workspace import scratch_folder
 
 _RUNS = "_runs"
@@ -16,6 +18,7 @@ _RUNS = "_runs"
 class Store:
     """Nine tables under one root: ``bronze/<feed>`` as CSV, ``silver/<feed>`` and ``gold/feature_store`` as Parquet.
 
+    ``late/loans`` keeps the loan rows that came after their extract, so that no later run can lose them.
     Without a root, the store is a new one in the cluster's shared scratch folder.
     """
 
@@ -25,6 +28,7 @@ class Store:
         self.bronze = {f: SnapshotTable(spark, self.folder / f"bronze/{f.name}", f.bronze, "csv") for f in FEEDS}
         self.silver = {f: SnapshotTable(spark, self.folder / f"silver/{f.name}", f.silver) for f in FEEDS}
         self.gold = SnapshotTable(spark, self.folder / "gold/feature_store", GOLD)
+        self.late = {LOANS: SnapshotTable(spark, self.folder / f"late/{LOANS.name}", LOANS.bronze)}
 
     @staticmethod
     def lies_in(spark: SparkSession, folder: str) -> bool:
@@ -42,3 +46,21 @@ class Store:
     def start_run(self, snapshots: Snapshots) -> int:
         """Log a run over ``snapshots`` and return its number, which goes into the marker of each slice it writes."""
         return self.folder.append_to_log(_RUNS, {"snapshots": [snapshot.isoformat() for snapshot in snapshots]})
+
+    def snapshots(self) -> list[date]:
+        """Every snapshot that gold holds or that a run set out to write, however many and with whatever gaps."""
+        runs = (self.folder.read_json(name) for name in self.folder.glob(f"{_RUNS}/*.json"))
+        return sorted(
+            {date.fromisoformat(day) for run in runs for day in run["snapshots"]}.union(self.gold.snapshots())
+        )
+
+    def require_finished(self) -> None:
+        """Raise if any run has begun to write a snapshot, in any table, and has not completed it."""
+        unfinished = set(self.gold.unfinished(self.snapshots()))
+        for table in (*self.tables().values(), *self.late.values()):
+            unfinished.update(table.unfinished(table.snapshots()))
+        if unfinished:
+            listed = ", ".join(map(str, sorted(unfinished)))
+            raise UnfinishedSnapshotError(
+                f"{self.folder.path} has unfinished snapshots, resume its run first: {listed}"
+            )

@@ -11,7 +11,7 @@ from loanloom.plans.backfill import rebuild
 from loanloom.snapshots import DEFAULT_SNAPSHOTS
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
-from tests.made_up_feeds import made_up_tables
+from tests.made_up_feeds import made_up_tables, with_second_delivery
 from tests.support import write_tables
 
 
@@ -33,12 +33,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_tables():
-    return made_up_tables()
+    return with_second_delivery(made_up_tables())
 
 
 @pytest.fixture(scope="session")

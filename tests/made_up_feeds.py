@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, COUNTERS, FINANCIALS, LOANS
+from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, COUNTERS, FEEDS, FINANCIALS, LOANS
 from loanloom.snapshots import month_starts
 
 DEALER = "CU-dealer"
@@ -154,3 +154,19 @@ def _landed_lines(draw):
         content = [header, *records, "", None, header, records[0], '"' + 'x""' * 20_000 + '",']
         lines += [{"file_name": f"in/{number}.csv", "line_no": n, "line": line} for n, line in enumerate(content, 1)]
     return lines
+
+
+def with_second_delivery(tables):
+    """Add the feeds as extracted again: in reverse order, and with one kind of change in each of a few months."""
+    again = {}
+    for number, feed in enumerate(FEEDS):
+        retracted, repeated, corrected, respelled, with_desk = MONTHS[4 + 5 * number : 9 + 5 * number]
+        rows = tables[feed.delivered_as][::-1]
+        changes = {
+            corrected: {list(feed.raw)[2]: "77"},
+            respelled: {"snapshot_date": f" {respelled} 00:00:00"},
+            with_desk: {"desk": "north"},
+        }
+        kept = [row | changes.get(row["snapshot_date"], {}) for row in rows if row["snapshot_date"] != retracted]
+        again[f"{feed.delivered_as}_second"] = kept + [row for row in rows if row["snapshot_date"] == repeated][:2]
+    return tables | again

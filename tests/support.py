@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import csv
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from loanloom.schemas import FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, ddl
+from loanloom.schemas import ATTRIBUTES, FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, ddl
 
 DELIVERED = {
     **{feed.delivered_as: feed.raw for feed in FEEDS},
+    **{f"{feed.delivered_as}_second": feed.raw for feed in FEEDS},
+    "customer_attributes_second": ATTRIBUTES.raw | {"desk": "string"},
     "loan_resends": LOAN_RESENDS,
     "loan_outcomes": LOAN_OUTCOMES,
     "attribute_csv_lines": LANDED_LINES,
@@ -114,5 +117,12 @@ def changed_files(before, after):
     return {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
 
 
+def touched_slices(store, before):
+    """The (table, snapshot) of every table file that was added, removed or rewritten since ``before``."""
+    parts = (Path(name).parts for name in changed_files(before, files_under(store.folder.path)))
+    of_tables = (part for part in parts if part[0] in ("bronze", "silver", "gold", "late"))
+    return {(f"{part[0]}/{part[1]}", date.fromisoformat(part[2].split("=")[1])) for part in of_tables}
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()

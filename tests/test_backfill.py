@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -22,10 +21,10 @@ from loanloom.sources.store import Store
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
-    changed_files,
     files_under,
     frame,
     rows_of,
+    touched_slices,
     values_of,
     write_csv_feeds,
 )
@@ -44,14 +43,8 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
-def touched_slices(store, before):
-    """The (table, snapshot) of every file that was added, removed or rewritten since ``before``."""
-    parts = (Path(name).parts for name in changed_files(before, files_under(store.folder.path)))
-    return {(f"{part[0]}/{part[1]}", date.fromisoformat(part[2].split("=")[1])) for part in parts if part[0] != "_runs"}
-
-
 def test_csv_feeds_give_the_same_gold(spark, odd_tables, odd_dir, store, tmp_path):
-    counts = backfill(Feeds(spark, write_csv_feeds(tmp_path / "csv", odd_tables), multiline=True), store, MAY, JULY)
+    counts = backfill(Feeds(spark, write_csv_feeds(tmp_path / "csv", odd_tables)), store, MAY, JULY)
     assert counts.count() == 27
     assert_matches_sql(store.gold.read(), SUMMER_GOLD, odd_dir)
 
@@ -78,11 +71,11 @@ def test_bad_arguments_and_empty_ranges_write_nothing(feeds, store):
 def test_a_stopped_backfill_resumes_from_the_stored_state(spark, feeds, store, odd_dir, monkeypatch):
     replace = SnapshotTable.replace
 
-    def failing_in_june(table, rows, snapshots, run=None):
+    def failing_in_june(table, rows, snapshots, *details):
         if table.schema is GOLD and JUNE in snapshots:
             rows.limit(3).drop("snapshot_date").write.parquet(table.folder / f"snapshot_date={JUNE}")
             raise ConnectionError
-        return replace(table, rows, snapshots, run)
+        return replace(table, rows, snapshots, *details)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(SnapshotTable, "replace", failing_in_june)
@@ -109,7 +102,7 @@ def test_reruns_touch_only_their_own_slices(feeds, store):
         assert rerun_late_snapshots(store, feeds.read(LOANS), late, SUMMER) == [MAY]
         counts.append(rows_of(row_counts(store)))
     assert counts[0] == counts[1]
-    redone = ("bronze/loans", "silver/loans", "gold/feature_store")
+    redone = ("late/loans", "bronze/loans", "silver/loans", "gold/feature_store")
     assert touched_slices(store, before) == {(name, MAY) for name in redone}
 
     before = files_under(store.folder.path)

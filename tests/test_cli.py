@@ -13,19 +13,30 @@ from tests.support import assert_matches_sql, write_csv_feeds
 def test_build_publish_and_report(spark, odd_tables, odd_dir, tmp_path, capsys):
     feeds, store = write_csv_feeds(tmp_path / "feeds", odd_tables), str(tmp_path / "store")
     elsewhere = f"clickstream={odd_dir}/clickstream.parquet"
-    places = ["--feeds", feeds, "--multiline", "--source", elsewhere, "--store", store]
+    places = ["--feeds", feeds, "--source", elsewhere, "--store", store]
     main(["backfill", *places, "--start", "2023-05-15", "--end", "2023-06-01"])
     assert "gold feature_store" in capsys.readouterr().out
     main(["add-month", "2023-07-01", *places])
     main(["publish", "--store", store])
-    main(["run", "loan_book", store, "--start", "2023-05-01", "--end", "2023-07-01", "--save", str(tmp_path / "book")])
+    main(["run", "loan_book", store, "--save", str(tmp_path / "book")])
 
     for path, statement in {
-        f"{store}/published/final_features": f"SELECT {', '.join(PUBLISHED_FEATURES)} FROM gold",
+        f"{store}/published/final_features/a": f"SELECT {', '.join(PUBLISHED_FEATURES)} FROM gold",
         str(tmp_path / "book"): "FROM book",
     }.items():
         assert_matches_sql(spark.read.parquet(path), over_layers(statement, "2023-05-01", "2023-07-01"), odd_dir)
 
+    capsys.readouterr()
+    main(["refresh", *places])
+    assert capsys.readouterr().out.count("re-ran nothing") == 4
+    for command, shown in (
+        (["prune"], "|customer_id|"),
+        (["inspect"], "in 3 snapshots"),
+        (["purge", "--cutoff", "2023-05-01"], "rows_after"),
+    ):
+        main([*command, "--store", store])
+        assert shown in capsys.readouterr().out
+
 
 @pytest.mark.parametrize("arguments", [["backfill", "--start", "01/05/2023"], ["add-month", "2023-05-02"]])
 def test_malformed_dates_are_rejected(tmp_path, arguments):
