@@ -7,55 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.features import activity, affordability, borrowers, imputation, labels, point_in_time
 from loanloom.layers.views import open_layers
 from loanloom.schemas import CLICKSTREAM, LOAN_MONTH
-from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
+from loanloom.snapshots import Snapshots
 
 
-def asof_features(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def asof_features(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Every loan month with the customer data known at that time, including the months that gold leaves out."""
     layers = open_layers(spark, data_dir, snapshots)
     return point_in_time.with_known_at_the_time(layers.loan_book().select(*LOAN_MONTH, "customer_id", "dpd"), layers)
 
 
-def pre_loan_activity(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def pre_loan_activity(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Each borrower's mean web counters over the six months before a loan starts."""
     layers = open_layers(spark, data_dir, snapshots)
     return point_in_time.pre_loan_activity(layers.loan_book(), layers.customer_months(CLICKSTREAM))
 
 
-def early_arrears(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def early_arrears(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Whether each loan was 30 days past due within its first six months, and since when that is known."""
     return labels.early_arrears(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def customer_month_exposure(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def customer_month_exposure(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """All of a customer's loans summarised per month."""
     return borrowers.monthly_exposure(open_layers(spark, data_dir, snapshots).loan_book())
 
 
 def repayment_history_features(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """Each borrower's repayment record over the six months before each snapshot."""
     return borrowers.repayment_history(open_layers(spark, data_dir, snapshots).loan_book())
 
 
 def clickstream_rolling_features(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """Each customer's activity trend and recency in every month with web data."""
     return activity.rolling_activity(open_layers(spark, data_dir, snapshots).customer_months(CLICKSTREAM))
 
 
-def activity_retention(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def activity_retention(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """How many of each monthly cohort of newly active customers are active in later months."""
-    return activity.retention(open_layers(spark, data_dir, snapshots).silver(CLICKSTREAM), max(snapshots))
+    layers = open_layers(spark, data_dir, snapshots)
+    return activity.retention(layers.silver(CLICKSTREAM), max(layers.snapshots))
 
 
-def affordability_ranks(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def affordability_ranks(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Debt and payment burdens, with each customer's place among that month's others."""
     return affordability.affordability_ranks(open_layers(spark, data_dir, snapshots).gold())
 
 
-def final_features_imputed(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def final_features_imputed(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The published features with their nulls filled from each snapshot's own values."""
     return imputation.impute_features(open_layers(spark, data_dir, snapshots).gold())

@@ -74,13 +74,13 @@ def gold_feature_store(spark: SparkSession, data_dir: str, snapshots: Snapshots
     return new_store(Feeds(spark, data_dir), snapshots).gold.read(snapshots)
 
 
-def loan_book(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def loan_book(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Silver loans with one row per loan and snapshot: the base of all portfolio work."""
     return open_layers(spark, data_dir, snapshots).loan_book()
 
 
 def silver_attributes_repaired(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """Attributes cleaned with the corrections on, and a flag on each filled age."""
     bronze = open_layers(spark, data_dir, snapshots).bronze(ATTRIBUTES)
@@ -88,7 +88,7 @@ def silver_attributes_repaired(
 
 
 def silver_financials_repaired(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """The financial columns that the corrections change, cleaned with the corrections on."""
     bronze = open_layers(spark, data_dir, snapshots).bronze(FINANCIALS)

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layers import gold
 from loanloom.layers.bronze import slice_feed
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean
+from loanloom.plans.backfill import new_store, stored_rules
 from loanloom.schemas import FEEDS, LOANS, Feed
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
-from loanloom.workspace import concurrently
+from loanloom.workspace import checkpoint, concurrently
 
 
 class Layers(ABC):
     spark: SparkSession
+    snapshots: Snapshots
+
+    @abstractmethod
+    def rules(self) -> CleaningRules: ...
 
     @abstractmethod
     def bronze(self, feed: Feed) -> DataFrame: ...
@@ -28,6 +34,10 @@ class Layers(ABC):
     @abstractmethod
     def gold(self) -> DataFrame: ...
 
+    @abstractmethod
+    def stored_gold(self, columns: Sequence[str]) -> DataFrame:
+        """Columns of gold for a job that reads them more than once, so that the join runs at most once."""
+
     def all_bronze(self) -> dict[Feed, DataFrame]:
         return dict(zip(FEEDS, concurrently(self.spark, self.bronze, FEEDS)))
 
@@ -46,38 +56,59 @@ class FeedLayers(Layers):
 
     def __init__(self, feeds: Feeds, snapshots: Snapshots, rules: CleaningRules = STANDARD_RULES) -> None:
         self.spark = feeds.spark
-        self._feeds, self._snapshots, self._rules = feeds, snapshots, rules
+        self._feeds, self.snapshots, self._rules = feeds, snapshots, rules
+
+    def rules(self) -> CleaningRules:
+        return self._rules
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return slice_feed(self._feeds.read(feed), self._snapshots)
+        return slice_feed(self._feeds.read(feed), self.snapshots)
 
     def silver(self, feed: Feed) -> DataFrame:
         return clean(feed, self.bronze(feed), self._rules)
 
     def gold(self) -> DataFrame:
-        bronze = gold.candidates(self.all_bronze())
-        return gold.feature_store({feed: clean(feed, rows, self._rules) for feed, rows in bronze.items()})
+        return gold.feature_store(self.all_silver())
+
+    def stored_gold(self, columns: Sequence[str]) -> DataFrame:
+        return checkpoint(self.gold().select(*columns))
 
 
 class StoredLayers(Layers):
-    """Layers read from a store that a backfill has written."""
+    """Layers read from a store that a backfill has written: the given snapshots, or all that it holds."""
 
-    def __init__(self, store: Store, snapshots: Snapshots) -> None:
+    def __init__(self, store: Store, snapshots: Snapshots | None = None) -> None:
         self.spark = store.spark
-        self._store, self._snapshots = store, snapshots
+        self._store, self.snapshots = store, store.snapshots() if snapshots is None else snapshots
+
+    def rules(self) -> CleaningRules:
+        return stored_rules(self._store)
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return self._store.bronze[feed].read(self._snapshots)
+        return self._store.bronze[feed].read(self.snapshots)
 
     def silver(self, feed: Feed) -> DataFrame:
-        return self._store.silver[feed].read(self._snapshots)
+        return self._store.silver[feed].read(self.snapshots)
 
     def gold(self) -> DataFrame:
-        return self._store.gold.read(self._snapshots)
+        return self._store.gold.read(self.snapshots)
+
+    def stored_gold(self, columns: Sequence[str]) -> DataFrame:
+        return self.gold().select(*columns)
+
 
+def open_layers(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> Layers:
+    """The stored layers if ``data_dir`` is the root of a store, else those computed from the feeds in it.
 
-def open_layers(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> Layers:
-    """The stored layers if ``data_dir`` is the root of a store, else those computed from the feeds in it."""
+    Unless ``snapshots`` are named, a store is read whole and feeds are read for the default months.
+    """
     if Store.lies_in(spark, data_dir):
         return StoredLayers(Store(spark, data_dir), snapshots)
-    return FeedLayers(Feeds(spark, data_dir), snapshots)
+    return FeedLayers(Feeds(spark, data_dir), DEFAULT_SNAPSHOTS if snapshots is None else snapshots)
+
+
+def open_store(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> Store:
+    """The store at ``data_dir``, or a scratch store built from the feeds there, for jobs that examine stored files."""
+    if Store.lies_in(spark, data_dir):
+        return Store(spark, data_dir)
+    return new_store(Feeds(spark, data_dir), DEFAULT_SNAPSHOTS if snapshots is None else snapshots)

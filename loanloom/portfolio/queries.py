@@ -8,61 +8,66 @@ from loanloom.features.point_in_time import with_known_at_the_time
 from loanloom.layers.views import open_layers
 from loanloom.portfolio import delinquency, lifetimes, migration
 from loanloom.schemas import ATTRIBUTES, FINANCIALS
-from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
+from loanloom.snapshots import Snapshots
 
 
-def monthly_delinquency(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def monthly_delinquency(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Past-due loans, their days past due, and the collection rate, per month."""
-    return delinquency.monthly_delinquency(open_layers(spark, data_dir, snapshots).loan_book(), snapshots)
+    layers = open_layers(spark, data_dir, snapshots)
+    return delinquency.monthly_delinquency(layers.loan_book(), layers.snapshots)
 
 
-def arrears_aging(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def arrears_aging(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Each month's loans and balances in bands of days past due."""
     return delinquency.arrears_aging(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def top_exposures(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def top_exposures(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Each month's ten customers with the largest arrears."""
     return delinquency.top_exposures(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def delinquency_by_segment(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def delinquency_by_segment(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Monthly arrears by the occupation and credit mix known at the time, with subtotals."""
     layers = open_layers(spark, data_dir, snapshots)
     segments = {ATTRIBUTES: ["occupation"], FINANCIALS: ["credit_mix"]}
     return delinquency.delinquency_by_segment(with_known_at_the_time(layers.loan_book(), layers, segments))
 
 
-def loan_type_breakdown(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def loan_type_breakdown(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Debt and late payments compared by the kinds of credit that customers hold."""
     return delinquency.loan_type_breakdown(open_layers(spark, data_dir, snapshots).customer_months(FINANCIALS))
 
 
-def roll_rates(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def roll_rates(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """How loans move between arrears states from each month to the next."""
-    return migration.roll_rates(open_layers(spark, data_dir, snapshots).loan_book(), max(snapshots))
+    layers = open_layers(spark, data_dir, snapshots)
+    return migration.roll_rates(layers.loan_book(), max(layers.snapshots))
 
 
-def arrears_projection(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def arrears_projection(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The last month's loans projected a year ahead through the observed moves."""
-    return migration.arrears_projection(open_layers(spark, data_dir, snapshots).loan_book(), max(snapshots))
+    layers = open_layers(spark, data_dir, snapshots)
+    return migration.arrears_projection(layers.loan_book(), max(layers.snapshots))
 
 
-def loan_lifetime_summary(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def loan_lifetime_summary(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Each loan's totals, worst arrears and latest position."""
     return lifetimes.lifetime_summary(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def vintage_curves(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def vintage_curves(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Loan cohorts compared by the share that has been 30 days past due at each month on book."""
     return lifetimes.vintage_curves(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def delinquency_spells(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def delinquency_spells(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Every unbroken run of months in arrears, with its depth and how it ended."""
-    return lifetimes.delinquency_spells(open_layers(spark, data_dir, snapshots).loan_book(), max(snapshots))
+    layers = open_layers(spark, data_dir, snapshots)
+    return lifetimes.delinquency_spells(layers.loan_book(), max(layers.snapshots))
 
 
-def time_to_default(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def time_to_default(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Per loan term, the share of loans that survive each month on book short of 90 days past due."""
-    return lifetimes.time_to_default(open_layers(spark, data_dir, snapshots).loan_book(), min(snapshots))
+    layers = open_layers(spark, data_dir, snapshots)
+    return lifetimes.time_to_default(layers.loan_book(), min(layers.snapshots))

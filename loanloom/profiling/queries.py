@@ -9,60 +9,63 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.features.labels import with_outcomes
 from loanloom.layers.views import open_layers
 from loanloom.profiling import binning, sketches, summaries
-from loanloom.schemas import FINANCIALS, LOANS
-from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
+from loanloom.schemas import CUSTOMER_MONTH, FINANCIALS, LOANS, NUMERIC_FEATURES
+from loanloom.snapshots import Snapshots
 from loanloom.sources.feeds import Feeds
 from loanloom.workspace import scratch_folder
 
 
-def null_ratio_profile(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def null_ratio_profile(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The nulls of every gold column, month by month and over the whole store."""
     return summaries.null_profile(open_layers(spark, data_dir, snapshots).gold())
 
 
-def feature_summary_stats(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def feature_summary_stats(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The count, range, mean, spread and median of every numeric feature."""
     return summaries.summary_statistics(open_layers(spark, data_dir, snapshots).gold())
 
 
-def category_frequencies(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def category_frequencies(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The values of the categorical features counted per month, with their first appearances marked."""
     return summaries.category_frequencies(open_layers(spark, data_dir, snapshots).gold())
 
 
-def feature_correlations(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The correlations among the web counters and the published numbers, to find redundant features."""
     return summaries.correlations(open_layers(spark, data_dir, snapshots).gold())
 
 
-def financial_outliers(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def financial_outliers(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Extreme values in the financial columns that silver leaves uncapped."""
     return summaries.outliers(open_layers(spark, data_dir, snapshots).silver(FINANCIALS))
 
 
-def feature_drift(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """How far each published number has moved, in each month of the last calendar year, from the time before."""
-    return binning.drift(open_layers(spark, data_dir, snapshots).gold(), monitored_from=date(max(snapshots).year, 1, 1))
+    layers = open_layers(spark, data_dir, snapshots)
+    return binning.drift(layers.gold(), monitored_from=date(max(layers.snapshots).year, 1, 1))
 
 
 def feature_information_value(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """Every numeric gold column scored by how well it separates defaulted loans."""
-    labelled = with_outcomes(open_layers(spark, data_dir, snapshots).gold(), Feeds(spark, data_dir).outcomes())
+    gold = open_layers(spark, data_dir, snapshots).stored_gold([*CUSTOMER_MONTH, "loan_id", *NUMERIC_FEATURES])
+    labelled = with_outcomes(gold, Feeds(spark, data_dir).outcomes())
     return binning.information_value(labelled.where("defaulted IS NOT NULL"))
 
 
 def approx_distinct_borrowers(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Estimated borrowers per month and over the trailing year, from sketches stored per month."""
+    layers = open_layers(spark, data_dir, snapshots)
     stored = sketches.BorrowerSketches(spark, output_dir or scratch_folder(spark, "borrower-sketches"))
-    stored.update(open_layers(spark, data_dir, snapshots).silver(LOANS), snapshots)
-    return stored.monthly(snapshots)
+    stored.update(layers.silver(LOANS), layers.snapshots)
+    return stored.monthly(layers.snapshots)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Estimated monthly percentiles of the main loan and financial amounts."""
     layers = open_layers(spark, data_dir, snapshots)
     loans = sketches.monthly_percentiles(layers.silver(LOANS), ["loan_amt", "overdue_amt", "balance"])

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import string
 
-from loanloom.layers.check_sql import clean_financials, each, over_layers, read_as
+from loanloom.layers.check_sql import (
+    REPAIRED_ATTRIBUTES,
+    REPAIRED_FINANCIALS,
+    clean_financials,
+    each,
+    over_layers,
+    read_as,
+    top_rows,
+)
 from loanloom.profiling.check_sql import cells
 from loanloom.quality.cleaning_audits import CLEANED_FINANCIALS
-from loanloom.schemas import ATTRIBUTES, FEEDS, FINANCIALS
+from loanloom.schemas import ATTRIBUTES, CUSTOMER_MONTH, FEEDS, FINANCIALS
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _ASCII_LOWER = f"translate(field, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
@@ -205,3 +213,21 @@ IDENTITY_CLUSTERS = over_layers("""
     SELECT reached.customer_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size,
         count(DISTINCT ssn) AS cluster_ssns
     FROM reached JOIN uses ON uses.customer_id = other GROUP BY reached.customer_id HAVING cluster_size > 1""")
+
+_REPAIRABLE = [name for feed in (ATTRIBUTES, FINANCIALS) for name in feed.types if name not in CUSTOMER_MONTH]
+_SAME = {name: f"old.{name} = new.{name}" for name in _REPAIRABLE} | {"age": "abs(old.age - new.age) <= 1e-9"}
+
+_CHANGES_PER_COLUMN = " UNION ALL ".join(
+    f"""SELECT snapshot_date, '{name}' AS column_name, count(*) AS row_count,
+            count(*) FILTER (old.{name} IS NULL AND new.{name} IS NOT NULL) AS recovered,
+            count(*) FILTER (old.{name} IS NOT NULL AND new.{name} IS NULL) AS discarded,
+            count(*) FILTER (NOT {same}) AS altered, row_count - recovered - discarded - altered AS unchanged
+        FROM gold AS old JOIN new USING (customer_id, snapshot_date) GROUP BY snapshot_date"""
+    for name, same in _SAME.items()
+)
+
+REPAIR_IMPACT = over_layers(f"""
+    WITH new AS MATERIALIZED (
+        FROM ({top_rows(ATTRIBUTES, f"({REPAIRED_ATTRIBUTES})")})
+        JOIN ({top_rows(FINANCIALS, f"({REPAIRED_FINANCIALS})")}) USING (customer_id, snapshot_date))
+    {_CHANGES_PER_COLUMN}""")

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.layers.views import open_layers
-from loanloom.quality import cleaning_audits, coverage, feed_checks, identity, ledger, validation
+from loanloom.layers.views import StoredLayers, open_layers, open_store
+from loanloom.quality import cleaning_audits, coverage, feed_checks, identity, ledger, repair_impact, validation
 from loanloom.schemas import ATTRIBUTES, FINANCIALS
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
 from loanloom.sources import landed_csv
@@ -35,65 +35,72 @@ def snapshot_rejects(
     return feed_checks.quarantine_rejects(raw, snapshots, output_dir or scratch_folder(spark, "rejects"))
 
 
-def infer_column_types(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def infer_column_types(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The type that inference would give each column in each month, to show where it would drift."""
     return feed_checks.inferred_types(open_layers(spark, data_dir, snapshots).all_bronze())
 
 
-def cast_failure_report(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def cast_failure_report(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The values that do not fit their column's declared type, with the commonest offender."""
     return feed_checks.cast_failures(open_layers(spark, data_dir, snapshots).all_bronze())
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def duplicate_key_report(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The keys that occur more than once in a monthly slice, as plain repeats or as conflicts."""
     return feed_checks.duplicate_keys(open_layers(spark, data_dir, snapshots).all_bronze())
 
 
-def cleaning_impact_report(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def cleaning_impact_report(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """How many financial values cleaning recovers, alters or discards each month."""
     return cleaning_audits.cleaning_impact(open_layers(spark, data_dir, snapshots).bronze(FINANCIALS))
 
 
-def age_imputation_audit(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def repair_impact_on_gold(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
+    """How many gold values of each month and column the corrective cleaning options would change."""
+    return repair_impact.repair_impact(open_layers(spark, data_dir, snapshots).all_bronze())
+
+
+def age_imputation_audit(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Each month's fill value for ages, how many rows get it, and how far outliers pull it."""
-    return cleaning_audits.age_imputation(open_layers(spark, data_dir, snapshots).bronze(ATTRIBUTES), snapshots)
+    layers = open_layers(spark, data_dir, snapshots)
+    return cleaning_audits.age_imputation(layers.bronze(ATTRIBUTES), layers.snapshots)
 
 
-def join_coverage_funnel(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def join_coverage_funnel(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """How many borrowers each month are lost at each step from silver loans to gold."""
-    return coverage.join_funnel(open_layers(spark, data_dir, snapshots).all_silver(), snapshots)
+    layers = open_layers(spark, data_dir, snapshots)
+    return coverage.join_funnel(layers.all_silver(), layers.snapshots)
 
 
-def source_overlap(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def source_overlap(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """Customers counted by the feeds that know them, to find orphans and those who never reach gold."""
     return coverage.source_overlap(open_layers(spark, data_dir, snapshots).all_silver())
 
 
-def gold_loan_choice_audit(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def gold_loan_choice_audit(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The loans, balance and arrears that gold hides by keeping one loan per customer."""
     layers = open_layers(spark, data_dir, snapshots)
     return coverage.hidden_loans(layers.gold(), layers.loan_book())
 
 
 def gold_validation(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """The violations of each basic rule per month, with the offenders written to a side table."""
-    gold = open_layers(spark, data_dir, snapshots).gold()
-    return validation.validate_gold(gold, snapshots, output_dir or scratch_folder(spark, "validation"))
+    """The violations of each basic rule per month of stored gold, with the offenders written to a side table."""
+    layers = StoredLayers(open_store(spark, data_dir, snapshots), snapshots)
+    return validation.validate_gold(layers.gold(), layers.snapshots, output_dir or scratch_folder(spark, "validation"))
 
 
-def loan_snapshot_gaps(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def loan_snapshot_gaps(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The months missing inside each loan's history."""
     return ledger.snapshot_gaps(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def loan_ledger_breaks(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def loan_ledger_breaks(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The loan rows whose balance or arrears do not follow from the month before."""
     return ledger.ledger_breaks(open_layers(spark, data_dir, snapshots).loan_book())
 
 
-def identity_clusters(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The groups of customers who are linked by shared SSNs."""
     return identity.identity_clusters(open_layers(spark, data_dir, snapshots).silver(ATTRIBUTES))

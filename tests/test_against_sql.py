@@ -37,6 +37,9 @@ BUILDS = {
     plans.monthly_increment: plans_sql.GOLD_WITH_NEXT_MONTH,
     plans.rerun_late_months: plans_sql.GOLD_AFTER_LATE_ROWS,
     plans.stale_snapshots: plans_sql.STALE_SNAPSHOTS,
+    plans.refresh_stale_store: plans_sql.REFRESHED_GOLD,
+    plans.retention_purge: plans_sql.PURGED_SLICES,
+    plans.store_inspection: plans_sql.PRUNED_CELLS,
     plans.store_scan: plans_sql.GOLD_OF_PATCHWORK_RUNS,
     streaming.stream_silver_loans: layers_sql.SILVER_LOANS,
     streaming.stream_silver_attributes: layers_sql.SILVER_ATTRIBUTES,
@@ -64,6 +67,7 @@ REPORTS = {
     quality.snapshot_rejects: quality_sql.SNAPSHOT_REJECTS,
     quality.cast_failure_report: quality_sql.CAST_FAILURES,
     quality.cleaning_impact_report: quality_sql.CLEANING_IMPACT,
+    quality.repair_impact_on_gold: quality_sql.REPAIR_IMPACT,
     quality.age_imputation_audit: quality_sql.AGE_IMPUTATION,
     quality.duplicate_key_report: quality_sql.DUPLICATE_KEYS,
     quality.join_coverage_funnel: quality_sql.JOIN_FUNNEL,

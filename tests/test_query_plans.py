@@ -6,14 +6,19 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loanloom.layers.silver import clean
 from loanloom.layers.views import FeedLayers, StoredLayers
+from loanloom.models.queries import default_risk_model
+from loanloom.plans.queries import store_preview
 from loanloom.portfolio.delinquency import top_exposures
+from loanloom.profiling.queries import feature_information_value
 from loanloom.profiling.summaries import null_profile
 from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS
 from loanloom.snapshots import DEFAULT_SNAPSHOTS
 from loanloom.sources.feeds import Feeds
+from loanloom.sources.snapshot_table import SnapshotTable
 from loanloom.workspace import shared_folder
 from tests.support import plan_of
 
@@ -51,13 +56,30 @@ def test_only_monthly_means_are_shuffled_for_attributes(layers):
 def test_gold_shuffles_each_feed_once_and_after_reducing_it(layers):
     plan = plan_of(layers.gold())
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id.*\n.*partial_max", plan)) == len(FEEDS)
-    # Besides those: the monthly mean ages, and the words of the filter on loans and on web activity.
-    assert sorted(shuffle_keys(layers.gold())) == ["_word"] * 2 + ["customer_id"] * len(FEEDS) + ["snapshot_date"]
-
-
-def test_gold_weeds_out_rows_before_it_parses_them(layers):
-    below_filters = re.findall(r"BroadcastHashJoin .*LeftSemi.*\n(.*)\n.*Filter .*\n.*FileScan", plan_of(layers.gold()))
-    assert len(below_filters) == 2 and not any("RLIKE" in projection for projection in below_filters)
+    # Besides those, only the monthly mean ages.
+    assert sorted(shuffle_keys(layers.gold())) == ["customer_id"] * len(FEEDS) + ["snapshot_date"]
+
+
+@pytest.mark.parametrize(
+    "job", [store_preview, feature_information_value, default_risk_model], ids=lambda job: job.__name__
+)
+def test_gold_is_joined_once_per_job(spark, odd_dir, layers, monkeypatch, job):
+    """Of all the plans that the job stores or returns, one reads the web activity feed, and does so once."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: (plans.append(plan_of(writer._df)), write(writer, path))
+    )
+    plans.append(plan_of(job(spark, odd_dir)))
+    assert "clickstream.parquet" not in plans[-1]
+    assert sum(len(re.findall(r"FileScan .*clickstream\.parquet", plan)) for plan in plans) == 1
+
+
+def test_storing_a_table_does_not_read_it_back(spark, layers, tmp_path, monkeypatch):
+    monkeypatch.delattr(SnapshotTable, "_scan")
+    rows = layers.bronze(LOANS)
+    assert sum(
+        SnapshotTable(spark, str(tmp_path), LOANS.bronze, "csv").replace(rows, DEFAULT_SNAPSHOTS).values()
+    ) == rows.count()
 
 
 def test_one_month_is_pushed_into_the_feed_scan(spark, odd_dir, layers):
