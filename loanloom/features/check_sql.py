@@ -29,7 +29,8 @@ EARLY_ARREARS = over_layers("""
         (count(DISTINCT mob) FILTER (early))::INTEGER AS months_observed,
         IF(count(*) FILTER (early AND dpd >= 30) > 0, true, IF(months_observed = 6, false, NULL)) AS is_bad,
         CASE is_bad WHEN true THEN min(snapshot_date) FILTER (early AND dpd >= 30)
-                    WHEN false THEN max(snapshot_date) FILTER (early) END AS known_on
+                    WHEN false THEN max(snapshot_date) FILTER (early) END AS known_on,
+        IF(is_bad IS NULL, 'censored', IF(is_bad, 'bad', 'good')) AS outcome, bool_or(mob < 2) AS seen_from_start
     FROM (SELECT *, mob IN (1, 2, 3, 4, 5, 6) AND dpd >= 0 AS early FROM book) GROUP BY loan_id""")
 
 CUSTOMER_MONTH_EXPOSURE = over_layers("""

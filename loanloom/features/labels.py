@@ -8,22 +8,27 @@ from loanloom.operators.frames import aggregate
 from loanloom.operators.joins import lookup_join
 from loanloom.schemas import CUSTOMER_MONTH
 
+EARLY_MONTHS = 6
+
 
 def with_outcomes(gold: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add ``defaulted`` to each gold row; it is null where the loan has no label."""
+    """Add ``defaulted`` to each gold row; it is null where the loan has no label. ``gold`` is read twice."""
     return lookup_join(gold, outcomes, ["loan_id"], spread_by=CUSTOMER_MONTH)
 
 
-def early_arrears(book: DataFrame, months: int = 6, bad_dpd: int = 30) -> DataFrame:
+def early_arrears(book: DataFrame, months: int = EARLY_MONTHS, bad_dpd: int = 30) -> DataFrame:
     """Per loan, whether it was ``bad_dpd`` days past due in its first ``months`` on book, and since when that is known.
 
     This outcome is settled long before a loan is written off. A loan is good only if every one of those months was
-    seen with a known ``dpd``; until then, or if some never arrive, ``is_bad`` and ``known_on`` are null.
+    seen with a known ``dpd``; until then, or if some never arrive, its ``outcome`` is ``censored``, and ``is_bad``
+    and ``known_on`` are null. A loan that is first seen after month 1 can turn out bad but never good, so rates and
+    models should keep to those that were ``seen_from_start``.
     """
     observed = f"mob BETWEEN 1 AND {months} AND dpd IS NOT NULL"
     measures = {
         "customer_id": "min_by(customer_id, snapshot_date)",
         "months_observed": f"size(collect_set(mob) FILTER (WHERE {observed}))",
+        "seen_from_start": "min(mob) <= 1",
         "first_bad": f"min(snapshot_date) FILTER (WHERE {observed} AND dpd >= {bad_dpd})",
         "last_observed": f"max(snapshot_date) FILTER (WHERE {observed})",
     }
@@ -34,4 +39,6 @@ def early_arrears(book: DataFrame, months: int = 6, bad_dpd: int = 30) -> DataFr
         "months_observed",
         f"CASE WHEN first_bad IS NOT NULL THEN true WHEN {complete} THEN false END AS is_bad",
         f"coalesce(first_bad, IF({complete}, last_observed, NULL)) AS known_on",
+        "CASE is_bad WHEN true THEN 'bad' WHEN false THEN 'good' ELSE 'censored' END AS outcome",
+        "seen_from_start",
     )

@@ -14,7 +14,7 @@ from loanloom.operators.frames import rewrite
 from loanloom.operators.moments import mean_and_covariance
 from loanloom.operators.order_statistics import values_at_places
 from loanloom.schemas import COUNTERS, CUSTOMER_MONTH, FINANCIALS
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 APPLICATION_COLUMNS = ("age", *FINANCIALS.parsed, *COUNTERS)
 
@@ -23,19 +23,30 @@ _SCORES = "customer_id string, snapshot_date date, anomaly_score double, strange
 _VARIANCE_FLOOR = 0.01
 
 
+def without_filled_ages(gold: DataFrame, attribute_rows: DataFrame) -> DataFrame:
+    """Gold with a null ``age`` wherever no row of the customer states it, since a filled one says nothing about them.
+
+    ``attribute_rows`` are cleaned but not yet filled.
+    """
+    stated = attribute_rows.selectExpr(*CUSTOMER_MONTH, "age", "true AS _stated").distinct()
+    marked = gold.join(stated, [*CUSTOMER_MONTH, "age"], "left")
+    return rewrite(marked, {"age": "IF(_stated, age, NULL)"}).drop("_stated")
+
+
+@releasing_checkpoints
 def anomaly_scores(
-    gold: DataFrame, columns: Sequence[str] = APPLICATION_COLUMNS, review_percent: int = 1
+    gold: DataFrame, columns: Sequence[str] = APPLICATION_COLUMNS, review_percent: int = 1, clip_at: float = 4.0
 ) -> DataFrame:
     """Score each gold row by its Mahalanobis distance from the typical application, over the columns that it has.
 
     ``anomaly_score`` is the squared distance per known column, about 1 for an ordinary row. ``strangest_column`` is the
     one that lies furthest from what the row's other columns predict, and ``surprise`` says by how many standard
-    deviations and in which direction. Values are clipped first, so a lone typing error ranks below, say, an income that
-    the salary cannot explain. ``needs_review`` marks the highest ``review_percent`` of each month, rounded up to a
-    whole row, unless their scores are ordinary.
+    deviations and in which direction. Values are first clipped at ``clip_at`` spreads from their median, so a lone
+    typing error ranks below, say, an income that the salary cannot explain. ``needs_review`` marks the highest
+    ``review_percent`` of each month, rounded up to a whole row, unless their scores are ordinary.
     """
     applications = checkpoint(gold.select(*CUSTOMER_MONTH, *columns))
-    encoder = Encoder.fit(applications, columns)
+    encoder = Encoder.fit(applications, columns, clip_at=clip_at)
     standardised = rewrite(applications, {name: encoder.standardised(name) for name in columns})
     _, mean, covariance = mean_and_covariance(standardised, columns)
     variances, axes = np.linalg.eigh(covariance)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.arithmetic import signed_log
-from loanloom.operators.frames import aggregate, melt, rewrite
+from loanloom.operators.frames import melt, rewrite
 from loanloom.operators.order_statistics import quantile_place, values_at_places
 
 # Sums of money that span orders of magnitude, and are compared by their logarithms.
@@ -24,8 +24,8 @@ _LOGGED = (
     "total_emi_per_month",
     "amount_invested_monthly",
 )
-_CLIP_AT = 4
-_CATEGORIES_PER_COLUMN = 20
+# Text columns that hold several comma-separated categories.
+_LISTS = ("type_of_loan",)
 # The distance between the first and ninth decile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.5631
 
@@ -34,15 +34,28 @@ def _scale_of(name: str) -> str:
     return signed_log(name) if name in _LOGGED else f"double({name})"
 
 
+def _buckets_of(name: str, buckets: int) -> str:
+    """The hash buckets of a text column's categories, as an array that is null for a null."""
+    if name in _LISTS:
+        return f"transform(split({name}, ','), category -> pmod(xxhash64(trim(category)), {buckets}))"
+    return f"IF({name} IS NULL, NULL, array(pmod(xxhash64({name}), {buckets})))"
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """The median and spread of each numeric column, and the commonest categories of each text column."""
+    """The median and spread of each numeric column, and the hash buckets that each text column's categories fill.
+
+    Every category falls into one of ``buckets``, so none is dropped and the terms are bounded however many there are.
+    Standardised numbers are clipped at ``clip_at`` spreads, so that one wild value cannot dominate.
+    """
 
     numbers: dict[str, list[float]]
-    categories: dict[str, list[str]]
+    categories: dict[str, list[int]]
+    buckets: int
+    clip_at: float
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str]) -> Encoder:
+    def fit(cls, training: DataFrame, columns: Sequence[str], buckets: int = 256, clip_at: float = 4.0) -> Encoder:
         """Exact deciles ignore the wild values in these columns, and do not depend on how rows are partitioned."""
         kinds = dict(training.dtypes)
         texts = [name for name in columns if kinds[name] == "string"]
@@ -55,35 +68,34 @@ class Encoder:
             for row in values_at_places(values, ["column_name"], places).collect():
                 numbers[row.column_name] = [row.median, (row.high - row.low) / _DECILE_RANGE or 1.0]
         if texts:
-            known = melt(training, [], texts, "string").where("value IS NOT NULL")
-            counts = aggregate(known, ["column_name", "value"], {"copies": "count(*)"})
-            rank = "row_number() OVER (PARTITION BY column_name ORDER BY copies DESC, value)"
-            ranked = rewrite(counts, {"rank": rank})
-            for row in sorted(ranked.where(f"rank <= {_CATEGORIES_PER_COLUMN}").collect()):
-                categories[row.column_name].append(row.value)
-        return cls(numbers, categories)
+            hashed = melt(
+                rewrite(training, {name: _buckets_of(name, buckets) for name in texts}), [], texts, "array<int>"
+            )
+            for name, bucket in sorted(hashed.selectExpr("column_name", "explode(value)").distinct().collect()):
+                categories[name].append(bucket)
+        return cls(numbers, categories, buckets, clip_at)
 
     def only(self, columns: Sequence[str]) -> Encoder:
-        return Encoder(
-            {name: scaling for name, scaling in self.numbers.items() if name in columns},
-            {name: values for name, values in self.categories.items() if name in columns},
+        return replace(
+            self,
+            numbers={name: scaling for name, scaling in self.numbers.items() if name in columns},
+            categories={name: filled for name, filled in self.categories.items() if name in columns},
         )
 
     def standardised(self, name: str) -> str:
-        """A numeric column in spreads from its median, clipped so that one wild value cannot dominate. Null stays."""
+        """A numeric column in spreads from its median, clipped. Null stays."""
         median, spread = self.numbers[name]
-        clipped = f"least(greatest(({_scale_of(name)} - {median!r}D) / {spread!r}D, -{_CLIP_AT}), {_CLIP_AT})"
-        return f"IF({name} IS NULL, NULL, {clipped})"
+        spreads = f"({_scale_of(name)} - {median!r}D) / {spread!r}D"
+        return f"IF({name} IS NULL, NULL, least(greatest({spreads}, -{self.clip_at!r}D), {self.clip_at!r}D))"
 
     def terms(self) -> list[tuple[str, str]]:
         """The inputs of a linear model as (column, SQL expression), none of them ever null.
 
-        A number gives its standardised value and a flag for null. Text gives a flag per common category and one for
-        null; a rare or unseen category sets none.
+        A number gives its standardised value and a flag for null. Text gives a flag per filled bucket and one for null.
         """
         terms = [(name, f"coalesce({self.standardised(name)}, 0D)") for name in self.numbers]
         terms += [(name, f"double({name} IS NULL)") for name in (*self.numbers, *self.categories)]
-        for name, values in self.categories.items():
-            # Categories come from the data, so they enter the SQL as bytes, where no character needs escaping.
-            terms += [(name, f"double({name} <=> string(X'{value.encode().hex()}'))") for value in values]
+        for name, filled in self.categories.items():
+            own = _buckets_of(name, self.buckets)
+            terms += [(name, f"double(array_contains({own}, {bucket}L) IS TRUE)") for bucket in filled]
         return terms

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.features.labels import with_outcomes
+from loanloom.layers.silver import clean_attribute_rows
 from loanloom.layers.views import open_layers
-from loanloom.models import anomalies, behaviour, selection
+from loanloom.models import anomalies, backtest, behaviour, selection
 from loanloom.models.default_risk import HAND_PICKED, DefaultRisk
 from loanloom.models.income import INCOME_INPUTS, IncomeModel
-from loanloom.schemas import CLICKSTREAM, CUSTOMER_MONTH, FINANCIALS
-from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, in_snapshots
+from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, FINANCIALS
+from loanloom.snapshots import Snapshots, in_snapshots, month_starts
 from loanloom.sources.feeds import Feeds
 from loanloom.workspace import checkpoint, scratch_folder
 
@@ -26,20 +27,22 @@ def _in_training_months(snapshots: Snapshots) -> str:
 
 
 def _labelled_gold(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots, columns: tuple[str, ...]
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None, columns: tuple[str, ...]
 ) -> tuple[DataFrame, DataFrame]:
     """The labelled gold rows of the training months, and all gold rows of the later ones."""
-    gold = open_layers(spark, data_dir, snapshots).gold().select(*CUSTOMER_MONTH, "loan_id", *columns)
-    rows, early = checkpoint(with_outcomes(gold, Feeds(spark, data_dir).outcomes())), _in_training_months(snapshots)
+    layers = open_layers(spark, data_dir, snapshots)
+    gold = layers.stored_gold([*CUSTOMER_MONTH, "loan_id", *columns])
+    rows = checkpoint(with_outcomes(gold, Feeds(spark, data_dir).outcomes()))
+    early = _in_training_months(layers.snapshots)
     return rows.where(f"{early} AND defaulted IS NOT NULL"), rows.where(f"NOT ({early})")
 
 
-def _counter_points(spark: SparkSession, data_dir: str, snapshots: Snapshots) -> DataFrame:
+def _counter_points(spark: SparkSession, data_dir: str, snapshots: Snapshots | None) -> DataFrame:
     return checkpoint(behaviour.complete_months(open_layers(spark, data_dir, snapshots).customer_months(CLICKSTREAM)))
 
 
 def default_risk_model(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the chance of default from the published features of earlier months, and score the later months."""
     training, later = _labelled_gold(spark, data_dir, snapshots, HAND_PICKED)
@@ -49,26 +52,27 @@ def default_risk_model(
 
 
 def learned_feature_selection(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """A small set of gold columns chosen to predict default, compared with the hand-picked set on later months."""
     return selection.select_features(*_labelled_gold(spark, data_dir, snapshots, selection.CANDIDATES))
 
 
 def income_imputation_model(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Learn annual income from the other financial columns, and predict it for every row that was not learned from."""
-    financials = open_layers(spark, data_dir, snapshots).customer_months(FINANCIALS)
+    layers = open_layers(spark, data_dir, snapshots)
+    financials = layers.customer_months(FINANCIALS)
     rows = checkpoint(financials.select(*CUSTOMER_MONTH, "annual_income", *INCOME_INPUTS))
-    trained_on = f"{_in_training_months(snapshots)} AND annual_income IS NOT NULL"
+    trained_on = f"{_in_training_months(layers.snapshots)} AND annual_income IS NOT NULL"
     model, others = IncomeModel.fit(rows.where(trained_on)), rows.where(f"NOT ({trained_on})")
     model.save(spark, output_dir or scratch_folder(spark, "income-model"), model.evaluate(others))
     return model.predict(others).select(*CUSTOMER_MONTH, "annual_income", "predicted_income")
 
 
 def clickstream_segments(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Customer months grouped into six kinds of web behaviour, with the centres saved for later months."""
     points = _counter_points(spark, data_dir, snapshots)
@@ -78,7 +82,7 @@ def clickstream_segments(
 
 
 def clickstream_components(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The three main directions of variation in the web counters, with every customer month's scores written out."""
     points = _counter_points(spark, data_dir, snapshots)
@@ -88,7 +92,20 @@ def clickstream_components(
 
 
 def application_anomaly_scores(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
 ) -> DataFrame:
     """Every application scored by how implausible its attributes, financials and web activity are together."""
-    return anomalies.anomaly_scores(open_layers(spark, data_dir, snapshots).gold())
+    layers = open_layers(spark, data_dir, snapshots)
+    unfilled = clean_attribute_rows(layers.bronze(ATTRIBUTES), layers.rules())
+    return anomalies.anomaly_scores(anomalies.without_filled_ages(layers.gold(), unfilled))
+
+
+def application_score_backtest(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The last calendar year's new loans, each scored by a model of what was known when its quarter began."""
+    layers = open_layers(spark, data_dir, snapshots)
+    last = max(layers.snapshots)
+    quarters = month_starts(last.replace(month=1), last)[::3]
+    rows = checkpoint(backtest.applications(layers))
+    return backtest.backtest(rows, quarters, last, output_dir or scratch_folder(spark, "application-models"))

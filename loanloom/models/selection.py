@@ -14,8 +14,8 @@ from loanloom.operators.moments import mean_and_covariance
 from loanloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from loanloom.workspace import concurrently
 
-# Identifiers, names, dates and the free-form list of credit types are no candidates.
-CANDIDATES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+# Identifiers, names and dates are no candidates.
+CANDIDATES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "type_of_loan")
 
 _REPORT = {
     "selection_rank": "int",

@@ -10,12 +10,16 @@ import numpy as np
 import pytest
 
 from loanloom.layers.check_sql import over_layers
-from loanloom.models import anomalies, behaviour, queries, selection
+from loanloom.layers.views import open_layers
+from loanloom.models import anomalies, backtest, behaviour, queries, selection
 from loanloom.models.default_risk import DefaultRisk
+from loanloom.models.encoding import Encoder
 from loanloom.models.income import IncomeModel
 from loanloom.models.registry import load_model
 from loanloom.schemas import COUNTERS, FINANCIALS, GOLD
-from tests.support import database, frame, rows_of, values_of
+from loanloom.snapshots import month_starts
+from loanloom.workspace import checkpoint
+from tests.support import assert_same_rows, database, frame, rows_of, values_of
 
 JUNE = date(2023, 6, 1)
 LABELLED = {**GOLD, "defaulted": "boolean"}
@@ -127,3 +131,59 @@ def test_an_income_that_the_salary_cannot_explain_is_flagged(spark):
     ranked = scores.orderBy(scores.anomaly_score.desc()).collect()
     assert len(ranked) == len(rows) and sum(row.needs_review for row in ranked) == math.ceil(len(rows) / 100)
     assert ranked[0].customer_id == "CU300" and ranked[0].needs_review and ranked[0].strangest_column != "fe_1"
+
+
+def test_a_signal_in_a_rare_category_or_in_a_list_is_found(spark):
+    draw = random.Random(8)
+    # Job n is the nth commonest of 40.
+    jobs = [f"job {n}" for n in range(1, 41) for _ in range(90 - n)]
+    kinds = [", ".join(draw.sample(["Auto", "Home", "Payday", "Student", "Card"], 2)) for _ in jobs]
+    rows = [{"occupation": job, "type_of_loan": kind, "fe_1": draw.randrange(9)} for job, kind in zip(jobs, kinds)]
+    for column, is_bad in (
+        ("occupation", lambda value: value == "job 30"), ("type_of_loan", lambda value: "Payday" in value)
+    ):
+        training = frame(spark, [row | {"defaulted": is_bad(row[column])} for row in rows], LABELLED)
+        chosen = selection.forward_selection(training, Encoder.fit(training, list(rows[0])), most=1)
+        assert chosen == {column: pytest.approx(1)}
+
+
+def test_the_terms_are_bounded_and_the_clip_can_be_chosen(spark):
+    rows = spark.range(5000).selectExpr("string(id) AS occupation", "IF(id = 0, 1e9, id) AS fe_1")
+    encoder = Encoder.fit(rows, rows.columns, buckets=8, clip_at=50.0)
+    assert encoder.categories == {"occupation": list(range(8))}
+    assert rows.selectExpr(f"max({encoder.standardised('fe_1')})").first()[0] == 50
+
+
+def test_selection_from_the_whole_store_predicts_later_months(spark, sample_dir):
+    chosen = queries.learned_feature_selection(spark, sample_dir).collect()
+    assert [row.selection_rank for row in chosen] == list(range(1, len(chosen) + 1))
+    assert {row.column_name for row in chosen} <= set(selection.CANDIDATES)
+    assert sorted(row.explained_share for row in chosen) == [row.explained_share for row in chosen]
+    assert chosen[0].selected_auc >= 0.7
+
+
+def test_a_filled_age_is_never_the_strangest_column(spark, sample_dir):
+    scores = queries.application_anomaly_scores(spark, sample_dir).collect()
+    ages = database(sample_dir).sql(over_layers("SELECT customer_id, snapshot_date, age FROM gold")).fetchall()
+    filled = {(customer, month) for customer, month, age in ages if age is not None and (age > 100 or age % 1)}
+    blamed = {(row.customer_id, row.snapshot_date) for row in scores if row.strangest_column == "age"}
+    assert len(scores) == len(ages) and filled and blamed and not filled & blamed
+
+
+def test_the_backtest_learns_only_from_the_past(spark, sample_dir, tmp_path):
+    scored = queries.application_score_backtest(spark, sample_dir, output_dir=str(tmp_path / "all")).collect()
+    first_rows = """SELECT loan_id, min(snapshot_date) AS applied FROM book
+                    GROUP BY loan_id HAVING arg_min(mob, snapshot_date) = 0"""
+    of_2024 = database(sample_dir).sql(over_layers(f"FROM ({first_rows}) WHERE year(applied) = 2024")).fetchall()
+    assert_same_rows([(row.loan_id, row.snapshot_date) for row in scored], of_2024)
+    bad, good = (np.array([row.bad_probability for row in scored if row.outcome == kind]) for kind in ("bad", "good"))
+    assert np.mean([(chance > good).mean() for chance in bad]) >= 0.6
+    assert load_model(spark, str(tmp_path / "all" / "2024-01-01"))["quality"]["labelled_rows"] > 0
+
+    # With everything after January cut off, January's loans get the same scores.
+    january = date(2024, 1, 1)
+    until_then = open_layers(spark, sample_dir, month_starts("2023-01-01", january))
+    again = backtest.backtest(checkpoint(backtest.applications(until_then)), [january], january, str(tmp_path / "cut"))
+    assert {row.loan_id: pytest.approx(row.bad_probability, abs=1e-6) for row in again.collect()} == {
+        row.loan_id: row.bad_probability for row in scored if row.snapshot_date == january
+    }
