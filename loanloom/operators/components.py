@@ -1,51 +1,76 @@
-"""Connected components by repeated contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction: inside each partition first, then between the partitions' results."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.operators.frames import aggregate
 from loanloom.operators.joins import lookup_join
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+@releasing_checkpoints
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Label each ``node`` that ``links`` (columns ``node``, ``neighbour``) connects to another with its ``component``.
 
-    In each pass every node joins the leader of its neighbourhood, picked by a hash, and the graph is redrawn between
-    leaders. That removes a steady share of the nodes, so a chain of any length needs a logarithmic number of passes
-    and each pass is cheaper than the last. The label is an arbitrary member of the component.
+    A task contracts the links that it holds, ``links_per_task`` at a time, into stars around roots picked by a hash.
+    Roots that share a node are the links of the next pass. A node with millions of links thus has one row per task
+    by the time it is shuffled, and even a chain loses a steady share of its nodes in each pass. The label is an
+    arbitrary member of the component.
     """
-    edges = checkpoint(_both_ways(links))
     contractions = []
-    while not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = checkpoint(_both_ways(_between_leaders(edges, leaders)))
-
-    if not contractions:
-        return edges.selectExpr("node", "neighbour AS component")
-    labels = contractions.pop().selectExpr("node", "leader AS component")
-    for leaders in reversed(contractions):
-        followed = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], spread_by=["node"])
-        labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return labels
+    edges = links.where("node != neighbour")
+    while True:
+        stars = _local_stars(edges, len(contractions), links_per_task)
+        roots = checkpoint(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        contractions.append(roots.select("node", F.array_min("roots").alias("component")))
+        edges = roots.selectExpr("explode(roots) AS node", "array_min(roots) AS neighbour").where("node != neighbour")
+        remaining = edges.count()
+        if not remaining:
+            break
+        edges = edges.repartition(math.ceil(remaining / links_per_task), "neighbour", "node")
 
+    labels = contractions.pop()
+    for earlier in reversed(contractions):
+        later = labels.selectExpr("node AS component", "component AS merged")
+        followed = lookup_join(earlier, later, ["component"], spread_by=["node"])
+        labels = followed.selectExpr("node", "coalesce(merged, component) AS component")
+    return labels
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    turned = "named_struct('node', neighbour, 'neighbour', node)"
-    return links.where("node != neighbour").selectExpr(f"inline(array(struct(node, neighbour), {turned}))").distinct()
 
+def _local_stars(edges: DataFrame, seed: int, links_per_task: int) -> DataFrame:
+    """Each ``node`` with the ``root`` of its component among the links that are contracted together."""
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"named_struct('draw', xxhash64({end}, {seed}), 'id', {end})" for end in ("node", "neighbour"))
-    return aggregate(edges, ["node"], {"leader": f"min(least({own}, {other})).id"})
+    # Nested so that they are sent to executors by value, which need not have this package.
+    def contract(ends: pa.Table) -> pa.RecordBatch:
+        named = ends["node"].combine_chunks().dictionary_encode()
+        draws = np.empty(len(named.dictionary), np.int64)
+        draws[named.indices.to_numpy()] = ends["draw"].to_numpy()
+        by_draw = np.argsort(draws)
+        first, second = np.argsort(by_draw)[named.indices.to_numpy()].reshape(-1, 2).T
+        roots = np.arange(len(draws))
+        while (roots[first] != roots[second]).any():
+            np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        nodes = named.dictionary.take(by_draw)
+        return pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])
 
+    def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(pa.RecordBatch.from_struct_array(batch["ends"].flatten()))
+            if sum(map(len, held)) > 2 * links_per_task:
+                yield contract(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield contract(pa.Table.from_batches(held))
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each undirected edge once, with both ends replaced by their leaders."""
-    ends = edges.where("node < neighbour").selectExpr(
-        "struct(node, neighbour) AS edge", "explode(array(node, neighbour)) AS node"
-    )
-    led = lookup_join(ends, leaders, ["node"], spread_by=["edge"], how="inner")
-    return aggregate(led, ["edge"], {"node": "min(leader)", "neighbour": "max(leader)"}).drop("edge")
+    ends = ", ".join(f"named_struct('node', {end}, 'draw', xxhash64({end}, {seed}))" for end in ("node", "neighbour"))
+    kind = edges.schema["node"].dataType.simpleString()
+    return edges.selectExpr(f"array({ends}) AS ends").mapInArrow(contract_all, f"node {kind}, root {kind}")
