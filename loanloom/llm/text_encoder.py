@@ -2,60 +2,91 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loanloom.llm.batches import offsets_of, ranges, split_words
+from loanloom.llm.batches import hash_strings, offsets_of, ranges, runs_of, split_words
 
-_REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 20_000
+_REMEMBERED_WORDS = 3_000_000
+_WORDS_PER_CALL = 2000
+_BYTES_PER_STEP = 2**22
 _PROBE = "It's one two,\tthree.\n4 5\r\n\x0b\x0c Six  ! ?"
 
+# The ids of several texts one after the other, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _joined(parts: Iterable[Encoded]) -> Encoded:
+    ids, counts = zip((np.empty(0, np.uint32), np.empty(0, np.int64)), *parts, strict=True)
+    return np.concatenate(ids), np.concatenate(counts)
+
 
 class TextEncoder:
     """Gives what ``Tokenizer.encode`` gives without added special tokens, truncation or padding.
 
-    A tokenizer that drops white space encodes each word on its own, so its answers are remembered by word. The memory
-    starts afresh when it is full. Any other tokenizer is given whole texts.
+    A tokenizer that drops white space encodes each word on its own, so its answers are remembered under the words'
+    64-bit hashes. The memory starts afresh when it is full. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a worker on each core already, so the library's own threads would only compete with those.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = np.array_equal(self._ask([_PROBE])[0], self._ask(_PROBE.split())[0])
         self._forget()
 
+    def encode(self, texts: pa.Array) -> Encoded:
+        if not self._by_word:
+            return _joined(self._ask([text]) for text in texts.to_pylist())
+        steps = runs_of(pc.binary_length(texts).to_numpy(), _BYTES_PER_STEP)
+        return _joined(self._encode_by_word(texts[first:end]) for first, end in steps)
+
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int32)
+        # Sorted hashes, and for each the place and number of its ids.
+        self._hashes, self._places, self._counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self._ids = np.empty(0, np.uint32)
 
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ask(self, texts: list[str]) -> Encoded:
         lists = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int32, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after the other, and how many each has."""
-        if not self._by_word:
-            answers = [self._ask([text]) for text in texts.to_pylist()]
-            return tuple(np.concatenate(parts) for parts in zip(*answers, strict=True))
-        if len(self._words) > _REMEMBERED_WORDS:
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
+        words, word_counts = split_words(texts)
+        encoded = words.dictionary_encode()
+        places, counts = self._look_up(encoded.dictionary)
+        numbers = encoded.indices.to_numpy()
+        counts = counts.take(numbers)
+        return self._ids.take(ranges(places.take(numbers), counts)), np.diff(
+            offsets_of(counts)[offsets_of(word_counts)]
+        )
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place and number of the ids of distinct words, after asking the library for those that are new."""
+        if len(self._hashes) > _REMEMBERED_WORDS:
             self._forget()
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        at = np.searchsorted(self._hashes, hashes)
+        is_new = self._hashes.take(at, mode="clip") != hashes if len(self._hashes) else np.ones(len(at), bool)
+
+        new = words.take(order[is_new]).to_numpy(zero_copy_only=False).tolist()
+        ids, counts = _joined(
+            self._ask(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)
+        )
+        self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
+        self._places = np.insert(self._places, at[is_new], len(self._ids) + offsets_of(counts)[:-1])
+        self._counts = np.insert(self._counts, at[is_new], counts)
+        self._ids = np.concatenate([self._ids, ids])
 
-        words, word_counts = split_words(texts.cast(pa.large_string()))
-        known = len(self._words)
-        # Known words come first and so keep their numbers. The new ones follow them in the dictionary.
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, numbers = encoded.dictionary, encoded.indices.to_numpy()[known:]
-        answers = [
-            self._ask(self._words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
-            for first in range(known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._ids, self._counts = map(np.concatenate, zip((self._ids, self._counts), *answers, strict=True))
-
-        counts = self._counts[numbers]
-        ids = self._ids[ranges(offsets_of(self._counts)[numbers], counts)]
-        return ids, np.diff(offsets_of(counts)[offsets_of(word_counts)])
+        entries = np.empty_like(at)
+        entries[order] = at + offsets_of(is_new)[:-1]
+        return self._places[entries], self._counts[entries]
