@@ -28,7 +28,7 @@ from loanloom.llm.corpus import attach, texts
 from loanloom.llm.shingles import shingle_sets, signatures
 from loanloom.operators.components import connected_components
 from loanloom.operators.joins import lookup_join
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A document takes one place in a block per this many shingles, and at least one.
 _SHINGLES_PER_PLACE = 2000
@@ -110,6 +110,7 @@ def _renumbered(values: pa.Array, offsets: np.ndarray) -> tuple[list[np.ndarray]
     return np.split(encoded.indices.to_numpy().astype(np.intp), offsets[1:-1] - offsets[0]), len(encoded.dictionary)
 
 
+@releasing_checkpoints
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_places: int = 256) -> DataFrame:
     """Per document: ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept`` for that one.
 
@@ -119,22 +120,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     docs = texts(docs)
     schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
     sketches = checkpoint(docs.mapInArrow(similarity.sketch, schema))
-    originals = checkpoint(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    suspects = _suspects(sketches.join(originals, "doc_id", "left_semi"), similarity.min_collisions)
-    suspects = checkpoint(suspects.join(docs, "doc_id"))
+    # Equal sets have equal sizes and signatures, so it does not matter whose are taken.
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
+    originals = checkpoint(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
+    suspects = checkpoint(_suspects(originals, similarity.min_collisions).hint("shuffle_hash").join(docs, "doc_id"))
 
-    classes = suspects.select("doc_id", F.col("doc_id").alias("component"))
+    members = suspects.drop("text", "tokens").withColumn("component", F.col("doc_id"))
     for tiling in (_likely_tiles, _remaining_tiles):
-        placed = tiling(suspects.drop("text", "tokens").join(classes, "doc_id"), block_places)
-        tiles = placed.join(suspects.select("doc_id", "text", "tokens"), "doc_id").groupBy("tile")
+        tiles = tiling(members, block_places).join(suspects.select("doc_id", "text", "tokens"), "doc_id").groupBy("tile")
         links = tiles.applyInArrow(lambda tile: similarity.link_tile(tile), "node long, neighbour long")
-        merged = lookup_join(classes.withColumnRenamed("component", "node"), connected_components(links), ["node"], ["doc_id"])
-        classes = checkpoint(merged.select("doc_id", F.coalesce("component", "node").alias("component")))
-
-    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = originals.join(lookup_join(classes, smallest, ["component"], ["doc_id"]), "doc_id", "left")
-    by_digest = named.select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
-    labelled = lookup_join(sketches.drop("signature"), by_digest, ["digest"], ["doc_id"])
+        merges = connected_components(links).selectExpr("node AS component", "component AS merged")
+        merged = lookup_join(members, merges, ["component"], ["doc_id"])
+        members = checkpoint(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = lookup_join(members.select("doc_id", "component"), smallest, ["component"], ["doc_id"])
+    named = originals.join(classes, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
+    labelled = lookup_join(sketches.drop("signature"), checkpoint(named), ["digest"], ["doc_id"])
     component = F.coalesce("component_id", "doc_id")
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
@@ -145,8 +147,8 @@ def _suspects(sketches: DataFrame, min_collisions: int) -> DataFrame:
     A home is the first document in the list of a prefix token. Relatives mostly agree on it, and documents with a very
     common token in their prefix gather in the few homes of such tokens.
     """
-    postings = sketches.select("doc_id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places"), "signature")
-    postings = checkpoint(postings).select("doc_id", "places", F.explode("signature").alias("token"))
+    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
+    postings = sketches.select("doc_id", places, F.explode("signature").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
     shared = (
         lookup_join(postings, lists.where("length > 1"), ["token"], ["doc_id"], how="inner")
