@@ -1,9 +1,9 @@
 """Remove personal data, and the terms that would give it away (Sánchez and Batet, 2016).
 
-An entity ``c`` holds ``-log p(c)`` of information, and a term ``t`` reveals ``log(p(c | t) / p(c))`` of that. Their ratio
-is the term's disclosure: 0 if it says nothing about the entity, and 1 if it names it as surely as the entity itself.
-Both are estimated from the whole corpus. Terms that disclose too much are replaced by the nearest broader term that does
-not, or removed, in every document, also where the entity itself does not appear.
+An entity ``c`` holds ``-log p(c)`` of information, and a term ``t`` reveals ``log(p(c | t) / p(c))`` of that. Their
+ratio is the term's disclosure: 0 if it says nothing about the entity, and 1 if it names it as surely as the entity
+itself. Both are estimated from the whole corpus. Terms that disclose too much are replaced by the nearest broader term
+that does not, or removed, in every document, also where the entity itself does not appear.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from loanloom.llm.corpus import broadcast_if_small, texts
 from loanloom.llm.identifiers import Span, entity_of, find_identifiers
 from loanloom.llm.shingles import shingle_sets
 from loanloom.operators.joins import lookup_join
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 _TERM = re.compile(r"\w+")
 _TERMS = pa.list_(pa.string())
-_MENTIONS = pa.schema({"witness": pa.int64(), "mentions": pa.list_(pa.struct({"entity": pa.string(), "terms": _TERMS}))})
+_MENTIONS = pa.schema(
+    {"witness": pa.int64(), "mentions": pa.list_(pa.struct({"entity": pa.string(), "terms": _TERMS}))}
+)
 _CONTENTS = pa.schema({"doc_id": pa.int64(), "witness": pa.int64(), "terms": _TERMS})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -111,14 +113,20 @@ class Policy:
         pieces, done = [], 0
         for span in spans:
             if span.end > done:
-                pieces += [text[done : span.start], self._replacement(text[span.start : span.end], span.kind, revealing)]
+                pieces += [
+                    text[done : span.start], self._replacement(text[span.start : span.end], span.kind, revealing)
+                ]
                 done = span.end
         return "".join([*pieces, text[done:]]), spans
 
     def _replacement(self, value: str, kind: str, revealing: set[str]) -> str:
         if kind not in ("protected", "revealing"):
             return f"[{kind.upper()}]"
-        safe = (term for term in self._generalisations(value.lower()) if term not in revealing and term not in self.protected)
+        safe = (
+            term
+            for term in self._generalisations(value.lower())
+            if term not in revealing and term not in self.protected
+        )
         return next(safe, "[REMOVED]")
 
     def sanitise_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,31 +136,51 @@ class Policy:
             yield pa.record_batch([batch["doc_id"], cleaned, spans], _SANITISED)
 
 
-def _disclosures(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The disclosure of every supported pair of entity and term, and where the terms of those pairs occur."""
+def _revealing_pairs(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The pairs of entity and term that disclose too much, and where the terms that were candidates occur.
+
+    A term is in at least as many texts as have it near some entity. That bounds its disclosure from above before the
+    corpus is searched for it, and rules out the common words, whose postings would outnumber all others.
+    """
     seen = checkpoint(docs.select("text").mapInArrow(policy.mention_batches, from_arrow_schema(_MENTIONS)))
-    witnesses = seen.select("witness").distinct().count()
-    mentions = seen.select("witness", F.inline("mentions"))
+    witnesses = max(seen.select("witness").distinct().count(), 1)
+
+    def disclosing(counted: DataFrame) -> DataFrame:
+        information = -F.log(F.col("with_entity") / witnesses)
+        disclosure = F.try_divide(F.log(F.col("together") / F.col("with_term")) + information, information)
+        return counted.withColumn("disclosure", disclosure).where(F.col("disclosure") > policy.max_disclosure)
+
     support = F.count_distinct("witness")
-    entities = mentions.groupBy("entity").agg(support.alias("with_entity"))
-    pairs = mentions.select("witness", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = checkpoint(pairs.agg(support.alias("together")).where(F.col("together") >= policy.min_support))
+    mentions = seen.select("witness", F.inline("mentions"))
+    nearby = mentions.select("witness", "entity", F.explode("terms").alias("term"))
+    pairs = nearby.groupBy("entity", "term").agg(support.alias("together"))
+    pairs = checkpoint(pairs.where(F.col("together") >= policy.min_support))
+    pairs = lookup_join(pairs, mentions.groupBy("entity").agg(support.alias("with_entity")), ["entity"], ["term"])
+    pairs = lookup_join(checkpoint(pairs), nearby.groupBy("term").agg(support.alias("with_term")), ["term"], ["entity"])
+    pairs = checkpoint(disclosing(pairs))
 
     candidates = broadcast_if_small(checkpoint(pairs.select("term").distinct()))
     contents = docs.mapInArrow(policy.content_batches, from_arrow_schema(_CONTENTS))
-    postings = contents.select("doc_id", "witness", F.explode("terms").alias("term")).join(candidates, "term")
-    postings = checkpoint(postings)
-    terms = checkpoint(postings.groupBy("term").agg(support.alias("with_term")))
-
-    counted = lookup_join(lookup_join(pairs, terms, ["term"], ["entity"]), entities, ["entity"], ["term"])
-    information = -F.log(F.col("with_entity") / max(witnesses, 1))
-    revealed = F.log(F.col("together") / F.greatest("with_term", "together")) + information
-    return counted.select("entity", "term", F.try_divide(revealed, information).alias("disclosure")), postings
+    postings = checkpoint(
+        contents.select("doc_id", "witness", F.explode("terms").alias("term")).join(candidates, "term")
+    )
+    counted = lookup_join(pairs, postings.groupBy("term").agg(support.alias("anywhere")), ["term"], ["entity"])
+    revealing = disclosing(counted.withColumn("with_term", F.greatest("with_term", "anywhere")))
+    return revealing.select("entity", "term", "disclosure"), postings
 
 
+@releasing_checkpoints
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` with enough support, for choosing a policy."""
-    return _disclosures(texts(docs), policy)[0]
+    """Each ``entity`` and ``term`` whose ``disclosure`` is above the policy's limit, for reviewing that policy."""
+    return _revealing_pairs(texts(docs), policy)[0]
+
+
+@releasing_checkpoints
+def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The ``revealing`` terms of each document that has any."""
+    pairs, postings = _revealing_pairs(docs, policy)
+    terms = broadcast_if_small(checkpoint(pairs.select("term").distinct()))
+    return postings.join(terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("revealing"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -163,9 +191,5 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     repeated ids are treated as in ``distinct_documents``.
     """
     docs = texts(docs)
-    disclosures, postings = _disclosures(docs, policy)
-    revealing = checkpoint(disclosures.where(F.col("disclosure") > policy.max_disclosure).select("term").distinct())
-    per_document = postings.join(broadcast_if_small(revealing), "term").groupBy("doc_id")
-    per_document = checkpoint(per_document.agg(F.collect_list("term").alias("revealing")))
-    marked = docs.join(broadcast_if_small(per_document), "doc_id", "left")
+    marked = docs.join(broadcast_if_small(_revealing_terms(docs, policy)), "doc_id", "left")
     return marked.mapInArrow(policy.sanitise_batches, from_arrow_schema(_SANITISED))
