@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.corpus import broadcast_if_small, lower_ascii, texts
-from loanloom.workspace import checkpoint, scratch_folder
+from loanloom.llm.corpus import attach, broadcast_if_small, lower_ascii, texts
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A term is a run of ASCII letters, digits and characters outside ASCII.
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -28,8 +28,8 @@ def _term(word: Column) -> Column:
     return F.xxhash64(lower_ascii(word))
 
 
-def write_index(docs: DataFrame, path: str, terms: DataFrame | None = None) -> DataFrame:
-    """Store the postings (``term``, ``doc_id``, ``position``) of whole texts at ``path`` and return them.
+def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """The postings (``term``, ``doc_id``, ``position``) of whole texts, in the order in which to store them as Parquet.
 
     Terms are 64-bit hashes of words with A to Z lower-cased. An index of all terms serves any later benchmark. One
     that is restricted to the ``term`` column of ``terms`` is smaller, and serves phrases made of those.
@@ -40,8 +40,7 @@ def write_index(docs: DataFrame, path: str, terms: DataFrame | None = None) -> D
         end = docs.sparkSession.range(1).select(_term(F.lit(_END)).alias("term"))
         wanted = checkpoint(terms.select("term").union(end).distinct())
         postings = postings.join(broadcast_if_small(wanted), "term", "left_semi")
-    postings.sortWithinPartitions("term").write.parquet(path)
-    return docs.sparkSession.read.schema(postings.schema).parquet(path)
+    return postings.sortWithinPartitions("term")
 
 
 def benchmark_phrases(benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -55,8 +54,9 @@ def benchmark_phrases(benchmark: DataFrame, window: int = 10) -> DataFrame:
     return runs.select("item_id", F.xxhash64("terms").alias("phrase_id"), "terms").distinct()
 
 
+@releasing_checkpoints
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of a phrase, as ``doc_id``, ``phrase_id``, the matched ``positions`` and their ``drift``.
+    """Every occurrence of a phrase in a stored index: ``doc_id``, ``phrase_id``, ``positions`` and ``drift``.
 
     With ``slop`` above 0 this is a proximity search: each term may lie that many positions from where the phrase's
     rarest term puts it. ``drift`` is the largest such distance, and 0 for an exact phrase.
@@ -92,12 +92,13 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
         .distinct()
         .select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     )
-    frequencies = index.groupBy("term").agg(F.count("*").alias("frequency"))
+    frequencies = checkpoint(index.groupBy("term").agg(F.count("*").alias("frequency")))
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
-    ranked = slots.join(frequencies, "term", "left").withColumn("rarity", F.row_number().over(rarest_first))
-    return ranked.drop("frequency")
+    counted = attach(slots, frequencies, "term", ["phrase_id"])
+    return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("frequency")
 
 
+@releasing_checkpoints
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """Per document: ``n_words``, the ``n_hit`` of them inside a benchmark phrase, ``item_ids`` and ``contaminated``.
 
@@ -107,8 +108,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     """
     phrases = checkpoint(benchmark_phrases(benchmark, window))
     terms = phrases.select(F.explode("terms").alias("term"))
-    index = write_index(docs, scratch_folder(docs.sparkSession, "postings"), terms)
-    matches = checkpoint(find_phrases(index, phrases, slop))
+    index = checkpoint(build_index(docs, terms))
+    matches = find_phrases(index, phrases, slop)
 
     positions = matches.select("doc_id", F.explode("positions").alias("position"))
     hits = positions.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
