@@ -41,8 +41,8 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The distinct documents, with all their columns, whose ``doc_id`` is in ``chosen``."""
-    ids = chosen.select("doc_id").hint("shuffle_hash")
-    return distinct_documents(docs).join(ids, "doc_id", "left_semi").select(*map(quoted, docs.columns))
+    kept = distinct_documents(docs).join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return kept.select(*map(quoted, docs.columns))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import WORD, attach, group_key, texts
 from loanloom.llm.robust_covariance import MinimumCovariance, chi_square_quantile
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -62,6 +62,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+@releasing_checkpoints
 def judge_quality(
     docs: DataFrame, false_rejections: float = 1e-5, support: float = 0.75, min_group: int = 30
 ) -> DataFrame:
@@ -74,7 +75,9 @@ def judge_quality(
     text has counts of 0 and fails. Null and repeated ids are treated as in ``distinct_documents``.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    measured = checkpoint(text_statistics(docs)).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    measured = checkpoint(text_statistics(docs)).withColumn(
+        "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
+    )
 
     groups = F.array(group_key("lang", "source"), group_key("lang"), F.lit("all"))
     members = measured.where("NOT base_failed").select("doc_id", *COUNTS, F.posexplode(groups).alias("level", "group"))

@@ -1,8 +1,8 @@
 """Static range asymmetric numeral systems (Duda, 2013) with interleaved lanes (Giesen, 2014).
 
-Token ``i`` of a block belongs to lane ``i % lanes``. Each lane has a 63-bit state, and all lanes spill 32-bit words into
-one stream, so a step codes one token of every lane as a single array operation. A checkpoint holds the lanes' states and
-the place in the stream before a step, and decoding can start at any of them.
+Token ``i`` of a block belongs to lane ``i % lanes``. Each lane has a 63-bit state, and all lanes spill 32-bit words
+into one stream, so a step codes one token of every lane as a single array operation. A checkpoint holds the lanes'
+states and the place in the stream before a step, and decoding can start at any of them.
 """
 
 from __future__ import annotations

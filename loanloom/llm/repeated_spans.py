@@ -43,7 +43,9 @@ class SpanRule:
     def _run_ends(self, lengths: np.ndarray) -> np.ndarray:
         """For each sentence, where the shortest run from it ends; beyond the last if there is none."""
         before = offsets_of(lengths)
-        full = np.maximum(np.searchsorted(before, before[:-1] + self.min_chars), np.arange(len(lengths)) + self.sentences)
+        full = np.maximum(
+            np.searchsorted(before, before[:-1] + self.min_chars), np.arange(len(lengths)) + self.sentences
+        )
         return np.minimum(full, np.searchsorted(before, before[:-1] + self.enough_chars))
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
@@ -61,12 +63,20 @@ class SpanRule:
         for batch in slices(batches, 2**22):
             per_text = [self.spans(text) for text in batch["text"].to_pylist()]
             owners = np.repeat(np.arange(len(batch)), [len(spans) for spans in per_text])
-            hashes, firsts, counts = np.array([span for spans in per_text for span in spans], np.uint64).reshape(-1, 3).T
+            hashes, firsts, counts = np.array(
+                [span for spans in per_text for span in spans], np.uint64
+            ).reshape(-1, 3).T
             # The sort is stable, so a span that follows its equal from the same text is a later occurrence.
             order = np.argsort(hashes, kind="stable")
             again = np.zeros(len(hashes), bool)
             again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(owners[order]) == 0)
-            columns = [batch["doc_id"].take(owners), hashes.astype(np.int64), firsts.astype(np.int32), counts.astype(np.int32), again]
+            columns = [
+                batch["doc_id"].take(owners),
+                hashes.astype(np.int64),
+                firsts.astype(np.int32),
+                counts.astype(np.int32),
+                again,
+            ]
             yield pa.record_batch(columns, names=["doc_id", "span", "first", "count", "again"])
 
 
@@ -102,7 +112,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Spans are equal if their 64-bit hashes are. Null and repeated ids are treated as in ``distinct_documents``.
     """
     docs = texts(docs)
-    spans = checkpoint(docs.mapInArrow(rule.hash_batches, "doc_id long, span long, first int, count int, again boolean"))
+    spans = checkpoint(
+        docs.mapInArrow(rule.hash_batches, "doc_id long, span long, first int, count int, again boolean")
+    )
     owners = spans.groupBy("span").agg(F.min("doc_id").alias("owner"), F.count("*").alias("occurrences"))
     repeats = (
         lookup_join(spans, owners.where("occurrences > 1"), ["span"], ["doc_id", "first"], how="inner")
@@ -111,4 +123,4 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
     )
     schema = "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    return docs.join(repeats.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut_out, schema)
+    return docs.join(repeats, "doc_id", "left").mapInArrow(_cut_out, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import attach
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 _BANDS_PER_DOUBLING = 32
 _REWEIGHTED_SHARE = 0.975
@@ -57,6 +57,7 @@ class MinimumCovariance:
     def _cells(self) -> list[tuple[int, int]]:
         return [(i, j) for i in self._axes for j in range(i + 1)]
 
+    @releasing_checkpoints
     def fit(self, points: DataFrame) -> DataFrame:
         """One stored model per ``group``, with the group's ``rows``. ``points`` is read once per step."""
         runs = points.withColumn("start", F.explode(F.array(F.lit("mean"), F.lit("median"))))
@@ -72,7 +73,7 @@ class MinimumCovariance:
         scored = self.with_distance(attach(points, best, "group", points.columns[1:]))
         inliers = scored.where(F.col("distance") <= chi_square_quantile(_REWEIGHTED_SHARE, len(self.floors)))
         sums = inliers.groupBy("group", "rows").agg(*(F.sum(term).alias(name) for name, term in self._moments()))
-        return checkpoint(self._factored(sums, ["group", "rows"], self._consistency(_REWEIGHTED_SHARE)))
+        return self._factored(sums, ["group", "rows"], self._consistency(_REWEIGHTED_SHARE))
 
     def with_distance(self, joined: DataFrame) -> DataFrame:
         """Add the squared Mahalanobis ``distance`` to points that carry a model, by forward substitution."""
@@ -127,6 +128,8 @@ class MinimumCovariance:
         nearer = F.sum("n").over(Window.partitionBy("run").orderBy("band")) - F.col("n")
         counted = bands.withColumns({"rows": F.sum("n").over(Window.partitionBy("run")), "nearer": nearer})
         part = F.expr(f"greatest(0, least(1, (ceil(rows * {self.support}D) - nearer) / n))")
-        sums = counted.groupBy(*run, "rows").agg(*(F.sum(part * F.col(name)).alias(name) for name, _ in self._moments()))
+        sums = counted.groupBy(*run, "rows").agg(
+            *(F.sum(part * F.col(name)).alias(name) for name, _ in self._moments())
+        )
         models = self._factored(sums, [*run, "rows"], self._consistency(self.support))
         return models.withColumn("gain", F.col("before") - F.col("log_determinant")).drop("before")

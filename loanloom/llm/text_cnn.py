@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy (Kim, 2014): hashed embeddings, filters of several widths, max pooling.
 
 A word's embedding has learned channels and two static ones, which say how surely the word and its stem go with the
-positive class. Max pooling passes gradient to one word per filter, so without them a rare telling word would hardly ever
-be noticed. While training, a text's static channels leave out its own label, so the filters see what new texts show.
+positive class. Max pooling passes gradient to one word per filter, so without them a rare telling word would hardly
+ever be noticed. While training, a text's static channels leave out its own label, so the filters see what new texts
+show.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ class TextCnn:
         return self
 
     def _fit_static(self, words: _Words, labels: np.ndarray, base_rate: float) -> np.ndarray:
-        """Fill the static table. Returns the vocabulary's channels as a text of either label sees them without itself."""
+        """Fill the static table. Returns the words' channels as a text of either label sees them without itself."""
         held_back = np.empty((2, *self.static.shape), np.float16)
         for channel, hashes in enumerate(words.hashes):
             buckets = _two_buckets(hashes, self.shape.static_buckets)

@@ -82,7 +82,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2**19):
-            columns = [batch["doc_id"], pc.binary_length(batch["text"]).cast(pa.int64()), counter().count(batch["text"])]
+            columns = [
+                batch["doc_id"], pc.binary_length(batch["text"]).cast(pa.int64()), counter().count(batch["text"])
+            ]
             yield pa.record_batch(columns, names=["doc_id", "n_bytes", "n_tokens"])
 
     return texts(docs).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

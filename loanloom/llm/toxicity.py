@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import per_worker, slices
 from loanloom.llm.corpus import attach, group_key, texts
 from loanloom.llm.text_cnn import Architecture, TextCnn
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 _SCORE_BINS = 100
 # One labelled document in this many never trains the network, so that every corpus leaves some to calibrate on.
@@ -27,7 +27,9 @@ def _known_labels(labels: DataFrame) -> DataFrame:
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """``doc_id`` and ``label`` of distinct labelled texts in a fixed random order, as far as both bounds allow."""
     sized = docs.select("doc_id", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("draw"))
-    eligible = sized.join(labels, "doc_id").where((F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) > 0) & (F.col("bytes") <= max_bytes))
+    eligible = sized.join(labels, "doc_id").where(
+        (F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) > 0) & (F.col("bytes") <= max_bytes)
+    )
     distinct = eligible.groupBy("draw", "bytes").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     running = F.sum("bytes").over(Window.orderBy("draw", "bytes"))
     leading = distinct.orderBy("draw", "bytes").limit(max_rows).withColumn("running", running)
@@ -48,13 +50,15 @@ def score_texts(docs: DataFrame, network: TextCnn) -> DataFrame:
 def calibrate_thresholds(outcomes: DataFrame, prior_documents: int = 50) -> DataFrame:
     """The ``threshold`` with the best F1 for each ``language`` of ``outcomes`` (``score``, ``label``).
 
-    Each language also counts ``prior_documents`` spread like the outcomes of all languages, so one with few labels stays
-    near the common threshold. Of equally good thresholds, the one nearest to 0.5 is taken.
+    Each language also counts ``prior_documents`` spread like the outcomes of all languages, so one with few labels
+    stays near the common threshold. Of equally good thresholds, the one nearest to 0.5 is taken.
     """
     score_bin = F.least(F.floor(F.col("score") * _SCORE_BINS), F.lit(_SCORE_BINS - 1)).alias("bin")
     own = outcomes.groupBy("language", score_bin).agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     own = checkpoint(own)
-    pooled = {row.bin: row for row in own.groupBy("bin").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).collect()}
+    pooled = {
+        row.bin: row for row in own.groupBy("bin").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).collect()
+    }
     weight = prior_documents / max(sum(row.n for row in pooled.values()), 1)
     prior = ", ".join(
         f"named_struct('bin', {at}L, 'n', {n * weight}D, 'toxic', {toxic * weight}D)"
@@ -70,6 +74,7 @@ def calibrate_thresholds(outcomes: DataFrame, prior_documents: int = 50) -> Data
     return best.select("language", (F.col("bin") / _SCORE_BINS).alias("threshold"))
 
 
+@releasing_checkpoints
 def classify_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -77,7 +82,7 @@ def classify_toxicity(
     max_training_bytes: int = 32 * 2**20,
     shape: Architecture = Architecture(),
 ) -> DataFrame:
-    """Per document: a ``score`` from 0 to 1 of its whole text, its language's ``threshold``, and whether it is ``flagged``.
+    """Per document: its whole text's ``score`` from 0 to 1, its language's ``threshold``, and ``flagged`` from both.
 
     ``labels`` has ``doc_id`` and ``toxic``. The network is fitted in this process, on a sample of at most
     ``max_training_rows`` labelled texts and ``max_training_bytes``. All other labelled documents set the thresholds.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import WORD, attach, lower_ascii
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # Common public suffixes of two labels. Pass the full public suffix list where it matters.
 TWO_LABEL_SUFFIXES = (
@@ -92,6 +92,7 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     return F.when(a > z * F.sqrt(p), odds / (1 + odds)).otherwise(0.0)
 
 
+@releasing_checkpoints
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 ) -> DataFrame:
@@ -133,7 +134,9 @@ def host_reputation(
         )
     # Half a page of each kind keeps the bound defined, and cautious, where the posterior is very flat.
     bound = beta_lower_bound(F.col("alpha") + 0.5, F.col("beta") + 0.5, confidence)
-    return posterior.select("host", "n", "n_bad", F.expr("alpha / (alpha + beta) AS bad_rate"), bound.alias("lower_bound"))
+    return posterior.select(
+        "host", "n", "n_bad", F.expr("alpha / (alpha + beta) AS bad_rate"), bound.alias("lower_bound")
+    )
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -145,7 +148,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return chosen
 
 
-def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5
+) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``lower_bound``.
 
     The longest fitting rule decides; ties go to the longer host, then to blocking. Without one, a page is blocked if
@@ -153,7 +158,7 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] =
     URL, or one without ``://``, has an empty host and path. Repeated rows and null ids are judged like any other row.
     """
     located = pages.select("page_id", lower_ascii(_url_part(1)).alias("host"), _url_part(2).alias("path"))
-    rated = attach(located, checkpoint(reputation.select("host", "bad_rate", "lower_bound")), "host", ["page_id"])
+    rated = attach(located, reputation.select("host", "bad_rate", "lower_bound"), "host", ["page_id"])
     by_reputation = F.when(F.col("lower_bound") > max_bad_rate, "block").otherwise("allow")
     return rated.withColumn("fitting", _longest_rule(rules)).select(
         "page_id",
