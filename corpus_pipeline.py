@@ -15,7 +15,7 @@ from loanloom.llm.mixing import apply_mix, cycling_weights, plan_mix
 from loanloom.llm.near_duplicates import near_duplicate_classes
 from loanloom.llm.quality import judge_quality
 from loanloom.llm.queries import SOURCE_WEIGHTS, stored_tokens
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +53,9 @@ STAGES = [
 ]
 
 
+@releasing_checkpoints
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each result as Parquet in the shared folder.
+    """Apply the stages to the ``documents`` table, storing each result as Parquet in the shared folder meanwhile.
 
     The token files go to ``output_dir``, which must not hold any yet, or else to the shared folder too.
     """
@@ -62,4 +63,4 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     *preparations, (_, encode) = STAGES
     for _, stage in preparations:
         docs = checkpoint(stage(spark, docs, data_dir))
-    return checkpoint(encode(spark, docs, data_dir, output_dir))
+    return encode(spark, docs, data_dir, output_dir)
