@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.operators.frames import aggregate, rewrite, union_all
 from loanloom.schemas import quoted
 
 _SLOTS_PER_PARTITION = 64
 _PIECES_PER_PARTITION = 8
-# A million words of 64 bits tell some tens of millions of keys apart.
-_FILTER_WORDS = 2**20
-
-
-def likely_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``frame`` whose key is in ``other``, and a few more, found without shuffling ``frame``.
-
-    This is a Bloom filter for use ahead of an exact join. Each key of ``other`` sets one bit among a fixed number of
-    words, so the broadcast does not grow with the data. Too many keys only make it let more rows through.
-    """
-    _require_same_types(frame, other, keys)
-    digest = f"xxhash64({', '.join(keys)})"
-    word, bit = f"pmod({digest}, {_FILTER_WORDS})", f"int(shiftrightunsigned({digest}, 58))"
-    marks = other.selectExpr(f"{word} AS _word", f"shiftleft(1L, {bit}) AS _bits")
-    words = aggregate(marks, ["_word"], {"_bits": "bit_or(_bits)"})
-    return frame.join(F.broadcast(words), F.expr(f"_word = {word} AND bit_get(_bits, {bit}) = 1"), "left_semi")
+_SMALLEST_PIECE = 32
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -41,37 +27,36 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row per key, splitting hot keys over many tasks.
 
-    Facts are counted per hash slot of their key. The rows of an overloaded slot are salted by ``spread_by``, which
-    should tell the rows of one key apart, and the slot's lookup rows are copied to each salt. Other keys join as they
-    are. Null keys match nothing and are spread like any other. ``how`` is ``left`` or ``inner``.
+    Facts are first counted per hash slot of their key, so they are read twice. The rows of an overloaded slot are
+    salted by ``spread_by``, which should tell the rows of one key apart, and the slot's lookup rows are copied to each
+    salt. Other keys join as they are. Null keys match nothing and are spread like any other. ``how`` is ``left`` or
+    ``inner``.
     """
     _require_same_types(facts, lookup, keys)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.expr(f"pmod(xxhash64({', '.join(keys)}), {partitions * _SLOTS_PER_PARTITION})")
-    hot_slots = _hot_slots(facts.select(slot.alias("_slot")), partitions * _PIECES_PER_PARTITION)
-
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_slot", "_pieces")
+    slot = f"pmod(xxhash64({', '.join(keys)}), {partitions * _SLOTS_PER_PARTITION})"
+    hot_slots = _hot_slots(facts.selectExpr(f"{slot} AS _slot"), partitions * _PIECES_PER_PARTITION)
+    cases = " ".join(f"WHEN {slot} IN ({', '.join(slots)}) THEN {count}" for count, slots in hot_slots.items())
+    pieces = f"CASE {cases} ELSE 1 END" if hot_slots else "1"
 
-    spread = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1))")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
+    spread = facts.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {pieces}) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS _salt")
     added = [name for name in lookup.columns if name not in keys]
     return spread.join(copied, [*keys, "_salt"], how).selectExpr(*map(quoted, [*facts.columns, *added]))
 
 
-def _hot_slots(slots: DataFrame, pieces: int) -> DataFrame:
-    """The slots with more than one in ``pieces`` of the rows, and how many pieces each needs.
+def _hot_slots(slots: DataFrame, pieces: int) -> dict[int, list[str]]:
+    """The slots with more than one in ``pieces`` of the rows, by the power of two of the pieces that they need.
 
-    There are fewer than ``pieces`` of them whatever the size of the data, which is what makes them safe to broadcast.
+    The number of slots follows the number of partitions and not the data, which is what makes them safe to collect.
     """
-    loads = aggregate(slots, ["_slot"], {"_rows": "count(*)"})
-    everything = aggregate(loads, [], {"_loads": "collect_list(struct(_slot, _rows))", "_total": "sum(_rows)"})
-    return (
-        everything.selectExpr("inline(_loads)", "_total")
-        .selectExpr("_slot", f"ceil(_rows / _total * {pieces}) AS _pieces")
-        .where("_pieces > 1")
-    )
+    loads = aggregate(slots, ["_slot"], {"_rows": "count(*)"}).toArrow().to_pydict()
+    rows_per_piece = max(sum(loads["_rows"]) / pieces, _SMALLEST_PIECE)
+    hot = defaultdict(list)
+    for slot, rows in sorted(zip(loads["_slot"], loads["_rows"])):
+        if rows > rows_per_piece:
+            hot[2 ** math.ceil(math.log2(rows / rows_per_piece))].append(f"{slot}L")
+    return hot
 
 
 def asof_join(

@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 
 from loanloom.operators.components import connected_components
-from loanloom.operators.joins import asof_join, likely_matches, lookup_join
+from loanloom.operators.joins import asof_join, lookup_join
 from loanloom.operators.moments import pairwise_moments
 from loanloom.operators.order_statistics import quantile_place, values_at_places, with_cumulative_share
 from loanloom.operators.top_rows import top_rows
+from loanloom.sources.files import Folder
+from loanloom.workspace import checkpoint, shared_folder
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -47,13 +49,18 @@ def test_lookup_join_spreads_a_key_that_holds_a_third_of_the_rows(spark, setting
     assert per_task.total() == 30_000 and max(per_task.values()) < 30_000 / 4
 
 
-def test_likely_matches_lose_no_match_and_keep_few_others(spark):
-    rows = spark.range(60_000).selectExpr("id % 30000 AS id", "string(id % 30000) AS name")
-    kept = Counter(rows_of(likely_matches(rows, rows.where("id % 10 = 0"), ["id", "name"])))
-    assert all(kept[number, str(number)] == 2 for number in range(0, 30_000, 10))
-    assert len(kept) < 3_030
+def test_lookup_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
-        likely_matches(rows, rows.selectExpr("int(id) AS id"), ["id"])
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], ["id"])
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark):
+    chain = checkpoint(spark.range(50).selectExpr("id AS node", "id + 1 AS neighbour"))
+    folder = Folder(spark, shared_folder(spark))
+    before = set(folder.glob("checkpoint-*"))
+    components = connected_components(chain)
+    assert len(set(folder.glob("checkpoint-*")) ^ before) == 1
+    assert components.count() == 51 and chain.count() == 50
 
 
 def test_asof_join_never_looks_ahead(spark):
