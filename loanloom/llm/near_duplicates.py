@@ -2,11 +2,11 @@
 
 1. Documents with equal shingle sets collapse into one. The others are posted under each (coordinate, value) token.
 2. Similar documents collide on at least a threshold number of tokens. A document with fewer shared tokens is done. The
-   rest keep a prefix of their rarest tokens, which any two that reach the threshold must have in common.
+   rest keep a prefix of their rarest tokens, of which any two that reach the threshold must share several.
 3. Documents meet in tiles of bounded size. A tile merges the prefix lists, probes the long lists only at the candidates
    that this leaves, and confirms on full sets. It returns one link per merge, never all pairs.
 4. A first round of tiles puts likely relatives together, which joins even a huge family in linear work. A second round
-   has a tile for every two blocks that still share a prefix token across classes, so no link is lost to the tiling.
+   has a tile for every two blocks that still share enough prefix tokens across classes, so no link is lost to the tiling.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,8 @@ from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A document takes one place in a block per this many shingles, and at least one.
 _SHINGLES_PER_PLACE = 2000
+# Prefixes are long enough for similar documents to share this many tokens in them, which a stray phrase does not give.
+_PREFIX_OVERLAP = 6
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,10 @@ class Similarity:
                 return max(collisions, 1)
         return n
 
+    @property
+    def prefix_overlap(self) -> int:
+        return min(_PREFIX_OVERLAP, self.min_collisions)
+
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2**20):
             hashes, offsets = shingle_sets(batch["text"], self.width)
@@ -83,7 +90,8 @@ class Similarity:
         links = []
         for doc, (own, shingles) in enumerate(zip(tokens, sets, strict=True)):
             prefix = own[: len(own) - needed + 1]
-            comparable = np.minimum(sizes, sizes[doc]) * ratio.denominator >= np.maximum(sizes, sizes[doc]) * ratio.numerator
+            smaller, larger = np.minimum(sizes, sizes[doc]), np.maximum(sizes, sizes[doc])
+            comparable = smaller * ratio.denominator >= larger * ratio.numerator
             wanted = comparable & (labels != labels[doc]) & (one_block | (blocks != blocks[doc]))
             candidates = np.flatnonzero(wanted & prefix_lists[prefix].any(axis=0))
             collisions = lists[np.ix_(own, candidates)].sum(axis=0)
@@ -111,7 +119,9 @@ def _renumbered(values: pa.Array, offsets: np.ndarray) -> tuple[list[np.ndarray]
 
 
 @releasing_checkpoints
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_places: int = 256) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_places: int = 256
+) -> DataFrame:
     """Per document: ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept`` for that one.
 
     A null, empty or blank text has no shingles and is a class of its own. ``block_places`` bounds the documents in a
@@ -122,26 +132,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketches = checkpoint(docs.mapInArrow(similarity.sketch, schema))
     # Equal sets have equal sizes and signatures, so it does not matter whose are taken.
     alike = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
-    originals = checkpoint(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
-    suspects = checkpoint(_suspects(originals, similarity.min_collisions).hint("shuffle_hash").join(docs, "doc_id"))
+    originals = checkpoint(
+        sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+    )
+    suspects = checkpoint(_suspects(originals, similarity).join(docs, "doc_id"))
 
     members = suspects.drop("text", "tokens").withColumn("component", F.col("doc_id"))
-    for tiling in (_likely_tiles, _remaining_tiles):
-        tiles = tiling(members, block_places).join(suspects.select("doc_id", "text", "tokens"), "doc_id").groupBy("tile")
-        links = tiles.applyInArrow(lambda tile: similarity.link_tile(tile), "node long, neighbour long")
+    for tiling in (_likely_tiles, partial(_remaining_tiles, overlap=similarity.prefix_overlap)):
+        tiles = tiling(members, block_places).join(suspects.select("doc_id", "text", "tokens"), "doc_id")
+        links = tiles.groupBy("tile").applyInArrow(lambda tile: similarity.link_tile(tile), "node long, neighbour long")
         merges = connected_components(links).selectExpr("node AS component", "component AS merged")
         merged = lookup_join(members, merges, ["component"], ["doc_id"])
         members = checkpoint(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = lookup_join(members.select("doc_id", "component"), smallest, ["component"], ["doc_id"])
-    named = originals.join(classes, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = originals.join(classes, "doc_id", "left").select(
+        "digest", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
     labelled = lookup_join(sketches.drop("signature"), checkpoint(named), ["digest"], ["doc_id"])
     component = F.coalesce("component_id", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return labelled.select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    )
 
 
-def _suspects(sketches: DataFrame, min_collisions: int) -> DataFrame:
+def _suspects(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Documents with enough shared ``tokens``, rarest first, with their ``prefix`` and two likely ``homes``.
 
     A home is the first document in the list of a prefix token. Relatives mostly agree on it, and documents with a very
@@ -154,8 +170,8 @@ def _suspects(sketches: DataFrame, min_collisions: int) -> DataFrame:
         lookup_join(postings, lists.where("length > 1"), ["token"], ["doc_id"], how="inner")
         .groupBy("doc_id", "places")
         .agg(F.sort_array(F.collect_list(F.struct("length", "token", "leader"))).alias("lists"))
-        .withColumn("cut", F.size("lists") - min_collisions + 1)
-        .where("cut > 0")
+        .withColumn("cut", F.size("lists") - similarity.min_collisions + similarity.prefix_overlap)
+        .where(F.size("lists") >= similarity.min_collisions)
     )
     return shared.selectExpr(
         "doc_id",
@@ -177,16 +193,17 @@ def _in_blocks(members: DataFrame, block_places: int) -> DataFrame:
 def _likely_tiles(members: DataFrame, block_places: int) -> DataFrame:
     """Each document in a block of both its homes. The overlaps tie the blocks of a large family together."""
     placed = members.select("doc_id", "component", "places", F.posexplode("homes").alias("draw", "home"))
-    return _in_blocks(placed, block_places).select("doc_id", "component", "block", F.col("block").alias("tile")).distinct()
+    blocks = _in_blocks(placed, block_places).select("doc_id", "component", "block").distinct()
+    return blocks.withColumn("tile", F.col("block"))
 
 
-def _remaining_tiles(members: DataFrame, block_places: int) -> DataFrame:
-    """A tile for each two blocks, or one, in which documents of different classes share a prefix token.
+def _remaining_tiles(members: DataFrame, block_places: int, overlap: int) -> DataFrame:
+    """A tile for each two blocks, or one, in which documents of different classes share ``overlap`` prefix tokens.
 
     Large classes get blocks of their own, and those of a token's largest class are never paired with each other.
     """
-    weights = members.groupBy("component").agg(F.sum("places").alias("weight")).where(F.col("weight") * 2 > block_places)
-    weighed = attach(members, checkpoint(weights), "component", ["doc_id"])
+    weights = members.groupBy("component").agg(F.sum("places").alias("weight"))
+    weighed = attach(members, checkpoint(weights.where(F.col("weight") * 2 > block_places)), "component", ["doc_id"])
     home = F.when(F.col("weight").isNull(), F.xxhash64(F.col("homes")[0])).otherwise(F.col("component"))
     placed = checkpoint(_in_blocks(weighed.withColumns({"home": home, "draw": F.lit(0)}), block_places))
 
@@ -194,7 +211,10 @@ def _remaining_tiles(members: DataFrame, block_places: int) -> DataFrame:
     entries = checkpoint(
         placed.select("block", "component", "weight", F.explode("prefix").alias("token"))
         .groupBy("token", "block")
-        .agg(F.expr("IF(min(component) = max(component), min(component), NULL) AS class"), F.max("weight").alias("weight"))
+        .agg(
+            F.expr("IF(min(component) = max(component), min(component), NULL) AS class"),
+            F.max("weight").alias("weight"),
+        )
     )
     largest = entries.groupBy("token").agg(F.expr("max(struct(weight, class)).class AS largest"))
     outsiders = entries.join(largest, "token").where("coalesce(class != largest, true)")
@@ -202,7 +222,10 @@ def _remaining_tiles(members: DataFrame, block_places: int) -> DataFrame:
     tiles = (
         outsiders.join(others, "token")
         .where("coalesce(class != other_class, true)")
-        .selectExpr("array_distinct(sort_array(array(block, other_block))) AS tile")
-        .distinct()
+        .groupBy(F.expr("array_distinct(sort_array(array(block, other_block))) AS tile"))
+        .agg(F.count_distinct("token").alias("shared"))
+        .where(F.col("shared") >= overlap)
+    )
+    return tiles.select("tile", F.explode("tile").alias("block")).join(
+        placed.select("doc_id", "component", "block"), "block"
     )
-    return tiles.select("tile", F.explode("tile").alias("block")).join(placed.select("doc_id", "component", "block"), "block")
