@@ -5,8 +5,8 @@
    rest keep a prefix of their rarest tokens, of which any two that reach the threshold must share several.
 3. Documents meet in tiles of bounded size. A tile merges the prefix lists, probes the long lists only at the candidates
    that this leaves, and confirms on full sets. It returns one link per merge, never all pairs.
-4. A first round of tiles puts likely relatives together, which joins even a huge family in linear work. A second round
-   has a tile for every two blocks that still share enough prefix tokens across classes, so no link is lost to the tiling.
+4. A first sweep of tiles puts likely relatives together, which joins even a huge family in linear work. A second sweep
+   has a tile for every two blocks that still share enough prefix tokens across classes, so the tiling loses no link.
 """
 
 from __future__ import annotations
@@ -74,6 +74,8 @@ class Similarity:
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links that merge all classes of a tile that have similar members; in a tile of two blocks, across them."""
+        # The order of arrival must not matter, or a task that is run again could return other links.
+        tile = tile.sort_by("doc_id")
         labels, blocks = tile["component"].to_numpy().copy(), tile["block"].to_numpy()
         needed, ratio = self.min_collisions, Fraction(self.threshold).limit_denominator(10_000)
         one_block = (blocks == blocks[0]).all()

@@ -57,7 +57,7 @@ def test_a_tile_of_relatives_returns_a_tree_rather_than_all_pairs():
     tile = pa.table(
         {"component": range(200), "block": [0] * 200, "text": texts, "tokens": list(map(sorted, tokens.tolist()))}
     )
-    assert len(Similarity().link_tile(tile)) == 199
+    assert len(Similarity().link_tile(tile.append_column("doc_id", tile["component"]))) == 199
 
 
 def test_collisions_follow_the_binomial_law_that_sets_the_threshold():
