@@ -73,4 +73,6 @@ def _local_stars(edges: DataFrame, seed: int, links_per_task: int) -> DataFrame:
 
     ends = ", ".join(f"named_struct('node', {end}, 'draw', xxhash64({end}, {seed}))" for end in ("node", "neighbour"))
     kind = edges.schema["node"].dataType.simpleString()
-    return edges.selectExpr(f"array({ends}) AS ends").mapInArrow(contract_all, f"node {kind}, root {kind}")
+    # In a fixed order, a task that is run again contracts the same links together and so gives the same rows.
+    ordered = edges.sortWithinPartitions("node", "neighbour")
+    return ordered.selectExpr(f"array({ends}) AS ends").mapInArrow(contract_all, f"node {kind}, root {kind}")

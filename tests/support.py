@@ -64,11 +64,10 @@ def write_csv_feeds(folder, tables):
 
 
 def database(folder):
-    """DuckDB, with a view of each delivered table in ``folder``."""
+    """DuckDB, with a view of each Parquet table in ``folder``."""
     connection = duckdb.connect()
-    for name in DELIVERED:
-        path = Path(folder) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
