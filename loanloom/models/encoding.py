@@ -36,17 +36,21 @@ def _scale_of(name: str) -> str:
 
 def _buckets_of(name: str, buckets: int) -> str:
     """The hash buckets of a text column's categories, as an array that is null for a null."""
+
+    def two_buckets(category: str) -> str:
+        return f"array(pmod(xxhash64({category}), {buckets}), pmod(xxhash64({category}, 1), {buckets}))"
+
     if name in _LISTS:
-        return f"transform(split({name}, ','), category -> pmod(xxhash64(trim(category)), {buckets}))"
-    return f"IF({name} IS NULL, NULL, array(pmod(xxhash64({name}), {buckets})))"
+        return f"flatten(transform(split({name}, ','), category -> {two_buckets('trim(category)')}))"
+    return f"IF({name} IS NULL, NULL, {two_buckets(name)})"
 
 
 @dataclass(frozen=True)
 class Encoder:
     """The median and spread of each numeric column, and the hash buckets that each text column's categories fill.
 
-    Every category falls into one of ``buckets``, so none is dropped and the terms are bounded however many there are.
-    Standardised numbers are clipped at ``clip_at`` spreads, so that one wild value cannot dominate.
+    Every category falls into two of ``buckets``, so none is dropped, two are rarely confused, and the terms are bounded
+    however many there are. Standardised numbers are clipped at ``clip_at`` spreads, so one wild value cannot dominate.
     """
 
     numbers: dict[str, list[float]]

@@ -56,9 +56,8 @@ def refine(
 
 
 def stored_rules(store: Store) -> CleaningRules:
-    """The rules that the store's silver was cleaned under; the standard ones for an empty store."""
-    markers = (stored for feed in FEEDS if STANDARD_RULES.of(feed) for stored in store.silver[feed].slices().values())
-    return CleaningRules(**{name: value for stored in markers for name, value in stored.rules.items()})
+    """The rules that the latest runs cleaned under, finished or not; the standard ones for an empty store."""
+    return CleaningRules(**{name: value for run in store.runs() for name, value in run.get("rules", {}).items()})
 
 
 def _cleaned_otherwise(store: Store, feed: Feed, rules: CleaningRules) -> set[date]:
@@ -119,7 +118,7 @@ def rebuild(
     if not work[store.gold]:
         return
 
-    run = store.start_run(work[store.gold])
+    run = store.start_run(work[store.gold], {name: value for feed in raw for name, value in rules.of(feed).items()})
     for table, months in reversed(work.items()):
         table.begin(months)
 

@@ -14,7 +14,7 @@ from loanloom.operators.frames import aggregate, empty_table, small_table, union
 from loanloom.operators.joins import lookup_join
 from loanloom.plans import publish
 from loanloom.plans.backfill import assemble, refine, row_counts, stored_rules
-from loanloom.schemas import ATTRIBUTES, CUSTOMER_MONTH, FEEDS
+from loanloom.schemas import ATTRIBUTES, CUSTOMER_MONTH, FEEDS, Feed
 from loanloom.snapshots import date_literal, parse_day
 from loanloom.sources.snapshot_table import SnapshotTable
 from loanloom.sources.store import Store
@@ -51,11 +51,11 @@ def purge_expired(store: Store, cutoff: date | str) -> DataFrame:
 
 
 def _stacked(tables: dict[tuple[str, str], SnapshotTable], column: str) -> DataFrame:
+    """One column of all snapshots of several tables, with the slice that each value lies in."""
+    whole = {key: table.read(table.snapshots()) for key, table in tables.items()}
     return union_all(
-        table.read(table.snapshots()).selectExpr(
-            f"'{layer}' AS layer", f"'{name}' AS table_name", "snapshot_date", column
-        )
-        for (layer, name), table in tables.items()
+        rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "snapshot_date", column)
+        for (layer, name), rows in whole.items()
     )
 
 
@@ -124,10 +124,11 @@ def _apply(store: Store, plan: dict) -> None:
         if months:
             table.replace(_stage_of(store, key).read(months).hint("rebalance", "snapshot_date"), months, run)
 
+    def clean_again(feed: Feed) -> None:
+        refine(store, feed, store.silver[feed].unfinished(changed), rules, run)
+
     concurrently(store.spark, restore, _originals(store))
-    concurrently(
-        store.spark, lambda feed: refine(store, feed, store.silver[feed].unfinished(changed), rules, run), FEEDS
-    )
+    concurrently(store.spark, clean_again, FEEDS)
     assemble(store, store.gold.unfinished(changed), run)
     publish.republish_all(store)
     store.folder.append_to_log(_PURGES, None)

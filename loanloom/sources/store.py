@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -43,16 +44,19 @@ class Store:
             ("gold", "feature_store"): self.gold,
         }
 
-    def start_run(self, snapshots: Snapshots) -> int:
-        """Log a run over ``snapshots`` and return its number, which goes into the marker of each slice it writes."""
-        return self.folder.append_to_log(_RUNS, {"snapshots": [snapshot.isoformat() for snapshot in snapshots]})
+    def start_run(self, snapshots: Snapshots, rules: Mapping | None = None) -> int:
+        """Log a run and the cleaning options that it applies. Its number goes into the marker of each of its slices."""
+        entry = {"snapshots": [snapshot.isoformat() for snapshot in snapshots], "rules": dict(rules or {})}
+        return self.folder.append_to_log(_RUNS, entry)
+
+    def runs(self) -> list[dict]:
+        """The log of all runs that were begun, oldest first."""
+        return [self.folder.read_json(name) for name in self.folder.glob(f"{_RUNS}/*.json")]
 
     def snapshots(self) -> list[date]:
         """Every snapshot that gold holds or that a run set out to write, however many and with whatever gaps."""
-        runs = (self.folder.read_json(name) for name in self.folder.glob(f"{_RUNS}/*.json"))
-        return sorted(
-            {date.fromisoformat(day) for run in runs for day in run["snapshots"]}.union(self.gold.snapshots())
-        )
+        logged = {date.fromisoformat(day) for run in self.runs() for day in run["snapshots"]}
+        return sorted(logged.union(self.gold.snapshots()))
 
     def require_finished(self) -> None:
         """Raise if any run has begun to write a snapshot, in any table, and has not completed it."""
