@@ -49,6 +49,8 @@ def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.Re
     for batch in batches:
         for first, end in runs_of(pc.binary_length(batch["text"]).to_numpy() + 1, text_bytes):
             yield batch.slice(first, end - first)
+    # The worker may now idle beside stages that need the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

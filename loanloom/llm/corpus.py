@@ -40,8 +40,11 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The distinct documents, with all their columns, whose ``doc_id`` is in ``chosen``."""
-    kept = distinct_documents(docs).join(chosen.select("doc_id"), "doc_id", "left_semi")
+    """The distinct documents, with all their columns, whose ``doc_id`` is in ``chosen``.
+
+    The chosen ids grow with the corpus, so they are merged with it at every size and never broadcast.
+    """
+    kept = distinct_documents(docs).join(chosen.select("doc_id").hint("merge"), "doc_id", "left_semi")
     return kept.select(*map(quoted, docs.columns))
 
 

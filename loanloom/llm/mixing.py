@@ -116,5 +116,5 @@ def _with_words_before(ranked: DataFrame) -> DataFrame:
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as many times as ``plan`` says. Copies keep their ``doc_id``."""
     rows = distinct_documents(docs).select(F.struct(*map(quoted, docs.columns)).alias("row"))
-    chosen = rows.join(plan.where("copies > 0"), F.col("row.doc_id") == F.col("doc_id"))
+    chosen = rows.join(plan.where("copies > 0").hint("merge"), F.col("row.doc_id") == F.col("doc_id"))
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -143,7 +143,7 @@ def near_duplicate_classes(
     for tiling in (_likely_tiles, partial(_remaining_tiles, overlap=similarity.prefix_overlap)):
         tiles = tiling(members, block_places).join(suspects.select("doc_id", "text", "tokens"), "doc_id")
         links = tiles.groupBy("tile").applyInArrow(lambda tile: similarity.link_tile(tile), "node long, neighbour long")
-        merges = connected_components(links).selectExpr("node AS component", "component AS merged")
+        merges = connected_components(checkpoint(links)).selectExpr("node AS component", "component AS merged")
         merged = lookup_join(members, merges, ["component"], ["doc_id"])
         members = checkpoint(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
