@@ -137,7 +137,7 @@ def near_duplicate_classes(
     originals = checkpoint(
         sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
     )
-    suspects = checkpoint(_suspects(originals, similarity).join(docs, "doc_id"))
+    suspects = checkpoint(_suspects(originals, similarity).hint("merge").join(docs, "doc_id"))
 
     members = suspects.drop("text", "tokens").withColumn("component", F.col("doc_id"))
     for tiling in (_likely_tiles, partial(_remaining_tiles, overlap=similarity.prefix_overlap)):

@@ -63,9 +63,8 @@ class SpanRule:
         for batch in slices(batches, 2**22):
             per_text = [self.spans(text) for text in batch["text"].to_pylist()]
             owners = np.repeat(np.arange(len(batch)), [len(spans) for spans in per_text])
-            hashes, firsts, counts = np.array(
-                [span for spans in per_text for span in spans], np.uint64
-            ).reshape(-1, 3).T
+            listed = np.array([span for spans in per_text for span in spans], np.uint64)
+            hashes, firsts, counts = listed.reshape(-1, 3).T
             # The sort is stable, so a span that follows its equal from the same text is a later occurrence.
             order = np.argsort(hashes, kind="stable")
             again = np.zeros(len(hashes), bool)
@@ -123,4 +122,4 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
     )
     schema = "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    return docs.join(repeats, "doc_id", "left").mapInArrow(_cut_out, schema)
+    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(_cut_out, schema)
