@@ -50,10 +50,10 @@ def _hot_slots(slots: DataFrame, pieces: int) -> dict[int, list[str]]:
 
     The number of slots follows the number of partitions and not the data, which is what makes them safe to collect.
     """
-    loads = aggregate(slots, ["_slot"], {"_rows": "count(*)"}).toArrow().to_pydict()
-    rows_per_piece = max(sum(loads["_rows"]) / pieces, _SMALLEST_PIECE)
+    loads = aggregate(slots, ["_slot"], {"_rows": "count(*)"}).collect()
+    rows_per_piece = max(sum(rows for _, rows in loads) / pieces, _SMALLEST_PIECE)
     hot = defaultdict(list)
-    for slot, rows in sorted(zip(loads["_slot"], loads["_rows"])):
+    for slot, rows in sorted(loads):
         if rows > rows_per_piece:
             hot[2 ** math.ceil(math.log2(rows / rows_per_piece))].append(f"{slot}L")
     return hot
