@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,12 +21,24 @@ from loanloom.workspace import checkpoint
 
 # A sentence ends at a full stop before white space, at an ideographic one, or with its line. It keeps the white space.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
+_SPACED_WORD = re.compile(r"(\S+)\s*")
+_MEAN_CLAUSE_WORDS = 6
+
+
+def _pieces(text: str, cuts: Iterable[int]) -> list[str]:
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if end > start]
 
 
 def split_sentences(text: str) -> list[str]:
     """Pieces that join to the text again."""
-    cuts = [0, *(match.end() for match in _SENTENCE_END.finditer(text))]
-    return [text[start:end] for start, end in pairwise([*cuts, len(text)]) if end > start]
+    return _pieces(text, (match.end() for match in _SENTENCE_END.finditer(text)))
+
+
+def split_clauses(sentence: str) -> list[str]:
+    """Pieces that end after the word pairs that a hash picks, so equal wording is cut alike wherever it stands."""
+    pairs = pairwise(_SPACED_WORD.finditer(sentence))
+    hashed = ((xxhash.xxh3_64_intdigest(f"{before[1]} {word[1]}".encode()), word.end()) for before, word in pairs)
+    return _pieces(sentence, (end for digest, end in hashed if digest % _MEAN_CLAUSE_WORDS == 0))
 
 
 @dataclass(frozen=True)
@@ -34,11 +47,23 @@ class SpanRule:
 
     Without the minimum, stock phrases of a few short sentences would count as passages. Spans are the shortest such
     runs that start, or that end, at each sentence. Sentences are compared with their white space collapsed.
+
+    A sentence of over ``max_words`` counts as its clauses. Otherwise a passage in a transcript, a list or other run-on
+    text would only be found if all the words around it were repeated too.
     """
 
     sentences: int = 3
     min_chars: int = 100
     enough_chars: int = 160
+    max_words: int = 50
+
+    def split(self, text: str) -> list[str]:
+        """The sentences and clauses that spans are made of. They join to the text again."""
+        return [
+            piece
+            for sentence in split_sentences(text)
+            for piece in (split_clauses(sentence) if len(sentence.split()) > self.max_words else (sentence,))
+        ]
 
     def _run_ends(self, lengths: np.ndarray) -> np.ndarray:
         """For each sentence, where the shortest run from it ends; beyond the last if there is none."""
@@ -50,7 +75,7 @@ class SpanRule:
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """The hash, first sentence and sentence count of each span, in the order of the text."""
-        sentences = [" ".join(sentence.split()) for sentence in split_sentences(text)]
+        sentences = [" ".join(sentence.split()) for sentence in self.split(text)]
         count = len(sentences)
         lengths = np.fromiter(map(len, sentences), np.int64, count)
         runs = {(first, end) for first, end in enumerate(self._run_ends(lengths).tolist()) if end <= count}
@@ -79,12 +104,12 @@ class SpanRule:
             yield pa.record_batch(columns, names=["doc_id", "span", "first", "count", "again"])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 2**22):
         kept, sentence_counts, char_counts = [], [], []
         for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True):
             covered = {at for span in repeats or () for at in range(span["first"], span["first"] + span["count"])}
-            rest = _without_sentences(text, covered) if covered else text
+            rest = _without_sentences(rule.split(text), covered) if covered else text
             kept.append(rest)
             sentence_counts.append(len(covered))
             char_counts.append(len(text) - len(rest))
@@ -92,10 +117,10 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["doc_id", "text", "n_removed_sentences", "n_removed_chars"])
 
 
-def _without_sentences(text: str, covered: set[int]) -> str:
+def _without_sentences(sentences: list[str], covered: set[int]) -> str:
     """Where a removed sentence ended a line that keeps others, its line break stays."""
     kept: list[str] = []
-    for at, sentence in enumerate(split_sentences(text)):
+    for at, sentence in enumerate(sentences):
         if at not in covered:
             kept.append(sentence)
         elif "\n" in sentence and kept and "\n" not in kept[-1]:
@@ -122,4 +147,4 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
     )
     schema = "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(_cut_out, schema)
+    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(partial(_cut_out, rule), schema)

@@ -21,7 +21,7 @@ def brute_force(texts, rule):
 
     seen, removed = set(), {}
     for doc_id, text in sorted(texts.items()):
-        sentences, covered = [" ".join(sentence.split()) for sentence in split_sentences(text)], set()
+        sentences, covered = [" ".join(sentence.split()) for sentence in rule.split(text)], set()
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
                 run = tuple(sentences[first:end])
@@ -36,7 +36,7 @@ def brute_force(texts, rule):
 
 @given(st.text("ab .!\n\"。"))
 def test_sentences_join_to_the_text(text):
-    assert "".join(split_sentences(text)) == text
+    assert "".join(split_sentences(text)) == text == "".join(SpanRule(max_words=1).split(text))
 
 
 def test_where_sentences_end():
@@ -71,3 +71,22 @@ def test_a_shared_passage_stays_only_where_it_came_first(spark):
     assert [row.text for _, row in sorted(found.items())] == [
         texts[0], *(text.replace(f" {passage}", "\n") for text in texts[1:])
     ]
+
+
+def test_only_run_on_sentences_are_cut_and_alike_however_they_are_spaced():
+    words = [f"word{n}" for n in range(90)]
+    short, rule = " ".join(words[:50]), SpanRule()
+    assert rule.split(short) == [short]
+    clauses = [clause.split() for clause in rule.split(" ".join(words))]
+    assert len(clauses) > 5 and clauses == [clause.split() for clause in rule.split(" \t".join(words))]
+
+
+def test_a_passage_inside_text_without_punctuation_goes_and_its_surroundings_stay(spark):
+    passage = [f"shared{n}" for n in range(60)]
+    around = [[f"own{doc}x{n}" for n in range(7 + 3 * doc)] for doc in range(20)]
+    texts = [" ".join([*own[:-5], *passage, *own[-5:]]) for own in around]
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert found[0].text == texts[0]
+    for doc, own in list(enumerate(around))[1:]:
+        left = found[doc].text.split()
+        assert [word for word in left if word not in passage] == own and len(left) - len(own) < len(passage) / 2
