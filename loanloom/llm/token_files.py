@@ -28,6 +28,13 @@ from loanloom.llm.corpus import broadcast_if_small
 from loanloom.llm.text_encoder import TextEncoder
 
 _SEGMENT_TEXT_BYTES = 12 * 2**20
+# A row is a block of about a megabyte, and Parquet would by default buffer a hundred before it looks at their size.
+# Looking after each keeps row groups small, which bounds what tasks hold and lets several of them decode one file.
+_BLOCK_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 _BLOCKS = pa.schema(
     {
         "shard": pa.int32(),
@@ -45,12 +52,14 @@ _BLOCKS = pa.schema(
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary()})
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 2**20) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 2**20, group_bytes: int = 2**24
+) -> None:
     """Encode every row's whole text, followed by ``end_id``, into the new token folder ``path``.
 
     A null or empty text is the end id alone. Rows that share an id are all written, next to each other, because a mix
     repeats documents on purpose; rows without an id come first. Equal ids are ordered by a hash of the text. An empty
-    table gives a folder without blocks.
+    table gives a folder without blocks. A block holds about ``block_tokens``, and a row group about ``group_bytes``.
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, partial(TextEncoder, tokenizer_definition(tokenizer_file)))
@@ -58,7 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = ordered.mapInArrow(partial(_encode_shard, encoder, end_id, block_tokens), from_arrow_schema(_BLOCKS))
-    blocks.write.option("compression", "none").parquet(f"{path}/blocks")
+    blocks.write.options(**_BLOCK_FILE_OPTIONS).option("parquet.block.size", group_bytes).parquet(f"{path}/blocks")
 
     # One row per task of the write above.
     shards = _blocks(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))

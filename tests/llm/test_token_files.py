@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -107,3 +108,19 @@ def test_many_shards_and_blocks_make_one_stream(spark, setting, tmp_path):
         spark.read.parquet(str(tmp_path / "blocks")).selectExpr("count(*)", "count(DISTINCT frequencies)")
     )
     assert blocks > 2 * tables > 2
+
+
+def test_a_few_blocks_fill_a_row_group_and_several_tasks_decode_one_file(spark, setting, tmp_path):
+    draw = random.Random(16)
+    texts = [prose(draw, 2000) for _ in range(40)]
+    docs = documents(spark, texts)
+    write_token_files(docs, str(tmp_path), TRAINING_TOKENIZER, END_ID, block_tokens=2000, group_bytes=2**14)
+    [file] = (tmp_path / "blocks").glob("*.parquet")
+    stored = pq.read_metadata(file)
+    assert stored.num_rows < 100 and stored.num_row_groups >= 4
+
+    setting("spark.sql.files.maxPartitionBytes", str(2**15))
+    found = read_token_files(spark, str(tmp_path)).selectExpr("doc_id", "token_ids", "spark_partition_id() AS task")
+    _, ids, tasks = zip(*sorted(rows_of(found)))
+    assert len(set(tasks)) > 1
+    assert [np.frombuffer(part, "<u4")[:-1].tolist() for part in ids] == library_ids(TRAINING_TOKENIZER, texts)
