@@ -34,7 +34,7 @@ def read_csv_feed(spark: SparkSession, location: str, declared: Sequence[str]) -
     raises when it is read in full.
     """
     alike = defaultdict(list)
-    for file in _survey(spark, location, declared[0]):
+    for file in _describe_files(spark, location, declared[0]):
         alike[_columns_of(file, declared), file.has_breaks].append(file.path)
     parts = [empty_table(spark, dict.fromkeys(declared, "string"))] if not alike else []
     for (columns, has_breaks), paths in sorted(alike.items()):
@@ -49,7 +49,7 @@ def read_csv_feed(spark: SparkSession, location: str, declared: Sequence[str]) -
     return union_all(parts)
 
 
-def _survey(spark: SparkSession, location: str, known_column: str) -> list[Row]:
+def _describe_files(spark: SparkSession, location: str, known_column: str) -> list[Row]:
     """One row per file that has text: its ``path``, ``header``, ``has_breaks`` and number of ``quotes``."""
     text = F.col("value")
     lines = spark.read.text(location).where("value != ''")
