@@ -15,7 +15,7 @@ from loanloom.operators.moments import pairwise_moments
 from loanloom.operators.order_statistics import quantile_place, values_at_places, with_cumulative_share
 from loanloom.operators.top_rows import top_rows
 from loanloom.sources.files import Folder
-from loanloom.workspace import checkpoint, shared_folder
+from loanloom.workspace import checkpoint
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -54,9 +54,11 @@ def test_lookup_join_refuses_keys_that_would_hash_differently(spark):
         lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], ["id"])
 
 
-def test_components_leave_only_their_result_in_the_shared_folder(spark):
+def test_components_leave_only_their_result_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    # Other sessions may be writing to the configured folder meanwhile.
+    monkeypatch.setattr("loanloom.workspace.shared_folder", lambda spark: str(tmp_path))
     chain = checkpoint(spark.range(50).selectExpr("id AS node", "id + 1 AS neighbour"))
-    folder = Folder(spark, shared_folder(spark))
+    folder = Folder(spark, tmp_path)
     before = set(folder.glob("checkpoint-*"))
     components = connected_components(chain)
     assert len(set(folder.glob("checkpoint-*")) ^ before) == 1
