@@ -50,3 +50,44 @@ NEAR_DUPLICATE_CLASSES = f"""
     SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id,
         doc_id = component_id AS kept
     FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id) GROUP BY doc_id"""
+
+BEST_DOCUMENTS_PER_ITEM = f"""
+    WITH postings AS MATERIALIZED (
+        SELECT doc_id, word, length, count(*) AS tf FROM ({_numbered_words("documents", "doc_id", _TERM)}) GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf)::BIGINT AS total FROM postings),
+    weights AS (
+        SELECT word, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM postings, corpus GROUP BY word, documents),
+    scores AS (
+        SELECT item_id, doc_id,
+            sum(weight * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * documents // total))))::BIGINT AS score
+        FROM (SELECT item_id, word FROM ({_numbered_words("benchmark", "item_id", _TERM)}))
+        JOIN postings USING (word) JOIN weights USING (word), corpus GROUP BY ALL)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
+_ASSIGNMENT = """(?:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)"""
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+# Each kind's text, pattern, and the group that must have a least length.
+_SECRETS = {
+    "assign": (_LOWERED, _ASSIGNMENT, 1, 8),
+    "access": ("text", "AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("text", "[0-9a-f]+", 0, 32),
+}
+# A match ends where the lengths of all matches and gaps up to it say.
+_SECRET_SPANS = " UNION ALL ".join(
+    f"""SELECT doc_id, '{kind}' AS kind, {order} AS kind_order, length(found) AS size,
+            sum(length(gap) + length(found)) OVER (PARTITION BY doc_id ORDER BY place) AS finish
+        FROM (SELECT doc_id, unnest(matches) AS found, unnest(gaps) AS gap, generate_subscripts(gaps, 1) AS place
+              FROM (SELECT doc_id, regexp_extract_all({text}, '{pattern}') AS matches,
+                        regexp_split_to_array({text}, '{pattern}') AS gaps FROM documents))
+        QUALIFY length(regexp_extract(found, '{pattern}', {group})) >= {least}"""
+    for order, (kind, (text, pattern, group, least)) in enumerate(_SECRETS.items())
+)
+
+GENERIC_SECRETS = f"""
+    SELECT doc_id, {", ".join(f"count(*) FILTER (kind = '{kind}') AS n_{kind}" for kind in _SECRETS)},
+        sha256(coalesce(
+            string_agg(kind || ':' || (finish - size) || ':' || finish, ',' ORDER BY finish - size, kind_order), ''))
+            AS base_sha256
+    FROM documents LEFT JOIN ({_SECRET_SPANS}) USING (doc_id) GROUP BY doc_id"""

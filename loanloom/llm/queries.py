@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import read_table
 from loanloom.llm.decontamination import contamination
 from loanloom.llm.identifiers import PERSONAL_KINDS
+from loanloom.llm.lexical_search import rank_documents
 from loanloom.llm.mixing import cycling_weights, plan_mix
 from loanloom.llm.near_duplicates import near_duplicate_classes
 from loanloom.llm.quality import judge_quality
 from loanloom.llm.repeated_spans import remove_repeated_spans
 from loanloom.llm.sanitisation import sanitise
+from loanloom.llm.secret_scan import GENERIC_RULES, scan_for_secrets
 from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.token_files import read_token_files, write_token_files
 from loanloom.llm.toxicity import classify_toxicity
@@ -73,21 +77,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("has_repeats", F.col("n_removed_sentences") > 0)
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of each document's personal identifiers, and all the spans that sanitising it replaces."""
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+def _span_report(base_kinds: Sequence[str]) -> list[Column]:
+    """A count for each of the ``base_kinds``, a digest of their spans, and the spans of all kinds as text."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return sanitise(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PERSONAL_KINDS),
-        F.sha2(listed(of_kinds(*PERSONAL_KINDS)), 256).alias("base_sha256"),
+    return [
+        *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(_spans_of(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-    )
+    ]
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's personal identifiers, and all the spans that sanitising it replaces."""
+    return sanitise(read_table(spark, data_dir, "documents")).select("doc_id", *_span_report(PERSONAL_KINDS))
 
 
 def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -119,3 +128,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it overflows a context of ``CONTEXT_TOKENS``."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item, where its leaks and paraphrases would be."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's generic secrets, and their spans with those of known key formats."""
+    found = scan_for_secrets(read_table(spark, data_dir, "documents"))
+    report = _span_report([rule.kind for rule in GENERIC_RULES])
+    return found.select("doc_id", *report, (F.size("spans") > 0).alias("has_secret"))

@@ -10,9 +10,15 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     queries.benchmark_contamination: check_sql.BENCHMARK_CONTAMINATION,
     queries.near_duplicates: check_sql.NEAR_DUPLICATE_CLASSES,
+    queries.benchmark_search: check_sql.BEST_DOCUMENTS_PER_ITEM,
 }
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_on_the_sample_corpus(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+
+
+def test_generic_secrets_on_the_sample_corpus(spark, sample_dir):
+    generic = queries.leaked_secrets(spark, sample_dir).drop("spans", "has_secret")
+    assert_matches_sql(generic, check_sql.GENERIC_SECRETS, sample_dir)

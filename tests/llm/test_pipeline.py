@@ -24,6 +24,8 @@ WITH_PYTHON = [
     queries.token_files,
     queries.near_duplicates,
     queries.token_counts,
+    queries.benchmark_search,
+    queries.leaked_secrets,
 ]
 
 
