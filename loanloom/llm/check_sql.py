@@ -53,17 +53,20 @@ NEAR_DUPLICATE_CLASSES = f"""
 
 BEST_DOCUMENTS_PER_ITEM = f"""
     WITH postings AS MATERIALIZED (
-        SELECT doc_id, word, length, count(*) AS tf FROM ({_numbered_words("documents", "doc_id", _TERM)}) GROUP BY ALL),
+        SELECT doc_id, word, length, count(*) AS tf
+        FROM ({_numbered_words("documents", "doc_id", _TERM)}) GROUP BY ALL),
     corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf)::BIGINT AS total FROM postings),
     weights AS (
         SELECT word, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
         FROM postings, corpus GROUP BY word, documents),
     scores AS (
         SELECT item_id, doc_id,
-            sum(weight * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * documents // total))))::BIGINT AS score
+            sum(weight * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * documents // total))))::BIGINT
+                AS score
         FROM (SELECT item_id, word FROM ({_numbered_words("benchmark", "item_id", _TERM)}))
         JOIN postings USING (word) JOIN weights USING (word), corpus GROUP BY ALL)
-    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+        doc_id, score
     FROM scores WHERE score > 0 QUALIFY rank <= 10"""
 
 _ASSIGNMENT = """(?:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)"""

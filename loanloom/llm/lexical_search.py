@@ -50,7 +50,7 @@ class Bm25:
         return F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * holders + 1)))
 
     def length_percent(self, lengths: list[int], documents: int, total_length: int) -> np.ndarray:
-        """How strongly each length damps a count. The product outgrows 64 bits in a large corpus, so Python takes it."""
+        """How strongly each length damps a count. The product can outgrow 64 bits, so Python takes it."""
         b = self.b_percent
         return np.array([100 - b + b * length * documents // total_length for length in lengths], np.int64)
 

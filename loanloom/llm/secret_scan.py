@@ -1,4 +1,4 @@
-"""Find credentials in a corpus with regular expressions, each run only where a trigram index says that it could match."""
+"""Find credentials with regular expressions, each run only where a trigram index says that it could match."""
 
 from __future__ import annotations
 

@@ -32,7 +32,7 @@ _Known = set[bytes] | Query
 
 
 def query_for(pattern: str) -> Query:
-    """What a text needs for ``pattern`` to match in it under ``re.ASCII``; ``EVERY_TEXT`` if no trigram is mandatory."""
+    """What a text needs for ``pattern`` to match under ``re.ASCII``; ``EVERY_TEXT`` if no trigram is mandatory."""
     return _as_query(_sequence(_parser.parse(pattern, re.ASCII)))
 
 

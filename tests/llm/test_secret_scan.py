@@ -55,7 +55,7 @@ def compound(patterns):
     return st.builds(str.format, st.sampled_from(shapes), patterns) | several.map("".join) | several.map("|".join)
 
 
-ATOMS = st.sampled_from(["a", "abc", "Ks", "é", "😀", "[ab]", "[^a]", "[A-Cx-z]", "[é😀]", "[^😀]", ".", r"\d", "[0-9a-f]"])
+ATOMS = st.sampled_from(r"a abc Ks é 😀 [ab] [^a] [A-Cx-z] [é😀] [^😀] . \d [0-9a-f]".split())
 
 
 @settings(max_examples=400, deadline=None)
@@ -85,7 +85,8 @@ def test_only_the_rule_without_a_literal_reads_every_text():
 
 def test_odd_corpus_with_secrets_and_near_misses(spark, odd_texts, tmp_path):
     draw = random.Random(23)
-    parts = [*"=: '\"😀\n", "Token", "to\u212aen", "API_KEY", "passwd=", "secret: ", "AKIA", "X" * 11, "0a" * 8, "1234567"]
+    parts = [*"=: '\"😀\n", "Token", "to\u212aen", "API_KEY", "passwd=", "secret: ", "AKIA"]
+    parts += ["X" * 11, "0a" * 8, "1234567"]
     texts = {1000 + n: "".join(draw.choices(parts, k=draw.randrange(30))) for n in range(1500)}
     texts[999] = "é " * 300_000 + "password=" + "f" * 32
     rows = odd_corpus()["documents"] + [{"doc_id": doc_id, "text": text} for doc_id, text in texts.items()]

@@ -32,7 +32,7 @@ def brute_force(counts, min_length=6, min_count=5, dominance=5):
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return [(w, forms.get(w), root(w), n, len(near[w]), w in forms and counts[forms[w]] or None) for w, n in counts.items()]
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
 
 
 def occurrences(spark, counts):
@@ -53,7 +53,8 @@ def test_the_index_finds_exactly_the_words_one_edit_away(vocabulary, queries):
 def test_ties_chains_limits_and_odd_words(spark):
     long = "x" * 20_000
     counts = {"colour": 125, "colours": 25, "coloures": 5, "colourz": 26, "color": 900, "colourx": 4}
-    counts |= {"banana": 5, "bananz": 25, "banané": 25, "abcdef": 5, "abcdfe": 25, None: 9, "": 9, long: 25, long[1:]: 5}
+    counts |= {"banana": 5, "bananz": 25, "banané": 25, "abcdef": 5, "abcdfe": 25}
+    counts |= {None: 9, "": 9, long: 25, long[1:]: 5}
     found = rows_of(group_spellings(occurrences(spark, counts)))
     assert_same_rows(found, brute_force(counts))
     assert {
@@ -80,8 +81,8 @@ def test_words_with_one_prefix_do_not_gather_in_one_cell(spark):
 
 
 def test_odd_corpus(spark, odd_corpus_dir, odd_texts):
-    letters = ("".join(c if "a" <= c <= "z" or "À" <= c <= "ÿ" else " " for c in lower_ascii(t)) for t in odd_texts.values())
-    counts = Counter(" ".join(letters).split())
+    corpus = lower_ascii(" ".join(odd_texts.values()))
+    counts = Counter("".join(c if "a" <= c <= "z" or "À" <= c <= "ÿ" else " " for c in corpus).split())
     found = group_spellings(letter_runs(read_table(spark, odd_corpus_dir, "documents")), 4, 11, 1.2)
     assert_same_rows(rows_of(found), brute_force(counts, 4, 11, 1.2))
 
