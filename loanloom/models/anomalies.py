@@ -35,15 +35,15 @@ def without_filled_ages(gold: DataFrame, attribute_rows: DataFrame) -> DataFrame
 
 @releasing_checkpoints
 def anomaly_scores(
-    gold: DataFrame, columns: Sequence[str] = APPLICATION_COLUMNS, review_percent: int = 1, clip_at: float = 4.0
+    gold: DataFrame, columns: Sequence[str] = APPLICATION_COLUMNS, review_percent: int = 1, clip_at: float | None = 4.0
 ) -> DataFrame:
     """Score each gold row by its Mahalanobis distance from the typical application, over the columns that it has.
 
     ``anomaly_score`` is the squared distance per known column, about 1 for an ordinary row. ``strangest_column`` is the
     one that lies furthest from what the row's other columns predict, and ``surprise`` says by how many standard
     deviations and in which direction. Values are first clipped at ``clip_at`` spreads from their median, so a lone
-    typing error ranks below, say, an income that the salary cannot explain. ``needs_review`` marks the highest
-    ``review_percent`` of each month, rounded up to a whole row, unless their scores are ordinary.
+    typing error ranks below, say, an income that the salary cannot explain; None turns that off. ``needs_review``
+    marks the highest ``review_percent`` of each month, rounded up to a whole row, unless their scores are ordinary.
     """
     applications = checkpoint(gold.select(*CUSTOMER_MONTH, *columns))
     encoder = Encoder.fit(applications, columns, clip_at=clip_at)

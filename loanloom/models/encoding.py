@@ -50,16 +50,19 @@ class Encoder:
     """The median and spread of each numeric column, and the hash buckets that each text column's categories fill.
 
     Every category falls into two of ``buckets``, so none is dropped, two are rarely confused, and the terms are bounded
-    however many there are. Standardised numbers are clipped at ``clip_at`` spreads, so one wild value cannot dominate.
+    however many there are. Standardised numbers are clipped at ``clip_at`` spreads, so one wild value cannot dominate;
+    with None they are not.
     """
 
     numbers: dict[str, list[float]]
     categories: dict[str, list[int]]
     buckets: int
-    clip_at: float
+    clip_at: float | None
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str], buckets: int = 256, clip_at: float = 4.0) -> Encoder:
+    def fit(
+        cls, training: DataFrame, columns: Sequence[str], buckets: int = 256, clip_at: float | None = 4.0
+    ) -> Encoder:
         """Exact deciles ignore the wild values in these columns, and do not depend on how rows are partitioned."""
         kinds = dict(training.dtypes)
         texts = [name for name in columns if kinds[name] == "string"]
@@ -90,6 +93,8 @@ class Encoder:
         """A numeric column in spreads from its median, clipped. Null stays."""
         median, spread = self.numbers[name]
         spreads = f"({_scale_of(name)} - {median!r}D) / {spread!r}D"
+        if self.clip_at is None:
+            return f"({spreads})"
         return f"IF({name} IS NULL, NULL, least(greatest({spreads}, -{self.clip_at!r}D), {self.clip_at!r}D))"
 
     def terms(self) -> list[tuple[str, str]]:

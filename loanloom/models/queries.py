@@ -92,12 +92,12 @@ def clickstream_components(
 
 
 def application_anomaly_scores(
-    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None
+    spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None, clip_at: float | None = 4.0
 ) -> DataFrame:
     """Every application scored by how implausible its attributes, financials and web activity are together."""
     layers = open_layers(spark, data_dir, snapshots)
     unfilled = clean_attribute_rows(layers.bronze(ATTRIBUTES), layers.rules())
-    return anomalies.anomaly_scores(anomalies.without_filled_ages(layers.gold(), unfilled))
+    return anomalies.anomaly_scores(anomalies.without_filled_ages(layers.gold(), unfilled), clip_at=clip_at)
 
 
 def application_score_backtest(

@@ -162,6 +162,14 @@ def test_selection_from_the_whole_store_predicts_later_months(spark, sample_dir)
     assert chosen[0].selected_auc >= 0.7
 
 
+def test_without_a_clip_a_wild_value_keeps_its_size(spark):
+    def standardised(clip_at):
+        encoder = Encoder({"age": [30.0, 10.0]}, {}, 256, clip_at)
+        return spark.sql(f"SELECT {encoder.standardised('age')} FROM VALUES (130D) AS wild(age)").first()[0]
+
+    assert (standardised(4.0), standardised(None)) == (4.0, 10.0)
+
+
 def test_a_filled_age_is_never_the_strangest_column(spark, sample_dir):
     scores = queries.application_anomaly_scores(spark, sample_dir).collect()
     ages = database(sample_dir).sql(over_layers("SELECT customer_id, snapshot_date, age FROM gold")).fetchall()
