@@ -7,22 +7,32 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.layers.silver import REPAIRED_RULES, STANDARD_RULES, CleaningRules
 from loanloom.plans import publish
+from loanloom.plans.audit import audit_store
 from loanloom.plans.backfill import rebuild, row_counts, run_month, stored_rules
+from loanloom.plans.datamart import USUAL_FOLDERS, import_datamart, usual_folders
 from loanloom.plans.inspection import inspect_store
+from loanloom.plans.line_accounts import line_counts
+from loanloom.plans.loan_versions import LoanVersions
+from loanloom.plans.recovery import abandon, slice_states
 from loanloom.plans.refresh import refresh
 from loanloom.plans.resends import rerun_late_snapshots
 from loanloom.plans.retention import purge_expired
 from loanloom.schemas import LOANS, PUBLISHED_FEATURES
-from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, month_starts, parse_day, parse_snapshot
+from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, listed, month_starts, parse_day, parse_snapshot
 from loanloom.sources.feeds import Feeds
-from loanloom.sources.store import Store
+from loanloom.sources.store import Store, TableKey
+from loanloom.workspace import temporary_checkpoints
 
 _PACKAGES = ("layers", "plans", "quality", "portfolio", "features", "profiling", "models", "streaming")
+# More rows than any report by table and month has.
+_ALL_ROWS = 100_000
 
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -41,6 +51,14 @@ def _source(text: str) -> tuple[str, str]:
     return table, location
 
 
+def _table_folder(text: str) -> tuple[TableKey, str]:
+    table, location = _source(text)
+    key = tuple(table.split("/"))
+    if key not in USUAL_FOLDERS:
+        raise argparse.ArgumentTypeError(f"the tables are {', '.join(map('/'.join, USUAL_FOLDERS))}")
+    return key, location
+
+
 def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="root folder of the store")
@@ -50,6 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument(
         "--source", type=_source, action="append", default=[], metavar="TABLE=PATH", help="where one feed lies"
     )
+    feeds.add_argument(
+        "--line-by-line",
+        action="store_true",
+        help="for CSV of unknown quality: no line breaks in fields, no stray quotes, and a bad header rejects its file",
+    )
+    feeds.add_argument("--keep-origin", action="store_true", help="store the file and line of each CSV record with it")
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument(
@@ -78,6 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, feeds, months, rules)
     command("rerun-late", _rerun_late, feeds, months)
 
+    added = command("import", _import, store, rules)
+    added.add_argument("--datamart", help="root of a datamart with the usual folder names")
+    added.add_argument(
+        "--folder", type=_table_folder, action="append", default=[], metavar="LAYER/TABLE=PATH", help="a single table"
+    )
+
+    command("status", _status, store)
+    command("abandon", _abandon, store).add_argument("--run", type=int, help="default: every stopped run")
+    command("audit", _audit, store)
+
     added = command("publish", _publish, store)
     added.add_argument("--columns", nargs="+", default=PUBLISHED_FEATURES)
     added.add_argument("--name", default="final_features")
@@ -91,6 +125,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("purge", _purge, store).add_argument("--cutoff", type=parse_day, required=True)
 
+    added = command("as-known", _as_known)
+    added.add_argument("versions", help="the --output-dir of the job loan_book_as_known")
+    added.add_argument("moment", type=datetime.fromisoformat, help="a day, or a time without zone")
+    added.add_argument("--save", metavar="PATH", help="write the book as a new Parquet table instead of showing it")
+
     added = command("run", _run, months)
     added.add_argument("job", choices=named_jobs(), metavar="job", help="one of those that `list` shows")
     added.add_argument("data", help="a folder of feeds, or the root of a store")
@@ -107,7 +146,8 @@ def _session() -> SparkSession:
 
 def _open(arguments: argparse.Namespace) -> tuple[Feeds, Store]:
     spark = _session()
-    return Feeds(spark, arguments.feeds, dict(arguments.source)), Store(spark, arguments.store)
+    feeds = Feeds(spark, arguments.feeds, dict(arguments.source), arguments.line_by_line, arguments.keep_origin)
+    return feeds, Store(spark, arguments.store)
 
 
 def _rules(arguments: argparse.Namespace, store: Store) -> CleaningRules:
@@ -124,9 +164,21 @@ def _months(arguments: argparse.Namespace, store: Store) -> Snapshots:
     return known
 
 
-def _show_counts(counts: DataFrame) -> None:
-    tables = counts.selectExpr("snapshot_date", "concat(layer, ' ', table_name) AS stored", "row_count")
-    tables.groupBy("snapshot_date").pivot("stored").sum("row_count").orderBy("snapshot_date").show(1200)
+def _show_by_month(slices: DataFrame, column: str) -> None:
+    tables = slices.selectExpr("snapshot_date", "concat(layer, ' ', table_name) AS stored", column)
+    tables.groupBy("snapshot_date").pivot("stored").agg(F.first(column)).orderBy("snapshot_date").show(_ALL_ROWS)
+
+
+def _show_lines(store: Store) -> None:
+    if store.folder.exists("quarantine"):
+        line_counts(store).orderBy("table_name", "status").show(_ALL_ROWS)
+
+
+def _show_or_save(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show()
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -134,29 +186,68 @@ def _backfill(arguments: argparse.Namespace) -> None:
     feeds, store = _open(arguments)
     snapshots = _months(arguments, store)
     options = {"resume": arguments.resume, "months_per_write": arguments.months_per_write}
-    rebuild(store, feeds.read_all(), snapshots, rules=_rules(arguments, store), **options)
-    _show_counts(row_counts(store, snapshots))
+    rebuild(store, feeds.deliveries(), snapshots, rules=_rules(arguments, store), **options)
+    _show_by_month(row_counts(store, snapshots), "row_count")
+    _show_lines(store)
 
 
 def _add_month(arguments: argparse.Namespace) -> None:
     """Add or redo one snapshot, and leave the others alone."""
     feeds, store = _open(arguments)
-    _show_counts(run_month(feeds, store, arguments.snapshot, rules=_rules(arguments, store)))
+    _show_by_month(run_month(feeds, store, arguments.snapshot, rules=_rules(arguments, store)), "row_count")
+    _show_lines(store)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    """Redo the months in which a feed differs from what was ingested, or that were cleaned under other rules."""
+    """Redo the months whose feed has changed or that were cleaned under other rules, and publish anew."""
     feeds, store = _open(arguments)
-    stale = refresh(store, feeds.read_all(), _months(arguments, store), _rules(arguments, store))
+    stale = refresh(store, feeds.deliveries(), _months(arguments, store), _rules(arguments, store))
     for feed, snapshots in stale.items():
-        print(f"{feed.name}: re-ran", ", ".join(map(str, snapshots)) or "nothing")
+        print(f"{feed.name}: re-ran", listed(snapshots) or "nothing")
+    if publish.FINAL_FEATURES not in publish.published_sets(store):
+        publish.publish_features(store)
+    _show_lines(store)
 
 
 def _rerun_late(arguments: argparse.Namespace) -> None:
     """Redo the months that have late loan rows."""
     feeds, store = _open(arguments)
-    redone = rerun_late_snapshots(store, feeds.read(LOANS), feeds.resends(), _months(arguments, store))
-    print("re-ran", ", ".join(map(str, redone)) or "nothing")
+    redone = rerun_late_snapshots(store, feeds.delivery(LOANS), feeds.resends(), _months(arguments, store))
+    print("re-ran", listed(redone) or "nothing")
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    """Take over a datamart of date-named monthly files, and build the silver and gold months that it lacks."""
+    store = Store(_session(), arguments.store)
+    folders = (usual_folders(arguments.datamart) if arguments.datamart else {}) | dict(arguments.folder)
+    import_datamart(store, folders, _rules(arguments, store)).show(_ALL_ROWS, truncate=False)
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    """Show the runs that have not ended, the state of every slice, and what became of the CSV lines."""
+    store = Store(_session(), arguments.store)
+    for run in store.runs.open():
+        print(f"run {run.number} ({run.kind}) has not ended: {listed(run.snapshots)}")
+    _show_by_month(slice_states(store), "state")
+    _show_lines(store)
+
+
+def _abandon(arguments: argparse.Namespace) -> None:
+    """Give up a run that has stopped: keep its finished slices, and empty those that it wrote in part."""
+    for (layer, name), snapshots in abandon(Store(_session(), arguments.store), arguments.run).items():
+        print(f"{layer} {name}: emptied {listed(snapshots)}")
+    _status(arguments)
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    """Check that every stored slice still follows from the layer before it. Exits with status 1 if not."""
+    audit = audit_store(Store(_session(), arguments.store))
+    if not audit.is_sound:
+        audit.slices.where("needs_rerun").show(_ALL_ROWS)
+        for (layer, name, snapshot), finding in sorted(audit.findings.items()):
+            print(f"{layer} {name} {snapshot}: {finding}")
+        raise SystemExit(1)
+    print("the store is sound")
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -176,6 +267,8 @@ def _inspect(arguments: argparse.Namespace) -> None:
     """Count, profile and show the whole gold store, with and without its mostly null columns."""
     found = inspect_store(Store(_session(), arguments.store), arguments.sparse_above)
     print(f"{found.total_rows} rows in {found.total_snapshots} snapshots")
+    if found.left_out:
+        print("left out as unfinished:", listed(found.left_out))
     found.gold.show()
     found.profile().show(len(found.null_ratios), truncate=False)
     print(f"{len(found.pruned.columns)} columns remain")
@@ -188,18 +281,23 @@ def _purge(arguments: argparse.Namespace) -> None:
     report.groupBy("layer", "table_name").sum("rows_before", "rows_after").orderBy("layer", "table_name").show()
 
 
+def _as_known(arguments: argparse.Namespace) -> None:
+    """Give the loan book as it was known at an earlier time, from its stored versions."""
+    _show_or_save(LoanVersions(_session(), arguments.versions).book_as_known(arguments.moment), arguments.save)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a report, feature table, model or stream by name."""
     job = named_jobs()[arguments.job]
-    offered = {"snapshots": _months(arguments, Store(_session(), arguments.data)), "output_dir": arguments.output_dir}
-    if not offered["snapshots"]:
-        raise SystemExit("loanloom: --start lies after --end")
+    offered = {"output_dir": arguments.output_dir}
+    if arguments.start or arguments.end:
+        offered["snapshots"] = _months(arguments, Store(_session(), arguments.data))
+        if not offered["snapshots"]:
+            raise SystemExit("loanloom: --start lies after --end")
+    elif Store.lies_in(_session(), arguments.data):
+        offered["snapshots"] = Store(_session(), arguments.data).committed()
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(_session(), arguments.data, **taken)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show()
+    _show_or_save(job(_session(), arguments.data, **taken), arguments.save)
 
 
 def _list(_arguments: argparse.Namespace) -> None:
@@ -212,4 +310,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    arguments.action(arguments)
+    with temporary_checkpoints():
+        arguments.action(arguments)

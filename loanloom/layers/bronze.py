@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.cleaning import null_if_empty
 from loanloom.functions.parsing import as_date
-from loanloom.schemas import quoted
+from loanloom.schemas import ORIGIN, quoted
 from loanloom.snapshots import Snapshots, in_snapshots
 
 
 def _text_columns(raw: DataFrame) -> dict[str, str]:
     """CSV cannot tell empty text from null, so the two mean the same whatever format a feed came in."""
-    return {name: null_if_empty(quoted(name)) if kind == "string" else quoted(name) for name, kind in raw.dtypes}
+    columns = ((name, kind) for name, kind in raw.dtypes if name != ORIGIN)
+    return {name: null_if_empty(quoted(name)) if kind == "string" else quoted(name) for name, kind in columns}
 
 
 def _project(frame: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -49,3 +50,12 @@ def slice_feed(raw: DataFrame, snapshots: Snapshots) -> DataFrame:
     columns = _text_columns(raw)
     columns["snapshot_date"] = f"try_cast({columns['snapshot_date']} AS date)"
     return _project(raw.where(_dated_on(snapshots)), columns)
+
+
+def why_left_out(text: str, day: str, snapshots: Snapshots) -> str:
+    """SQL for the reason why a date ``text``, which reads as ``day``, puts its row in no snapshot, or null."""
+    return f"""
+        CASE WHEN {text} IS NULL THEN 'missing'
+             WHEN {day} IS NULL THEN 'malformed'
+             WHEN day({day}) != 1 THEN 'not_month_start'
+             WHEN NOT {in_snapshots(snapshots, day)} THEN 'out_of_range' END"""

@@ -68,11 +68,14 @@ _SILVER_CLICKSTREAM = f"""
 _SSN_DIGITS = "regexp_replace(ssn, '[^0-9]', '', 'g')"
 _OCCUPATION = "IF(regexp_full_match(trim(occupation, ' '), '_+'), NULL, lower(trim(occupation, ' '))) AS occupation"
 
-_SILVER_ATTRIBUTES = f"""
-    SELECT customer_id, name,
-        IF(age BETWEEN -100 AND 100, abs(age::DOUBLE), avg(age) OVER (PARTITION BY snapshot_date)) AS age,
-        nullif({_SSN_DIGITS}, '') AS ssn, {_OCCUPATION}, snapshot_date
-    FROM {_typed(ATTRIBUTES, "bronze_attributes")}"""
+
+def clean_attributes(bronze: str) -> str:
+    return f"""
+        SELECT * REPLACE (
+            IF(age BETWEEN -100 AND 100, abs(age::DOUBLE), avg(age) OVER (PARTITION BY snapshot_date)) AS age,
+            nullif({_SSN_DIGITS}, '') AS ssn, {_OCCUPATION})
+        FROM {_typed(ATTRIBUTES, bronze)}"""
+
 
 _AMOUNTS = ("annual_income", "outstanding_debt", "amount_invested_monthly")
 _FLOORED = ("num_bank_accounts", "delay_from_due_date", "changed_credit_limit")
@@ -127,7 +130,7 @@ def over_layers(
         "silver_resends": _silver_loans("bronze_resends"),
         "silver_loans": _silver_loans("bronze_loans"),
         "silver_clickstream": _SILVER_CLICKSTREAM,
-        "silver_attributes": _SILVER_ATTRIBUTES,
+        "silver_attributes": clean_attributes("bronze_attributes"),
         "silver_financials": clean_financials("bronze_financials"),
         **{f"top_{feed.name}": top_rows(feed, f"silver_{feed.name}") for feed in FEEDS},
         "gold": gold_with("top_loans"),

@@ -11,11 +11,13 @@ from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, FINANCIALS
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
+from loanloom.workspace import temporary_checkpoints
 
 
+@temporary_checkpoints()
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed, snapshots: Snapshots) -> Store:
     store = Store(spark)
-    ingest(store, feed, Feeds(spark, data_dir).read(feed), snapshots)
+    ingest(store, feed, Feeds(spark, data_dir).delivery(feed), snapshots)
     return store
 
 

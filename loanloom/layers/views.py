@@ -62,7 +62,7 @@ class FeedLayers(Layers):
         return self._rules
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return slice_feed(self._feeds.read(feed), self.snapshots)
+        return slice_feed(self._feeds.delivery(feed), self.snapshots)
 
     def silver(self, feed: Feed) -> DataFrame:
         return clean(feed, self.bronze(feed), self._rules)
@@ -75,11 +75,11 @@ class FeedLayers(Layers):
 
 
 class StoredLayers(Layers):
-    """Layers read from a store that a backfill has written: the given snapshots, or all that it holds."""
+    """Layers read from a store that a backfill has written: the given snapshots, or all that have reached gold."""
 
     def __init__(self, store: Store, snapshots: Snapshots | None = None) -> None:
         self.spark = store.spark
-        self._store, self.snapshots = store, store.snapshots() if snapshots is None else snapshots
+        self._store, self.snapshots = store, store.committed() if snapshots is None else snapshots
 
     def rules(self) -> CleaningRules:
         return stored_rules(self._store)

@@ -6,23 +6,28 @@ feed is scanned once however long the range is.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from loanloom.layers.bronze import slice_feed
+from loanloom.functions.parsing import as_date
+from loanloom.layers.bronze import slice_feed, why_left_out
 from loanloom.layers.gold import feature_store
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean
 from loanloom.operators.frames import small_table, union_all
-from loanloom.schemas import FEEDS, Feed
-from loanloom.snapshots import Snapshots, month_starts, parse_snapshot
+from loanloom.schemas import FEEDS, ORIGIN, SLICE, Feed
+from loanloom.snapshots import Snapshots, in_snapshots, month_starts, parse_snapshot
 from loanloom.sources.feeds import Feeds
+from loanloom.sources.quarantine import LOADED, OTHER_MONTH
 from loanloom.sources.snapshot_table import SnapshotTable
 from loanloom.sources.store import Store
-from loanloom.workspace import concurrently
+from loanloom.workspace import concurrently, temporary_checkpoints
 
-ROW_COUNTS = {"layer": "string", "table_name": "string", "snapshot_date": "date", "row_count": "bigint"}
+log = logging.getLogger(__name__)
+
+ROW_COUNTS = {**SLICE, "row_count": "bigint"}
 
 
 class MixedRulesError(ValueError):
@@ -36,8 +41,25 @@ def delivered_rows(store: Store, feed: Feed, raw: DataFrame, snapshots: Snapshot
     return union_all([rows, store.late[feed].read(with_late_rows)]) if with_late_rows else rows
 
 
+def account_for_lines(store: Store, feed: Feed, raw: DataFrame, snapshots: Snapshots) -> None:
+    """Quarantine the lines of a CSV delivery that no slice can take, and count all. Parquet has no lines."""
+    if ORIGIN not in raw.columns or not snapshots:
+        return
+    stored = {*snapshots, *store.bronze[feed].committed()}
+    dated = raw.selectExpr(f"{ORIGIN}.*", "snapshot_date AS written", f"{as_date('snapshot_date')} AS snapshot_date")
+    placed = f"IF({in_snapshots(snapshots)}, '{LOADED}', '{OTHER_MONTH}')"
+    status = f"coalesce(fault, {why_left_out('written', 'snapshot_date', stored)}, {placed}) AS status"
+    store.quarantine[feed].update(dated.selectExpr("*", status))
+
+    counts = dict(store.quarantine[feed].account().groupBy("status").sum("lines").collect())
+    level = logging.WARNING if counts.keys() & {"broken", "file_rejected"} else logging.INFO
+    log.log(level, "lines of %s in %s: %s", feed.delivered_as, store.folder.path, dict(sorted(counts.items())))
+
+
 def ingest(store: Store, feed: Feed, raw: DataFrame, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
-    """Replace a feed's bronze snapshots from its raw rows, and return their row counts."""
+    """Replace a feed's bronze snapshots from its delivery, with bad lines set aside, and return their row counts."""
+    store.require_no_purge()
+    account_for_lines(store, feed, raw, snapshots)
     return store.bronze[feed].replace(delivered_rows(store, feed, raw, snapshots), snapshots, run)
 
 
@@ -56,8 +78,15 @@ def refine(
 
 
 def stored_rules(store: Store) -> CleaningRules:
-    """The rules that the latest runs cleaned under, finished or not; the standard ones for an empty store."""
-    return CleaningRules(**{name: value for run in store.runs() for name, value in run.get("rules", {}).items()})
+    """The rules that the latest runs cleaned under, finished or not; the standard ones for an empty store.
+
+    A run that was abandoned before it had cleaned anything does not count.
+    """
+    runs = store.runs.all()
+    if any(run.state == "abandoned" for run in runs):
+        cleaners = {stored.run for table in store.silver.values() for stored in table.slices().values()}
+        runs = [run for run in runs if run.state != "abandoned" or run.number in cleaners]
+    return CleaningRules(**{name: value for run in runs for name, value in run.rules.items()})
 
 
 def _cleaned_otherwise(store: Store, feed: Feed, rules: CleaningRules) -> set[date]:
@@ -98,16 +127,17 @@ def rebuild(
 ) -> None:
     """Replace ``snapshots`` in bronze and silver of the feeds in ``raw``, and then in gold.
 
-    With ``resume``, finished slices are left alone unless something that they are built from has to be redone, or they
-    were cleaned under other rules. ``months_per_write`` splits the silver and gold jobs, which limits the work that a
-    failure can cost.
+    With ``resume``, finished slices are left alone unless they are damaged, something that they are built from has to
+    be redone, or they were cleaned under other rules. ``months_per_write`` splits the silver and gold jobs, which
+    limits the work that a failure can cost. While a purge is pending, this raises.
     """
     snapshots = sorted(set(map(parse_snapshot, snapshots)))
+    store.require_no_purge()
     require_same_rules(store, raw, snapshots, rules)
     work: dict[SnapshotTable, list[date]] = {}
 
     def due(table: SnapshotTable, *upstream: SnapshotTable) -> list[date]:
-        own = table.unfinished(snapshots) if resume else snapshots
+        own = table.unsound(snapshots) if resume else snapshots
         return sorted(set(own).union(*(work[source] for source in upstream)))
 
     for feed in raw:
@@ -116,9 +146,11 @@ def rebuild(
         work[store.silver[feed]] = sorted(outdated.union(due(store.silver[feed], store.bronze[feed])))
     work[store.gold] = due(store.gold, *(store.silver[feed] for feed in raw))
     if not work[store.gold]:
+        store.end_completed_runs()
         return
 
-    run = store.start_run(work[store.gold], {name: value for feed in raw for name, value in rules.of(feed).items()})
+    options = {name: value for feed in raw for name, value in rules.of(feed).items()}
+    run = store.runs.start("backfill", work[store.gold], options)
     for table, months in reversed(work.items()):
         table.begin(months)
 
@@ -130,6 +162,8 @@ def rebuild(
     concurrently(store.spark, build_feed, raw)
     for months in _chunks(work[store.gold], months_per_write):
         assemble(store, months, run)
+    store.runs.end(run, "finished")
+    store.end_completed_runs()
 
 
 def _chunks(snapshots: Snapshots, size: int | None) -> Iterator[Snapshots]:
@@ -137,6 +171,7 @@ def _chunks(snapshots: Snapshots, size: int | None) -> Iterator[Snapshots]:
     return (snapshots[first : first + size] for first in range(0, len(snapshots), size))
 
 
+@temporary_checkpoints()
 def backfill(feeds: Feeds, store: Store, start: date | str, end: date | str, **options) -> DataFrame:
     """Build all nine tables for the months from ``start`` through ``end`` and report their row counts.
 
@@ -144,7 +179,7 @@ def backfill(feeds: Feeds, store: Store, start: date | str, end: date | str, **o
     ``rebuild``.
     """
     snapshots = month_starts(start, end)
-    rebuild(store, feeds.read_all(), snapshots, **options)
+    rebuild(store, feeds.deliveries(), snapshots, **options)
     return row_counts(store, snapshots)
 
 
@@ -154,10 +189,11 @@ def run_month(feeds: Feeds, store: Store, snapshot: date | str, **options) -> Da
     return backfill(feeds, store, snapshot, snapshot, **options)
 
 
+@temporary_checkpoints()
 def new_store(feeds: Feeds, snapshots: Snapshots) -> Store:
     """A scratch store with all layers built for ``snapshots``."""
     store = Store(feeds.spark)
-    rebuild(store, feeds.read_all(), snapshots)
+    rebuild(store, feeds.deliveries(), snapshots)
     return store
 
 

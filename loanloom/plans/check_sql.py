@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from loanloom.layers.check_sql import bronze_of, each, gold_with, greatest_per, over_layers, top_rows
+from loanloom.layers.check_sql import (
+    bronze_of,
+    clean_attributes,
+    each,
+    gold_with,
+    greatest_per,
+    over_layers,
+    read_as,
+    top_rows,
+)
+from loanloom.quality.check_sql import CSV_RECORDS, LANDED_FILES
 from loanloom.schemas import (
     ATTRIBUTES,
     CUSTOMER_MONTH,
@@ -151,3 +161,38 @@ ATTRIBUTE_HISTORY = over_layers("""
     FROM (SELECT * FROM top_attributes
           QUALIFY [name, ssn, occupation] IS DISTINCT FROM
               lag([name, ssn, occupation]) OVER (PARTITION BY customer_id ORDER BY snapshot_date))""")
+
+FIGURES_AS_KNOWN = over_layers(f"""
+    WITH dates AS (
+        SELECT snapshot_date, unnest(generate_series(snapshot_date, DATE '2025-06-01', INTERVAL 1 MONTH))::DATE
+            AS known_date
+        FROM calendar),
+    known AS (
+        SELECT *, withdrawn IS NOT TRUE AS on_book
+        FROM dates JOIN (FROM book UNION ALL BY NAME FROM silver_resends) USING (snapshot_date)
+        WHERE loan_id IS NOT NULL AND (received_at IS NULL OR received_at < known_date)
+        {greatest_per("loan_id, snapshot_date, known_date", ["received_at", "resend_id"])})
+    SELECT snapshot_date, known_date, count(*) FILTER (on_book) AS loans,
+        count(*) FILTER (on_book AND overdue_amt > 0) AS past_due_loans,
+        coalesce(sum(overdue_amt) FILTER (on_book AND overdue_amt > 0), 0) AS total_overdue,
+        coalesce(sum(balance) FILTER (on_book), 0) AS total_balance, count(resend_id) AS resent_loans
+    FROM dates LEFT JOIN known USING (snapshot_date, known_date) GROUP BY snapshot_date, known_date""")
+
+_LOADED_LINES = clean_attributes(f"({bronze_of(ATTRIBUTES, f'({CSV_RECORDS})', ', file_name, line_no')})")
+
+TRACED_ATTRIBUTE_LINES = over_layers(
+    f"""{LANDED_FILES}
+    SELECT file_name, line_no,
+        CASE WHEN NOT accepted THEN 'file_rejected' WHEN coalesce(line, '') = '' THEN 'empty'
+             WHEN NOT well_quoted THEN 'broken' WHEN written IS NULL THEN 'missing' WHEN dated IS NULL THEN 'malformed'
+             WHEN day(dated) > 1 THEN 'not_month_start' WHEN year(dated) NOT IN (2023, 2024) THEN 'out_of_range'
+             ELSE 'loaded' END AS status,
+        snapshot_date, customer_id, name, age, ssn, occupation, reached IS NOT NULL AS in_gold
+    FROM lines JOIN files USING (file_name)
+    LEFT JOIN (SELECT file_name, line_no, snapshot_date AS written, {read_as("date", "snapshot_date")} AS dated
+               FROM ({CSV_RECORDS})) USING (file_name, line_no)
+    LEFT JOIN ({_LOADED_LINES}) USING (file_name, line_no)
+    LEFT JOIN (SELECT customer_id, snapshot_date, true AS reached FROM gold) USING (customer_id, snapshot_date)
+    WHERE line_no != 1""",
+    sources={ATTRIBUTES: f"({CSV_RECORDS})"},
+)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.frames import small_table
+from loanloom.operators.frames import aggregate, small_table, union_all
 from loanloom.plans.publish import SPARSE_ABOVE, first_rows, null_counts
-from loanloom.schemas import quoted
+from loanloom.schemas import SLICE, quoted
 from loanloom.sources.store import Store
 
 _PROFILE = {"column_name": "string", "null_ratio": "double", "is_kept": "boolean"}
@@ -16,13 +17,17 @@ _PROFILE = {"column_name": "string", "null_ratio": "double", "is_kept": "boolean
 
 @dataclass(frozen=True)
 class Inspection:
-    """``null_ratios`` has every column of ``gold``, and ``pruned`` all its rows without the mostly null columns."""
+    """``null_ratios`` has every column of ``gold``, and ``pruned`` all its rows without the mostly null columns.
+
+    ``left_out`` names the snapshots that a run has set out to add and not finished yet.
+    """
 
     gold: DataFrame
     pruned: DataFrame
     total_rows: int
     total_snapshots: int
     null_ratios: dict[str, float | None]
+    left_out: list[date]
 
     def profile(self) -> DataFrame:
         rows = [(name, ratio, name in self.pruned.columns) for name, ratio in self.null_ratios.items()]
@@ -56,13 +61,32 @@ class Inspection:
 
 
 def inspect_store(store: Store, sparse_above: float = SPARSE_ABOVE) -> Inspection:
-    """Read every gold snapshot in one pass. A snapshot that a run has left without rows to read raises."""
-    gold = store.gold.read(store.snapshots())
+    """Read the committed gold snapshots in one pass, also while a run adds others or after it has stopped.
+
+    A snapshot that was once finished and can no longer be read whole raises.
+    """
+    snapshots = store.committed()
+    gold = store.gold.read(snapshots)
     counts = null_counts(gold)
     return Inspection(
         gold=gold,
         pruned=gold.selectExpr(*map(quoted, counts.dense(sparse_above))),
         total_rows=counts.rows,
-        total_snapshots=sum(stored.rows > 0 for stored in store.gold.slices().values()),
+        total_snapshots=sum(stored.rows > 0 for stored in store.gold.slices(snapshots).values()),
         null_ratios={name: counts.ratio(name) for name in gold.columns},
+        left_out=[day for day in store.snapshots() if day not in snapshots],
+    )
+
+
+def profile_slices(store: Store) -> DataFrame:
+    """Read all nine tables whole: each slice with rows, its ``row_count`` and its declared ``null_cells``."""
+    rows = union_all(
+        table.read().selectExpr(
+            f"'{layer}' AS layer",
+            f"'{name}' AS table_name",
+            "snapshot_date",
+            f"{' + '.join(f'int(isnull({column}))' for column in table.schema)} AS null_cells",
+        )
+        for (layer, name), table in store.tables().items()
     )
+    return aggregate(rows, list(SLICE), {"row_count": "count(*)", "null_cells": "sum(null_cells)"})

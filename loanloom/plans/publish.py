@@ -1,11 +1,11 @@
 """Feature sets cut from the whole gold store.
 
-A set lies in ``published/<name>`` as two Parquet folders and a log of editions. A new edition is written to the folder
-that is not in use and counts once the log names it, so the last one stays readable until then, and after any failure.
+A set lies in ``published/<name>`` as ``Editions``, so the last one stays readable until the next is complete.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from collections.abc import Sequence
@@ -14,16 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from loanloom.operators.frames import aggregate, require_columns, small_table
-from loanloom.schemas import CUSTOMER_MONTH, PUBLISHED_FEATURES, ddl, quoted
-from loanloom.sources.files import Folder
+from loanloom.schemas import CUSTOMER_MONTH, PUBLISHED_FEATURES, quoted
+from loanloom.sources.editions import Editions
 from loanloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+FINAL_FEATURES = "final_features"
 SPARSE_ABOVE = 0.7
 
-_EDITIONS = "_editions"
-_OTHER_FOLDER = {"a": "b", "b": "a"}
 _KEPT_COLUMNS = {
     "column_name": "string",
     "column_position": "int",
@@ -33,47 +32,56 @@ _KEPT_COLUMNS = {
 }
 
 
-def _folder_of(store: Store, name: str) -> Folder:
+def _editions_of(store: Store, name: str) -> Editions:
     if not re.fullmatch(r"\w+", name):
         raise ValueError(f"a feature set is named with letters, digits and underscores, got {name!r}")
-    return Folder(store.spark, store.folder / f"published/{name}")
+    return Editions(store.spark, store.folder / f"published/{name}")
+
+
+def _gold_version(store: Store) -> str:
+    return hashlib.sha256(repr(sorted(store.gold.slices().items())).encode()).hexdigest()
+
+
+def _write_edition(store: Store, editions: Editions, columns: Sequence[str]) -> None:
+    version, gold = _gold_version(store), store.gold.read()
+    require_columns(gold, columns)
+    editions.write(gold.selectExpr(*map(quoted, columns)), gold_version=version)
+    log.info("published %d columns to %s", len(columns), editions.folder.path)
 
 
 def publish_features(
-    store: Store, columns: Sequence[str] = PUBLISHED_FEATURES, name: str = "final_features"
+    store: Store, columns: Sequence[str] = PUBLISHED_FEATURES, name: str = FINAL_FEATURES
 ) -> DataFrame:
     """Publish ``columns`` of every gold row as the next edition of ``name``, and read it back.
 
     While any run has left a snapshot unfinished, the table would be short or stale, so this raises instead.
     """
-    folder = _folder_of(store, name)
+    editions = _editions_of(store, name)
     store.require_finished()
-    gold = store.gold.read(store.snapshots())
-    require_columns(gold, columns)
-    features, last = gold.selectExpr(*map(quoted, columns)), folder.last_in_log(_EDITIONS)
-    idle = _OTHER_FOLDER[last["folder"]] if last else "a"
-    features.write.mode("overwrite").parquet(folder / idle)
-    folder.append_to_log(_EDITIONS, {"folder": idle, "columns": dict(features.dtypes)})
-    log.info("published %d columns of the store's %d rows to %s", len(columns), store.gold.row_count(), folder / idle)
-    return read_published(store, name)
+    _write_edition(store, editions, columns)
+    return editions.read()
 
 
-def read_published(store: Store, name: str = "final_features") -> DataFrame:
+def read_published(store: Store, name: str = FINAL_FEATURES) -> DataFrame:
     """The newest complete edition of a feature set."""
-    folder = _folder_of(store, name)
-    edition = folder.last_in_log(_EDITIONS)
-    if edition is None:
-        raise FileNotFoundError(f"nothing has been published in {folder.path}")
-    return store.spark.read.schema(ddl(edition["columns"])).parquet(folder / edition["folder"])
+    return _editions_of(store, name).read()
 
 
-def republish_all(store: Store) -> None:
-    """Publish every set anew with the same columns and empty its previous edition, so that no removed row lingers."""
-    for name in sorted({path.split("/")[1] for path in store.folder.glob(f"published/*/{_EDITIONS}/*.json")}):
-        folder = _folder_of(store, name)
-        previous = folder.last_in_log(_EDITIONS)
-        current = publish_features(store, list(previous["columns"]), name)
-        current.limit(0).write.mode("overwrite").parquet(folder / previous["folder"])
+def published_sets(store: Store) -> dict[str, Editions]:
+    """Every set that has a folder, even if its first edition was never completed."""
+    return {path.split("/")[1]: Editions(store.spark, store.folder / path) for path in store.folder.glob("published/*")}
+
+
+def outdated_sets(store: Store) -> list[Editions]:
+    """The sets whose current edition was cut from other gold slices than the store has now."""
+    version, complete = _gold_version(store), filter(Editions.latest, published_sets(store).values())
+    return [editions for editions in complete if editions.latest().get("gold_version") != version]
+
+
+def renew_outdated(store: Store) -> None:
+    """Publish the outdated sets anew with the same columns. It is for the caller to know that gold is up to date."""
+    for editions in outdated_sets(store):
+        _write_edition(store, editions, list(editions.latest()["columns"]))
 
 
 class NullCounts(NamedTuple):
@@ -108,7 +116,8 @@ def publish_dense_features(
     store: Store, sparse_above: float = SPARSE_ABOVE, name: str = "dense_features"
 ) -> tuple[DataFrame, DataFrame]:
     """Publish gold without its mostly null columns. Returns that table, and one row about each of its columns."""
-    kept = dense_columns(store.gold.read(store.snapshots()), sparse_above)
+    store.require_finished()
+    kept = dense_columns(store.gold.read(), sparse_above)
     log.info("%d columns remain after dropping those that are over %.0f%% null", len(kept), 100 * sparse_above)
     pruned = publish_features(store, [column[0] for column in kept], name)
     return pruned, small_table(store.spark, kept, _KEPT_COLUMNS)

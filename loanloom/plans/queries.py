@@ -14,6 +14,8 @@ from loanloom.plans import publish, resends
 from loanloom.plans.backfill import backfill, ingest, new_store, rebuild, run_month
 from loanloom.plans.history import AttributeHistory
 from loanloom.plans.inspection import inspect_store
+from loanloom.plans.line_accounts import trace_lines
+from loanloom.plans.loan_versions import LoanVersions
 from loanloom.plans.refresh import compare_with_feeds, refresh
 from loanloom.plans.retention import purge_expired
 from loanloom.plans.serving import SERVED, LatestFeatures
@@ -21,24 +23,26 @@ from loanloom.schemas import ATTRIBUTES, FEEDS, GOLD_DIGEST, LOANS, PUBLISHED_FE
 from loanloom.snapshots import DEFAULT_SNAPSHOTS, Snapshots, in_snapshots, month_after, month_starts
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
-from loanloom.workspace import cached, concurrently, scratch_folder
+from loanloom.workspace import cached, concurrently, scratch_folder, temporary_checkpoints
 
 # Start and end of three runs: one that begins mid-month, one that overlaps it, and one that covers nothing.
 PATCHWORK_OF_RUNS = (("2022-11-15", "2023-06-10"), ("2023-05-01", "2023-08-01"), ("2024-03-01", "2024-02-01"))
 # Two runs that reach beyond the default months on both sides, and leave a gap between them.
 RUNS_WITH_A_GAP = (("2022-09-01", "2023-03-01"), ("2023-05-01", "2025-03-01"))
 RETENTION_CUTOFF = "2024-01-01"
+LAST_KNOWN_DATE = "2025-06-01"
 
 
 def _by_year(snapshots: Snapshots) -> list[Snapshots]:
     return [[day for day in snapshots if day.year == year] for year in sorted({day.year for day in snapshots})]
 
 
+@temporary_checkpoints()
 def _store_of_runs(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]]) -> Store:
     """The store at ``data_dir``, or else a scratch store with one backfill of the feeds there per range."""
     if Store.lies_in(spark, data_dir):
         return Store(spark, data_dir)
-    raw, store = Feeds(spark, data_dir).read_all(), Store(spark)
+    raw, store = Feeds(spark, data_dir).deliveries(), Store(spark)
     for start, end in ranges:
         rebuild(store, raw, month_starts(start, end))
     return store
@@ -47,7 +51,7 @@ def _store_of_runs(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[st
 def _second_delivery(feeds: Feeds) -> dict[Feed, DataFrame]:
     """The feeds as extracted again, each delivered under its name followed by ``_second``."""
     locations = {feed.delivered_as: feeds.location(f"{feed.delivered_as}_second") for feed in FEEDS}
-    return Feeds(feeds.spark, locations=locations).read_all()
+    return Feeds(feeds.spark, locations=locations).deliveries()
 
 
 def backfill_all_layers(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
@@ -55,6 +59,16 @@ def backfill_all_layers(spark: SparkSession, data_dir: str, snapshots: Snapshots
     return backfill(Feeds(spark, data_dir), Store(spark), min(snapshots), max(snapshots))
 
 
+def ragged_file_ingest(
+    spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS, output_dir: str | None = None
+) -> DataFrame:
+    """Build a store with the branches' files as its attribute feed, and show what became of each of their lines."""
+    files = {ATTRIBUTES.delivered_as: Feeds(spark, data_dir).location("attribute_csv_lines")}
+    store = Store(spark, output_dir)
+    backfill(Feeds(spark, data_dir, files, line_by_line=True, keep_origin=True), store, min(snapshots), max(snapshots))
+    return trace_lines(store, ATTRIBUTES)
+
+
 def final_features(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
     """Run from the raw feeds to the published twelve-column feature set."""
     return publish.publish_features(new_store(Feeds(spark, data_dir), snapshots))
@@ -76,7 +90,7 @@ def monthly_increment(spark: SparkSession, data_dir: str, snapshots: Snapshots =
 
 def store_scan(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]] = PATCHWORK_OF_RUNS) -> DataFrame:
     """Backfill several ranges into one store, then read all of gold without naming any dates."""
-    return _store_of_runs(spark, data_dir, ranges).gold.read().selectExpr(*GOLD_DIGEST)
+    return _store_of_runs(spark, data_dir, ranges).read_gold().selectExpr(*GOLD_DIGEST)
 
 
 def store_inspection(
@@ -95,14 +109,14 @@ def rerun_late_months(spark: SparkSession, data_dir: str, snapshots: Snapshots =
     """Build a store, re-run the months of the late loan rows, and show gold with those months flagged."""
     feeds = Feeds(spark, data_dir)
     store = new_store(feeds, snapshots)
-    rerun = resends.rerun_late_snapshots(store, feeds.read(LOANS), feeds.resends(), snapshots)
+    rerun = resends.rerun_late_snapshots(store, feeds.delivery(LOANS), feeds.resends(), snapshots)
     return store.gold.read().selectExpr(*GOLD_DIGEST, f"{in_snapshots(rerun)} AS rerun")
 
 
 def stale_snapshots(spark: SparkSession, data_dir: str, snapshots: Snapshots = DEFAULT_SNAPSHOTS) -> DataFrame:
     """Ingest the four feeds, then find the months in which their second delivery differs from what is stored."""
     feeds, store = Feeds(spark, data_dir), Store(spark)
-    concurrently(spark, lambda feed: ingest(store, feed, feeds.read(feed), snapshots), FEEDS)
+    concurrently(spark, lambda feed: ingest(store, feed, feeds.delivery(feed), snapshots), FEEDS)
     return compare_with_feeds(store, _second_delivery(feeds), snapshots)
 
 
@@ -110,7 +124,7 @@ def refresh_stale_store(spark: SparkSession, data_dir: str, snapshots: Snapshots
     """Build a store with its late loan rows, redo what the second delivery changes, publish, and show gold."""
     feeds, store = Feeds(spark, data_dir), Store(spark)
     resends.take_in_late_rows(store, feeds.resends(), snapshots)
-    rebuild(store, feeds.read_all(), snapshots)
+    rebuild(store, feeds.deliveries(), snapshots)
     stale = refresh(store, _second_delivery(feeds), snapshots)
     publish.publish_features(store)
     refreshed = in_snapshots(day for days in stale.values() for day in days)
@@ -135,6 +149,21 @@ def loan_upsert(
     return loans.read()
 
 
+def loan_book_as_known(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots: Snapshots | None = None,
+    output_dir: str | None = None,
+    through: str = LAST_KNOWN_DATE,
+) -> DataFrame:
+    """Store every version of the loan rows, and give each month's figures as they were known in each later month."""
+    layers = open_layers(spark, data_dir, snapshots)
+    versions = LoanVersions(spark, output_dir or scratch_folder(spark, "loan-versions"))
+    versions.start_from(layers.loan_book(), layers.snapshots)
+    versions.merge(Feeds(spark, data_dir).resends(), layers.snapshots)
+    return versions.figures_as_known(layers.snapshots, through)
+
+
 def gold_restatement_diff(spark: SparkSession, data_dir: str, snapshots: Snapshots | None = None) -> DataFrame:
     """The feature rows that merging the loan resends would add, remove or change."""
     layers = open_layers(spark, data_dir, snapshots)

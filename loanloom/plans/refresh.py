@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules
 from loanloom.operators.frames import aggregate, for_every_snapshot, union_all
-from loanloom.plans.backfill import delivered_rows, rebuild, require_same_rules
+from loanloom.plans import publish
+from loanloom.plans.backfill import account_for_lines, delivered_rows, rebuild, require_same_rules
 from loanloom.schemas import Feed, quoted
 from loanloom.snapshots import Snapshots, in_snapshots
 from loanloom.sources.store import Store
@@ -24,7 +25,7 @@ def compare_with_feed(store: Store, feed: Feed, raw: DataFrame, snapshots: Snaps
     repeats and shuffles no row.
     """
     table = store.bronze[feed]
-    unfinished = table.unfinished(snapshots)
+    unfinished = table.unsound(snapshots)
     sides = {
         1: table.read([day for day in snapshots if day not in unfinished]),
         -1: delivered_rows(store, feed, raw, snapshots),
@@ -55,17 +56,24 @@ def refresh(
 ) -> dict[Feed, list[date]]:
     """Redo each feed's stale snapshots, and gold for all of them. Returns the stale snapshots per feed.
 
-    Silver slices that were cleaned under other rules are redone too, from bronze as it is. After a stop, running this
-    again finishes the work.
+    Silver slices that were cleaned under other rules are redone too, from bronze as it is. Every published
+    feature set that is out of date is then published anew. After a stop, running this again finishes the work.
     """
+    store.require_no_purge()
     require_same_rules(store, raw, snapshots, rules)
 
-    def mark_stale(feed: Feed) -> list[date]:
+    def find_stale(feed: Feed) -> list[date]:
         compared = compare_with_feed(store, feed, raw[feed], snapshots)
         stale = sorted(month.snapshot_date for month in compared.where("is_stale").collect())
-        store.bronze[feed].begin(stale)
+        if not stale:
+            account_for_lines(store, feed, raw[feed], snapshots)
         return stale
 
-    stale = dict(zip(raw, concurrently(store.spark, mark_stale, raw)))
+    stale = dict(zip(raw, concurrently(store.spark, find_stale, raw)))
+    for feed, months in stale.items():
+        store.bronze[feed].begin(months)
     rebuild(store, raw, snapshots, rules=rules, resume=True)
+    if publish.outdated_sets(store):
+        store.require_finished()
+        publish.renew_outdated(store)
     return stale

@@ -31,6 +31,7 @@ def take_in_late_rows(store: Store, resends: DataFrame, snapshots: Snapshots) ->
     From then on, every ingest of these snapshots appends them to the loan feed. ``resends`` holds all that there are
     for a snapshot, so taking them in again adds nothing.
     """
+    store.require_no_purge()
     late = slice_feed(_late_rows(resends), snapshots)
     affected = distinct_months(late)
     store.bronze[LOANS].begin(affected)

@@ -1,7 +1,8 @@
 """Erase customers who have not been seen since a cutoff from every table of a store, without the feeds.
 
-Bronze is rewritten from itself, so its surviving rows are first staged inside the store and the plan is logged. A job
-that stops can then always be finished from the stage. Silver and gold follow from bronze, filled ages included.
+Bronze is rewritten from itself, so its surviving rows are first staged inside the store and the plan is logged as a
+run. Until that has ended the store takes no other work, so a job that stops can always be finished from the stage.
+Silver and gold follow from bronze, filled ages included.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from loanloom.operators.frames import aggregate, empty_table, small_table, union
 from loanloom.operators.joins import lookup_join
 from loanloom.plans import publish
 from loanloom.plans.backfill import assemble, refine, row_counts, stored_rules
-from loanloom.schemas import ATTRIBUTES, CUSTOMER_MONTH, FEEDS, Feed
+from loanloom.schemas import ATTRIBUTES, CUSTOMER_MONTH, FEEDS, SLICE, Feed
 from loanloom.snapshots import date_literal, parse_day
+from loanloom.sources.run_log import PURGE
 from loanloom.sources.snapshot_table import SnapshotTable
-from loanloom.sources.store import Store
+from loanloom.sources.store import Store, TableKey
 from loanloom.workspace import checkpoint, concurrently, releasing_checkpoints
 
-_PURGES = "_purges"
-_SLICE = {"layer": "string", "table_name": "string", "snapshot_date": "date"}
-_LOSSES = {**_SLICE, "rows_before": "bigint", "erased_customers": "bigint"}
+_GOLD = ("gold", "feature_store")
+# A plan has a row like this for every slice, with its date as text.
+_PLAN = {**SLICE, "rows_before": "bigint", "erased_customers": "bigint"}
 
 
 @releasing_checkpoints
@@ -30,36 +32,52 @@ def purge_expired(store: Store, cutoff: date | str) -> DataFrame:
     """Remove all rows of customers whom no bronze table has in a snapshot from ``cutoff`` on. Null ids stay.
 
     Returns, per table and snapshot, the rows before and after, the customers erased, and the mean age afterwards.
-    Snapshots without such customers are not written. Published feature sets are published anew, and their previous
-    editions emptied. If an earlier purge has stopped midway, that one is finished first.
+    Snapshots without such customers are not written. Published feature sets are brought up to date, and their previous
+    editions emptied. Quarantined lines lose their text.
+
+    If an earlier purge has stopped midway, that one is finished first, and the report covers both. Any other unfinished
+    run has to be resumed or abandoned beforehand.
     """
     cutoff = parse_day(cutoff)
-    plan = store.folder.last_in_log(_PURGES)
-    if plan:
-        _apply(store, plan)
-    if not plan or plan["cutoff"] != cutoff.isoformat():
-        plan = _stage(store, cutoff)
-        _apply(store, plan)
-    _empty_stages(store)
-
-    losses = [(layer, name, parse_day(day), *counts) for layer, name, day, *counts in plan["losses"]]
+    stopped = [run for run in store.runs.open() if run.kind == PURGE]
+    if stopped:
+        _apply(store, stopped[-1].number, stopped[-1].plan)
+    else:
+        store.require_finished()
+
+    plan = _stage(store, cutoff)
+    affected = _months(plan, *store.tables(), *_originals(store))
+    if affected:
+        _apply(store, store.runs.start(PURGE, affected, plan=plan), plan)
+    _erase_copies(store)
+    for run in store.runs.open():
+        if run.kind == PURGE:
+            store.runs.end(run.number, "finished")
+    return _report(store, [row for run in stopped for row in run.plan] + plan)
+
+
+def _report(store: Store, plans: list) -> DataFrame:
+    losses = aggregate(
+        small_table(store.spark, [(layer, name, parse_day(day), *rest) for layer, name, day, *rest in plans], _PLAN),
+        list(SLICE),
+        {"rows_before": "max(rows_before)", "erased_customers": "sum(erased_customers)"},
+    )
     after = row_counts(store).withColumnRenamed("row_count", "rows_after")
-    aged = {("silver", ATTRIBUTES.name): store.silver[ATTRIBUTES], ("gold", "feature_store"): store.gold}
-    means = aggregate(_stacked(aged, "age"), list(_SLICE), {"mean_age": "avg(age)"})
-    report = after.join(small_table(store.spark, losses, _LOSSES), list(_SLICE)).join(means, list(_SLICE), "left")
-    return report.select(*_SLICE, "rows_before", "rows_after", "erased_customers", "mean_age")
+    aged = {("silver", ATTRIBUTES.name): store.silver[ATTRIBUTES], _GOLD: store.gold}
+    means = aggregate(_stacked(aged, "age"), list(SLICE), {"mean_age": "avg(age)"})
+    report = after.join(losses, list(SLICE)).join(means, list(SLICE), "left")
+    return report.select(*SLICE, "rows_before", "rows_after", "erased_customers", "mean_age")
 
 
-def _stacked(tables: dict[tuple[str, str], SnapshotTable], column: str) -> DataFrame:
+def _stacked(tables: dict[TableKey, SnapshotTable], column: str) -> DataFrame:
     """One column of all snapshots of several tables, with the slice that each value lies in."""
-    whole = {key: table.read(table.snapshots()) for key, table in tables.items()}
     return union_all(
-        rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "snapshot_date", column)
-        for (layer, name), rows in whole.items()
+        table.read().selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "snapshot_date", column)
+        for (layer, name), table in tables.items()
     )
 
 
-def _originals(store: Store) -> dict[tuple[str, str], SnapshotTable]:
+def _originals(store: Store) -> dict[TableKey, SnapshotTable]:
     """The tables that nothing else in the store could rebuild."""
     return {
         (layer, feed.name): table
@@ -68,32 +86,30 @@ def _originals(store: Store) -> dict[tuple[str, str], SnapshotTable]:
     }
 
 
-def _stage_of(store: Store, key: tuple[str, str]) -> SnapshotTable:
+def _stage_of(store: Store, key: TableKey) -> SnapshotTable:
     return SnapshotTable(store.spark, store.folder / f"_purge_stage/{'/'.join(key)}", _originals(store)[key].schema)
 
 
-def _months(plan: dict, key: tuple[str, str]) -> list[date]:
-    return [parse_day(day) for *table, day, _, erased in plan["losses"] if tuple(table) == key and erased]
+def _months(plan: list, *keys: TableKey) -> list[date]:
+    """The snapshots in which any of these tables has customers to erase."""
+    return sorted({parse_day(day) for *table, day, _, erased in plan if tuple(table) in keys and erased})
 
 
-def _stage(store: Store, cutoff: date) -> dict:
-    """Set the survivors of every affected slice aside, mark all that depends on them, and log the plan."""
+def _stage(store: Store, cutoff: date) -> list:
+    """Set the survivors of every affected slice aside, and return the plan. No table of the store changes yet."""
     tables = store.tables() | _originals(store)
     present = checkpoint(_stacked(tables, "customer_id").where("customer_id IS NOT NULL").distinct())
-    last_seen = aggregate(present.where("layer = 'bronze'"), ["customer_id"], {"last_seen": "max(snapshot_date)"})
-    expired = checkpoint(last_seen.where(f"last_seen < {date_literal(cutoff)}"))
-    counted = aggregate(present.join(expired, "customer_id"), list(_SLICE), {"erased": "count(*)"})
+    is_current = f"bool_or(layer IN ('bronze', 'late') AND snapshot_date >= {date_literal(cutoff)})"
+    expired = checkpoint(aggregate(present, ["customer_id"], {"is_current": is_current}).where("NOT is_current"))
+    counted = aggregate(present.join(expired, "customer_id"), list(SLICE), {"erased": "count(*)"})
     erased = {tuple(row[:-1]): row.erased for row in counted.collect()}
-    losses = [
+    plan = [
         [*key, day.isoformat(), stored.rows, erased.get((*key, day), 0)]
         for key, table in tables.items()
         for day, stored in table.slices().items()
     ]
-    plan = {"cutoff": cutoff.isoformat(), "losses": losses}
-    if not erased:
-        return plan
 
-    def set_aside(key: tuple[str, str]) -> None:
+    def set_aside(key: TableKey) -> None:
         table, months = tables[key], _months(plan, key)
         spread_by = [name for name in table.schema if name not in CUSTOMER_MONTH]
         marked = lookup_join(
@@ -102,39 +118,37 @@ def _stage(store: Store, cutoff: date) -> dict:
         _stage_of(store, key).replace(marked.where("_expired IS NULL").drop("_expired"), months)
 
     concurrently(store.spark, set_aside, [key for key in _originals(store) if _months(plan, key)])
-    for feed in FEEDS:
-        for table in (store.gold, store.silver[feed]):
-            table.begin(_months(plan, ("bronze", feed.name)))
-    for key, table in _originals(store).items():
-        table.begin(_months(plan, key))
-    store.folder.append_to_log(_PURGES, plan)
     return plan
 
 
-def _apply(store: Store, plan: dict) -> None:
-    """Replace the slices of the plan that are still marked, so that nothing is done twice."""
-    changed = sorted({day for feed in FEEDS for day in _months(plan, ("bronze", feed.name))})
-    if not changed:
-        return
-    rules, run = stored_rules(store), store.start_run(changed)
+def _apply(store: Store, run: int, plan: list) -> None:
+    """Replace the slices that the plan affects, except those whose marker shows that this run has done so."""
+    rules, tables = stored_rules(store), store.tables() | _originals(store)
+
+    def due(key: TableKey, *sources: TableKey) -> list[date]:
+        done = {day for day, stored in tables[key].slices().items() if stored.run == run}
+        return sorted(set(_months(plan, key, *sources)).intersection(tables[key].committed()) - done)
 
-    def restore(key: tuple[str, str]) -> None:
-        table = _originals(store)[key]
-        months = table.unfinished(_months(plan, key))
+    def restore(key: TableKey) -> None:
+        months = due(key)
         if months:
-            table.replace(_stage_of(store, key).read(months).hint("rebalance", "snapshot_date"), months, run)
+            tables[key].replace(_stage_of(store, key).read(months).hint("rebalance", "snapshot_date"), months, run)
 
     def clean_again(feed: Feed) -> None:
-        refine(store, feed, store.silver[feed].unfinished(changed), rules, run)
+        refine(store, feed, due(("silver", feed.name), ("bronze", feed.name)), rules, run)
 
     concurrently(store.spark, restore, _originals(store))
     concurrently(store.spark, clean_again, FEEDS)
-    assemble(store, store.gold.unfinished(changed), run)
-    publish.republish_all(store)
-    store.folder.append_to_log(_PURGES, None)
+    assemble(store, due(_GOLD, *store.tables()), run)
 
 
-def _empty_stages(store: Store) -> None:
+def _erase_copies(store: Store) -> None:
+    """Clear every place outside the tables in which the store keeps rows."""
+    publish.renew_outdated(store)
+    for editions in publish.published_sets(store).values():
+        editions.empty_previous()
+    for quarantine in store.quarantine.values():
+        quarantine.erase_text()
     for key in _originals(store):
         stage = _stage_of(store, key)
         slices = stage.slices()

@@ -21,7 +21,7 @@ _FIELD = '("([^"]|"")*"|[^",]*)'
 _ASCII_LOWER = f"translate(field, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _COLUMNS = list(ATTRIBUTES.types)
 
-_LANDED_FILES = f"""
+LANDED_FILES = f"""
     WITH lines AS (
         SELECT *, regexp_full_match(line, '{_FIELD}(,{_FIELD})*') AS well_quoted,
             [IF(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
@@ -36,11 +36,11 @@ _LANDED_FILES = f"""
         SELECT *, {each("len([name FOR name IN header IF name = '{0}']) = 1", _COLUMNS, " AND ")} AS accepted
         FROM headers)"""
 
-CSV_RECORDS = f"""{_LANDED_FILES}
+CSV_RECORDS = f"""{LANDED_FILES}
     SELECT file_name, line_no, {each("nullif(fields[list_position(header, '{0}')], '') AS {0}", _COLUMNS)}
     FROM lines JOIN files USING (file_name) WHERE accepted AND line_no != 1 AND line != '' AND well_quoted"""
 
-CSV_FILE_CHECKS = f"""{_LANDED_FILES}
+CSV_FILE_CHECKS = f"""{LANDED_FILES}
     SELECT file_name, accepted,
         coalesce(array_to_string([name FOR name IN {sorted(_COLUMNS)} IF NOT list_contains(header, name)], ','), '')
             AS missing_columns,

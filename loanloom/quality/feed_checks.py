@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.parsing import as_date, as_type, narrowest_type
-from loanloom.layers.bronze import empty_text_as_null
+from loanloom.layers.bronze import empty_text_as_null, why_left_out
 from loanloom.operators.frames import aggregate, rewrite, rewrite_wide, small_table, union_all
 from loanloom.schemas import Feed
 from loanloom.snapshots import Snapshots, in_snapshots
@@ -18,11 +18,7 @@ Tables = Mapping[Feed, DataFrame]
 
 def rejected_rows(raw: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The rows that bronze leaves out, whole, with the ``reason`` that their date gives."""
-    reason = """
-        CASE WHEN snapshot_date IS NULL THEN 'missing'
-             WHEN parsed_date IS NULL THEN 'malformed'
-             WHEN day(parsed_date) != 1 THEN 'not_month_start'
-             ELSE 'out_of_range' END"""
+    reason = why_left_out("snapshot_date", "parsed_date", snapshots)
     dated = rewrite(empty_text_as_null(raw), {"parsed_date": as_date("snapshot_date")})
     left_out = dated.where(f"({in_snapshots(snapshots, 'parsed_date')}) IS NOT TRUE")
     return rewrite(left_out, {"reason": reason}).drop("parsed_date")

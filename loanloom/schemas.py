@@ -152,6 +152,10 @@ CATEGORICAL_FEATURES = ("occupation", "credit_mix", "payment_of_min_amount", "pa
 LOAN_RESENDS: Schema = {"resend_id": "bigint", "received_at": "timestamp_ntz", "withdrawn": "boolean", **LOANS.raw}
 LOAN_OUTCOMES: Schema = {"loan_id": "string", "defaulted": "boolean"}
 LANDED_LINES: Schema = {"file_name": "string", "line_no": "bigint", "line": "string"}
+SLICE: Schema = {"layer": "string", "table_name": "string", "snapshot_date": "date"}
+
+# Rows from CSV carry a struct of this name as far as the ingest: ``LANDED_LINES``, a ``fault`` and a ``shape``.
+ORIGIN = "_origin"
 
 
 def quoted(name: str) -> str:

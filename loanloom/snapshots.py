@@ -36,6 +36,10 @@ def month_after(snapshot: date) -> date:
     return date(snapshot.year + snapshot.month // 12, snapshot.month % 12 + 1, 1)
 
 
+def listed(snapshots: Iterable[date]) -> str:
+    return ", ".join(map(str, sorted(snapshots)))
+
+
 def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 

@@ -1,80 +1,110 @@
-"""Read delivered CSV files by their own headers, without losing a record.
+"""Split the lines of delivered CSV files into records, each file by its own header, and account for every line.
 
-Only a parser that reads a whole file in one task can follow a line break inside quotes. A cheap scan of the lines
-therefore first finds each file's header and whether it has such breaks, and all other files stay splittable.
+No error raised here holds the text of a record, which may name a person.
 """
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.frames import MissingColumnsError, aggregate, conform, empty_table, union_all
-from loanloom.schemas import ddl, quoted
-from loanloom.sources.csv_dialect import CSV_OPTIONS
-
-_QUOTED = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-_BROKEN = "_broken_record"
+from loanloom.functions.cleaning import ascii_lower
+from loanloom.operators.frames import MissingColumnsError, aggregate, rewrite
+from loanloom.operators.joins import lookup_join
+from loanloom.schemas import ORIGIN, quoted
+from loanloom.sources.csv_grammar import STRICT, TOLERANT, Quoting
+from loanloom.sources.quoted_breaks import join_quoted_breaks
+from loanloom.workspace import checkpoint
 
 
 class BrokenFileError(ValueError):
     """A delivered file cannot be split into records."""
 
 
-def read_csv_feed(spark: SparkSession, location: str, declared: Sequence[str]) -> DataFrame:
-    """All records under ``location`` as text, with the ``declared`` columns first and any others after them.
+def parse_records(lines: DataFrame, declared: Sequence[str], line_by_line: bool = False) -> DataFrame:
+    """A row for each record or other line below a header: the ``declared`` columns as text, others, and ``ORIGIN``.
+
+    Headers are matched in any order and ASCII case. Empty and missing fields are null and surplus ones are dropped;
+    the origin's ``shape`` is then ``short`` or ``long``. A line that is no record has only nulls, and the ``fault``
+    ``file_rejected``, ``empty`` or ``broken``.
 
-    Files may differ in the order, case and number of their columns, and no files or empty ones give no rows. A file
-    that lacks a declared column or never closes a quote raises here, by name. A record with too few or too many fields
-    raises when it is read in full.
+    By default, quoted fields may hold line breaks, a quote inside a plain field is text, undeclared columns are kept,
+    and a header that lacks a column or repeats one raises. ``line_by_line`` is for files of unknown quality: no line
+    affects another, any stray quote breaks its line, undeclared columns are ignored and a bad header rejects its file.
     """
-    alike = defaultdict(list)
-    for file in _describe_files(spark, location, declared[0]):
-        alike[_columns_of(file, declared), file.has_breaks].append(file.path)
-    parts = [empty_table(spark, dict.fromkeys(declared, "string"))] if not alike else []
-    for (columns, has_breaks), paths in sorted(alike.items()):
-        reader = spark.read.schema(ddl(dict.fromkeys([*columns, _BROKEN], "string")))
-        options = {"multiLine": has_breaks, "enforceSchema": True, "columnNameOfCorruptRecord": _BROKEN}
-        records = reader.options(**CSV_OPTIONS | options).csv(location)
-        if len(alike) > 1:
-            records = records.where(F.col("_metadata.file_path").isin(paths))
-        complaint = f"raise_error(concat('broken record in ', _metadata.file_path, ': ', left({_BROKEN}, 200)))"
-        checked = (f"IF({_BROKEN} IS NULL, {name}, {complaint}) AS {name}" for name in map(quoted, columns))
-        parts.append(conform(records.selectExpr(*checked), declared))
-    return union_all(parts)
-
-
-def _describe_files(spark: SparkSession, location: str, known_column: str) -> list[Row]:
-    """One row per file that has text: its ``path``, ``header``, ``has_breaks`` and number of ``quotes``."""
-    text = F.col("value")
-    lines = spark.read.text(location).where("value != ''")
-    marked = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-        # Grouping by the few lines that could be a header keeps text out of the aggregation's buffers.
-        F.when(F.lower(text).contains(known_column.lower()), text).alias("header"),
-        (text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)).alias("has_breaks"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
+    if line_by_line:
+        quoting, headers = STRICT, checkpoint(read_headers(lines.where("line_no = 1"), declared, STRICT))
+        columns = dict(zip(declared, declared))
+    else:
+        quoting, headers = TOLERANT, checkpoint(read_headers(_first_lines(lines, declared[0]), declared, TOLERANT))
+        _require_sound(headers)
+        columns = dict(zip(declared, declared)) | _undeclared_columns(headers, declared)
+        lines = join_quoted_breaks(lines, headers.selectExpr("file_name", "size(header) AS width"))
+
+    places = F.when(F.col("accepted"), F.array(*(F.array_position("header", key) for key in columns))).alias("places")
+    layouts = headers.select("file_name", F.col("line_no").alias("header_no"), F.size("header").alias("width"), places)
+    # The headers grow with the number of files, and one file may hold most lines.
+    body = lookup_join(lines, layouts, ["file_name"], ["line_no"]).where("line_no != coalesce(header_no, 1)")
+    fault = f"""CASE WHEN places IS NULL THEN 'file_rejected' WHEN coalesce(line, '') = '' THEN 'empty'
+                     WHEN NOT {quoting.is_record("line")} THEN 'broken' END"""
+    # A generator is computed once, where a plain column would be copied into every later filter on a field.
+    split = rewrite(body, {"fault": fault}).selectExpr(
+        "*", f"stack(1, IF(fault IS NULL, {quoting.fields('line')}, NULL)) AS fields"
     )
-    totals = {"has_breaks": "max(has_breaks)", "quotes": "sum(quotes)"}
-    kinds_of_line = aggregate(marked, ["path", "header"], {"place": "min(place)", **totals})
-    return aggregate(kinds_of_line, ["path"], {"header": "min_by(header, place)", **totals}).collect()
-
-
-def _columns_of(file: Row, declared: Sequence[str]) -> tuple[str, ...]:
-    names = next(csv.reader([file.header or ""]))
-    columns = tuple(name or f"_c{position}" for position, name in enumerate(names))
-    present = {name.lower() for name in columns}
-    missing = [name for name in declared if name.lower() not in present]
-    if missing:
-        raise MissingColumnsError(f"the header of {file.path} lacks {missing}")
-    if len(present) < len(columns):
-        raise BrokenFileError(f"the header of {file.path} names a column twice")
-    if file.has_breaks and file.quotes % 2:
-        raise BrokenFileError(f"{file.path} opens a quote that it never closes")
-    return columns
+    shape = "CASE WHEN array_size(fields) < width THEN 'short' WHEN array_size(fields) > width THEN 'long' END"
+    values = (
+        f"nullif(get(fields, int(places[{number}]) - 1), '') AS {quoted(name)}"
+        for number, name in enumerate(columns.values())
+    )
+    return split.selectExpr(*values, f"struct(file_name, line_no, line, fault, {shape} AS shape) AS {ORIGIN}")
+
+
+def whole_records(parsed: DataFrame) -> DataFrame:
+    """The records alone, for a reader that keeps no account of lines. A broken, short or long one therefore raises."""
+    faulty = parsed.select(f"{ORIGIN}.*").where("coalesce(fault, shape) IS NOT NULL AND line != ''")
+    count, first = faulty.selectExpr("count(*)", "min(struct(file_name, line_no))").first()
+    if count:
+        raise BrokenFileError(f"{count} lines are no whole records, first line {first.line_no} of {first.file_name}")
+    return parsed.where(f"{ORIGIN}.fault IS NULL").drop(ORIGIN)
+
+
+def read_headers(files: DataFrame, declared: Sequence[str], quoting: Quoting) -> DataFrame:
+    """Add to a header ``line`` its ``names``, those lower-cased as ``header``, and how they fit the ``declared`` ones.
+
+    A header is ``accepted`` if it has each exactly once; ``missing_columns`` lists those that it lacks.
+    """
+    names = f"transform({quoting.fields('line')}, (name, place) -> IF(name = '', concat('_c', place), name))"
+    wanted = f"array({', '.join(map(repr, sorted(declared)))})"
+    named = rewrite(files, {"names": f"IF({quoting.is_record('line')}, {names}, array())"})
+    return rewrite(
+        rewrite(named, {"header": f"transform(names, name -> {ascii_lower('name')})"}),
+        {
+            "accepted": f"sort_array(filter(header, name -> array_contains({wanted}, name))) = {wanted}",
+            "missing_columns": f"array_join(array_except({wanted}, header), ',')",
+        },
+    )
+
+
+def _first_lines(lines: DataFrame, known_column: str) -> DataFrame:
+    """Each file's first line or, after blank ones, the first that could be a header."""
+    candidates = lines.where(F.expr("line_no = 1 AND line != ''") | F.lower("line").contains(known_column))
+    return aggregate(candidates, ["file_name"], {"top": "min(struct(line_no, line))"}).select("file_name", "top.*")
+
+
+def _require_sound(headers: DataFrame) -> None:
+    faulty = headers.where("NOT accepted OR size(array_distinct(header)) < size(header)")
+    first = faulty.select("file_name", "missing_columns").orderBy("file_name").first()
+    if first and first.missing_columns:
+        raise MissingColumnsError(f"the header of {first.file_name} lacks {first.missing_columns}")
+    if first:
+        raise BrokenFileError(f"the header of {first.file_name} names a column twice")
+
+
+def _undeclared_columns(headers: DataFrame, declared: Sequence[str]) -> dict[str, str]:
+    """One spelling of each other column that any file has, by its lower-cased name."""
+    names = headers.selectExpr("posexplode(arrays_zip(header, names)) AS (place, name)").select("place", "name.*")
+    found = aggregate(names, ["header"], {"place": "min(place)", "spelling": "min(names)"}).collect()
+    in_order = sorted(found, key=lambda column: (column.place, column.header))
+    return {column.header: column.spelling for column in in_order if column.header not in declared}

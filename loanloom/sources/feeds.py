@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.frames import conform, empty_table
-from loanloom.schemas import FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, Feed, Schema, ddl, quoted
+from loanloom.operators.frames import conform, empty_table, rewrite
+from loanloom.schemas import FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, ORIGIN, Feed, Schema, ddl, quoted
 from loanloom.sources.csv_dialect import CSV_OPTIONS
-from loanloom.sources.csv_feed import read_csv_feed
+from loanloom.sources.csv_feed import parse_records, whole_records
 from loanloom.sources.files import Folder
 from loanloom.sources.landed_csv import read_lines
+from loanloom.sources.text_lines import numbered_lines
 from loanloom.workspace import concurrently
 
 
@@ -24,15 +25,24 @@ class Feeds:
 
     ``locations`` maps a table's delivered name, such as ``loan_daily``, to a file or a folder of files. Other tables
     are looked for in ``folder``, as ``<name>.parquet``, ``<name>.csv`` or ``<name>``. A location that does not end in
-    ``.parquet`` is CSV.
+    ``.parquet`` is CSV, and so is a Parquet table of ``file_name``, ``line_no`` and ``line``.
+
+    ``line_by_line`` reads CSV feeds under the strict rules of ``parse_records``. ``keep_origin`` adds ``source_file``
+    and ``source_line`` to their rows, which then pass through all layers.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        locations: Mapping[str, str] | None = None,
+        line_by_line: bool = False,
+        keep_origin: bool = False,
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, folder) if folder else None
         self._locations = dict(locations or {})
+        self._line_by_line, self._keep_origin = line_by_line, keep_origin
 
     def location(self, table: str) -> str:
         if table in self._locations:
@@ -42,20 +52,31 @@ class Feeds:
                 return self._folder / name
         raise FileNotFoundError(f"no location for {table}" + (f" in {self._folder.path}" if self._folder else ""))
 
-    def read(self, feed: Feed) -> DataFrame:
-        """A feed as text. Declared columns are found by name in any order and case; others pass through.
+    def delivery(self, feed: Feed) -> DataFrame:
+        """A feed as text, for ingesting. Declared columns are found by name in any order and case.
 
-        An empty folder is a feed without rows.
+        Other columns pass through, also if only some files have them. From CSV comes a row for every line, readable or
+        not, with the ``ORIGIN`` by which the ingest accounts for it. An empty folder is a feed without rows.
         """
         location = self.location(feed.delivered_as)
         if not _is_parquet(location):
-            return read_csv_feed(self.spark, location, list(feed.raw))
+            return self._parsed(numbered_lines(self.spark, [location], recursive=self._line_by_line), feed)
         if Folder(self.spark, location).is_empty():
             return empty_table(self.spark, feed.raw)
-        delivered = self.spark.read.parquet(location)
+        delivered = self.spark.read.parquet(location, mergeSchema=True)
+        if delivered.columns == list(LANDED_LINES):
+            return self._parsed(rewrite(delivered, {"ending": r"'\n'"}), feed)
         text = delivered.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in delivered.columns))
         return conform(text, feed.raw)
 
+    def deliveries(self) -> dict[Feed, DataFrame]:
+        return dict(zip(FEEDS, concurrently(self.spark, self.delivery, FEEDS)))
+
+    def read(self, feed: Feed) -> DataFrame:
+        """The records of a ``delivery``. Nothing is quarantined here, so a faulty line raises, by file and number."""
+        delivered = self.delivery(feed)
+        return whole_records(delivered) if ORIGIN in delivered.columns else delivered
+
     def read_all(self) -> dict[Feed, DataFrame]:
         return dict(zip(FEEDS, concurrently(self.spark, self.read, FEEDS)))
 
@@ -81,11 +102,16 @@ class Feeds:
     def stream_resends(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream_declared("loan_resends", LOAN_RESENDS, files_per_batch)
 
+    def _parsed(self, lines: DataFrame, feed: Feed) -> DataFrame:
+        parsed = parse_records(lines, list(feed.raw), self._line_by_line)
+        kept = {"source_file": f"{ORIGIN}.file_name", "source_line": f"string({ORIGIN}.line_no)"}
+        return rewrite(parsed, kept) if self._keep_origin else parsed
+
     def _read_declared(self, table: str, schema: Schema) -> DataFrame:
         location = self.location(table)
         if _is_parquet(location):
             return self.spark.read.schema(ddl(schema)).parquet(location)
-        text = read_csv_feed(self.spark, location, list(schema))
+        text = whole_records(parse_records(numbered_lines(self.spark, [location]), list(schema)))
         return text.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
     def _stream_declared(self, table: str, schema: Schema, files_per_batch: int | None) -> DataFrame:

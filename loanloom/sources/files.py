@@ -16,6 +16,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._log_lengths: dict[str, int] = {}
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -26,6 +27,10 @@ class Folder:
     def holds_file(self, name: str) -> bool:
         return self._system.isFile(self._hadoop_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def is_empty(self) -> bool:
         """Whether this is an existing folder with nothing in it but hidden files."""
         is_folder = self._system.isDirectory(self._hadoop_path(self.path))
@@ -62,13 +67,28 @@ class Folder:
     def append_to_log(self, log: str, entry: Any) -> int:
         """Add ``entry`` to a subfolder of numbered JSON files and return its number, counted from 1."""
         number = self.log_length(log) + 1
-        self.add_json(f"{log}/{number:08d}.json", entry)
+        self.add_json(_log_entry(log, number), entry)
         return number
 
     def log_length(self, log: str) -> int:
-        return max((int(name.split("/")[-1].removesuffix(".json")) for name in self.glob(f"{log}/*.json")), default=0)
+        """Entries have no gaps, so the end is found by probing on from where it was last seen, without a listing."""
+        length, step = self._log_lengths.get(log, 0), 1
+        while step:
+            if self.exists(_log_entry(log, length + step)):
+                length, step = length + step, 2 * step
+            else:
+                step //= 2
+        self._log_lengths[log] = length
+        return length
 
     def last_in_log(self, log: str) -> Any:
         """The newest entry, or None if there is none."""
         number = self.log_length(log)
-        return self.read_json(f"{log}/{number:08d}.json") if number else None
+        return self.read_json(_log_entry(log, number)) if number else None
+
+    def read_log(self, log: str) -> list:
+        return [self.read_json(_log_entry(log, number)) for number in range(1, self.log_length(log) + 1)]
+
+
+def _log_entry(log: str, number: int) -> str:
+    return f"{log}/{number:08d}.json"

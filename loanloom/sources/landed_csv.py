@@ -1,9 +1,4 @@
-"""CSV files of unknown quality, read line by line so that every fault can be traced to a file and a line.
-
-Spark's CSV reader applies one column order to all files and repairs bad quoting in silence. Files from many branches
-each have their own header, and a line with bad quoting has to be set aside. Here a field is either free of double
-quotes or wholly wrapped in them with inner ones doubled; anything else breaks the line.
-"""
+"""Look at CSV files of unknown quality before any store is built from them, tracing each fault to a file and a line."""
 
 from __future__ import annotations
 
@@ -11,82 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.cleaning import ascii_lower, null_if_empty
 from loanloom.operators.frames import aggregate, rewrite
-from loanloom.operators.joins import lookup_join
-
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"line RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"
-_FIELDS = f"regexp_extract_all(concat(line, ','), r'({_FIELD}),', 1)"
-_FAULT = f"CASE WHEN line IS NULL OR line = '' THEN 'empty_line' WHEN NOT {_WELL_QUOTED} THEN 'broken_line' END"
-
+from loanloom.schemas import LANDED_LINES, ORIGIN
+from loanloom.sources.csv_feed import parse_records, read_headers
+from loanloom.sources.csv_grammar import STRICT
+from loanloom.sources.text_lines import numbered_lines
 
-def _unquoted(field: str) -> str:
-    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inside}, {field})"""
+_FAULT = f"CASE WHEN coalesce(line, '') = '' THEN 'empty' WHEN NOT {STRICT.is_record('line')} THEN 'broken' END"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder`` as ``file_name``, ``line_no`` and ``line``.
-
-    A large file is still read in blocks: lines are numbered within their block, then shifted by the lines before it.
-    """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line")
-    )
-    before = aggregate(lines, ["file_name", "block"], {"lines": "count(*)"}).selectExpr(
-        "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - lines AS lines_before"
-    )
-    numbered = rewrite(
-        rewrite(lines, {"read_order": "monotonically_increasing_id()"}),
-        {"in_block": "row_number() OVER (PARTITION BY file_name, block ORDER BY read_order)"},
-    )
-    return numbered.join(before, ["file_name", "block"]).selectExpr(
-        "file_name", "lines_before + in_block AS line_no", "line"
-    )
-
-
-def _with_header_checks(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From a file's first ``line``: its ``header`` names, and whether it has each of ``columns`` exactly once."""
-    names = f"transform({_FIELDS}, field -> {ascii_lower(_unquoted('field'))})"
-    wanted = f"array({', '.join(map(repr, sorted(columns)))})"
-    return rewrite(
-        rewrite(files, {"header": f"IF({_WELL_QUOTED}, {names}, array())"}),
-        {
-            "accepted": f"sort_array(filter(header, name -> array_contains({wanted}, name))) = {wanted}",
-            "missing_columns": f"array_join(array_except({wanted}, header), ',')",
-        },
-    )
-
-
-def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every line below a header, with either its ``columns`` as text or the ``reason`` why it cannot be read.
-
-    Headers are matched in any order and ASCII case. Empty and missing fields are null, and surplus ones are dropped.
-    The headers grow with the number of files and one file may hold most lines, so they meet in a salted join.
-    """
-    places = ", ".join(f"int(array_position(header, '{column}'))" for column in columns)
-    headers = _with_header_checks(lines.where("line_no = 1"), columns)
-    layouts = headers.selectExpr("file_name", f"IF(accepted, array({places}), NULL) AS places")
-    body = lookup_join(lines.where("line_no != 1"), layouts, ["file_name"], spread_by=["line_no"])
-    judged = rewrite(body, {"reason": f"IF(places IS NULL, 'rejected_file', {_FAULT})"})
-    split = rewrite(judged, {"fields": f"IF(places IS NULL, NULL, {_FIELDS})"})
-    picked = {column: f"IF(reason IS NULL, get(fields, places[{i}] - 1), NULL)" for i, column in enumerate(columns)}
-    values = {column: null_if_empty(_unquoted(column)) for column in columns}
-    return rewrite(rewrite(split, picked), values).drop("places", "fields")
+    """The files anywhere under ``folder`` as ``file_name``, ``line_no`` and ``line``."""
+    return numbered_lines(spark, [folder], recursive=True).select(*LANDED_LINES)
 
 
 def load_lines(lines: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:
     """The readable records. Broken lines and all lines of rejected files go to ``<output_dir>/quarantined_lines``."""
-    parsed = parse_lines(lines, columns)
-    bad_lines = parsed.where("reason IN ('rejected_file', 'broken_line')").select(*lines.columns, "reason")
-    bad_headers = _with_header_checks(lines.where("line_no = 1"), columns).where("NOT accepted")
-    set_aside = bad_lines.unionByName(bad_headers.selectExpr(*lines.columns, "'rejected_file' AS reason"))
+    parsed = parse_records(lines, columns, line_by_line=True).select(f"{ORIGIN}.*", *columns)
+    reason = "IF(fault = 'broken', 'broken_line', 'rejected_file') AS reason"
+    bad_lines = parsed.where("fault != 'empty'").selectExpr(*LANDED_LINES, reason)
+    bad_headers = read_headers(lines.where("line_no = 1"), columns, STRICT).where("NOT accepted")
+    set_aside = bad_lines.unionByName(bad_headers.selectExpr(*LANDED_LINES, "'rejected_file' AS reason"))
     set_aside.write.mode("overwrite").parquet(f"{output_dir}/quarantined_lines")
-    return parsed.where("reason IS NULL").select("file_name", "line_no", *columns)
+    return parsed.where("fault IS NULL").select("file_name", "line_no", *columns)
 
 
 def validate_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,20 +37,21 @@ def validate_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Lines are counted by shape before they meet their header, so no line is shuffled, however large its file.
     """
     judged = rewrite(lines, {"is_header": "line_no = 1", "fault": _FAULT})
+    width = f"IF(fault IS NULL, size({STRICT.fields('line')}), NULL)"
     shapes = aggregate(
-        rewrite(judged, {"width": f"IF(fault IS NULL, size({_FIELDS}), NULL)", "line": "IF(is_header, line, NULL)"}),
+        rewrite(judged, {"width": width, "line": "IF(is_header, line, NULL)"}),
         ["file_name", "is_header", "line", "fault", "width"],
         {"lines": "count(*)"},
     )
     kinds = {
-        "empty_lines": "fault = 'empty_line'",
-        "broken_lines": "fault = 'broken_line'",
+        "empty_lines": "fault = 'empty'",
+        "broken_lines": "fault = 'broken'",
         "short_lines": "width < size(header)",
         "long_lines": "width > size(header)",
         "good_lines": "width = size(header)",
     }
     return aggregate(
-        _with_header_checks(rewrite(shapes, {"line": "max(line) OVER (PARTITION BY file_name)"}), columns),
+        read_headers(rewrite(shapes, {"line": "max(line) OVER (PARTITION BY file_name)"}), columns, STRICT),
         ["file_name", "accepted", "missing_columns"],
         {
             "body_lines": "sum(IF(is_header, 0, lines))",

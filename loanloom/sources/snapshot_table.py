@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.frames import conform, empty_table, union_all
 from loanloom.schemas import Schema, ddl
-from loanloom.snapshots import Snapshots, date_literal, in_snapshots, parse_snapshot
+from loanloom.snapshots import Snapshots, date_literal, in_snapshots, listed, parse_snapshot
 from loanloom.sources.csv_dialect import BRONZE_CSV_OPTIONS
 from loanloom.sources.files import Folder
 from loanloom.sources.partitions import STARTED, mark_started, overwrite_partitions
@@ -22,24 +23,32 @@ from loanloom.workspace import concurrently
 log = logging.getLogger(__name__)
 
 FINISHED = "_FINISHED"
+ABANDONED = "_ABANDONED"
+
+_COMMITTED = "_committed"
 
 
 class UnfinishedSnapshotError(LookupError):
     """A snapshot was asked for that was never written, or only in part."""
 
 
+class DamagedSnapshotError(UnfinishedSnapshotError):
+    """The files of a finished slice are no longer those that were written."""
+
+
 class RowCountError(RuntimeError):
     """A slice got another number of rows than its source was stored with."""
 
 
 @dataclass(frozen=True)
 class Slice:
-    """What the marker of a finished snapshot records. ``rules`` are the options that its rows were made with."""
+    """What the marker of a finished snapshot records: also the ``rules`` that made its rows, and its files' bytes."""
 
     rows: int
     run: int | None
     columns: str
     rules: dict = field(default_factory=dict)
+    size: int | None = None
 
 
 def _partition(snapshot: date) -> str:
@@ -51,18 +60,25 @@ class SnapshotTable:
 
     The marker is written last and lies inside the slice, so replacing a slice takes its marker away with it. This
     class reads marked slices only. Jobs may write different snapshots at the same time, but not the same one.
+
+    ``_committed`` lies outside the slices and remembers every snapshot that has ever been finished. That tells a month
+    which is only being added, and which readers do without, from one that has gone missing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet") -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self._format = file_format
+        self.file_format = file_format
         self._options = BRONZE_CSV_OPTIONS if file_format == "csv" else {}
 
     def snapshots(self) -> list[date]:
-        """Every snapshot that has a folder, finished or not."""
-        return [date.fromisoformat(name.split("=")[1]) for name in self.folder.glob("snapshot_date=*")]
+        """Every snapshot that has a folder, finished or not, unless it was given up."""
+        return sorted(self._matching("snapshot_date=*") - self._matching(f"snapshot_date=*/{ABANDONED}"))
+
+    def committed(self) -> list[date]:
+        """Every snapshot that is finished or once was."""
+        return sorted(self._remembered() | self._matching(f"snapshot_date=*/{FINISHED}"))
 
     def slices(self, snapshots: Iterable[date] | None = None) -> dict[date, Slice]:
         """The finished slices among ``snapshots``, or in the whole table."""
@@ -74,32 +90,55 @@ class SnapshotTable:
     def row_count(self) -> int:
         return sum(stored.rows for stored in self.slices().values())
 
-    def unfinished(self, snapshots: Snapshots) -> list[date]:
+    def unfinished(self, snapshots: Iterable[date]) -> list[date]:
         """The snapshots that have no finished slice, or whose replacement was begun and never completed."""
-        finished, started = (
-            {name.split("/")[0] for name in self.folder.glob(f"*/{mark}")} for mark in (FINISHED, STARTED)
-        )
-        return [snapshot for snapshot in snapshots if _partition(snapshot) not in finished - started]
+        settled = self._matching(f"snapshot_date=*/{FINISHED}") - self._matching(f"snapshot_date=*/{STARTED}")
+        return [snapshot for snapshot in snapshots if snapshot not in settled]
+
+    def states(self, snapshots: Snapshots) -> dict[date, str]:
+        """Each snapshot as ``finished``, or as ``due`` if it is whole but waits to be replaced.
+
+        One that was finished is ``damaged`` if its files have changed and ``lost`` if its marker is gone. One that
+        never was is ``partial`` or ``absent``.
+        """
+        states = dict.fromkeys(self.snapshots(), "partial") | dict.fromkeys(self.committed(), "lost")
+        due = self.unfinished(snapshots)
+        for day, stored in self.slices(snapshots).items():
+            states[day] = "damaged" if not self._is_intact(day, stored) else "due" if day in due else "finished"
+        return {day: states.get(day, "absent") for day in snapshots}
+
+    def unsound(self, snapshots: Snapshots) -> list[date]:
+        """The snapshots that are unfinished or damaged, and so have to be written before they can be relied on."""
+        return [day for day, state in self.states(snapshots).items() if state != "finished"]
 
     def begin(self, snapshots: Snapshots) -> None:
         """Record that these snapshots are due to be replaced. They stay readable until they are."""
         mark_started(self.folder, map(_partition, snapshots))
 
+    def give_up(self, snapshots: Iterable[date]) -> list[date]:
+        """Replace the partly written slices among these by empty, unfinished ones, and return their dates."""
+        partial = sorted(set(snapshots).intersection(self.snapshots()).difference(self.slices()))
+        for day in partial:
+            self._write_empty(day, {name: kind for name, kind in self.schema.items() if name != "snapshot_date"})
+            self.folder.touch(f"{_partition(day)}/{ABANDONED}")
+        return partial
+
     def read(self, snapshots: Snapshots | None = None) -> DataFrame:
-        """The rows of the given snapshots, which must be finished, or of every finished snapshot.
+        """The rows of the given snapshots, or of all committed ones. Any that is not finished and intact raises.
 
         Only their folders are listed. Columns come in declared order, followed by any others that the slices hold.
         """
+        snapshots = self.committed() if snapshots is None else snapshots
         slices = self.slices(snapshots)
-        missing = sorted(set(snapshots or ()) - set(slices))
-        if missing:
-            raise UnfinishedSnapshotError(f"{self.folder.path} has no finished {', '.join(map(str, missing))}")
-        if not slices:
-            return empty_table(self.spark, self.schema)
-        alike = defaultdict(list)
-        for snapshot, stored in slices.items():
-            alike[stored.columns].append(snapshot)
-        return union_all(conform(self._scan(days, columns), self.schema) for columns, days in alike.items())
+        if missing := set(snapshots).difference(slices):
+            raise UnfinishedSnapshotError(f"{self.folder.path} has no finished {listed(missing)}")
+        if damaged := [day for day, stored in slices.items() if not self._is_intact(day, stored)]:
+            raise DamagedSnapshotError(f"files of {self.folder.path} were lost, added or changed in {listed(damaged)}")
+        return self._rows_of(slices)
+
+    def read_as_found(self, snapshots: Snapshots | None = None) -> DataFrame:
+        """Whatever can still be read of the finished slices, for judging them. Others must use ``read``."""
+        return self._rows_of(self.slices(snapshots), ignoreCorruptFiles="true")
 
     def replace(
         self,
@@ -120,11 +159,12 @@ class SnapshotTable:
         rows = conform(rows, self.schema).where(in_snapshots(snapshots))
         file_schema = {name: kind for name, kind in rows.dtypes if name != "snapshot_date"}
 
+        self._remember(self.committed())
         seen = Observation()
         counted = rows.observe(
             seen, *(F.expr(f"count_if(snapshot_date = {date_literal(day)}) AS `{day}`") for day in snapshots)
         )
-        writer = counted.write.format(self._format).options(**self._options).partitionBy("snapshot_date")
+        writer = counted.write.format(self.file_format).options(**self._options).partitionBy("snapshot_date")
         written = overwrite_partitions(writer, self.folder, [_partition(snapshot) for snapshot in snapshots])
         emptied = [snapshot for snapshot in snapshots if _partition(snapshot) not in written]
         concurrently(self.spark, lambda snapshot: self._write_empty(snapshot, file_schema), emptied)
@@ -134,18 +174,39 @@ class SnapshotTable:
         counts = {snapshot: totals.get(str(snapshot), 0) for snapshot in snapshots}
         if expected is not None and counts != expected:
             raise RowCountError(f"{self.folder.path} got {counts} rows instead of {dict(expected)}")
-        markers = {day: Slice(count, run, ddl(file_schema), dict(rules or {})) for day, count in counts.items()}
+        details = run, ddl(file_schema), dict(rules or {})
+        markers = {day: Slice(count, *details, self.folder.size(_partition(day))) for day, count in counts.items()}
         concurrently(self.spark, lambda day: self._finish(day, markers[day]), snapshots)
+        self._remember(snapshots)
         return counts
 
+    def _matching(self, pattern: str) -> set[date]:
+        return {date.fromisoformat(name.split("/")[0].split("=")[1]) for name in self.folder.glob(pattern)}
+
+    def _remembered(self) -> set[date]:
+        notes = map(self.folder.read_json, self.folder.glob(f"{_COMMITTED}/*.json"))
+        return {date.fromisoformat(day) for days in notes for day in days}
+
+    def _remember(self, snapshots: Snapshots) -> None:
+        if new := set(snapshots) - self._remembered():
+            self.folder.add_json(f"{_COMMITTED}/{uuid.uuid4().hex}.json", sorted(map(str, new)))
+
+    def _is_intact(self, snapshot: date, stored: Slice) -> bool:
+        name = _partition(snapshot)
+        return stored.size is None or stored.size == self.folder.size(name) - self.folder.size(f"{name}/{FINISHED}")
+
     def _finish(self, snapshot: date, stored: Slice) -> None:
         self.folder.add_json(f"{_partition(snapshot)}/{FINISHED}", asdict(stored))
         log.info("%s: %d rows", self.folder / _partition(snapshot), stored.rows)
 
     def _write_empty(self, snapshot: date, file_schema: Schema) -> None:
-        writer = empty_table(self.spark, file_schema).write.format(self._format).options(**self._options)
+        writer = empty_table(self.spark, file_schema).write.format(self.file_format).options(**self._options)
         writer.mode("overwrite").save(self.folder / _partition(snapshot))
 
-    def _scan(self, snapshots: Snapshots, columns: str) -> DataFrame:
-        reader = self.spark.read.format(self._format).options(**self._options, basePath=self.folder.path)
-        return reader.schema(f"{columns}, snapshot_date date").load([self.folder / _partition(s) for s in snapshots])
+    def _rows_of(self, slices: Mapping[date, Slice], **options: str) -> DataFrame:
+        alike = defaultdict(list)
+        for snapshot, stored in slices.items():
+            alike[f"{stored.columns}, snapshot_date date"].append(self.folder / _partition(snapshot))
+        options |= {**self._options, "basePath": self.folder.path}
+        scans = [self.spark.read.load(paths, self.file_format, columns, **options) for columns, paths in alike.items()]
+        return union_all(conform(rows, self.schema) for rows in scans or [empty_table(self.spark, self.schema)])

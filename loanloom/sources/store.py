@@ -1,42 +1,53 @@
-"""The layout of a feature store."""
+"""The layout of a feature store, and the states in which it may be read, written and published."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schemas import FEEDS, GOLD, LOANS
-from loanloom.snapshots import Snapshots
+from loanloom.snapshots import listed
 from loanloom.sources.files import Folder
+from loanloom.sources.quarantine import Quarantine
+from loanloom.sources.run_log import PURGE, RUNS, RunLog
 from loanloom.sources.snapshot_table import SnapshotTable, UnfinishedSnapshotError
 from loanloom.workspace import scratch_folder
 
-_RUNS = "_runs"
+log = logging.getLogger(__name__)
+
+TableKey = tuple[str, str]
+
+
+class PendingPurgeError(RuntimeError):
+    """A purge has begun and not ended, and other work could bring back or spread what it is to erase."""
 
 
 class Store:
     """Nine tables under one root: ``bronze/<feed>`` as CSV, ``silver/<feed>`` and ``gold/feature_store`` as Parquet.
 
-    ``late/loans`` keeps the loan rows that came after their extract, so that no later run can lose them.
-    Without a root, the store is a new one in the cluster's shared scratch folder.
+    ``late/loans`` keeps the loan rows that came after their extract, so that no later run can lose them, and
+    ``quarantine/<feed>`` the CSV lines that were not loaded. Without a root, the store is a new one in the cluster's
+    shared scratch folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "store"))
+        self.runs = RunLog(self.folder)
         self.bronze = {f: SnapshotTable(spark, self.folder / f"bronze/{f.name}", f.bronze, "csv") for f in FEEDS}
         self.silver = {f: SnapshotTable(spark, self.folder / f"silver/{f.name}", f.silver) for f in FEEDS}
         self.gold = SnapshotTable(spark, self.folder / "gold/feature_store", GOLD)
         self.late = {LOANS: SnapshotTable(spark, self.folder / f"late/{LOANS.name}", LOANS.bronze)}
+        self.quarantine = {f: Quarantine(spark, self.folder / f"quarantine/{f.name}") for f in FEEDS}
 
     @staticmethod
     def lies_in(spark: SparkSession, folder: str) -> bool:
         """Whether a run has written a store in ``folder``."""
-        return Folder(spark, folder).exists(_RUNS)
+        return Folder(spark, folder).exists(RUNS)
 
-    def tables(self) -> dict[tuple[str, str], SnapshotTable]:
+    def tables(self) -> dict[TableKey, SnapshotTable]:
         """Every table by layer and name, each after those that it is built from."""
         return {
             **{("bronze", feed.name): table for feed, table in self.bronze.items()},
@@ -44,27 +55,45 @@ class Store:
             ("gold", "feature_store"): self.gold,
         }
 
-    def start_run(self, snapshots: Snapshots, rules: Mapping | None = None) -> int:
-        """Log a run and the cleaning options that it applies. Its number goes into the marker of each of its slices."""
-        entry = {"snapshots": [snapshot.isoformat() for snapshot in snapshots], "rules": dict(rules or {})}
-        return self.folder.append_to_log(_RUNS, entry)
+    def snapshots(self) -> list[date]:
+        """Every snapshot that gold holds or that an open run set out to write, however many and with whatever gaps."""
+        planned = {day for run in self.runs.open() for day in run.snapshots}
+        return sorted(planned.union(self.gold.snapshots(), self.gold.committed()))
+
+    def committed(self) -> list[date]:
+        """The snapshots that have reached gold, which is what readers get. The others are named in a warning."""
+        committed = self.gold.committed()
+        left_out = set(self.snapshots()).difference(committed)
+        if left_out:
+            log.warning("%s: leaving out %s, which no run has finished yet", self.folder.path, listed(left_out))
+        return committed
 
-    def runs(self) -> list[dict]:
-        """The log of all runs that were begun, oldest first."""
-        return [self.folder.read_json(name) for name in self.folder.glob(f"{_RUNS}/*.json")]
+    def read_gold(self) -> DataFrame:
+        """All committed snapshots. One that can no longer be read whole raises, so the table is never short."""
+        return self.gold.read(self.committed())
 
-    def snapshots(self) -> list[date]:
-        """Every snapshot that gold holds or that a run set out to write, however many and with whatever gaps."""
-        logged = {date.fromisoformat(day) for run in self.runs() for day in run["snapshots"]}
-        return sorted(logged.union(self.gold.snapshots()))
+    def end_completed_runs(self) -> None:
+        """End the stopped runs whose snapshots later ones have finished. A purge is only ever ended by a purge."""
+        for run in self.runs.open():
+            if run.kind != PURGE and not any(table.unfinished(run.snapshots) for table in self.tables().values()):
+                self.runs.end(run.number, "resumed")
+
+    def require_no_purge(self) -> None:
+        if any(run.kind == PURGE for run in self.runs.open()):
+            raise PendingPurgeError(f"a purge of {self.folder.path} has not ended; run it again first")
 
     def require_finished(self) -> None:
-        """Raise if any run has begun to write a snapshot, in any table, and has not completed it."""
-        unfinished = set(self.gold.unfinished(self.snapshots()))
+        """Raise if any work on a snapshot, in any table, has begun and was neither completed nor abandoned."""
+        self.require_no_purge()
+        latest = {day: run for run in self.runs.all() for day in run.snapshots}
+        given_up = {day for day, run in latest.items() if run.state == "abandoned"}
+        given_up.difference_update(*(run.snapshots for run in self.runs.open()))
+
+        unfinished = set()
         for table in (*self.tables().values(), *self.late.values()):
-            unfinished.update(table.unfinished(table.snapshots()))
+            expected = self.snapshots() if table is self.gold else {*table.snapshots(), *table.committed()}
+            unfinished.update(set(table.unfinished(expected)).difference(table.slices(given_up)))
         if unfinished:
-            listed = ", ".join(map(str, sorted(unfinished)))
             raise UnfinishedSnapshotError(
-                f"{self.folder.path} has unfinished snapshots, resume its run first: {listed}"
+                f"{self.folder.path} has unfinished snapshots, resume or abandon its run first: {listed(unfinished)}"
             )

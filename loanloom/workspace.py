@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import wraps
 from typing import ParamSpec, TypeVar
 
@@ -56,6 +56,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _remove(made: list[tuple[SparkSession, str]]) -> None:
+    for spark, path in made:
+        own = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that a block or function has made when it ends. No frame may still rest on them then."""
+    made: list[tuple[SparkSession, str]] = []
+    scope = _made_by_job.set(made)
+    try:
+        yield
+    finally:
+        _made_by_job.reset(scope)
+        _remove(made)
+
+
 def releasing_checkpoints(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Have ``job`` store its result as a checkpoint, and then remove the other checkpoints that it made itself."""
 
@@ -70,9 +88,7 @@ def releasing_checkpoints(job: Callable[Arguments, DataFrame]) -> Callable[Argum
                 _made_by_job.reset(scope)
             return checkpoint(result)
         finally:
-            for spark, path in made:
-                own = spark._jvm.org.apache.hadoop.fs.Path(path)
-                own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+            _remove(made)
 
     return run
 
@@ -91,5 +107,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     """Run one Spark action per item at the same time, so that small tables fill the gaps that large ones leave."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         # Wrapped once per item, because each thread needs its own copy of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

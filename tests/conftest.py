@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from loanloom.snapshots import DEFAULT_SNAPSHOTS
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
 from tests.made_up_feeds import made_up_tables, with_second_delivery
-from tests.support import write_tables
+from tests.support import SUMMER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,24 @@ def odd_store(spark, tmp_path_factory, odd_tables):
     return store
 
 
+@pytest.fixture(scope="session")
+def feeds(spark, odd_dir):
+    return Feeds(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def summer_dir(spark, feeds, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("summer")))
+    rebuild(store, feeds.read_all(), SUMMER)
+    return store.folder.path
+
+
+@pytest.fixture
+def summer_store(spark, summer_dir, tmp_path):
+    """A finished store of three months that the test may change."""
+    return Store(spark, str(shutil.copytree(summer_dir, tmp_path / "store")))
+
+
 @pytest.fixture
 def setting(spark):
     """Change settings of the session for one test."""

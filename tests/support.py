@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import csv
 import math
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from loanloom.schemas import ATTRIBUTES, FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, ddl
+from loanloom.snapshots import month_starts
+from loanloom.sources.snapshot_table import SnapshotTable
 
+SUMMER = month_starts("2023-05-01", "2023-07-01")
 DELIVERED = {
     **{feed.delivered_as: feed.raw for feed in FEEDS},
     **{f"{feed.delivered_as}_second": feed.raw for feed in FEEDS},
@@ -119,9 +124,35 @@ def changed_files(before, after):
 def touched_slices(store, before):
     """The (table, snapshot) of every table file that was added, removed or rewritten since ``before``."""
     parts = (Path(name).parts for name in changed_files(before, files_under(store.folder.path)))
-    of_tables = (part for part in parts if part[0] in ("bronze", "silver", "gold", "late"))
+    of_tables = (part for part in parts if part[0] in ("bronze", "silver", "gold", "late") and "=" in part[2])
     return {(f"{part[0]}/{part[1]}", date.fromisoformat(part[2].split("=")[1])) for part in of_tables}
 
 
+def text_of_all_files(folder):
+    """Every value in any CSV or Parquet file under ``folder``, whether or not a table still counts that file."""
+    values = set()
+    for path in Path(folder).rglob("*.parquet"):
+        values.update(value for column in pq.ParquetFile(path).read().columns for value in column.to_pylist())
+    for path in Path(folder).rglob("*.csv"):
+        with open(path, newline="", encoding="utf-8") as file:
+            values.update(value for record in csv.reader(file) for value in record)
+    return values
+
+
+@contextmanager
+def stop_before_marker(monkeypatch, doomed):
+    """Expect the block to fail as a job would that is lost after swapping a table's files in, before marking them."""
+    finish = SnapshotTable._finish
+
+    def finish_or_fail(table, *details):
+        if table.folder.path == doomed.folder.path:
+            raise ConnectionError
+        finish(table, *details)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SnapshotTable, "_finish", finish_or_fail)
+        yield
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()

@@ -40,6 +40,7 @@ BUILDS = {
     plans.refresh_stale_store: plans_sql.REFRESHED_GOLD,
     plans.retention_purge: plans_sql.PURGED_SLICES,
     plans.store_inspection: plans_sql.PRUNED_CELLS,
+    plans.ragged_file_ingest: plans_sql.TRACED_ATTRIBUTE_LINES,
     plans.store_scan: plans_sql.GOLD_OF_PATCHWORK_RUNS,
     streaming.stream_silver_loans: layers_sql.SILVER_LOANS,
     streaming.stream_silver_attributes: layers_sql.SILVER_ATTRIBUTES,
@@ -57,6 +58,7 @@ REPORTS = {
     layers.silver_financials_repaired: layers_sql.SILVER_FINANCIALS_REPAIRED,
     layers.loan_book: layers_sql.LOAN_BOOK,
     plans.loan_upsert: plans_sql.CORRECTED_LOANS,
+    plans.loan_book_as_known: plans_sql.FIGURES_AS_KNOWN,
     plans.gold_restatement_diff: plans_sql.RESTATED_FEATURES,
     plans.latest_features_upsert: plans_sql.LATEST_FEATURES,
     plans.attribute_history: plans_sql.ATTRIBUTE_HISTORY,

@@ -33,11 +33,6 @@ MAY, JUNE, JULY = SUMMER = month_starts("2023-05-01", "2023-07-01")
 SUMMER_GOLD = over_layers("FROM gold", str(MAY), str(JULY))
 
 
-@pytest.fixture
-def feeds(spark, odd_dir):
-    return Feeds(spark, odd_dir)
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import csv
+import random
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.layers.queries import bronze_attributes
 from loanloom.operators.frames import MissingColumnsError
+from loanloom.plans.backfill import ingest
+from loanloom.plans.line_accounts import line_counts
 from loanloom.plans.queries import backfill_all_layers
 from loanloom.schemas import ATTRIBUTES, FEEDS
 from loanloom.sources.csv_feed import BrokenFileError
 from loanloom.sources.feeds import Feeds
+from loanloom.sources.store import Store
 from loanloom.streaming.queries import stream_silver_attributes
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import arrow_table, assert_same_rows, rows_of, values_of
 
 HEADER = "Customer_ID,Name,Age,SSN,Occupation,snapshot_date"
 JUNE = date(2023, 6, 1)
@@ -76,7 +83,73 @@ def test_a_faulty_file_is_rejected_by_name_before_anything_is_read(spark, tmp_pa
         Feeds(spark, deliver(tmp_path, sound=WITH_BREAKS, faulty=content)).read(ATTRIBUTES)
 
 
-@pytest.mark.parametrize("record", ["CU1,n,1", f"CU1,n,1,,,,{JUNE}"])
-def test_a_short_or_long_record_stops_the_ingest(spark, tmp_path, record):
-    with pytest.raises(Exception, match="broken record in .*faulty.csv"):
-        bronze_attributes(spark, deliver(tmp_path, faulty=f"{HEADER}\n{record}\n"), [JUNE])
+def test_a_reader_without_a_quarantine_raises_for_faulty_lines_and_quotes_none(spark, tmp_path):
+    content = f'{HEADER}\nCU1,Private,1\nCU2,Private,1,,,,{JUNE}\nCU3,"Private\n'
+    with pytest.raises(BrokenFileError, match="3 lines .* line 2 of .*faulty.csv") as raised:
+        Feeds(spark, deliver(tmp_path, faulty=content)).read(ATTRIBUTES)
+    assert "Private" not in str(raised.value)
+
+
+def test_bad_lines_are_set_aside_and_counted_while_the_rest_load(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "loanloom")
+    lines = {
+        "unclosed": [f'CU1,"Private,1,,,{JUNE}', f"CU2,between,2,,,{JUNE}", f'CU3,"Private,3,,,{JUNE}'],
+        "closed_by_chance": [f'CU4,"Private,4,,,{JUNE}', f'CU5,5 ft 10",5,,,{JUNE}'],
+        "stray": [f'CU6,"two\r\nlines",6,,,{JUNE}', f'CU7,O"Bob,7,,,{JUNE}'],
+        "ragged": ["CU8,Private", "", f"CU9,long,9,,,{JUNE},more", "CU10,n,1,,,2023-06-15", "CU11,n,1,,,2020-01-01"],
+    }
+    files = {name: "\n".join([HEADER, *body]) for name, body in lines.items()}
+    files["turned"] = f"\nsnapshot_date,customer_id,name,age,ssn,occupation\r{JUNE},CU12,short\r"
+    store = Store(spark, str(tmp_path / "store"))
+    delivery = Feeds(spark, deliver(tmp_path, **files)).delivery(ATTRIBUTES)
+    for _ in range(2):
+        ingest(store, ATTRIBUTES, delivery, [JUNE])
+
+    names = values_of(store.bronze[ATTRIBUTES].read(), "name")
+    assert sorted(names) == ['5 ft 10"', 'O"Bob', "between", "long", "short", "two\r\nlines"]
+    set_aside = [(Path(name).stem, *rest) for name, *rest in rows_of(store.quarantine[ATTRIBUTES].lines())]
+    assert all(line == lines[name][number - 2] for name, number, line, _ in set_aside)
+    assert sorted((name, number, reason) for name, number, _, reason in set_aside) == [
+        ("closed_by_chance", 2, "broken"),
+        ("ragged", 2, "missing"),
+        ("ragged", 5, "not_month_start"),
+        ("ragged", 6, "out_of_range"),
+        ("unclosed", 2, "broken"),
+        ("unclosed", 4, "broken"),
+    ]
+    counts = {status: numbers for _, status, *numbers in rows_of(line_counts(store))}
+    assert (counts["loaded"], counts["broken"], counts["empty"]) == ([6, 1, 1], [3, 0, 0], [2, 0, 0])
+    assert "'broken': 3" in caplog.text and "Private" not in caplog.text
+
+
+def test_a_later_delivery_keeps_the_quarantine_of_earlier_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    for month in (JUNE, date(2023, 7, 1)):
+        (tmp_path / f"{month}.csv").write_text(f'{HEADER}\nCU1,"two\nlines",1,,,{month}\nCU2,n,2,,,{JUNE}\n')
+        feeds = Feeds(spark, locations={ATTRIBUTES.delivered_as: tmp_path / f"{month}.csv"}, line_by_line=True)
+        ingest(store, ATTRIBUTES, feeds.delivery(ATTRIBUTES), [month])
+    assert dict(rows_of(line_counts(store).select("status", "lines"))) == {"broken": 4, "loaded": 1, "other_month": 1}
+
+
+def test_whatever_a_csv_writer_wrote_comes_back_from_small_blocks(spark, setting, tmp_path):
+    draw, written, awkward = random.Random(5), [], ['"', "\n", "\r\n", "\r", " ", "é", "\\"]
+    folder = Path(deliver(tmp_path)) / ATTRIBUTES.delivered_as
+    for number, ending in enumerate(["\n", "\r\n", "\r"] * 2):
+        texts = ["".join(draw.choices(awkward, k=draw.randrange(5))) for _ in range(400)]
+        rows = [(f"CU{n}", f"{texts[n]},", "1", None, texts[-n] or None, str(JUNE)) for n in range(200)]
+        with open(folder / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            quoting = csv.QUOTE_ALL if number < 3 else csv.QUOTE_MINIMAL
+            csv.writer(file, lineterminator=ending, quoting=quoting).writerows([HEADER.split(","), *rows])
+        written += rows
+    setting("spark.sql.files.maxPartitionBytes", "3000")
+    assert_same_rows(rows_of(Feeds(spark, str(tmp_path)).read(ATTRIBUTES)), written)
+
+
+def test_a_column_that_only_one_parquet_file_has_is_kept(spark, tmp_path):
+    folder = tmp_path / "customer_attributes.parquet"
+    folder.mkdir()
+    for name, more in (("a", {}), ("b", {"desk": "string"}), ("c", {})):
+        row = {"customer_id": name, "snapshot_date": str(JUNE), "desk": "north"}
+        pq.write_table(arrow_table([row], ATTRIBUTES.raw | more), folder / f"{name}.parquet")
+    bronze = bronze_attributes(spark, str(tmp_path), [JUNE])
+    assert_same_rows(rows_of(bronze.select("customer_id", "desk")), [("a", None), ("b", "north"), ("c", None)])

@@ -132,6 +132,23 @@ def test_a_buffered_batch_reads_nothing_and_compaction_changes_no_row(spark, tmp
     assert_same_rows(rows_of(table.read()), [*current, (MAY, "d", "4")])
 
 
+def test_a_long_log_costs_no_more_file_calls_than_a_short_one(spark, tmp_path, monkeypatch):
+    probes, exists = [], Folder.exists
+    monkeypatch.delattr(Folder, "glob")
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    calls = []
+    for length in (5, 5000):
+        (tmp_path / str(length)).mkdir()
+        for number in range(1, length + 1):
+            (tmp_path / f"{length}/{number:08d}.json").write_text(str(number))
+        folder = Folder(spark, str(tmp_path))
+        assert folder.last_in_log(str(length)) == length and len(probes) < 100
+        probes.clear()
+        assert folder.append_to_log(str(length), "new") == length + 1 and folder.last_in_log(str(length)) == "new"
+        calls.append(len(probes))
+    assert calls[0] == calls[1]
+
+
 def test_landed_files_are_read_by_their_own_headers_and_faults_set_aside(spark, tmp_path):
     landed = tmp_path / "attribute_csv_lines"
     landed.mkdir()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -21,46 +21,32 @@ from loanloom.quality.queries import gold_validation
 from loanloom.quality.validation import BrokenKeyError
 from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, GOLD, LOANS
 from loanloom.snapshots import month_starts
-from loanloom.sources.feeds import Feeds
 from loanloom.sources.files import Folder
-from loanloom.sources.snapshot_table import RowCountError, SnapshotTable, UnfinishedSnapshotError
+from loanloom.sources.snapshot_table import DamagedSnapshotError, RowCountError, SnapshotTable, UnfinishedSnapshotError
 from loanloom.sources.store import Store
-from tests.support import assert_matches_sql, assert_same_rows, files_under, frame, rows_of, touched_slices, values_of
+from tests.support import (
+    SUMMER,
+    assert_matches_sql,
+    assert_same_rows,
+    files_under,
+    frame,
+    rows_of,
+    stop_before_marker,
+    touched_slices,
+    values_of,
+)
 
-MAY, JUNE, JULY = SUMMER = month_starts("2023-05-01", "2023-07-01")
-
-
-@pytest.fixture(scope="module")
-def feeds(spark, odd_dir):
-    return Feeds(spark, odd_dir)
-
-
-@pytest.fixture(scope="module")
-def built_once(spark, feeds, tmp_path_factory):
-    store = Store(spark, str(tmp_path_factory.mktemp("summer")))
-    rebuild(store, feeds.read_all(), SUMMER)
-    return store.folder.path
+MAY, JUNE, JULY = SUMMER
 
 
 @pytest.fixture
-def store(spark, built_once, tmp_path):
-    return Store(spark, str(shutil.copytree(built_once, tmp_path / "store")))
-
-
-def stop_before_marker(patch, table_path):
-    """Fail as a job would that is lost after it has swapped a table's files in, but before it has marked them."""
-    finish = SnapshotTable._finish
-    patch.setattr(
-        SnapshotTable,
-        "_finish",
-        lambda table, *rest: 1 / 0 if table.folder.path == table_path else finish(table, *rest),
-    )
+def store(summer_store):
+    return summer_store
 
 
 def test_a_stopped_rerun_is_never_published_and_the_last_edition_stays(feeds, store, monkeypatch):
     edition = rows_of(publish.publish_features(store))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        stop_before_marker(patch, store.gold.folder.path)
+    with stop_before_marker(monkeypatch, store.gold):
         rebuild(store, {LOANS: feeds.read(LOANS)}, [JUNE])
     for job in (publish.publish_features, publish.publish_dense_features, inspect_store):
         with pytest.raises(UnfinishedSnapshotError, match=str(JUNE)):
@@ -76,13 +62,22 @@ def test_a_stopped_rerun_is_never_published_and_the_last_edition_stays(feeds, st
 
 
 def test_a_month_that_a_run_never_reached_blocks_publishing(store):
-    store.start_run(month_starts("2023-08-01", "2023-08-01"))
+    store.runs.start("backfill", month_starts("2023-08-01", "2023-08-01"))
     with pytest.raises(UnfinishedSnapshotError, match="2023-08-01"):
         publish.publish_features(store)
 
 
-def test_bronze_that_lost_rows_is_noticed_when_silver_reads_it(store):
+def test_bronze_that_lost_rows_is_noticed_when_silver_reads_it(store, monkeypatch):
     next(Path(store.bronze[LOANS].folder.path).glob(f"*={JUNE}/*.csv")).unlink()
+    with pytest.raises(DamagedSnapshotError, match=str(JUNE)):
+        refine(store, LOANS, SUMMER)
+    assert store.silver[LOANS].unfinished(SUMMER) == []
+
+    # Markers that record no size leave it to the row counts.
+    slices = SnapshotTable.slices
+    monkeypatch.setattr(
+        SnapshotTable, "slices", lambda *given: {day: replace(old, size=None) for day, old in slices(*given).items()}
+    )
     with pytest.raises(RowCountError):
         refine(store, LOANS, SUMMER)
     assert store.silver[LOANS].unfinished(SUMMER) == list(SUMMER)
@@ -93,7 +88,7 @@ def test_reports_read_every_stored_month(spark, tmp_path, count):
     months, root = month_starts("2022-12-01", "2026-12-01")[::2][:count], str(tmp_path)
     store = Store(spark, root)
     rows = [{"customer_id": "CU1", "snapshot_date": month} for month in months]
-    store.gold.replace(frame(spark, rows, GOLD), months, store.start_run(months))
+    store.gold.replace(frame(spark, rows, GOLD), months, store.runs.start("backfill", months))
     before = files_under(tmp_path)
 
     assert set(values_of(queries.store_preview(spark, root), "total_rows")) == {count}
@@ -151,8 +146,7 @@ def test_a_stopped_purge_finishes_and_leaves_no_copy(spark, feeds, store, odd_di
     sources = {feed: f"(FROM {feed.delivered_as} ANTI JOIN ({expired_sql}) USING (customer_id))" for feed in FEEDS}
     before = files_under(store.folder.path)
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        stop_before_marker(patch, store.bronze[CLICKSTREAM].folder.path)
+    with stop_before_marker(monkeypatch, store.bronze[CLICKSTREAM]):
         purge_expired(store, JULY)
     report = purge_expired(store, JULY).collect()
     assert sum(row.erased_customers for row in report) > 0
