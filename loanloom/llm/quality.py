@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import WORD, attach, group_key, texts
 from loanloom.llm.robust_covariance import MinimumCovariance, chi_square_quantile
+from loanloom.operators.frames import union_all
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-# Each transformed statistic, and a spread that is harmless in prose however uniform a group may be. On their own, the
-# spreads tolerate about one symbol in ten words, a third of lines repeated, or a quarter of words in repeated runs.
-# Shares of repeats are taken as if the text had a few more clean lines, so one repeat does not condemn a short text.
+# Each transformed statistic, and the variance that counting alone gives it in a text of that size, by the Poisson and
+# binomial laws. Repeated words come six at a time, as two windows of three. Shares of repeats are taken as if the text
+# had a few more clean lines, so one repeat does not condemn a short text.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.06,
-    "sqrt(n_symbols / n_words)": 0.06,
-    "asin(sqrt(n_dup_lines / (n_lines + 5)))": 0.11,
-    "asin(sqrt(n_repeat_words / (n_words + 50)))": 0.10,
+    "ln(word_chars / n_words)": "1 / word_chars",
+    "sqrt(n_symbols / n_words)": "1 / (4 * n_words)",
+    "asin(sqrt(n_dup_lines / (n_lines + 5)))": "1 / (4 * (n_lines + 5))",
+    "asin(sqrt(n_repeat_words / (n_words + 50)))": "6 / (4 * (n_words + 50))",
 }
 
 # Sorting the three-word windows brings equal ones together, so the cost stays n log n for the longest text.
@@ -64,35 +65,42 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 @releasing_checkpoints
 def judge_quality(
-    docs: DataFrame, false_rejections: float = 1e-5, support: float = 0.75, min_group: int = 30
+    docs: DataFrame, false_rejections: float = 1e-5, support: float = 0.75, even_at: float = 60
 ) -> DataFrame:
     """Per document: its ``COUNTS``, ``base_failed``, the squared Mahalanobis ``distance`` and ``kept``.
 
     A document goes if it fails a base rule, or lies further out than all but ``false_rejections`` of a normal group
-    would. Documents with equal counts are one point of the fit, so a mass of copies cannot become the norm. A group
-    with under ``min_group`` points borrows the estimate of its language, then of the corpus; if that too is so small,
-    the distance is null and the base rules decide. A null language or source is a group of its own. A null or empty
-    text has counts of 0 and fails. Null and repeated ids are treated as in ``distinct_documents``.
+    would. Documents with equal counts are one point of the fit, so a mass of copies cannot become the norm. Every
+    group's estimate is shrunk towards its language's, and that towards the corpus's, the less the more points it
+    has; with ``even_at`` of them both count equally. The corpus's mean counting variance is added to each statistic,
+    which keeps one on which nearly all documents agree from rejecting every other value.
+
+    A null language or source is a group of its own. A null or empty text has counts of 0 and fails, and the distance
+    of any that fails is null. No documents give no rows. A long text is counted in one task, in n log n of its words.
+    Null and repeated ids are treated as in ``distinct_documents``.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     measured = checkpoint(text_statistics(docs)).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
     )
 
-    groups = F.array(group_key("lang", "source"), group_key("lang"), F.lit("all"))
-    members = measured.where("NOT base_failed").select("doc_id", *COUNTS, F.posexplode(groups).alias("level", "group"))
+    levels = [F.lit("all"), group_key("lang"), group_key("lang", "source")]
+    passed = measured.where("NOT base_failed").withColumn("lineage", F.array(*levels))
+    noise = passed.selectExpr(*(f"sqrt(avg({variance}))" for variance in FEATURES.values())).first()
+    estimator = MinimumCovariance([float(f"{spread or 1:.2g}") for spread in noise], support)
+
     # Multiples of 1/512 add up without rounding, so the fit does not depend on the order of the rows.
-    coordinates = [F.expr(f"round({formula} * 512) / 512 AS x{axis}") for axis, formula in enumerate(FEATURES)]
-    estimator = MinimumCovariance(tuple(FEATURES.values()), support)
-    models = estimator.fit(checkpoint(members.select("group", *COUNTS).distinct().select("group", *coordinates)))
-
-    placed = attach(members.select("doc_id", "level", "group", *coordinates), models, "group", ["doc_id"])
-    distances = (
-        estimator.with_distance(placed.where(F.col("rows") >= min_group))
-        .groupBy("doc_id")
-        .agg(F.min_by("distance", "level").alias("distance"))
-    )
-    typical = F.coalesce(F.col("distance") <= chi_square_quantile(1 - false_rejections, len(FEATURES)), F.lit(True))
-    return measured.join(distances, "doc_id", "left").select(
+    coordinates = [f"round({formula} * 512) / 512 AS x{axis}" for axis, formula in enumerate(FEATURES)]
+    points = passed.selectExpr("explode(lineage) AS group", *COUNTS).distinct().selectExpr("group", *coordinates)
+    fitted, lineages = estimator.fit(checkpoint(points)), checkpoint(passed.select("lineage").distinct())
+    models = fitted.where(F.col("group") == levels[0])
+    for level in range(1, len(levels)):
+        children = lineages.selectExpr(f"lineage[{level}] AS group", f"lineage[{level - 1}] AS parent").distinct()
+        models = checkpoint(estimator.shrunk(fitted.join(children, "group"), models, even_at))
+
+    members = passed.selectExpr("doc_id", *COUNTS, "base_failed", "element_at(lineage, -1) AS group", *coordinates)
+    placed = estimator.with_distance(attach(members, models, "group", ["doc_id"]))
+    typical = F.col("distance") <= chi_square_quantile(1 - false_rejections, len(FEATURES))
+    return union_all([placed, measured.where("base_failed")]).select(
         "doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & typical).alias("kept")
     )

@@ -8,6 +8,7 @@ coordinate, which keeps the estimate invertible when most rows agree exactly on
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from loanloom.llm.corpus import attach
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
+log = logging.getLogger(__name__)
+
 _BANDS_PER_DOUBLING = 32
 _REWEIGHTED_SHARE = 0.975
 _SETTLED_GAIN = 0.01
@@ -43,11 +46,12 @@ class MinimumCovariance:
 
     ``floors`` are the standard deviations added to the coordinates. ``support`` is the share of each group that the
     estimate rests on; up to the rest may be outliers. A model is a mean ``m<i>`` and a Cholesky factor ``l<i>_<j>``.
+    Steps go on until every group has settled; ``max_steps`` only ends a cycle, and logs a warning if it does.
     """
 
     floors: Sequence[float]
     support: float = 0.75
-    max_steps: int = 10
+    max_steps: int = 50
 
     @property
     def _axes(self) -> range:
@@ -67,6 +71,8 @@ class MinimumCovariance:
             models = checkpoint(self._concentrate(attach(runs, models, "run", points.columns[1:])))
             if models.where(F.col("gain") > _SETTLED_GAIN).isEmpty():
                 break
+        else:
+            log.warning("some covariance estimates had not settled after %d steps", self.max_steps)
 
         tightest = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "run"))
         best = checkpoint(models.withColumn("place", tightest).where("place = 1"))
@@ -75,6 +81,26 @@ class MinimumCovariance:
         sums = inliers.groupBy("group", "rows").agg(*(F.sum(term).alias(name) for name, term in self._moments()))
         return self._factored(sums, ["group", "rows"], self._consistency(_REWEIGHTED_SHARE))
 
+    def shrunk(self, models: DataFrame, parents: DataFrame, even_at: float) -> DataFrame:
+        """The mean and covariance of a mixture of each model and that of its ``parent`` among the stored ``parents``.
+
+        A model's share rises smoothly with the square of its rows, and is a half at ``even_at`` of them.
+        """
+        inherited = parents.select(F.col("group").alias("parent"), F.struct(*parents.columns).alias("up"))
+        own = F.col("rows") ** 2 / (F.col("rows") ** 2 + even_at**2)
+
+        def covariance(i: int, j: int, of: str = "") -> str:
+            return " + ".join(f"{of}l{i}_{k} * {of}l{j}_{k}" for k in range(j + 1))
+
+        means = (f"own * m{i} + (1 - own) * up.m{i} AS m{i}" for i in self._axes)
+        covariances = (
+            f"own * ({covariance(i, j)}) + (1 - own) * ({covariance(i, j, 'up.')})"
+            f" + own * (1 - own) * (m{i} - up.m{i}) * (m{j} - up.m{j}) AS c{i}_{j}"
+            for i, j in self._cells
+        )
+        paired = attach(models, inherited, "parent", ["group"]).withColumn("own", own)
+        return self._cholesky(paired.selectExpr("group", "rows", *means, *covariances), ["group", "rows"])
+
     def with_distance(self, joined: DataFrame) -> DataFrame:
         """Add the squared Mahalanobis ``distance`` to points that carry a model, by forward substitution."""
         whitened: list[str] = []
@@ -93,15 +119,21 @@ class MinimumCovariance:
         return share / chi_square_share(chi_square_quantile(share, len(self.floors)), len(self.floors) + 2)
 
     def _factored(self, sums: DataFrame, keep: Sequence[str], inflation: float) -> DataFrame:
-        factor: dict[str, str] = {}
-        for i, j in self._cells:
-            covariance = f"(s{i}_{j} / n - s{i} * s{j} / n / n) * {inflation}D"
-            rest = covariance + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            factor[f"l{i}_{j}"] = f"sqrt({rest} + {self.floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
         means = (f"s{i} / n AS m{i}" for i in self._axes)
+        covariances = (
+            f"(s{i}_{j} / n - s{i} * s{j} / n / n) * {inflation}D + {self.floors[i] ** 2 * (i == j)}D AS c{i}_{j}"
+            for i, j in self._cells
+        )
+        return self._cholesky(sums.selectExpr(*keep, *means, *covariances), keep)
+
+    def _cholesky(self, estimates: DataFrame, keep: Sequence[str]) -> DataFrame:
+        entries = []
+        for i, j in self._cells:
+            rest = f"c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+            entries.append(f"sqrt({rest}) AS l{i}_{j}" if i == j else f"({rest}) / l{j}_{j} AS l{i}_{j}")
         determinant = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
-        entries = (f"{formula} AS {name}" for name, formula in factor.items())
-        return sums.selectExpr(*keep, *means, *entries, f"{determinant} AS log_determinant")
+        means = (f"m{i}" for i in self._axes)
+        return estimates.selectExpr(*keep, *means, *entries, f"{determinant} AS log_determinant")
 
     def _starts(self, points: DataFrame) -> DataFrame:
         moments = (F.sum(term).alias(name) for name, term in self._moments())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -34,14 +35,39 @@ def test_odd_corpus(spark, odd_corpus_dir, odd_texts):
     assert all(row.kept != row.base_failed for row in found.values())
 
 
-def test_too_few_documents_leave_it_to_the_base_rules(spark):
-    texts = ["a b a b a\n\n \na b a b a\nA b\r\nA b", " ".join(f"w{n}#" for n in range(50)), "a b c"]
-    found = by_id(judge_quality(documents(spark, texts)))
-    assert [(row.n_dup_lines, row.n_repeat_words, row.distance, row.kept) for _, row in sorted(found.items())] == [
-        (1, 10, None, False),
-        (0, 0, None, True),
-        (0, 0, None, False),
+def test_even_a_handful_of_documents_is_judged(spark):
+    draw = random.Random(2)
+    texts = ["a b a b a\n\n \na b a b a\nA b\r\nA b", "a b c", " ".join(f"w{n}#" for n in range(50))]
+    found = by_id(judge_quality(documents(spark, texts + [prose(draw, 100) for _ in range(6)])))
+    assert [(row.n_dup_lines, row.n_repeat_words, row.distance) for row in (found[0], found[1])] == [
+        (1, 10, None),
+        (0, 0, None),
     ]
+    assert [row.kept for _, row in sorted(found.items())] == [False] * 3 + [True] * 6 and not found[2].base_failed
+
+
+def test_a_tiny_group_gets_the_exact_estimate_which_exposes_a_point_off_the_line(spark):
+    generator = np.random.default_rng(5)
+    line = np.linspace(-2, 2, 10)
+    # The last two lie well within the range of each coordinate.
+    points = np.vstack([np.column_stack([line, line + generator.normal(0, 0.1, 10)]), [[1, -1], [-0.5, 1]]]).round(2)
+    subsets = (points[list(chosen)] for chosen in combinations(range(12), 9))
+    tightest = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+
+    def distances(subset, share):
+        """In two dimensions, the central share of a normal sample has this part of its covariance."""
+        part = 1 + (1 - share) * np.log(1 - share) / share
+        centred = points - subset.mean(axis=0)
+        return (centred @ np.linalg.inv(np.cov(subset.T, bias=True) / part) * centred).sum(axis=1)
+
+    expected = distances(points[distances(tightest, 0.75) <= -2 * np.log(0.025)], 0.975)
+    rows = [{"group": "g", "x0": x, "x1": y} for x, y in points]
+    table = frame(spark, rows, {"group": "string", "x0": "double", "x1": "double"})
+    estimator = MinimumCovariance((1e-4, 1e-4))
+    placed = estimator.with_distance(table.join(estimator.fit(table), "group"))
+    found = {(row.x0, row.x1): row.distance for row in placed.collect()}
+    assert [found[x, y] for x, y in points] == pytest.approx(expected, rel=1e-3)
+    assert max(expected[:10]) < 10 and min(expected[10:]) > 100
 
 
 def test_junk_is_judged_by_its_own_group_and_cannot_take_it_over(spark):
