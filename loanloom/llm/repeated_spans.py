@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,102 +13,48 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import offsets_of, slices
+from loanloom.llm.batches import ranges, slices
 from loanloom.llm.corpus import texts
 from loanloom.operators.joins import lookup_join
-from loanloom.workspace import checkpoint
+from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A sentence ends at a full stop before white space, at an ideographic one, or with its line. It keeps the white space.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
-_SPACED_WORD = re.compile(r"(\S+)\s*")
-_MEAN_CLAUSE_WORDS = 6
-
-
-def _pieces(text: str, cuts: Iterable[int]) -> list[str]:
-    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if end > start]
+_HASH = ["high", "low"]
 
 
 def split_sentences(text: str) -> list[str]:
     """Pieces that join to the text again."""
-    return _pieces(text, (match.end() for match in _SENTENCE_END.finditer(text)))
-
-
-def split_clauses(sentence: str) -> list[str]:
-    """Pieces that end after the word pairs that a hash picks, so equal wording is cut alike wherever it stands."""
-    pairs = pairwise(_SPACED_WORD.finditer(sentence))
-    hashed = ((xxhash.xxh3_64_intdigest(f"{before[1]} {word[1]}".encode()), word.end()) for before, word in pairs)
-    return _pieces(sentence, (end for digest, end in hashed if digest % _MEAN_CLAUSE_WORDS == 0))
-
+    cuts = (match.end() for match in _SENTENCE_END.finditer(text))
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if end > start]
 
-@dataclass(frozen=True)
-class SpanRule:
-    """A run is long enough with ``sentences`` sentences and ``min_chars`` characters, or with ``enough_chars`` alone.
 
-    Without the minimum, stock phrases of a few short sentences would count as passages. Spans are the shortest such
-    runs that start, or that end, at each sentence. Sentences are compared with their white space collapsed.
+def _span_hashes(text: str, width: int) -> list[bytes]:
+    sentences = [" ".join(sentence.split()).encode() for sentence in split_sentences(text)]
+    return [xxhash.xxh3_128_digest(b"\n".join(run)) for run in zip(*(sentences[at:] for at in range(width)))]
 
-    A sentence of over ``max_words`` counts as its clauses. Otherwise a passage in a transcript, a list or other run-on
-    text would only be found if all the words around it were repeated too.
-    """
 
-    sentences: int = 3
-    min_chars: int = 100
-    enough_chars: int = 160
-    max_words: int = 50
-
-    def split(self, text: str) -> list[str]:
-        """The sentences and clauses that spans are made of. They join to the text again."""
-        return [
-            piece
-            for sentence in split_sentences(text)
-            for piece in (split_clauses(sentence) if len(sentence.split()) > self.max_words else (sentence,))
-        ]
-
-    def _run_ends(self, lengths: np.ndarray) -> np.ndarray:
-        """For each sentence, where the shortest run from it ends; beyond the last if there is none."""
-        before = offsets_of(lengths)
-        full = np.maximum(
-            np.searchsorted(before, before[:-1] + self.min_chars), np.arange(len(lengths)) + self.sentences
-        )
-        return np.minimum(full, np.searchsorted(before, before[:-1] + self.enough_chars))
-
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """The hash, first sentence and sentence count of each span, in the order of the text."""
-        sentences = [" ".join(sentence.split()) for sentence in self.split(text)]
-        count = len(sentences)
-        lengths = np.fromiter(map(len, sentences), np.int64, count)
-        runs = {(first, end) for first, end in enumerate(self._run_ends(lengths).tolist()) if end <= count}
-        mirrored = enumerate(self._run_ends(lengths[::-1]).tolist())
-        runs.update((count - end, count - first) for first, end in mirrored if end <= count)
-        digest = xxhash.xxh3_64_intdigest
-        return [(digest("\n".join(sentences[first:end]).encode()), first, end - first) for first, end in sorted(runs)]
-
-    def hash_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2**22):
-            per_text = [self.spans(text) for text in batch["text"].to_pylist()]
-            owners = np.repeat(np.arange(len(batch)), [len(spans) for spans in per_text])
-            listed = np.array([span for spans in per_text for span in spans], np.uint64)
-            hashes, firsts, counts = listed.reshape(-1, 3).T
-            # The sort is stable, so a span that follows its equal from the same text is a later occurrence.
-            order = np.argsort(hashes, kind="stable")
-            again = np.zeros(len(hashes), bool)
-            again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(owners[order]) == 0)
-            columns = [
-                batch["doc_id"].take(owners),
-                hashes.astype(np.int64),
-                firsts.astype(np.int32),
-                counts.astype(np.int32),
-                again,
-            ]
-            yield pa.record_batch(columns, names=["doc_id", "span", "first", "count", "again"])
-
-
-def _cut_out(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each span's hash, its ``first`` sentence, and whether its own text has had it before."""
+    for batch in slices(batches, 2**22):
+        per_text = [_span_hashes(text, width) for text in batch["text"].to_pylist()]
+        counts = np.array([len(hashes) for hashes in per_text])
+        owners = np.repeat(np.arange(len(batch)), counts)
+        high, low = np.frombuffer(b"".join(chain.from_iterable(per_text)), "<i8").reshape(-1, 2).T
+        # The sort is stable, so a span that follows its equal from the same text is a later occurrence.
+        order = np.lexsort((low, high))
+        again = np.zeros(len(owners), bool)
+        again[order[1:]] = ~np.diff(np.stack([high, low, owners])[:, order]).any(axis=0)
+        columns = [batch["doc_id"].take(owners), high, low, ranges(0 * counts, counts).astype(np.int32), again]
+        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "again"])
+
+
+def _cut_out(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 2**22):
         kept, sentence_counts, char_counts = [], [], []
         for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True):
-            covered = {at for span in repeats or () for at in range(span["first"], span["first"] + span["count"])}
-            rest = _without_sentences(rule.split(text), covered) if covered else text
+            covered = {first + step for first in repeats or () for step in range(width)}
+            rest = _without_sentences(split_sentences(text), covered) if covered else text
             kept.append(rest)
             sentence_counts.append(len(covered))
             char_counts.append(len(text) - len(rest))
@@ -128,23 +73,31 @@ def _without_sentences(sentences: list[str], covered: set[int]) -> str:
     return "".join(kept)
 
 
-def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+@releasing_checkpoints
+def _later_occurrences(docs: DataFrame, width: int) -> DataFrame:
+    """Per document that has any, the sentences at which its ``repeats`` begin."""
+    schema = "doc_id long, high long, low long, first int, again boolean"
+    spans = checkpoint(docs.mapInArrow(partial(_hash_batches, width), schema))
+    owners = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("owner"), F.count("*").alias("occurrences"))
+    return (
+        lookup_join(spans, owners.where("occurrences > 1"), _HASH, ["doc_id", "first"], how="inner")
+        .where("again OR doc_id != owner")
+        .groupBy("doc_id")
+        .agg(F.collect_list("first").alias("repeats"))
+    )
+
+
+def remove_repeated_spans(docs: DataFrame, sentences: int = 3) -> DataFrame:
     """Per document: the ``text`` without its repeats, ``n_removed_sentences`` and ``n_removed_chars``.
 
-    A span's first occurrence is the earliest in the document with the smallest id. Sentences under any other go, so a
-    later copy of a whole document becomes empty. A text too short for one span stays, and a null one becomes empty.
-    Spans are equal if their 64-bit hashes are. Null and repeated ids are treated as in ``distinct_documents``.
+    Every run of that many ``sentences`` is a span, however short or long they are. Spans are equal if their 128-bit
+    hashes are, with white space collapsed. A span's first occurrence is the earliest in the document with the smallest
+    id. Sentences under any other go, so a later copy of a whole document becomes empty.
+
+    A text with too few sentences for one span stays, a null one becomes empty, and no documents give no rows. A long
+    text is split in one task, in a few times its size. Null and repeated ids are treated as in ``distinct_documents``.
     """
     docs = texts(docs)
-    spans = checkpoint(
-        docs.mapInArrow(rule.hash_batches, "doc_id long, span long, first int, count int, again boolean")
-    )
-    owners = spans.groupBy("span").agg(F.min("doc_id").alias("owner"), F.count("*").alias("occurrences"))
-    repeats = (
-        lookup_join(spans, owners.where("occurrences > 1"), ["span"], ["doc_id", "first"], how="inner")
-        .where("again OR doc_id != owner")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
-    )
+    marked = docs.join(_later_occurrences(docs, sentences).hint("merge"), "doc_id", "left")
     schema = "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(partial(_cut_out, rule), schema)
+    return marked.mapInArrow(partial(_cut_out, sentences), schema)

@@ -3,40 +3,38 @@
 from __future__ import annotations
 
 import random
+import re
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from loanloom.llm.queries import repeated_passages
-from loanloom.llm.repeated_spans import SpanRule, remove_repeated_spans, split_sentences
+from loanloom.llm.repeated_spans import remove_repeated_spans, split_sentences
 from tests.llm.support import by_id, documents, prose
 
 
-def brute_force(texts, rule):
-    """The sentences removed from each text."""
+def brute_force(texts, width=3):
+    """The words left of each text and the number of sentences removed, for texts with plain punctuation."""
+    seen, outcome = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        sentences = [piece.split() for piece in re.split(r"(?<=[.!?])\s+|\n\s*", text) if piece]
+        covered = set()
+        for first in range(len(sentences) - width + 1):
+            run = repr(sentences[first : first + width])
+            covered.update(range(first, first + width) if run in seen else ())
+            seen.add(run)
+        left = [word for at, words in enumerate(sentences) if at not in covered for word in words]
+        outcome[doc_id] = left, len(covered)
+    return outcome
 
-    def long_enough(run):
-        chars = sum(map(len, run))
-        return chars >= rule.enough_chars or (len(run) >= rule.sentences and chars >= rule.min_chars)
 
-    seen, removed = set(), {}
-    for doc_id, text in sorted(texts.items()):
-        sentences, covered = [" ".join(sentence.split()) for sentence in rule.split(text)], set()
-        for first in range(len(sentences)):
-            for end in range(first + 1, len(sentences) + 1):
-                run = tuple(sentences[first:end])
-                if long_enough(run[:-1]) and long_enough(run[1:]):
-                    break
-                if long_enough(run):
-                    covered.update(range(first, end) if run in seen else ())
-                    seen.add(run)
-        removed[doc_id] = len(covered)
-    return removed
+def outcome_of(found):
+    return {doc_id: (row.text.split(), row.n_removed_sentences) for doc_id, row in found.items()}
 
 
 @given(st.text("ab .!\n\"。"))
 def test_sentences_join_to_the_text(text):
-    assert "".join(split_sentences(text)) == text == "".join(SpanRule(max_words=1).split(text))
+    assert "".join(split_sentences(text)) == text
 
 
 def test_where_sentences_end():
@@ -45,48 +43,34 @@ def test_where_sentences_end():
 
 def test_odd_corpus(spark, odd_corpus_dir, odd_texts):
     found = by_id(repeated_passages(spark, odd_corpus_dir))
-    assert {doc_id: row.n_removed_sentences for doc_id, row in found.items()} == brute_force(odd_texts, SpanRule())
+    assert outcome_of(found) == brute_force(odd_texts)
     assert all(row.text == odd_texts[doc_id] for doc_id, row in found.items() if not row.has_repeats)
     assert all(len(row.text) + row.n_removed_chars == len(odd_texts[doc_id]) for doc_id, row in found.items())
     assert found[60].text == ""
 
 
 def test_few_sentences_in_many_orders(spark):
-    draw, rule = random.Random(8), SpanRule(sentences=3, min_chars=8, enough_chars=20)
+    draw = random.Random(8)
     texts = [
         "".join(draw.choices(["A. ", "Be!\n", "Cee  dee. ", "Cee dee.\t", "E" * 20 + "? "], k=draw.randrange(9)))
         for _ in range(80)
     ]
-    found = by_id(remove_repeated_spans(documents(spark, texts).repartition(5), rule))
-    assert {
-        doc_id: row.n_removed_sentences for doc_id, row in found.items()
-    } == brute_force(dict(enumerate(texts)), rule)
+    found = by_id(remove_repeated_spans(documents(spark, texts).repartition(5), sentences=2))
+    assert outcome_of(found) == brute_force(dict(enumerate(texts)), 2)
 
 
 def test_a_shared_passage_stays_only_where_it_came_first(spark):
     draw = random.Random(9)
     passage = f"{prose(draw, 60).strip('. ')}.\n"
-    texts = [f"Own start {n}. {passage}Own end {n}. Thanks. Bye. Cheers." for n in range(40)]
+    texts = [f"Own start {n}. {passage}Own end {n}. Thanks. Bye." for n in range(40)]
     found = by_id(remove_repeated_spans(documents(spark, texts)))
     assert [row.text for _, row in sorted(found.items())] == [
         texts[0], *(text.replace(f" {passage}", "\n") for text in texts[1:])
     ]
 
 
-def test_only_run_on_sentences_are_cut_and_alike_however_they_are_spaced():
-    words = [f"word{n}" for n in range(90)]
-    short, rule = " ".join(words[:50]), SpanRule()
-    assert rule.split(short) == [short]
-    clauses = [clause.split() for clause in rule.split(" ".join(words))]
-    assert len(clauses) > 5 and clauses == [clause.split() for clause in rule.split(" \t".join(words))]
-
-
-def test_a_passage_inside_text_without_punctuation_goes_and_its_surroundings_stay(spark):
-    passage = [f"shared{n}" for n in range(60)]
-    around = [[f"own{doc}x{n}" for n in range(7 + 3 * doc)] for doc in range(20)]
-    texts = [" ".join([*own[:-5], *passage, *own[-5:]]) for own in around]
+def test_only_the_number_of_sentences_makes_a_span(spark):
+    long_sentence = " ".join(f"word{n}" for n in range(90))
+    texts = [f"Start {n}. Hi. No spam. Bye. Middle {n}. {long_sentence}. End {n}." for n in range(2)]
     found = by_id(remove_repeated_spans(documents(spark, texts)))
-    assert found[0].text == texts[0]
-    for doc, own in list(enumerate(around))[1:]:
-        left = found[doc].text.split()
-        assert [word for word in left if word not in passage] == own and len(left) - len(own) < len(passage) / 2
+    assert [found[0].text, found[1].text] == [texts[0], texts[1].replace("Hi. No spam. Bye. ", "")]
