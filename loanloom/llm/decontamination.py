@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.corpus import attach, broadcast_if_small, lower_ascii, texts
+from loanloom.llm.corpus import attach, broadcast_if_small, is_small, lower_ascii, texts
+from loanloom.operators.frames import aggregate
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A term is a run of ASCII letters, digits and characters outside ASCII.
@@ -18,6 +19,15 @@ _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Posted after each document's last term, so that its position is the document's length.
 _END = ""
 _RAREST_LISTS = 2
+_OCCURRENCE = ["doc_id", "phrase_id", "start", "length"]
+# Each term in turn takes the first free position within the drift. Their ranges are equally long, so if this finds no
+# position for one of them, no other choice would.
+_PLACED = """named_struct(
+    'positions', aggregate(sequence(0, length - 1), CAST(array() AS array<int>), (taken, slot) -> array_append(taken,
+        array_min(filter(hits, hit -> hit.offset = slot AND hit.drift <= drift
+                                      AND NOT array_contains(taken, hit.position)).position))),
+    'drift', drift)"""
+_ALL_PLACED = "forall(tried.positions, place -> place IS NOT NULL)"
 
 
 def _words(text: str) -> Column:
@@ -32,14 +42,16 @@ def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """The postings (``term``, ``doc_id``, ``position``) of whole texts, in the order in which to store them as Parquet.
 
     Terms are 64-bit hashes of words with A to Z lower-cased. An index of all terms serves any later benchmark. One
-    that is restricted to the ``term`` column of ``terms`` is smaller, and serves phrases made of those.
+    that is restricted to the ``term`` column of ``terms`` is smaller, and serves phrases made of those. If they are too
+    many to broadcast, all terms are kept rather than shuffled.
     """
     words = texts(docs).select("doc_id", F.posexplode(F.array_append(_words("text"), _END)).alias("position", "word"))
     postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
     if terms is not None:
         end = docs.sparkSession.range(1).select(_term(F.lit(_END)).alias("term"))
         wanted = checkpoint(terms.select("term").union(end).distinct())
-        postings = postings.join(broadcast_if_small(wanted), "term", "left_semi")
+        if is_small(wanted):
+            postings = postings.join(F.broadcast(wanted), "term", "left_semi")
     return postings.sortWithinPartitions("term")
 
 
@@ -59,39 +71,38 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     """Every occurrence of a phrase in a stored index: ``doc_id``, ``phrase_id``, ``positions`` and ``drift``.
 
     With ``slop`` above 0 this is a proximity search: each term may lie that many positions from where the phrase's
-    rarest term puts it. ``drift`` is the largest such distance, and 0 for an exact phrase.
+    rarest term puts it, and no word serves twice. ``drift`` is the least slop that would do, and 0 for an exact phrase.
     """
-    slots = _slots_by_rarity(index, phrases).withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-    shifted = broadcast_if_small(checkpoint(slots.where("rarity > 1 OR shift = 0")))
-
-    rare_postings = index.join(shifted.where(F.col("rarity") <= _RAREST_LISTS), "term")
+    phrases = checkpoint(phrases.select("phrase_id", "terms").distinct())
+    rare = _slots_by_rarity(index, phrases).where(F.col("rarity") <= _RAREST_LISTS)
+    shifted = rare.selectExpr("*", f"explode(IF(rarity = 1, array(0), sequence(-{slop}, {slop}))) AS shift")
+    use = "struct(phrase_id, length, rarity, offset + shift AS lag)"
+    uses = aggregate(shifted, ["term"], {"uses": f"collect_list({use})"})
+    rare_postings = attach(index, checkpoint(uses), "term", ["doc_id"]).selectExpr("doc_id", "position", "inline(uses)")
+    lists = {"lists": "bit_count(bit_or(shiftleft(1, rarity)))", "anchor": "max(IF(rarity = 1, lag, 0))"}
     starts = checkpoint(
-        rare_postings.groupBy("doc_id", "phrase_id", "length", F.expr("position - offset - shift").alias("start"))
-        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, rarity)"))).alias("lists"))
+        aggregate(rare_postings.selectExpr("*", "position - lag AS start"), _OCCURRENCE, lists)
         .where(F.col("lists") == F.least("length", F.lit(_RAREST_LISTS)))
-        .select("doc_id", "phrase_id", "start")
+        .drop("lists")
     )
 
     candidates = broadcast_if_small(checkpoint(starts.select("doc_id").distinct()))
-    probes = starts.join(shifted, "phrase_id").withColumn("position", F.expr("start + offset + shift"))
-    found = probes.join(index.join(candidates, "doc_id", "left_semi"), ["doc_id", "position", "term"])
-    occurrence = ["doc_id", "phrase_id", "start", "length"]
-    nearest = found.groupBy(*occurrence, "offset").agg(F.expr("min(struct(abs(shift) AS drift, position)) AS at"))
-    return (
-        nearest.groupBy(*occurrence)
-        .agg(F.sort_array(F.collect_list("at.position")).alias("positions"), F.max("at.drift").alias("drift"))
-        .where("size(positions) = length")
-        .select("doc_id", "phrase_id", "positions", "drift")
+    probes = (
+        attach(starts, phrases, "phrase_id", ["doc_id"])
+        .selectExpr(*_OCCURRENCE, "anchor", "posexplode(terms) AS (offset, term)")
+        .selectExpr("*", f"explode(IF(offset = anchor, array(0), sequence(-{slop}, {slop}))) AS shift")
+        .selectExpr("*", "start + offset + shift AS position")
     )
+    found = probes.join(index.join(candidates, "doc_id", "left_semi"), ["doc_id", "position", "term"])
+    hits = aggregate(found, _OCCURRENCE, {"hits": "collect_list(struct(offset, position, abs(shift) AS drift))"})
+    tightest = f"get(filter(transform(sequence(0, {slop}), drift -> {_PLACED}), tried -> {_ALL_PLACED}), 0)"
+    matches = hits.where("size(hits) >= length").selectExpr("doc_id", "phrase_id", f"inline(array({tightest}))")
+    return matches.where("drift IS NOT NULL")
 
 
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per phrase and offset, with ``rarity`` 1 for the term that the corpus holds least often."""
-    slots = (
-        phrases.select("phrase_id", "terms")
-        .distinct()
-        .select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    )
+    slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     frequencies = checkpoint(index.groupBy("term").agg(F.count("*").alias("frequency")))
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
     counted = attach(slots, frequencies, "term", ["phrase_id"])
@@ -102,6 +113,9 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """Per document: ``n_words``, the ``n_hit`` of them inside a benchmark phrase, ``item_ids`` and ``contaminated``.
 
+    Those count exact phrases. ``n_near_hit`` and ``near_item_ids`` also count the proximity matches within ``slop``.
+
+    No documents give no rows, and a long text is split in one task, in memory proportional to its length.
     ``benchmark`` has ``item_id`` and ``text``. A null or empty text has no words on either side, and an empty
     benchmark hits nothing. Repeated items count once; an item without an id hits words but is not listed. Null and
     repeated document ids are treated as in ``distinct_documents``.
@@ -111,18 +125,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     index = checkpoint(build_index(docs, terms))
     matches = find_phrases(index, phrases, slop)
 
-    positions = matches.select("doc_id", F.explode("positions").alias("position"))
-    hits = positions.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
-    items = (
-        matches.join(broadcast_if_small(phrases).select("phrase_id", "item_id"), "phrase_id")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    owners = checkpoint(aggregate(phrases, ["phrase_id"], {"owners": "collect_set(item_id)"}))
+    words = matches.selectExpr("doc_id", "drift", "explode(positions) AS position")
+    items = attach(matches, owners, "phrase_id", ["doc_id"]).selectExpr("doc_id", "drift", "explode(owners) AS item_id")
+    hits = aggregate(
+        aggregate(words, ["doc_id", "position"], {"drift": "min(drift)"}),
+        ["doc_id"],
+        {"n_hit": "count_if(drift = 0)", "n_near_hit": "count(*)"},
     )
+    exact_item = "IF(drift = 0, item_id, NULL)"
+    sets = {"item_ids": f"collect_set({exact_item})", "near_item_ids": "collect_set(item_id)"}
+    listed = aggregate(items, ["doc_id"], sets)
     lengths = index.where(F.col("term") == _term(F.lit(_END)))
-    return lengths.join(hits.join(items, "doc_id"), "doc_id", "left").select(
+    return lengths.join(hits, "doc_id", "left").join(listed, "doc_id", "left").selectExpr(
         "doc_id",
-        F.col("position").cast("long").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+        "bigint(position) AS n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(sort_array(item_ids), array()) AS item_ids",
+        "(n_hit > 0) IS TRUE AS contaminated",
+        "coalesce(n_near_hit, 0) AS n_near_hit",
+        "coalesce(sort_array(near_item_ids), array()) AS near_item_ids",
     )

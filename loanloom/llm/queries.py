@@ -36,8 +36,8 @@ URL_RULES = (
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats ten words of a benchmark item, with a digest of the items' ids."""
-    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """How much of each document repeats ten words of a benchmark item, exactly or with words one place off."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slop=1)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -46,6 +46,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
+        "n_near_hit",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
 
 
@@ -95,8 +97,14 @@ def _span_report(base_kinds: Sequence[str]) -> list[Column]:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of each document's personal identifiers, and all the spans that sanitising it replaces."""
-    return sanitise(read_table(spark, data_dir, "documents")).select("doc_id", *_span_report(PERSONAL_KINDS))
+    """Each document sanitised, with counts and a digest of its personal identifiers and all the spans replaced."""
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *_span_report(PERSONAL_KINDS),
+        (F.size("spans") > 0).alias("has_personal_data"),
+        F.size(_spans_of("revealing")).cast("long").alias("n_revealing"),
+        F.col("text").alias("sanitised_text"),
+    )
 
 
 def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.batches import slices
-from loanloom.llm.corpus import broadcast_if_small, texts
+from loanloom.llm.corpus import attach, broadcast_if_small, texts
 from loanloom.llm.identifiers import Span, entity_of, find_identifiers
 from loanloom.llm.shingles import shingle_sets
+from loanloom.operators.frames import aggregate
 from loanloom.operators.joins import lookup_join
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 _TERM = re.compile(r"\w+")
 _TERMS = pa.list_(pa.string())
-_MENTIONS = pa.schema(
-    {"witness": pa.int64(), "mentions": pa.list_(pa.struct({"entity": pa.string(), "terms": _TERMS}))}
-)
 _CONTENTS = pa.schema({"doc_id": pa.int64(), "witness": pa.int64(), "terms": _TERMS})
+_MENTIONS = _CONTENTS.append(pa.field("entities", _TERMS))
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.list_(_SPAN)})
 
@@ -45,14 +44,13 @@ def _witnesses(strings: pa.Array) -> np.ndarray:
 class Policy:
     """What to protect, and how strictly. Terms are lower-cased runs of letters and digits.
 
-    ``protected`` terms are entities beside the direct identifiers. A term co-occurs with an entity within
-    ``context_chars`` of it, and is judged once it has in ``min_support`` different texts. ``broader`` maps a term to
-    its generalisation, which may have one in turn.
+    ``protected`` terms are entities beside the direct identifiers. A term co-occurs with an entity if both are anywhere
+    in one text. It is judged only if that happens so often that chance would give an entity at most ``chance_terms``
+    such terms. ``broader`` maps a term to its generalisation, which may have one in turn.
     """
 
     max_disclosure: float = 0.95
-    min_support: int = 3
-    context_chars: int = 80
+    chance_terms: float = 0.05
     protected: Collection[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -62,8 +60,9 @@ class Policy:
             chain.append(self.broader[chain[-1]])
         return chain[1:]
 
-    def _with_generalisations(self, terms: set[str]) -> list[str]:
+    def _terms(self, text: str) -> list[str]:
         """A broader term is present wherever a narrower one is, so that its own disclosure is measured too."""
+        terms = set(map(str.lower, _TERM.findall(" ".join(set(text.split())))))
         narrow = terms.intersection(self.broader) if self.broader else ()
         return list(terms.union(*map(self._generalisations, narrow)) if narrow else terms)
 
@@ -73,33 +72,35 @@ class Policy:
             spans += (Span("protected", *m.span()) for m in _TERM.finditer(text) if m[0].lower() in self.protected)
         return sorted(spans, key=lambda span: span.start)
 
-    def _mentions(self, text: str) -> list[dict]:
-        """Each entity with the whole terms around it. The parts of identifiers are no terms."""
-        spans = self._entities(text)
-        if not spans:
-            return []
-        masked = list(text)
-        for span in spans:
-            masked[span.start : span.end] = " " * (span.end - span.start)
-        found = list(_TERM.finditer("".join(masked)))
-        starts = np.array([match.start() for match in found])
-        nearby: dict[str, set[str]] = {}
-        for span in spans:
-            first, end = np.searchsorted(starts, [span.start - self.context_chars, span.end + self.context_chars])
-            nearby.setdefault(entity_of(text, span), set()).update(match[0].lower() for match in found[first:end])
-        return [{"entity": entity, "terms": self._with_generalisations(terms)} for entity, terms in nearby.items()]
-
     def mention_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's entities, and its terms if it has any of those."""
         for batch in slices(batches, 2**21):
-            mentions = [self._mentions(text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([_witnesses(batch["text"]), mentions], _MENTIONS)
+            strings = batch["text"].to_pylist()
+            entities = [list({entity_of(text, span) for span in self._entities(text)}) for text in strings]
+            terms = [self._terms(text) if named else [] for text, named in zip(strings, entities, strict=True)]
+            yield pa.record_batch([batch["doc_id"], _witnesses(batch["text"]), terms, entities], _MENTIONS)
 
     def content_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2**21):
-            spellings = (set(_TERM.findall(text)) for text in batch["text"].to_pylist())
-            terms = [self._with_generalisations(set(map(str.lower, found))) for found in spellings]
+            terms = [self._terms(text) for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], _witnesses(batch["text"]), terms], _CONTENTS)
 
+    def disclosing(self, counted: DataFrame, witnesses: int) -> DataFrame:
+        """The pairs that break the policy, with their ``disclosure``. Fewer texts ``with_term`` can only let more pass.
+
+        The first text that a pair is ``together`` in only suggests it, as one of the terms ``tried``. The term's other
+        texts are the test: a Chernoff bound limits the chance that so many of them have the entity too.
+        """
+        hits, trials = F.col("together") - 1, F.col("with_term") - 1
+        share = (F.col("with_entity") - 1) / max(witnesses - 1, 1)
+        surprise = sum(
+            F.coalesce(count * F.log(F.try_divide(count, trials * chance)), F.lit(0.0))
+            for count, chance in ((hits, share), (trials - hits, 1 - share))
+        )
+        is_real = (hits > trials * share) & (surprise >= F.log(F.col("tried") / self.chance_terms))
+        disclosure = F.expr(f"1 - try_divide(ln(together / with_term), ln(with_entity / {witnesses}))")
+        return counted.withColumn("disclosure", disclosure).where(is_real & (F.col("disclosure") > self.max_disclosure))
+
     def _sanitised(self, text: str, revealing: set[str]) -> tuple[str, list[Span]]:
         spans = self._entities(text)
         if revealing:
@@ -136,58 +137,72 @@ class Policy:
             yield pa.record_batch([batch["doc_id"], cleaned, spans], _SANITISED)
 
 
-def _revealing_pairs(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The pairs of entity and term that disclose too much, and where the terms that were candidates occur.
+def _circles(mentions: DataFrame) -> DataFrame:
+    """Each entity that recurs, as one in a single text can confirm no term. Those of one ``circle`` share all texts.
+
+    A list of a thousand addresses that is printed twice is thus paired with its terms once, not a thousand times.
+    """
+    totals = {"with_entity": "count(*)", "circle": "bit_xor(xxhash64(witness))"}
+    return aggregate(mentions.select("entity", "witness").distinct(), ["entity"], totals).where("with_entity > 1")
+
+
+def _with_terms_of(postings: DataFrame, pairs: DataFrame) -> DataFrame:
+    terms = checkpoint(pairs.selectExpr("term", "true AS is_listed").distinct())
+    if terms.isEmpty():
+        return postings.limit(0)
+    return attach(postings, terms, "term", ["doc_id"]).where("is_listed").drop("is_listed")
+
+
+def _revealing_pairs(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs of circle and term that disclose too much, the circles, and where the candidate terms occur.
 
-    A term is in at least as many texts as have it near some entity. That bounds its disclosure from above before the
+    A term is in at least as many texts as have it with some entity. That bounds its disclosure from above before the
     corpus is searched for it, and rules out the common words, whose postings would outnumber all others.
     """
-    seen = checkpoint(docs.select("text").mapInArrow(policy.mention_batches, from_arrow_schema(_MENTIONS)))
+    seen = checkpoint(docs.mapInArrow(policy.mention_batches, from_arrow_schema(_MENTIONS)))
     witnesses = max(seen.select("witness").distinct().count(), 1)
+    mentions = seen.select("doc_id", "witness", F.explode("entities").alias("entity"))
+    circles = checkpoint(_circles(mentions))
+    present = lookup_join(mentions, circles, ["entity"], ["doc_id"], "inner").select("doc_id", "circle", "with_entity")
+    present = checkpoint(present.distinct())
+
+    def judged(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+        spread = aggregate(postings, ["term"], {"with_term": "count(DISTINCT witness)"})
+        counted = lookup_join(pairs.drop("with_term"), spread, ["term"], ["circle"])
+        return checkpoint(policy.disclosing(counted, witnesses))
+
+    beside = seen.join(present, "doc_id").selectExpr("circle", "with_entity", "witness", "explode(terms) AS term")
+    pairs = checkpoint(aggregate(beside, ["circle", "with_entity", "term"], {"together": "count(DISTINCT witness)"}))
+    tried = aggregate(pairs, ["circle"], {"tried": "count(*)"})
+    repeated = checkpoint(lookup_join(pairs.where("together > 1"), tried, ["circle"], ["term"]))
+    candidates = judged(repeated, seen.join(present, "doc_id", "left_semi").withColumn("term", F.explode("terms")))
 
-    def disclosing(counted: DataFrame) -> DataFrame:
-        information = -F.log(F.col("with_entity") / witnesses)
-        disclosure = F.try_divide(F.log(F.col("together") / F.col("with_term")) + information, information)
-        return counted.withColumn("disclosure", disclosure).where(F.col("disclosure") > policy.max_disclosure)
-
-    support = F.count_distinct("witness")
-    mentions = seen.select("witness", F.inline("mentions"))
-    nearby = mentions.select("witness", "entity", F.explode("terms").alias("term"))
-    pairs = nearby.groupBy("entity", "term").agg(support.alias("together"))
-    pairs = checkpoint(pairs.where(F.col("together") >= policy.min_support))
-    pairs = lookup_join(pairs, mentions.groupBy("entity").agg(support.alias("with_entity")), ["entity"], ["term"])
-    pairs = lookup_join(checkpoint(pairs), nearby.groupBy("term").agg(support.alias("with_term")), ["term"], ["entity"])
-    pairs = checkpoint(disclosing(pairs))
-
-    candidates = broadcast_if_small(checkpoint(pairs.select("term").distinct()))
     contents = docs.mapInArrow(policy.content_batches, from_arrow_schema(_CONTENTS))
-    postings = checkpoint(
-        contents.select("doc_id", "witness", F.explode("terms").alias("term")).join(candidates, "term")
-    )
-    counted = lookup_join(pairs, postings.groupBy("term").agg(support.alias("anywhere")), ["term"], ["entity"])
-    revealing = disclosing(counted.withColumn("with_term", F.greatest("with_term", "anywhere")))
-    return revealing.select("entity", "term", "disclosure"), postings
+    every_term = contents.selectExpr("doc_id", "witness", "explode(terms) AS term")
+    postings = checkpoint(_with_terms_of(every_term, candidates))
+    return judged(candidates, postings), circles, postings
 
 
 @releasing_checkpoints
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` is above the policy's limit, for reviewing that policy."""
-    return _revealing_pairs(texts(docs), policy)[0]
+    pairs, circles, _ = _revealing_pairs(texts(docs), policy)
+    return pairs.join(circles, "circle").select("entity", "term", "disclosure")
 
 
 @releasing_checkpoints
 def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """The ``revealing`` terms of each document that has any."""
-    pairs, postings = _revealing_pairs(docs, policy)
-    terms = broadcast_if_small(checkpoint(pairs.select("term").distinct()))
-    return postings.join(terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("revealing"))
+    pairs, _, postings = _revealing_pairs(docs, policy)
+    return _with_terms_of(postings, pairs).groupBy("doc_id").agg(F.collect_list("term").alias("revealing"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per document: the sanitised ``text``, and the ``spans`` (kind, start, end) of the original that were replaced.
 
     Identifiers are always replaced, by their kind in brackets. Spans of different kinds may overlap. An entity that
-    is in every text holds no information, so no term reveals it. A null text is an empty one without spans. Null and
+    is in every text holds no information, so no term reveals it. A null text is an empty one without spans, and no
+    documents give no rows. A long text is scanned in one task, in time and memory linear in its length. Null and
     repeated ids are treated as in ``distinct_documents``.
     """
     docs = texts(docs)

@@ -11,14 +11,12 @@ STATEMENTS = {
     queries.benchmark_contamination: check_sql.BENCHMARK_CONTAMINATION,
     queries.near_duplicates: check_sql.NEAR_DUPLICATE_CLASSES,
     queries.benchmark_search: check_sql.BEST_DOCUMENTS_PER_ITEM,
+    queries.leaked_secrets: check_sql.GENERIC_SECRETS,
 }
+# Columns that SQL does not restate, and that are compared with brute force instead.
+BEYOND_SQL = ("n_near_hit", "n_near_items", "spans", "has_secret")
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_on_the_sample_corpus(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
-
-
-def test_generic_secrets_on_the_sample_corpus(spark, sample_dir):
-    generic = queries.leaked_secrets(spark, sample_dir).drop("spans", "has_secret")
-    assert_matches_sql(generic, check_sql.GENERIC_SECRETS, sample_dir)
+    assert_matches_sql(job(spark, sample_dir).drop(*BEYOND_SQL), STATEMENTS[job], sample_dir)

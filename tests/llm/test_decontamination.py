@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
+
+import pytest
 
 from loanloom.llm.decontamination import benchmark_phrases, build_index, contamination, find_phrases
 from loanloom.llm.queries import benchmark_contamination
@@ -43,7 +46,8 @@ def test_odd_corpus(spark, odd_corpus_dir, odd_texts):
     for doc_id, text in odd_texts.items():
         words, hit, ids = brute_force(text, items, 10)
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
-        assert found[doc_id] == (doc_id, words, hit, len(ids), digest, hit > 0)
+        assert found[doc_id][:6] == (doc_id, words, hit, len(ids), digest, hit > 0)
+        assert found[doc_id].n_near_hit >= hit and found[doc_id].n_near_items >= len(ids)
 
 
 def test_a_tiny_vocabulary_without_any_broadcast(spark, monkeypatch):
@@ -66,5 +70,38 @@ def test_a_stored_index_serves_exact_and_proximity_searches(spark, tmp_path):
         assert sorted(rows_of(find_phrases(index, phrases, slop).drop("phrase_id"))) == expected
 
 
+def proximity_matches(texts, phrase, slop):
+    """The document and least drift at each place of the phrase's rarest term, by trying all shifts of the others."""
+    frequency = Counter(term for text in texts for term in terms_of(text))
+    anchor = min(range(len(phrase)), key=lambda offset: frequency[phrase[offset]])
+    for doc_id, text in enumerate(texts):
+        at = dict(enumerate(terms_of(text)))
+        for start in range(-anchor, len(at)):
+            drifts = []
+            for shifts in product(range(-slop, slop + 1), repeat=len(phrase)):
+                places = [start + offset + shift for offset, shift in enumerate(shifts)]
+                if not shifts[anchor] and tuple(map(at.get, places)) == phrase and len(set(places)) == len(places):
+                    drifts.append(max(map(abs, shifts)))
+            if drifts:
+                yield doc_id, min(drifts)
+
+
+@pytest.mark.parametrize("slop", [1, 2])
+def test_proximity_uses_no_word_twice(spark, slop):
+    draw = random.Random(3)
+    texts = ["x no y way"] + [" ".join(draw.choices(["no", "no", "way", "x"], k=draw.randrange(12))) for _ in range(60)]
+    phrases = benchmark_phrases(items_for(spark, ["no no no way"]))
+    found = find_phrases(build_index(documents(spark, texts)), phrases, slop).collect()
+    expected = sorted(proximity_matches(texts, ("no", "no", "no", "way"), slop))
+    assert sorted((row.doc_id, row.drift) for row in found) == expected and expected[0][0] > 0
+    assert all(len(set(row.positions)) == 4 for row in found) and slop in {row.drift for row in found}
+
+
+def test_an_inserted_word_hides_a_passage_only_from_the_exact_columns(spark):
+    found = contamination(documents(spark, ["a b new c d"]), items_for(spark, ["a b c d"]), slop=1)
+    assert rows_of(found) == [(0, 5, 0, [], False, 4, [0])]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
-    assert rows_of(contamination(documents(spark, ["some text"]), items_for(spark, []))) == [(0, 2, 0, [], False)]
+    found = contamination(documents(spark, ["some text"]), items_for(spark, []))
+    assert rows_of(found) == [(0, 2, 0, [], False, 0, [])]

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -64,7 +65,8 @@ def test_odd_corpus(spark, odd_corpus_dir, odd_texts):
         spans = brute_force(text) if "@" in text else []
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PERSONAL_KINDS]
-        assert found[doc_id] == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert found[doc_id][:7] == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert found[doc_id].has_personal_data == bool(spans) == (found[doc_id].sanitised_text != text)
 
 
 def test_overlapping_identifiers_and_secrets_are_all_replaced(spark):
@@ -83,13 +85,44 @@ def corpus():
 
 
 def test_disclosure_is_the_share_of_the_information_and_copies_count_once(spark, corpus):
-    pairs = term_disclosures(documents(spark, corpus), Policy(max_disclosure=0.5)).collect()
+    pairs = term_disclosures(documents(spark, corpus), Policy(max_disclosure=0.5, chance_terms=1000)).collect()
     found = {(row.entity, row.term): row.disclosure for row in pairs}
     assert found["email:q@example.com", "quillon"] == pytest.approx(math.log(0.9 / 0.09) / -math.log(0.09))
     assert found["email:q@example.com", "oslo"] == pytest.approx(math.log(4 / 12 / 0.09) / -math.log(0.09))
     assert {entity for entity, _ in found} == {"email:q@example.com"}
 
 
+def plain_disclosures(texts, max_disclosure, chance_terms):
+    """Every address against every term, for texts that are no copies of each other."""
+    holders = defaultdict(set)
+    for number, text in enumerate(texts):
+        for name in [*re.findall(r"\w+", text.lower()), *re.findall(r"\w+@example\.com", text)]:
+            holders[name].add(number)
+    found = {}
+    for entity in (name for name in holders if "@" in name):
+        share, by_chance = len(holders[entity]) / len(texts), (len(holders[entity]) - 1) / (len(texts) - 1)
+        tried = [term for term in holders if "@" not in term and holders[term] & holders[entity]]
+        for term in tried:
+            together, total = len(holders[term] & holders[entity]), len(holders[term])
+            rate = (together - 1) / max(total - 1, 1)
+            disclosure = math.log(together / total / share) / -math.log(share)
+            if rate > by_chance and disclosure > max_disclosure:
+                likelihoods = [p ** (together - 1) * (1 - p) ** (total - together) for p in (by_chance, rate)]
+                if len(tried) * likelihoods[0] / likelihoods[1] <= chance_terms:
+                    found[f"email:{entity}", term] = pytest.approx(disclosure)
+    return found
+
+
+def test_disclosures_count_whole_texts_however_far_apart_the_two_stand(spark):
+    draw = random.Random(12)
+    people = [(f"name{n}", f"user{n}@example.com") for n in range(8) for _ in range(1 + 3 * n)] + [("", "")] * 200
+    texts = [f"{name} {prose(draw, 60)} {address if draw.random() < 0.9 else ''}" for name, address in people]
+    pairs = term_disclosures(documents(spark, texts), Policy(max_disclosure=0.6)).collect()
+    found = {(row.entity, row.term): row.disclosure for row in pairs}
+    assert found == plain_disclosures(texts, 0.6, 0.05)
+    assert ("email:user7@example.com", "name7") in found and ("email:user0@example.com", "name0") not in found
+
+
 def test_a_revealing_term_goes_wherever_it_is(spark, corpus, monkeypatch):
     monkeypatch.setattr("loanloom.llm.corpus.BROADCAST_BYTES", -1)
     found = by_id(sanitise(documents(spark, corpus)))
