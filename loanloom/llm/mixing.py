@@ -57,6 +57,7 @@ def plan_mix(
     ``weight`` is an expression over ``source`` and ``source_size``; a null or negative one takes nothing. Inclusion
     probabilities are proportional to ``preference`` of the size. The default favours long documents mildly, so that
     those which could make a source miss its target are settled first. A source misses by at most half a document.
+    No documents give no rows, and a long text costs only the counting of its words.
 
     Random numbers are hashes of the id and ``seed``, and ties go to the smaller id, so reruns agree. The null source
     is a source like any other. A null or empty text has size 0 and no copies. Null and repeated ids are treated as in

@@ -128,6 +128,7 @@ def near_duplicate_classes(
 
     A null, empty or blank text has no shingles and is a class of its own. ``block_places`` bounds the documents in a
     block and has no effect on the result. Null and repeated ids are treated as in ``distinct_documents``.
+    No documents give no rows. A long text goes whole to each of its tiles, and takes places by its distinct shingles.
     """
     docs = texts(docs)
     schema = "doc_id long, n_shingles long, digest binary, signature array<long>"

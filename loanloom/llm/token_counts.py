@@ -74,7 +74,8 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document: ``n_bytes`` of UTF-8 and ``n_tokens``, as the tokenizers library counts them for the whole text.
 
-    No begin or end token is added. A null or empty text has 0 of both. Null and repeated ids are treated as in
+    No begin or end token is added. A null or empty text has 0 of both, and no documents give no rows. A long text is
+    counted in one task, in memory proportional to its length. Null and repeated ids are treated as in
     ``distinct_documents``.
     """
     merges, specials = read_byte_bpe(tokenizer_definition(tokenizer_file))

@@ -89,6 +89,7 @@ def classify_toxicity(
 
     A null text is scored as an empty one. A null language is a language of its own, and one without labels has the
     threshold 0.5. Without labels of both kinds, every score is the share of toxic labels, about 0 if there are none.
+    No documents give no rows. A long text is scored in one piece, which takes a few hundred bytes for each word.
     Null and repeated ids are treated as in ``distinct_documents``.
     """
     docs, labels = texts(docs, "lang"), _known_labels(labels)

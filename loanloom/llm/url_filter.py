@@ -156,6 +156,7 @@ def judge_urls(
     The longest fitting rule decides; ties go to the longer host, then to blocking. Without one, a page is blocked if
     its host's lower bound is above ``max_bad_rate``, and allowed otherwise, also if the host has no reputation. A null
     URL, or one without ``://``, has an empty host and path. Repeated rows and null ids are judged like any other row.
+    No pages give no rows.
     """
     located = pages.select("page_id", lower_ascii(_url_part(1)).alias("host"), _url_part(2).alias("path"))
     rated = attach(located, reputation.select("host", "bad_rate", "lower_bound"), "host", ["page_id"])

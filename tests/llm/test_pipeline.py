@@ -70,6 +70,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert mixed.dtypes == docs.dtypes and Counter(values_of(mixed, "source")) == {"large": 27, "small": 53}
 
 
+@pytest.mark.parametrize(
+    ("stage", "gone"),
+    [(corpus_pipeline.drop_near_duplicates, {60, 62, 71}), (corpus_pipeline.drop_contaminated, {6, 7, 66, 69})],
+)
+def test_a_later_filter_keeps_null_and_empty_texts_and_each_id_once(spark, odd_corpus_dir, odd_texts, stage, gone):
+    docs = read_table(spark, odd_corpus_dir, "documents")
+    kept = stage(spark, docs, odd_corpus_dir)
+    assert kept.dtypes == docs.dtypes and sorted(values_of(kept, "doc_id")) == sorted(odd_texts.keys() - gone)
+
+
 def test_a_run_over_the_odd_corpus_leaves_readable_token_files(spark, odd_corpus_dir, tmp_path):
     placed = corpus_pipeline.run(spark, odd_corpus_dir, str(tmp_path))
     copies = Counter(values_of(placed, "doc_id"))
