@@ -75,7 +75,7 @@ def test_gold_is_joined_once_per_job(spark, odd_dir, layers, monkeypatch, job):
 
 
 def test_storing_a_table_does_not_read_it_back(spark, layers, tmp_path, monkeypatch):
-    monkeypatch.delattr(SnapshotTable, "_scan")
+    monkeypatch.delattr(SnapshotTable, "_rows_of")
     rows = layers.bronze(LOANS)
     assert sum(
         SnapshotTable(spark, str(tmp_path), LOANS.bronze, "csv").replace(rows, DEFAULT_SNAPSHOTS).values()
