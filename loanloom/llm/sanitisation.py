@@ -156,8 +156,8 @@ def _with_terms_of(postings: DataFrame, pairs: DataFrame) -> DataFrame:
 def _revealing_pairs(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The pairs of circle and term that disclose too much, the circles, and where the candidate terms occur.
 
-    A term is in at least as many texts as have it with some entity. That bounds its disclosure from above before the
-    corpus is searched for it, and rules out the common words, whose postings would outnumber all others.
+    A term is in at least as many texts as have it with a recurring entity, or with any. Each bounds its disclosure from
+    above before the corpus is searched for it, and rules out common words, whose postings would outnumber all others.
     """
     seen = checkpoint(docs.mapInArrow(policy.mention_batches, from_arrow_schema(_MENTIONS)))
     witnesses = max(seen.select("witness").distinct().count(), 1)
@@ -175,7 +175,9 @@ def _revealing_pairs(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFr
     pairs = checkpoint(aggregate(beside, ["circle", "with_entity", "term"], {"together": "count(DISTINCT witness)"}))
     tried = aggregate(pairs, ["circle"], {"tried": "count(*)"})
     repeated = checkpoint(lookup_join(pairs.where("together > 1"), tried, ["circle"], ["term"]))
-    candidates = judged(repeated, seen.join(present, "doc_id", "left_semi").withColumn("term", F.explode("terms")))
+    known_terms = seen.selectExpr("doc_id", "witness", "explode(terms) AS term")
+    candidates = judged(repeated, known_terms.join(present, "doc_id", "left_semi"))
+    candidates = judged(candidates, _with_terms_of(known_terms, candidates))
 
     contents = docs.mapInArrow(policy.content_batches, from_arrow_schema(_CONTENTS))
     every_term = contents.selectExpr("doc_id", "witness", "explode(terms) AS term")
