@@ -7,6 +7,7 @@
    that this leaves, and confirms on full sets. It returns one link per merge, never all pairs.
 4. A first sweep of tiles puts likely relatives together, which joins even a huge family in linear work. A second sweep
    has a tile for every two blocks that still share enough prefix tokens across classes, so the tiling loses no link.
+   In crowded lists, blocks are paired only where the exact bound of ``overlap_bounds`` leaves room for a link.
 """
 
 from __future__ import annotations
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import slices
 from loanloom.llm.corpus import attach, texts
+from loanloom.llm.overlap_bounds import partner_limits
 from loanloom.llm.shingles import shingle_sets, signatures
 from loanloom.operators.components import connected_components
 from loanloom.operators.joins import lookup_join
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
-# A document takes one place in a block per this many shingles, and at least one.
-_SHINGLES_PER_PLACE = 2000
+# A document takes one place in a block per this many bytes of text, and at least one.
+_BYTES_PER_PLACE = 12_000
+# The blocks of one token are split into pieces of this many before they are paired.
+_BLOCKS_PER_PIECE = 1024
 # Prefixes are long enough for similar documents to share this many tokens in them, which a stray phrase does not give.
 _PREFIX_OVERLAP = 6
 
@@ -59,6 +63,10 @@ class Similarity:
                 return max(collisions, 1)
         return n
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     @property
     def prefix_overlap(self) -> int:
         return min(_PREFIX_OVERLAP, self.min_collisions)
@@ -77,7 +85,7 @@ class Similarity:
         # The order of arrival must not matter, or a task that is run again could return other links.
         tile = tile.sort_by("doc_id")
         labels, blocks = tile["component"].to_numpy().copy(), tile["block"].to_numpy()
-        needed, ratio = self.min_collisions, Fraction(self.threshold).limit_denominator(10_000)
+        needed, ratio = self.min_collisions, self.ratio
         one_block = (blocks == blocks[0]).all()
 
         shared = tile["tokens"].combine_chunks()
@@ -128,7 +136,7 @@ def near_duplicate_classes(
 
     A null, empty or blank text has no shingles and is a class of its own. ``block_places`` bounds the documents in a
     block and has no effect on the result. Null and repeated ids are treated as in ``distinct_documents``.
-    No documents give no rows. A long text goes whole to each of its tiles, and takes places by its distinct shingles.
+    No documents give no rows. A long text goes whole to each of its tiles, and takes places by its bytes.
     """
     docs = texts(docs)
     schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
@@ -138,10 +146,13 @@ def near_duplicate_classes(
     originals = checkpoint(
         sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
     )
-    suspects = checkpoint(_suspects(originals, similarity).hint("merge").join(docs, "doc_id"))
+    places = F.ceil(F.octet_length("text") / _BYTES_PER_PLACE)
+    suspects = checkpoint(
+        _suspects(originals, similarity).hint("merge").join(docs, "doc_id").withColumn("places", places)
+    )
 
     members = suspects.drop("text", "tokens").withColumn("component", F.col("doc_id"))
-    for tiling in (_likely_tiles, partial(_remaining_tiles, overlap=similarity.prefix_overlap)):
+    for tiling in (_likely_tiles, partial(_remaining_tiles, docs=suspects, similarity=similarity)):
         tiles = tiling(members, block_places).join(suspects.select("doc_id", "text", "tokens"), "doc_id")
         links = tiles.groupBy("tile").applyInArrow(lambda tile: similarity.link_tile(tile), "node long, neighbour long")
         merges = connected_components(checkpoint(links)).selectExpr("node AS component", "component AS merged")
@@ -166,19 +177,17 @@ def _suspects(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     A home is the first document in the list of a prefix token. Relatives mostly agree on it, and documents with a very
     common token in their prefix gather in the few homes of such tokens.
     """
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    postings = sketches.select("doc_id", places, F.explode("signature").alias("token"))
+    postings = sketches.select("doc_id", F.explode("signature").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
     shared = (
         lookup_join(postings, lists.where("length > 1"), ["token"], ["doc_id"], how="inner")
-        .groupBy("doc_id", "places")
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("length", "token", "leader"))).alias("lists"))
         .withColumn("cut", F.size("lists") - similarity.min_collisions + similarity.prefix_overlap)
         .where(F.size("lists") >= similarity.min_collisions)
     )
     return shared.selectExpr(
         "doc_id",
-        "places",
         "lists.token AS tokens",
         "slice(lists.token, 1, cut) AS prefix",
         "array(lists[cut - 1].leader, lists[int((cut - 1) / 2)].leader) AS homes",
@@ -200,34 +209,72 @@ def _likely_tiles(members: DataFrame, block_places: int) -> DataFrame:
     return blocks.withColumn("tile", F.col("block"))
 
 
-def _remaining_tiles(members: DataFrame, block_places: int, overlap: int) -> DataFrame:
-    """A tile for each two blocks, or one, in which documents of different classes share ``overlap`` prefix tokens.
+def _bounded_postings(members: DataFrame, block_places: int, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per member and prefix ``token``, with the member's ``size`` and ``reach`` if the token's list is crowded.
 
-    Large classes get blocks of their own, and those of a token's largest class are never paired with each other.
+    It is if more than a block of it lies outside its largest class. Other lists give few tiles, and need no bound.
     """
-    weights = members.groupBy("component").agg(F.sum("places").alias("weight"))
-    weighed = attach(members, checkpoint(weights.where(F.col("weight") * 2 > block_places)), "component", ["doc_id"])
-    home = F.when(F.col("weight").isNull(), F.xxhash64(F.col("homes")[0])).otherwise(F.col("component"))
-    placed = checkpoint(_in_blocks(weighed.withColumns({"home": home, "draw": F.lit(0)}), block_places))
+    postings = members.withColumn("token", F.explode("prefix"))
+    loads = postings.groupBy("token", "component").agg(F.sum("places").alias("load"))
+    lists = loads.groupBy("token").agg((F.sum("load") - F.max("load") > block_places).alias("crowded"))
+    crowded = checkpoint(lists.where("crowded"))
+    crowd = attach(postings, crowded, "token", ["doc_id"]).where("crowded").select("doc_id", "component").distinct()
+    limits = partner_limits(
+        checkpoint(crowd).join(docs.select("doc_id", "text"), "doc_id"), similarity.width, similarity.ratio
+    )
+    limited = members.join(limits, "doc_id", "left").withColumn("token", F.explode("prefix"))
+    return attach(limited, crowded, "token", ["doc_id"]).withColumns(
+        {name: F.when(F.col("crowded"), F.col(name)) for name in ("size", "reach")}
+    )
 
-    # An entry's class is null if the block holds the token in several classes.
+
+def _block_pairs(postings: DataFrame) -> DataFrame:
+    """Each ``token`` with every ``block`` and ``other_block`` that hold it in documents which may yet be linked."""
+    # An entry's class is null if the block holds the token in several classes. An anchor may be a pair's smaller half.
     entries = checkpoint(
-        placed.select("block", "component", "weight", F.explode("prefix").alias("token"))
-        .groupBy("token", "block")
-        .agg(
+        postings.groupBy("token", "block").agg(
             F.expr("IF(min(component) = max(component), min(component), NULL) AS class"),
             F.max("weight").alias("weight"),
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
+            F.expr("bool_or(size <= reach) AS anchor"),
         )
     )
-    largest = entries.groupBy("token").agg(F.expr("max(struct(weight, class)).class AS largest"))
-    outsiders = entries.join(largest, "token").where("coalesce(class != largest, true)")
-    others = entries.selectExpr("token", "block AS other_block", "class AS other_class")
+    lists = entries.groupBy("token").agg(
+        F.expr("max(struct(weight, class)).class AS largest"), F.ceil(F.count("*") / _BLOCKS_PER_PIECE).alias("pieces")
+    )
+    entries = checkpoint(lookup_join(entries, lists, ["token"], ["block"]))
+
+    # That an entry meets only anchors is part of the join's key, so a list without any yields no rows to filter.
+    outsiders = entries.where("coalesce(class != largest, true)").selectExpr(
+        "*", "coalesce(NOT anchor, false) AS anchors_only", "explode(sequence(0L, pieces - 1)) AS piece"
+    )
+    others = entries.selectExpr(
+        "token",
+        "explode(IF(anchor, array(false, true), array(false))) AS anchors_only",
+        "pmod(block, pieces) AS piece",
+        *(f"{name} AS other_{name}" for name in ("block", "class", "size", "reach")),
+    )
+    return outsiders.join(others, ["token", "anchors_only", "piece"]).where(
+        "coalesce(class != other_class, true) AND coalesce(size <= other_reach AND other_size <= reach, true)"
+    )
+
+
+def _remaining_tiles(members: DataFrame, block_places: int, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile for each two blocks, or one, in which documents of different classes share enough prefix tokens.
+
+    Large classes get blocks of their own, and those of a token's largest class are never paired with each other.
+    """
+    weights = members.groupBy("component").agg(F.sum("places").alias("weight"))
+    weighed = attach(members, checkpoint(weights.where(F.col("weight") * 2 > block_places)), "component", ["doc_id"])
+    home = F.when(F.col("weight").isNull(), F.xxhash64(F.col("homes")[0])).otherwise(F.col("component"))
+    placed = checkpoint(_in_blocks(weighed.withColumns({"home": home, "draw": F.lit(0)}), block_places))
+
     tiles = (
-        outsiders.join(others, "token")
-        .where("coalesce(class != other_class, true)")
+        _block_pairs(_bounded_postings(placed, block_places, docs, similarity))
         .groupBy(F.expr("array_distinct(sort_array(array(block, other_block))) AS tile"))
         .agg(F.count_distinct("token").alias("shared"))
-        .where(F.col("shared") >= overlap)
+        .where(F.col("shared") >= similarity.prefix_overlap)
     )
     return tiles.select("tile", F.explode("tile").alias("block")).join(
         placed.select("doc_id", "component", "block"), "block"

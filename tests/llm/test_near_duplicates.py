@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
+from loanloom.llm import near_duplicates as tiling
 from loanloom.llm.near_duplicates import Similarity, near_duplicate_classes
+from loanloom.llm.overlap_bounds import partner_limits
 from loanloom.llm.queries import near_duplicates
 from loanloom.llm.shingles import shingle_sets, signatures
 from tests.llm.support import by_id, documents, edited, lower_ascii, prose, words_of
@@ -66,3 +69,47 @@ def test_collisions_follow_the_binomial_law_that_sets_the_threshold():
     collisions = (rows[::2] == rows[1::2]).sum(axis=1)
     assert (collisions.mean(), collisions.var()) == pytest.approx((48, 12), rel=0.1)
     assert collisions.min() >= Similarity().min_collisions == 30
+
+
+def templated(draw, template, own_lengths):
+    return [f"{template} {prose(draw, length)}" for length in own_lengths]
+
+
+def test_pages_of_one_template_are_not_compared_block_against_block(spark, monkeypatch):
+    draw = random.Random(19)
+    pages = templated(draw, prose(draw, 104), [28] * 120)
+    # Two families, each linked within itself and at a similarity of 0.63 to all other pages.
+    texts = pages + templated(draw, pages[0], [1] * 3) + templated(draw, pages[1], [1] * 3)
+    remaining_tiles, tile_rows = tiling._remaining_tiles, []
+
+    def counted(*arguments, **named):
+        tiles = remaining_tiles(*arguments, **named)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(tiling, "_remaining_tiles", counted)
+    assert by_id(near_duplicate_classes(documents(spark, texts), block_places=6)) == brute_force(dict(enumerate(texts)))
+    # Pairing all twenty blocks would send every page to twenty tiles.
+    assert tile_rows[0] <= 4 * len(texts)
+
+
+def test_the_bound_keeps_every_link_in_a_crowd(spark, monkeypatch):
+    draw = random.Random(20)
+    template = prose(draw, 124)
+    # With 120 shingles in common, pages are linked if their own parts add up to at most 40 words.
+    texts = templated(draw, template, [11, 29, 29, 30] + [draw.randrange(30, 45) for _ in range(90)])
+    texts += [edited(draw, text, 2) for text in texts[-10:]]
+    draw.shuffle(texts)
+    monkeypatch.setattr(tiling, "_BLOCKS_PER_PIECE", 4)
+    assert by_id(near_duplicate_classes(documents(spark, texts), block_places=3)) == brute_force(dict(enumerate(texts)))
+
+
+def test_partner_limits_count_the_shingles_of_other_classes_only(spark):
+    draw = random.Random(21)
+    texts = templated(draw, prose(draw, 40), range(6)) * 2 + ["", "alone"]
+    docs = documents(spark, texts).selectExpr("doc_id", "doc_id % 6 AS component", "text")
+    sets, expected = list(map(shingles_of, texts)), {}
+    for n, own in enumerate(sets):
+        elsewhere = set().union(*(other for m, other in enumerate(sets) if m % 6 != n % 6))
+        expected[n] = (n, len(own), len(own & elsewhere) * 7 // 3 - len(own))
+    assert by_id(partner_limits(docs, 5, Fraction(3, 4))) == expected
