@@ -1,16 +1,14 @@
 """A convolutional text classifier in numpy (Kim, 2014): hashed embeddings, filters of several widths, max pooling.
 
-A word's embedding has learned channels and two static ones, which say how surely the word and its stem go with the
-positive class. Max pooling passes gradient to one word per filter, so without them a rare telling word would hardly
-ever be noticed. While training, a text's static channels leave out its own label, so the filters see what new texts
-show.
+A word's embedding is the sum of learned rows for the word and for its prefixes, so that inflected forms share what is
+learned. Max pooling passes gradient to one position per filter, and would hardly ever notice one telling word among
+hundreds. Training therefore pools by a soft maximum, which reaches every word, and cools it until it is the maximum.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,171 +17,191 @@ import pyarrow.compute as pc
 
 from loanloom.llm.batches import hash_strings, offsets_of, ranges, runs_of, split_words, text_bytes
 
-_STEM_CHARS = 4
-_STATIC_CHANNELS = 2
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_WORDS_AT_ONCE = 2**14
+_SHRINKS_PER_PASS = 8
 
 
 @dataclass(frozen=True)
 class Architecture:
+    """The network's sizes, and how it is trained.
+
+    Pooling cools from the first of ``temperatures`` to the second. Each pass over the texts takes ``sparsity`` steps
+    of ``embedding_rate`` off every embedding, which clears those of words that only happen to be in a positive text.
+    """
+
     widths: tuple[int, ...] = (1, 2, 3, 5)
-    filters_per_width: int = 6
-    learned_channels: int = 6
-    learned_buckets: int = 2**17
-    static_buckets: int = 2**22
+    filters_per_width: int = 4
+    channels: int = 6
+    buckets: int = 2**19
+    prefixes: tuple[int, ...] = (4, 6)
     epochs: int = 3
     min_steps: int = 300
     batch_texts: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
+    embedding_rate: float = 0.02
+    damping: float = 0.01
+    sparsity: float = 0.2
+    temperatures: tuple[float, float] = (2.0, 0.02)
     seed: int = 0
 
 
-class _Words(NamedTuple):
-    """The hashes of a vocabulary's words and stems, and texts as runs of numbers in that vocabulary."""
+class Words(NamedTuple):
+    """Texts as runs of numbers in a vocabulary, and for each word of that the embedding rows that it adds up."""
 
-    hashes: np.ndarray
+    rows: np.ndarray
     numbers: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Words:
+    def of(cls, texts: pa.Array, shape: Architecture) -> Words:
         data, offsets = text_bytes(texts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE))]
         words, counts = split_words(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
         spellings = words.dictionary_encode()
         folded = pc.utf8_lower(spellings.dictionary).dictionary_encode()
-        stems = pc.utf8_slice_codeunits(folded.dictionary, 0, _STEM_CHARS).dictionary_encode()
-        hashes = np.stack([hash_strings(folded.dictionary), hash_strings(stems.dictionary)[stems.indices.to_numpy()]])
-        return cls(hashes, folded.indices.to_numpy()[spellings.indices.to_numpy()], counts)
+        hashes = [hash_strings(folded.dictionary)]
+        for length in shape.prefixes:
+            prefixes = pc.utf8_slice_codeunits(folded.dictionary, 0, length).dictionary_encode()
+            salted = hash_strings(prefixes.dictionary) + np.uint64(length << 32 | length)
+            hashes.append(salted[prefixes.indices.to_numpy()])
+        # Two independent rows per hash, so that two words rarely share both.
+        rows = np.array([(values >> shift) % shape.buckets for values in hashes for shift in (0, 32)], np.intp)
+        return cls(rows, folded.indices.to_numpy()[spellings.indices.to_numpy()], counts)
+
+    def take(self, chosen: np.ndarray) -> Words:
+        """The ``chosen`` texts, with a vocabulary of their own."""
+        counts = self.counts[chosen]
+        used = pa.array(self.numbers[ranges(offsets_of(self.counts)[chosen], counts)]).dictionary_encode()
+        return Words(self.rows[:, used.dictionary.to_numpy()], used.indices.to_numpy(), counts)
+
 
+class Gradients(NamedTuple):
+    """A batch's summed log loss, and its derivatives by the dense weights and the embedding ``rows`` that it uses."""
 
-def _two_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Two independent buckets per hash, so that two words rarely share both."""
-    return np.stack([hashes % buckets, (hashes >> 32) % buckets]).astype(np.intp)
+    loss: float
+    dense: list[np.ndarray]
+    rows: np.ndarray
+    embeddings: np.ndarray
 
 
-def _evidence(positives: np.ndarray, texts: np.ndarray, base_rate: float) -> np.ndarray:
-    """How far the lower Wilson bound of a bucket's positive rate lies above the base rate, in log odds."""
-    texts = np.maximum(texts, 1).astype(np.float32)
-    positives = np.clip(positives, 0, texts)
-    bound = (positives + 2 - 2 * np.sqrt(positives * (texts - positives) / texts + 1)) / (texts + 4)
-    bound = np.clip(bound, base_rate, 1 - 1e-4)
-    return np.log(bound / (1 - bound) * (1 - base_rate) / base_rate).astype(np.float16)
+def _sums_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return np.array([np.bincount(groups, channel, count) for channel in values])
 
 
 class TextCnn:
     """Until it is fitted on both classes, it scores every text with the share of positives that it has seen."""
 
-    def __init__(self, shape: Architecture = Architecture()) -> None:
-        random = np.random.default_rng(shape.seed)
-        channels, reach = _STATIC_CHANNELS + shape.learned_channels, max(shape.widths)
+    def __init__(self, shape: Architecture = Architecture(), dtype: type = np.float32) -> None:
         widths = np.repeat(shape.widths, shape.filters_per_width)
         self.shape = shape
-        self.static = np.zeros((_STATIC_CHANNELS, shape.static_buckets), np.float16)
-        self.learned = random.normal(0, 0.05, (shape.learned_buckets, shape.learned_channels)).astype(np.float32)
+        # A word that training never saw has no effect.
+        self.embeddings = np.zeros((shape.buckets, shape.channels), dtype)
         # All widths share one matrix, in which a narrow filter's later positions stay zero.
-        self.mask = np.repeat(np.arange(reach) < widths[:, None], channels, axis=1).astype(np.float32)
-        self.filters = random.normal(0, 0.1, self.mask.shape).astype(np.float32) * self.mask
-        self.filters[:, :_STATIC_CHANNELS] += 0.2
-        self.filter_bias, self.output = np.zeros((2, len(widths)), np.float32)
-        self.output_bias = np.array([-30.0], np.float32)
+        self.mask = np.repeat(np.arange(widths.max()) < widths[:, None], shape.channels, axis=1)
+        spread = self.mask / np.sqrt(self.mask.sum(axis=1, keepdims=True))
+        self.filters = np.random.default_rng(shape.seed).normal(0, spread).astype(dtype)
+        self.filter_bias, self.output = np.ones(len(widths), dtype), np.zeros(len(widths), dtype)
+        self.output_bias = np.array([-30.0], dtype)
+
+    @property
+    def dense_weights(self) -> list[np.ndarray]:
+        return [self.filters, self.filter_bias, self.output, self.output_bias]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text."""
-        words = _Words.of(texts)
-        static = self._static_channels(self.static, words.hashes)
-        vocabulary = np.concatenate([static, self._learned_channels(words.hashes[0])])
-        pooled = np.empty((len(texts), len(self.output)), np.float32)
-        starts = offsets_of(words.counts)
-        for first, end in runs_of(words.counts + 1, 2**14):
+        words = Words.of(texts, self.shape)
+        vocabulary, starts = self._embedded(words.rows), offsets_of(words.counts)
+        pooled = np.empty((len(texts), len(self.output)), self.output.dtype)
+        for first, end in runs_of(words.counts + 1, _WORDS_AT_ONCE):
             embedded = vocabulary.take(words.numbers[starts[first] : starts[end]], axis=1)
-            windows, bounds = self._windows(embedded, words.counts[first:end])
-            pooled[first:end] = np.maximum.reduceat(self.filters @ windows, bounds.ravel(), axis=1)[:, ::2].T
+            _, responses, bounds = self._convolved(embedded, words.counts[first:end])
+            pooled[first:end] = np.maximum.reduceat(responses, bounds[:-1], axis=1).T
         return self._probability(np.maximum(pooled + self.filter_bias, 0))
 
-    def _static_channels(self, table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        buckets = (_two_buckets(row, self.shape.static_buckets) for row in hashes)
-        return np.array([values[pair].min(axis=0) for values, pair in zip(table, buckets, strict=True)], np.float32)
-
-    def _learned_channels(self, hashes: np.ndarray) -> np.ndarray:
-        return self.learned.take(_two_buckets(hashes, self.shape.learned_buckets), axis=0).sum(axis=0).T
+    def _embedded(self, rows: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(sum(self.embeddings.take(part, axis=0) for part in rows).T)
 
-    def _windows(self, embedded: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A column per position with the embeddings from there on, and each text's first and end column.
+    def _convolved(self, embedded: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A column per position with the embeddings from there on, the filters' responses, and each text's columns.
 
-        Texts are padded with zeros, so an empty one has a position too.
+        Texts are padded with zeros, so an empty one has a position too. The rest of the padding never wins a maximum.
         """
         reach = max(self.shape.widths)
-        starts = offsets_of(counts + reach + 1)
-        padded = np.zeros((len(embedded), starts[-1] + reach), np.float32)
-        padded[:, ranges(starts[:-1], counts)] = embedded
-        windows = np.concatenate([padded[:, shift : shift + starts[-1]] for shift in range(reach)])
-        return windows, np.stack([starts[:-1], starts[:-1] + np.maximum(counts, 1)], axis=1)
+        bounds = offsets_of(counts + reach)
+        padded = np.zeros((len(embedded), bounds[-1] + reach), embedded.dtype)
+        padded[:, ranges(bounds[:-1], counts)] = embedded
+        windows = np.concatenate([padded[:, shift : shift + bounds[-1]] for shift in range(reach)])
+        responses, ends = self.filters @ windows, bounds[:-1] + np.maximum(counts, 1)
+        responses[:, ranges(ends, bounds[1:] - ends)] = -np.inf
+        return windows, responses, bounds
 
     def _probability(self, features: np.ndarray) -> np.ndarray:
         logits = (features * self.output).sum(axis=1, dtype=np.float64) + self.output_bias
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
+    def gradients(self, words: Words, labels: np.ndarray, temperature: float) -> Gradients:
+        """Back-propagate one batch, pooled by the log-mean-exp that nears the maximum as ``temperature`` falls."""
+        embedded = self._embedded(words.rows).take(words.numbers, axis=1)
+        windows, responses, bounds = self._convolved(embedded, words.counts)
+        firsts, spans = bounds[:-1], np.diff(bounds)
+        peaks = np.maximum.reduceat(responses, firsts, axis=1)
+        # The floor avoids subnormal numbers, with which arithmetic is many times slower.
+        shares = np.exp(np.maximum((responses - peaks.repeat(spans, axis=1)) / temperature, -40))
+        totals = np.add.reduceat(shares, firsts, axis=1)
+        pooled = peaks + temperature * np.log(totals / np.maximum(words.counts, 1))
+        features = np.maximum(pooled.T + self.filter_bias, 0)
+        errors = self._probability(features) - labels
+
+        by_pooled = errors[:, None] * self.output * (features > 0)
+        by_response = shares * (by_pooled.T / totals).astype(shares.dtype).repeat(spans, axis=1)
+        by_window = (self.filters.T @ by_response).reshape(-1, len(embedded), bounds[-1])
+        by_position = by_window[0]
+        for shift in range(1, len(by_window)):
+            by_position[:, shift:] += by_window[shift, :, :-shift]
+        by_word = _sums_by(words.numbers, by_position.take(ranges(firsts, words.counts), axis=1), words.rows.shape[1])
+        used = pa.array(words.rows.ravel()).dictionary_encode()
+        by_row = _sums_by(used.indices.to_numpy(), np.tile(by_word, len(words.rows)), len(used.dictionary))
+
+        by_filter = (by_response @ windows.T) * self.mask
+        dense = [by_filter, by_pooled.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
+        return Gradients(-np.log1p(-np.abs(errors)).sum(), dense, used.dictionary.to_numpy(), by_row.T)
+
     def fit(self, texts: pa.Array, labels: np.ndarray) -> TextCnn:
-        base_rate = float(labels.mean()) if len(labels) else 0.0
+        """Train the dense weights by Adam, and the embeddings by an AdaGrad whose damping holds rare words back."""
+        shape, base_rate = self.shape, float(labels.mean()) if len(labels) else 0.0
         self.output_bias[:] = np.log((base_rate + 1e-6) / (1 - base_rate + 1e-6))
         if base_rate in (0, 1):
             return self
-        words = _Words.of(texts)
-        without_own_label = self._fit_static(words, labels, base_rate)
-
-        random = np.random.default_rng(self.shape.seed)
-        weights = [self.filters, self.filter_bias, self.output, self.output_bias]
-        moments = [np.zeros((2, *weight.shape), np.float32) for weight in weights]
-        starts = offsets_of(words.counts)
-        steps = max(self.shape.min_steps, self.shape.epochs * len(labels) // self.shape.batch_texts)
-        for step in range(1, steps + 1):
-            chosen = random.integers(len(labels), size=self.shape.batch_texts)
-            counts = words.counts[chosen]
-            numbers = words.numbers[ranges(starts[chosen], counts)]
-            static = without_own_label[np.repeat(labels[chosen], counts), :, numbers].T
-            rate = self.shape.learning_rate * (1 - 0.9 * step / steps)
-            gradients = self._descend(static, words.hashes[0, numbers], counts, labels[chosen], rate)
-            for weight, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
+        # Every filter starts as a detector of the positive class, since a maximum can only show that something occurs.
+        self.output[:] = len(self.output) ** -0.5
+        self.output_bias -= self.output @ self.filter_bias
+
+        words, random = Words.of(texts, shape), np.random.default_rng(shape.seed)
+        steps = max(shape.min_steps, shape.epochs * len(labels) // shape.batch_texts)
+        passes = steps * shape.batch_texts // len(labels) + 1
+        order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
+        moments = [np.zeros((2, *weight.shape)) for weight in self.dense_weights]
+        energy, used = np.full(shape.buckets, shape.damping**2), np.flatnonzero(np.bincount(words.rows.ravel()))
+        shrink_every = len(labels) // (_SHRINKS_PER_PASS * shape.batch_texts) + 1
+        shrink_by = shape.sparsity * shape.embedding_rate * min(shrink_every * shape.batch_texts / len(labels), 1)
+        for step, temperature in enumerate(np.geomspace(*shape.temperatures, steps).tolist(), start=1):
+            if step % shrink_every == 0:
+                self._shrink(used, shrink_by)
+            chosen = order[(step - 1) * shape.batch_texts : step * shape.batch_texts]
+            slopes = self.gradients(words.take(chosen), labels[chosen], temperature)
+            energy[slopes.rows] += (slopes.embeddings**2).mean(axis=1)
+            row_rates = shape.embedding_rate / np.sqrt(energy[slopes.rows, None])
+            self.embeddings[slopes.rows] -= row_rates * slopes.embeddings
+            rate = shape.learning_rate * (1 - 0.9 * step / steps)
+            for weight, gradient, (mean, square) in zip(self.dense_weights, slopes.dense, moments, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 weight -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         return self
 
-    def _fit_static(self, words: _Words, labels: np.ndarray, base_rate: float) -> np.ndarray:
-        """Fill the static table. Returns the words' channels as a text of either label sees them without itself."""
-        held_back = np.empty((2, *self.static.shape), np.float16)
-        for channel, hashes in enumerate(words.hashes):
-            buckets = _two_buckets(hashes, self.shape.static_buckets)
-            texts, positives = np.zeros((2, self.shape.static_buckets), np.float32)
-            for label, (first, end) in zip(labels, pairwise(offsets_of(words.counts)), strict=True):
-                # An indexed addition counts a repeated bucket once.
-                present = buckets[:, words.numbers[first:end]]
-                texts[present] += 1
-                positives[present] += label
-            self.static[channel] = _evidence(positives, texts, base_rate)
-            for label in (0, 1):
-                held_back[label, channel] = _evidence(positives - label, texts - 1, base_rate)
-        return np.stack([self._static_channels(table, words.hashes) for table in held_back])
-
-    def _descend(
-        self, static: np.ndarray, hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray, rate: float
-    ) -> list[np.ndarray]:
-        """Back-propagate the log loss of one batch: move its embeddings, and return the dense weights' gradients."""
-        windows, bounds = self._windows(np.concatenate([static, self._learned_channels(hashes)]), counts)
-        responses = self.filters @ windows
-        peaks = np.array([first + responses[:, first:end].argmax(axis=1) for first, end in bounds])
-        features = np.maximum(responses[np.arange(len(self.output)), peaks] + self.filter_bias, 0)
-        errors = (self._probability(features) - labels).astype(np.float32)
-        at_peaks = errors[:, None] * self.output * (features > 0)
-
-        taps = self.filters.reshape(len(self.output), max(self.shape.widths), -1)[:, :, _STATIC_CHANNELS:]
-        places = (peaks - bounds[:, :1])[:, :, None] + np.arange(taps.shape[1])
-        inside = places < counts[:, None, None]
-        touched = hashes[(places + offsets_of(counts)[:-1, None, None])[inside]]
-        for buckets in _two_buckets(touched, self.shape.learned_buckets):
-            np.subtract.at(self.learned, buckets, rate * (at_peaks[:, :, None, None] * taps)[inside])
-
-        filters = np.einsum("tf,wtf->fw", at_peaks, windows[:, peaks]) * self.mask
-        sums = [filters, at_peaks.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
-        return [total / len(labels) for total in sums]
+    def _shrink(self, rows: np.ndarray, amount: float) -> None:
+        """The proximal step of the group lasso: bring each row's root mean square ``amount`` nearer to zero."""
+        values = self.embeddings[rows]
+        sizes = np.sqrt((values**2).mean(axis=1, keepdims=True))
+        self.embeddings[rows] = values * np.maximum(1 - amount / np.maximum(sizes, 1e-12), 0)

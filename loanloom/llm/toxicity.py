@@ -13,6 +13,8 @@ from loanloom.llm.corpus import attach, group_key, texts
 from loanloom.llm.text_cnn import Architecture, TextCnn
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
+MAX_TRAINING_ROWS, MAX_TRAINING_BYTES = 20_000, 32 * 2**20
+
 _SCORE_BINS = 100
 # One labelled document in this many never trains the network, so that every corpus leaves some to calibrate on.
 _CALIBRATION_FOLDS = 5
@@ -36,6 +38,23 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     return leading.where(F.col("running") <= max_bytes).select("doc_id", "label")
 
 
+def _fitted(docs: DataFrame, sample: DataFrame, shape: Architecture) -> TextCnn:
+    examples = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    return TextCnn(shape).fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
+
+
+def train_network(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
+    shape: Architecture = Architecture(),
+) -> TextCnn:
+    """The network that ``classify_toxicity`` fits with the same arguments, for scoring other texts."""
+    docs = texts(docs)
+    return _fitted(docs, training_sample(docs, _known_labels(labels), max_training_rows, max_training_bytes), shape)
+
+
 def score_texts(docs: DataFrame, network: TextCnn) -> DataFrame:
     """Replace ``text`` by its ``score``. No other column reaches the network."""
     shipped = per_worker(docs.sparkSession, lambda: network)
@@ -78,8 +97,8 @@ def calibrate_thresholds(outcomes: DataFrame, prior_documents: int = 50) -> Data
 def classify_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_training_rows: int = 20_000,
-    max_training_bytes: int = 32 * 2**20,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
     shape: Architecture = Architecture(),
 ) -> DataFrame:
     """Per document: its whole text's ``score`` from 0 to 1, its language's ``threshold``, and ``flagged`` from both.
@@ -94,8 +113,7 @@ def classify_toxicity(
     """
     docs, labels = texts(docs, "lang"), _known_labels(labels)
     sample = F.broadcast(checkpoint(training_sample(docs, labels, max_training_rows, max_training_bytes)))
-    examples = docs.join(sample, "doc_id").select("doc_id", "text", "label").toArrow().sort_by("doc_id")
-    network = TextCnn(shape).fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
+    network = _fitted(docs, sample, shape)
 
     scored = checkpoint(score_texts(docs.select("doc_id", group_key("lang").alias("language"), "text"), network))
     thresholds = checkpoint(calibrate_thresholds(scored.join(labels.join(sample, "doc_id", "left_anti"), "doc_id")))

@@ -11,12 +11,12 @@ import pytest
 
 from loanloom.llm.corpus import texts as distinct_texts
 from loanloom.llm.queries import toxicity_scores
-from loanloom.llm.text_cnn import Architecture, TextCnn
+from loanloom.llm.text_cnn import Architecture, TextCnn, Words
 from loanloom.llm.toxicity import calibrate_thresholds, training_sample
 from tests.llm.support import by_id, documents, odd_corpus, prose, write_corpus
 from tests.support import frame, rows_of
 
-SMALL = Architecture(static_buckets=2**16, learned_buckets=2**12)
+SMALL = Architecture(buckets=2**16)
 
 
 def with_inserted(draw, text, phrase):
@@ -50,6 +50,45 @@ def test_wide_filters_learn_word_order():
     assert ((network.score(pa.array(texts[600:])) >= 0.5) == labels[600:]).mean() >= 0.95
 
 
+def random_network():
+    network, draw = TextCnn(Architecture(filters_per_width=2, channels=3, buckets=16), float), np.random.default_rng(8)
+    for weight in (network.embeddings, *network.dense_weights):
+        weight[:] = draw.normal(0, 0.3, weight.shape)
+    network.filters *= network.mask
+    return network
+
+
+def plain_score(network, text):
+    words = Words.of(pa.array([text]), network.shape)
+    vectors = [network.embeddings[words.rows[:, number]].sum(axis=0) for number in words.numbers]
+    padded = np.concatenate([*vectors, np.zeros(15)])
+    peaks = [max(taps @ padded[3 * at : 3 * at + 15] for at in range(len(vectors) or 1)) for taps in network.filters]
+    logit = np.maximum(peaks + network.filter_bias, 0) @ network.output + network.output_bias[0]
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_equal_a_plain_forward_pass_and_cold_training_agrees():
+    network, texts = random_network(), ["", "one", "a a a a a a", prose(random.Random(9), 50)]
+    scores = [plain_score(network, text) for text in texts]
+    assert network.score(pa.array(texts)) == pytest.approx(scores)
+    cold = network.gradients(Words.of(pa.array(texts), network.shape), np.ones(4), temperature=1e-9)
+    assert cold.loss == pytest.approx(-np.log(scores).sum())
+
+
+def test_gradients_equal_finite_differences():
+    network, labels = random_network(), np.array([0, 1, 1, 0])
+    words = Words.of(pa.array(["", "one", "a b a b a b", prose(random.Random(9), 20)]), network.shape)
+    slopes, by_embedding = network.gradients(words, labels, 0.3), np.zeros_like(network.embeddings)
+    by_embedding[slopes.rows] = slopes.embeddings
+    for weight, slope in zip([network.embeddings, *network.dense_weights], [by_embedding, *slopes.dense], strict=True):
+        for place in zip(*np.nonzero(weight), strict=True):
+            value, losses = weight[place], []
+            for change in (1e-6, -1e-6, 0):
+                weight[place] = value + change
+                losses.append(network.gradients(words, labels, 0.3).loss)
+            assert slope[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_without_both_classes_the_score_is_their_share(labels, score):
     network = TextCnn(SMALL).fit(pa.array(["text"] * len(labels), pa.string()), np.array(labels))
@@ -66,6 +105,13 @@ def test_each_language_gets_its_own_threshold(spark):
     assert all(low < thresholds[name] <= high for name, (low, high) in scores.items())
 
 
+@pytest.mark.parametrize(("clean", "toxic", "threshold"), [(0.105, 0.905, 0.5), (0.105, 0.305, 0.3), (0.705, 0.9, 0.71)])
+def test_of_equally_good_thresholds_the_nearest_to_a_half_is_taken(spark, clean, toxic, threshold):
+    rows = [{"language": "en", "score": score, "label": label} for label, score in enumerate((clean, toxic))]
+    outcomes = frame(spark, rows, {"language": "string", "score": "double", "label": "int"})
+    assert rows_of(calibrate_thresholds(outcomes)) == [("en", threshold)]
+
+
 def test_the_training_sample_keeps_to_its_bounds(spark):
     docs = distinct_texts(documents(spark, [f"text {n:04d}" for n in range(200)] * 2))
     labels = docs.selectExpr("doc_id", "1 AS label")
