@@ -19,7 +19,7 @@ from loanloom.llm.sanitisation import sanitise
 from loanloom.llm.secret_scan import GENERIC_RULES, scan_for_secrets
 from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.token_files import read_token_files, write_token_files
-from loanloom.llm.toxicity import classify_toxicity
+from loanloom.llm.toxicity import classify_toxicity, train_network
 from loanloom.llm.url_filter import Rule, host_reputation, judge_urls, label_pages
 from loanloom.workspace import scratch_folder
 
@@ -68,9 +68,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, by ``URL_RULES`` and else by what the pages of its host and domain look like."""
+    """Whether to keep each page, by ``URL_RULES`` and else by what the pages of its host and domain look like.
+
+    Pages are labelled by a toxicity network that is trained on the labelled documents.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, host_reputation(label_pages(pages)), URL_RULES)
+    network = train_network(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judge_urls(pages, host_reputation(label_pages(pages, network)), URL_RULES)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

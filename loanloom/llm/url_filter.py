@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import WORD, attach, lower_ascii
+from loanloom.llm.text_cnn import TextCnn
+from loanloom.llm.toxicity import score_texts
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # Common public suffixes of two labels. Pass the full public suffix list where it matters.
@@ -22,8 +24,6 @@ TWO_LABEL_SUFFIXES = (
     "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx",
     "com.sg", "com.tr", "gov.uk", "net.au", "org.au", "org.uk",
 )
-# Words that mark a page as gambling, pharmacy or adult spam.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _AUTHORITY_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
@@ -44,20 +44,35 @@ def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _AUTHORITY_AND_PATH, group)
 
 
-def label_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, min_words: int = 20) -> DataFrame:
-    """Outcomes for a crawl that nobody has reviewed: ``url``, and whether its visible text is ``bad``.
+def _host_name(host: Column) -> Column:
+    """The host without a user, a port or a final dot."""
+    return F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
 
-    It is if it has a spam word, under ``min_words`` words, or a symbol to every five words. A null page has no label.
+
+def label_pages(pages: DataFrame, network: TextCnn, min_words: int = 20) -> DataFrame:
+    """Outcomes for a crawl that nobody has reviewed: ``url``, and whether its whole visible text is ``bad``.
+
+    It is if ``network`` scores it 0.5 or more, or it has under ``min_words`` words or a symbol to every five words.
+    Pages often print their host's name, which is masked so that only their content speaks for the host. A null page
+    has no label, an empty one is bad, and repeated rows are each labelled.
     """
-    visible = pages.select("url", F.regexp_replace("html", _MARKUP, " ").alias("text"))
+    name = _host_name(F.lower(_url_part(1)))
+    # A name without a dot could be part of any word.
+    mask = F.when(name.contains("."), name).otherwise("")
+    text = F.replace(F.lower(F.regexp_replace("html", _MARKUP, " ")), mask, F.lit(" "))
     words, symbols = F.regexp_count("text", F.lit(WORD)), F.regexp_count("text", F.lit("[#*$%|]"))
-    spam = F.arrays_overlap(F.split(F.lower("text"), r"\P{L}+"), F.lit(list(spam_words)).cast("array<string>"))
-    return visible.select("url", (spam | (words < F.greatest(5 * symbols, F.lit(min_words)))).alias("bad"))
+    measured = pages.select("url", text.alias("text")).select(
+        "url",
+        (words < F.greatest(5 * symbols, F.lit(min_words))).alias("thin"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    bad = F.when(F.col("thin").isNotNull(), F.col("thin") | (F.col("score") >= 0.5))
+    return score_texts(measured, network).select("url", bad.alias("bad"))
 
 
 def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add ``domain``, ``suffix`` and the ``root`` above all. A numeric address is its own domain."""
-    name = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
+    name = _host_name(F.col("host"))
     labels = F.when(F.substring_index(name, ".", -2).isin(*suffixes), 2).otherwise(1)
     is_address = name.rlike(r"^([0-9.]+|\[.*)$")
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom.llm.queries import url_verdicts
+from loanloom.llm.text_cnn import Architecture, TextCnn
 from loanloom.llm.url_filter import Rule, beta_lower_bound, host_reputation, judge_urls, label_pages
-from tests.llm.support import TABLES, write_corpus
+from tests.llm.support import TABLES, prose, rows_for, write_corpus
 from tests.support import assert_same_rows, frame, rows_of, values_of
 
 # Each URL with its host, path, rule and verdict.
@@ -71,16 +76,91 @@ def test_the_bound_is_near_the_true_quantile(spark, alpha, beta):
     assert bound == pytest.approx(np.quantile(np.random.default_rng(7).beta(alpha, beta, 10**6), 0.05), abs=0.01)
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
-    body = "<p>" + "plain words " * 15
+def test_rules_of_equal_length_go_to_the_longer_host_and_then_to_blocking(spark):
+    rules = [Rule("allow", "a.org", "/"), Rule("block", "org", "/xy"), Rule("block", "net", "/")]
+    rules.append(Rule("allow", "net", "/"))
+    pages = frame(spark, [{"url": "http://a.org/xy"}, {"url": "http://a.net/"}], TABLES["pages"])
+    unrated = frame(spark, [], {"host": "string", "bad_rate": "double", "lower_bound": "double"})
+    for listed in (rules, rules[::-1]):
+        verdicts = rows_of(judge_urls(pages, unrated, listed).select("rule", "verdict"))
+        assert sorted(verdicts) == [("a.org/", "allow"), ("net/", "block")]
+
+
+def plain_posteriors(evidence):
+    """Alpha and beta for each name with its bad and good pages. A name's parent is what follows its first dot."""
+    if list(evidence) == [""]:
+        return {"": evidence[""] + 0.5}
+    parents = np.array([name.partition(".")[2] for name in evidence])
+    counts = np.array(list(evidence.values()), float)
+    bad, n, siblings = counts[:, 0], counts.sum(axis=1), parents[:, None] == parents
+    rate, several = (siblings @ bad + 0.5) / (siblings @ n + 1), n >= 2
+    cross_products = (bad - n * rate) ** 2 - bad * (1 - rate) ** 2 - (n - bad) * rate**2
+    covariance = (cross_products[several] / (n * (n - 1))[several]).sum()
+    correlation = np.clip(covariance / (rate * (1 - rate))[several].sum(), 0.001, 0.5)
+    sent, received = counts / (1 + np.maximum(n - 1, 0) * correlation)[:, None], defaultdict(float)
+    for parent, message in zip(parents, sent, strict=True):
+        received[parent] += message
+    above = plain_posteriors(received)
+    others = np.array([above[parent] for parent in parents]) - sent
+    pages = others.sum(axis=1, keepdims=True)
+    # The beta law with the mean and variance of a member's rate, given an uncertain parent.
+    priors = others / pages * (1 / (correlation + (1 - correlation) / (pages + 1)) - 1)
+    return dict(zip(evidence, priors + counts, strict=True))
+
+
+def test_posteriors_equal_a_plain_computation(spark):
+    draw, evidence = np.random.default_rng(10), {}
+    for n in range(90):
+        pages = draw.integers(30)
+        bad = draw.binomial(pages, draw.beta(1 + n % 15, 12))
+        evidence[f"h{n}.site{n % 15}.{('com', 'org', 'net')[n % 3]}"] = (bad, pages - bad)
+    rows = [
+        {"url": f"http://{host}/", "bad": outcome}
+        for host, (bad, good) in evidence.items()
+        for outcome in [True] * bad + [False] * good + [None]
+    ]
+    found = {row.host: row for row in host_reputation(frame(spark, rows, {"url": "string", "bad": "boolean"})).collect()}
+    assert found.keys() == evidence.keys()
+    for host, (alpha, beta) in plain_posteriors(evidence).items():
+        assert found[host].bad_rate == pytest.approx(alpha / (alpha + beta))
+        quantile = np.quantile(draw.beta(alpha + 0.5, beta + 0.5, 10**5), 0.05)
+        assert found[host].lower_bound == pytest.approx(quantile, abs=0.01)
+
+
+def with_insults(draw, labels):
+    """Texts that end in a made-up insult where their label is 1."""
+    return [prose(draw, 30) + " zorgling" * label for label in labels]
+
+
+def test_pages_are_labelled_by_their_visible_text_without_their_hosts_name(spark):
+    labels, body = [0, 0, 1] * 50, "<p>" + "plain words " * 15
+    network = TextCnn(Architecture(buckets=2**16))
+    network.fit(pa.array(with_insults(random.Random(11), labels)), np.array(labels))
     pages = {
         body: False,
-        f"{body}<script>casino</script><a href='/poker'>": False,
-        f"{body} Casino!": True,
+        f"{body}<script>zorgling</script><a href='/zorgling'>": False,
+        f"{body}<footer>Zorgling.example.com</footer>": False,
+        f"{body} Zorgling!": True,
         "<b>thin</b>": True,
+        "": True,
         None: None,
     }
-    labelled = label_pages(
-        frame(spark, [{"url": str(n), "html": html} for n, html in enumerate(pages)], TABLES["pages"])
+    rows = [{"url": f"http://zorgling.example.com:80/{n}", "html": html} for n, html in enumerate(pages)]
+    labelled = label_pages(frame(spark, rows, TABLES["pages"]), network)
+    assert_same_rows(rows_of(labelled), [(row["url"], pages[row["html"]]) for row in rows])
+
+
+def test_a_host_is_blocked_for_what_its_pages_say_and_not_for_its_name(spark, tmp_path):
+    draw, labels = random.Random(12), [0, 0, 1] * 50
+    hosts = {"calm.example.net": [1] * 18 + [0] * 2, "zorgling.example.net": [0] * 20, "once.example.net": [1, 0, 0]}
+    folder = write_corpus(
+        tmp_path,
+        documents=rows_for(with_insults(draw, labels)),
+        labels=[{"doc_id": n, "toxic": label} for n, label in enumerate(labels)],
+        pages=[
+            {"url": f"http://{host}/", "html": f"<p>{text}<footer>{host}"}
+            for host, outcomes in hosts.items()
+            for text in with_insults(draw, outcomes)
+        ],
     )
-    assert_same_rows(rows_of(labelled), [(str(n), bad) for n, bad in enumerate(pages.values())])
+    assert values_of(url_verdicts(spark, folder).where("verdict = 'block'"), "host") == ["calm.example.net"] * 20
