@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -76,3 +77,31 @@ def test_documents_are_included_in_proportion_to_their_preference(spark):
     assert Counter(values_of(apply_mix(docs, plan), "doc_id")) == {
         row.doc_id: row.copies for row in plan.collect() if row.copies
     }
+
+
+def plain_copies(rows, uniforms):
+    """Rank one source's documents in one list, and cut it where its words come nearest to what is owed."""
+    whole, owed = divmod(rows[0].target, rows[0].source_size)
+    preference = {row.doc_id: math.ceil(math.sqrt(row.size) * 1024) for row in rows}
+    unit = owed / sum(preference[row.doc_id] * row.size for row in rows)
+
+    def rank(row):
+        uniform, inclusion = uniforms[row.doc_id], unit * preference[row.doc_id]
+        return uniform / (1 - uniform) * (1 - inclusion) / inclusion, row.doc_id
+
+    ranking = sorted(rows, key=rank)
+    cut = min(range(len(rows) + 1), key=lambda count: abs(sum(row.size for row in ranking[:count]) - owed))
+    return {row.doc_id: whole + (place < cut) for place, row in enumerate(ranking)}
+
+
+@pytest.mark.parametrize("tied", [False, True])
+def test_the_sample_equals_a_plain_ranking_and_ties_go_to_the_smaller_id(spark, monkeypatch, tied):
+    if tied:
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(2**62))
+    docs = corpus(spark, a=[1 + n % 23 for n in range(400)], b=[5 + n % 7 for n in range(300)])
+    hashes = docs.select("doc_id", F.xxhash64("doc_id", F.lit(0))).collect()
+    uniforms = {doc_id: value % 2**64 / 2**64 for doc_id, value in hashes}
+    plan = plan_mix(docs, cycling_weights(1, 2, 3)).collect()
+    for source in "ab":
+        own = [row for row in plan if row.source == source]
+        assert {row.doc_id: row.copies for row in own} == plain_copies(own, uniforms)
