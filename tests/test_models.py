@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from datetime import date
 
 import numpy as np
 import pytest
 
+from loanloom.features.check_sql import EARLY_ARREARS
 from loanloom.layers.check_sql import over_layers
 from loanloom.layers.views import open_layers
 from loanloom.models import anomalies, backtest, behaviour, queries, selection
@@ -23,6 +25,8 @@ from tests.support import assert_same_rows, database, frame, rows_of, values_of
 
 JUNE = date(2023, 6, 1)
 LABELLED = {**GOLD, "defaulted": "boolean"}
+APPLICATIONS = """SELECT loan_id, min(snapshot_date) AS applied FROM book
+                  GROUP BY loan_id HAVING arg_min(mob, snapshot_date) = 0"""
 
 
 def counter_points(folder):
@@ -180,9 +184,7 @@ def test_a_filled_age_is_never_the_strangest_column(spark, sample_dir):
 
 def test_the_backtest_learns_only_from_the_past(spark, sample_dir, tmp_path):
     scored = queries.application_score_backtest(spark, sample_dir, output_dir=str(tmp_path / "all")).collect()
-    first_rows = """SELECT loan_id, min(snapshot_date) AS applied FROM book
-                    GROUP BY loan_id HAVING arg_min(mob, snapshot_date) = 0"""
-    of_2024 = database(sample_dir).sql(over_layers(f"FROM ({first_rows}) WHERE year(applied) = 2024")).fetchall()
+    of_2024 = database(sample_dir).sql(over_layers(f"FROM ({APPLICATIONS}) WHERE year(applied) = 2024")).fetchall()
     assert_same_rows([(row.loan_id, row.snapshot_date) for row in scored], of_2024)
     bad, good = (np.array([row.bad_probability for row in scored if row.outcome == kind]) for kind in ("bad", "good"))
     assert np.mean([(chance > good).mean() for chance in bad]) >= 0.6
@@ -195,3 +197,18 @@ def test_the_backtest_learns_only_from_the_past(spark, sample_dir, tmp_path):
     assert {row.loan_id: pytest.approx(row.bad_probability, abs=1e-6) for row in again.collect()} == {
         row.loan_id: row.bad_probability for row in scored if row.snapshot_date == january
     }
+
+
+def test_the_backtest_trains_on_all_settled_applications_and_ranks_new_ones(spark, sample_dir, tmp_path):
+    folder = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    scored = queries.application_score_backtest(spark, folder, output_dir=str(tmp_path)).collect()
+    closing_dates = f"""SELECT (applied + INTERVAL 7 MONTH)::DATE, known_on FROM ({over_layers(APPLICATIONS)})
+                        JOIN ({EARLY_ARREARS}) USING (loan_id) WHERE outcome != 'censored'"""
+    settled = database(folder).sql(closing_dates).fetchall()
+    assert {(row.model_date, row.training_rows) for row in scored} == {
+        (day, sum(closed <= day and known < day for closed, known in settled))
+        for day in (date(2024, month, 1) for month in (1, 4, 7, 10))
+    }
+    closed = [row for row in scored if row.snapshot_date.month <= 6]
+    bad, good = (np.array([row.bad_probability for row in closed if row.outcome == kind]) for kind in ("bad", "good"))
+    assert len(bad) + len(good) >= 2000 and np.mean([(chance > good).mean() for chance in bad]) >= 0.62
