@@ -210,9 +210,9 @@ def _likely_tiles(members: DataFrame, block_places: int) -> DataFrame:
 
 
 def _bounded_postings(members: DataFrame, block_places: int, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per member and prefix ``token``, with the member's ``size`` and ``reach`` if the token's list is crowded.
+    """A row per member and prefix ``token``, with the member's ``size`` and ``reach`` if it is in a crowded list.
 
-    It is if more than a block of it lies outside its largest class. Other lists give few tiles, and need no bound.
+    That is one with more than a block outside its largest class. The bound holds between any two members that have one.
     """
     postings = members.withColumn("token", F.explode("prefix"))
     loads = postings.groupBy("token", "component").agg(F.sum("places").alias("load"))
@@ -222,10 +222,7 @@ def _bounded_postings(members: DataFrame, block_places: int, docs: DataFrame, si
     limits = partner_limits(
         checkpoint(crowd).join(docs.select("doc_id", "text"), "doc_id"), similarity.width, similarity.ratio
     )
-    limited = members.join(limits, "doc_id", "left").withColumn("token", F.explode("prefix"))
-    return attach(limited, crowded, "token", ["doc_id"]).withColumns(
-        {name: F.when(F.col("crowded"), F.col(name)) for name in ("size", "reach")}
-    )
+    return members.join(limits, "doc_id", "left").withColumn("token", F.explode("prefix"))
 
 
 def _block_pairs(postings: DataFrame) -> DataFrame:
@@ -235,9 +232,9 @@ def _block_pairs(postings: DataFrame) -> DataFrame:
         postings.groupBy("token", "block").agg(
             F.expr("IF(min(component) = max(component), min(component), NULL) AS class"),
             F.max("weight").alias("weight"),
-            F.min("size").alias("size"),
-            F.max("reach").alias("reach"),
-            F.expr("bool_or(size <= reach) AS anchor"),
+            F.expr("IF(count(size) = count(*), min(size), NULL) AS size"),
+            F.expr("IF(count(reach) = count(*), max(reach), NULL) AS reach"),
+            F.expr("bool_or(coalesce(size <= reach, true)) AS anchor"),
         )
     )
     lists = entries.groupBy("token").agg(
