@@ -1,8 +1,9 @@
 """Find benchmark passages in training text with a positional inverted index.
 
 Each input split becomes one segment of the index: postings of (term, document, position), ordered by term. A phrase is
-searched by shifting the lists of its two rarest terms back by their offsets and intersecting them. Only the few starts
-that survive probe the long lists of the other terms. No step uses Python on the executors.
+searched by intersecting the lists of its two rarest terms at the distance of their offsets. That is done for all phrases
+at once, within each document, so a posting moves once however many phrases use its term. Only the few starts that
+survive probe the long lists of the other terms. No step uses Python on the executors.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import attach, broadcast_if_small, is_small, lower_ascii, texts
-from loanloom.operators.frames import aggregate
+from loanloom.operators.frames import aggregate, rewrite
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A term is a run of ASCII letters, digits and characters outside ASCII.
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Posted after each document's last term, so that its position is the document's length.
 _END = ""
-_RAREST_LISTS = 2
+# The 64-bit words of the Bloom filter over pairs of terms. Its broadcast never has more rows, whatever the benchmark.
+_FILTER_WORDS = 2**19
 _OCCURRENCE = ["doc_id", "phrase_id", "start", "length"]
 # Each term in turn takes the first free position within the drift. Their ranges are equally long, so if this finds no
 # position for one of them, no other choice would.
@@ -49,12 +51,16 @@ def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
     if terms is not None:
         end = docs.sparkSession.range(1).select(_term(F.lit(_END)).alias("term"))
-        wanted = checkpoint(terms.select("term").union(end).distinct())
-        if is_small(wanted):
-            postings = postings.join(F.broadcast(wanted), "term", "left_semi")
+        postings = _narrowed(postings, terms.select("term").union(end))
     return postings.sortWithinPartitions("term")
 
 
+def _narrowed(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of ``terms``, or all of them if those are too many to broadcast."""
+    wanted = checkpoint(terms.distinct())
+    return postings.join(F.broadcast(wanted), "term", "left_semi") if is_small(wanted) else postings
+
+
 def benchmark_phrases(benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Each run of ``window`` words of an item as ``item_id``, ``phrase_id`` and ``terms``.
 
@@ -74,17 +80,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     rarest term puts it, and no word serves twice. ``drift`` is the least slop that would do, and 0 for an exact phrase.
     """
     phrases = checkpoint(phrases.select("phrase_id", "terms").distinct())
-    rare = _slots_by_rarity(index, phrases).where(F.col("rarity") <= _RAREST_LISTS)
-    shifted = rare.selectExpr("*", f"explode(IF(rarity = 1, array(0), sequence(-{slop}, {slop}))) AS shift")
-    use = "struct(phrase_id, length, rarity, offset + shift AS lag)"
-    uses = aggregate(shifted, ["term"], {"uses": f"collect_list({use})"})
-    rare_postings = attach(index, checkpoint(uses), "term", ["doc_id"]).selectExpr("doc_id", "position", "inline(uses)")
-    lists = {"lists": "bit_count(bit_or(shiftleft(1, rarity)))", "anchor": "max(IF(rarity = 1, lag, 0))"}
-    starts = checkpoint(
-        aggregate(rare_postings.selectExpr("*", "position - lag AS start"), _OCCURRENCE, lists)
-        .where(F.col("lists") == F.least("length", F.lit(_RAREST_LISTS)))
-        .drop("lists")
-    )
+    starts = checkpoint(_starts(index, phrases, slop))
 
     candidates = broadcast_if_small(checkpoint(starts.select("doc_id").distinct()))
     probes = (
@@ -100,6 +96,63 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     return matches.where("drift IS NOT NULL")
 
 
+def _starts(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+    """Where the two rarest terms of a phrase lie as they should. ``anchor`` is the offset of the rarest."""
+    pairs = checkpoint(_rarest_pairs(index, phrases, slop))
+    postings = _narrowed(index, pairs.selectExpr("explode(array(earlier, later)) AS term"))
+    reach = pairs.agg(F.max("distance")).first()[0] or 0
+    keyed = rewrite(pairs, {"pair": "xxhash64(earlier, later, distance)"})
+    uses = checkpoint(aggregate(keyed, ["pair"], {"uses": "collect_list(struct(phrase_id, length, anchor, lag))"}))
+    met = checkpoint(_bloom_filtered(_neighbours(postings, reach), uses))
+    used = attach(met, uses, "pair", ["doc_id", "position"]).selectExpr("doc_id", "position", "inline(uses)")
+    return rewrite(used, {"start": "position - lag"}).select(*_OCCURRENCE, "anchor").distinct()
+
+
+def _rarest_pairs(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+    """Each ``distance`` at which a phrase's two rarest terms, ``earlier`` and ``later``, may lie from each other.
+
+    The earlier one lies ``lag`` positions past the start. The only term of a phrase is paired with itself.
+    """
+    rare = aggregate(
+        _slots_by_rarity(index, phrases).where("rarity <= 2"),
+        ["phrase_id", "length"],
+        {"rarest": "min_by(struct(offset, term), rarity)", "second": "max_by(struct(offset, term), rarity)"},
+    )
+    shifted = rare.selectExpr("*", f"explode(sequence(-{slop}, {slop})) AS shift")
+    gaps = rewrite(shifted, {"gap": "second.offset - rarest.offset + shift"}).where("(gap = 0) = (length = 1)")
+    return gaps.selectExpr(
+        "phrase_id",
+        "length",
+        "rarest.offset AS anchor",
+        "IF(gap < 0, second.term, rarest.term) AS earlier",
+        "IF(gap < 0, rarest.term, second.term) AS later",
+        "abs(gap) AS distance",
+        "rarest.offset + least(gap, 0) AS lag",
+    )
+
+
+def _neighbours(postings: DataFrame, reach: int) -> DataFrame:
+    """The ``pair`` that each posting makes with itself, and with each one up to ``reach`` positions after it."""
+    in_order = "OVER (PARTITION BY doc_id ORDER BY position)"
+    ahead = [f"lead(posting, {steps}) {in_order}" for steps in range(1, reach + 1)]
+    following = rewrite(
+        rewrite(postings, {"posting": "struct(position, term)"}), {"ahead": f"array({', '.join(['posting', *ahead])})"}
+    )
+    near = following.selectExpr("doc_id", "position", "term", "explode(ahead) AS later")
+    return near.where(f"later.position - position <= {reach}").selectExpr(
+        "doc_id", "position", "xxhash64(term, later.term, later.position - position) AS pair"
+    )
+
+
+def _bloom_filtered(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose ``pair`` is in ``wanted``, and a few others, without moving any."""
+    word = {"word": f"pmod(shiftright(pair, 12), {_FILTER_WORDS})"}
+    bits = "(shiftleft(1L, int(pair & 63)) | shiftleft(1L, int(shiftright(pair, 6) & 63)))"
+    words = aggregate(rewrite(wanted.select("pair"), word), ["word"], {"bits": f"bit_or({bits})"})
+    probed = rewrite(found, word).join(F.broadcast(words), "word")
+    return probed.where(f"(bits & {bits}) = {bits}").select(found.columns)
+
+
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per phrase and offset, with ``rarity`` 1 for the term that the corpus holds least often."""
     slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))

@@ -97,6 +97,18 @@ def test_proximity_uses_no_word_twice(spark, slop):
     assert all(len(set(row.positions)) == 4 for row in found) and slop in {row.drift for row in found}
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**19])
+def test_phrases_of_any_length_that_share_their_rarest_terms(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("loanloom.llm.decontamination._FILTER_WORDS", filter_words)
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcde", weights=[1, 2, 4, 8, 8], k=draw.randrange(25))) for _ in range(40)]
+    wanted = sorted({tuple(draw.choices("abcd", k=draw.randrange(1, 5))) for _ in range(50)})
+    phrases = benchmark_phrases(items_for(spark, map(" ".join, wanted)))
+    found = find_phrases(build_index(documents(spark, texts)), phrases, slop=1).join(phrases, "phrase_id")
+    expected = [(n, *match) for n, phrase in enumerate(wanted) for match in proximity_matches(texts, phrase, 1)]
+    assert sorted(rows_of(found.select("item_id", "doc_id", "drift"))) == sorted(expected)
+
+
 def test_an_inserted_word_hides_a_passage_only_from_the_exact_columns(spark):
     found = contamination(documents(spark, ["a b new c d"]), items_for(spark, ["a b c d"]), slop=1)
     assert rows_of(found) == [(0, 5, 0, [], False, 4, [0])]
