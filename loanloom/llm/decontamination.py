@@ -1,9 +1,9 @@
 """Find benchmark passages in training text with a positional inverted index.
 
 Each input split becomes one segment of the index: postings of (term, document, position), ordered by term. A phrase is
-searched by intersecting the lists of its two rarest terms at the distance of their offsets. That is done for all phrases
-at once, within each document, so a posting moves once however many phrases use its term. Only the few starts that
-survive probe the long lists of the other terms. No step uses Python on the executors.
+searched by intersecting the lists of its two rarest terms at the distance of their offsets. That is done for all
+phrases at once, within each document, so a posting moves once however many phrases use its term. Only the few starts
+that survive probe the long lists of the other terms. No step uses Python on the executors.
 """
 
 from __future__ import annotations
