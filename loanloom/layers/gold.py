@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from loanloom.layers.silver import add_delinquency
 from loanloom.operators.frames import conform
+from loanloom.operators.joins import probable_matches
 from loanloom.operators.top_rows import top_rows
-from loanloom.schemas import CUSTOMER_MONTH, FEEDS, GOLD, LOAN_MONTH, LOANS, Feed
+from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, FEEDS, GOLD, LOAN_MONTH, LOANS, Feed
 
 
 def customer_months(silver: DataFrame) -> DataFrame:
@@ -38,6 +39,17 @@ def feature_store(silver: Mapping[Feed, DataFrame]) -> DataFrame:
     return conform(reduce(lambda left, right: left.join(right, list(CUSTOMER_MONTH)), sides), GOLD)
 
 
+def feature_store_from_stored(silver: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The same rows as ``feature_store``, for silver tables whose keys are cheap to read twice.
+
+    Loans and web activity have rows for every month, but only the months of an application reach gold. Nearly all
+    others are dropped here before they are sorted and shuffled.
+    """
+    applications = silver[ATTRIBUTES]
+    narrowed = {feed: probable_matches(silver[feed], applications, CUSTOMER_MONTH) for feed in (LOANS, CLICKSTREAM)}
+    return feature_store({**silver, **narrowed})
+
+
 def loan_book(silver_loans: DataFrame) -> DataFrame:
     """One row per loan and snapshot: the greatest of its silver rows. Rows without a loan id are dropped.
 

@@ -10,17 +10,20 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import ranges, slices
 from loanloom.llm.corpus import texts
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, probable_matches
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A sentence ends at a full stop before white space, at an ideographic one, or with its line. It keeps the white space.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
+_WORD = re.compile(r"\S+")
 _HASH = ["high", "low"]
+_HASHED = "doc_id long, high long, low long, first int, again boolean"
 
 
 def split_sentences(text: str) -> list[str]:
@@ -49,19 +52,83 @@ def _hash_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "again"])
 
 
-def _cut_out(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(text: str, words: int) -> np.ndarray:
+    """A row of ``anchor``, ``first`` and ``end`` for each run of neighbouring passages that have the same anchor.
+
+    A passage's anchor is the least hash among its stretches of half its length, so equal passages have equal anchors.
+    """
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, ["", *text.split()])), np.uint64)
+    if len(hashes) <= words:
+        return np.empty((0, 3), np.int64)
+    sums, half = np.cumsum(hashes), (words + 1) // 2
+    least = sliding_window_view(sums[half:] - sums[:-half], words - half + 1).min(axis=1).view(np.int64)
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1, [len(least)]])
+    return np.column_stack([least[cuts[:-1]], cuts[:-1], cuts[1:]])
+
+
+def _anchor_batches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 2**22):
+        per_text = [_anchors(text, words) for text in batch["text"].to_pylist()]
+        owners = np.repeat(np.arange(len(batch)), [len(runs) for runs in per_text])
+        anchor, first, end = np.concatenate(per_text).T
+        columns = [batch["doc_id"].take(owners), anchor, first.astype(np.int32), end.astype(np.int32)]
+        yield pa.record_batch(columns, names=["doc_id", "anchor", "first", "end"])
+
+
+def _passage_batches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and ``first`` word of each passage in a text's ``runs``."""
+    for batch in slices(batches, 2**20):
+        hashes, firsts, counts = [], [], []
+        for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), strict=True):
+            tokens = [word.encode() for word in text.split()]
+            starts = [first for run in runs for first in range(run["first"], run["end"])]
+            hashes += (xxhash.xxh3_128_digest(b" ".join(tokens[first : first + words])) for first in starts)
+            firsts += starts
+            counts.append(len(starts))
+        high, low = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
+        owners = batch["doc_id"].take(np.repeat(np.arange(len(batch)), counts))
+        columns = [owners, high, low, np.array(firsts, np.int32), np.zeros(len(firsts), bool)]
+        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "again"])
+
+
+def _cut_out(width: int, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 2**22):
         kept, sentence_counts, char_counts = [], [], []
-        for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True):
+        for text, repeats, passages in zip(*(batch[name].to_pylist() for name in ("text", "repeats", "passages"))):
             covered = {first + step for first in repeats or () for step in range(width)}
-            rest = _without_sentences(split_sentences(text), covered) if covered else text
+            if passages:
+                rest, count = _without_passages(text, covered, passages, words)
+            else:
+                rest, count = _without_sentences(split_sentences(text), covered) if covered else text, len(covered)
             kept.append(rest)
-            sentence_counts.append(len(covered))
+            sentence_counts.append(count)
             char_counts.append(len(text) - len(rest))
         columns = [batch["doc_id"], pa.array(kept, batch["text"].type), sentence_counts, char_counts]
         yield pa.record_batch(columns, names=["doc_id", "text", "n_removed_sentences", "n_removed_chars"])
 
 
+def _without_passages(text: str, covered: set[int], passages: list[int], words: int) -> tuple[str, int]:
+    """The text without its ``covered`` sentences and its repeated passages, and how many sentences that touches."""
+    lengths = [len(sentence) for sentence in split_sentences(text)]
+    sentence_starts = np.cumsum([0, *lengths[:-1]])
+    word_starts = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    extents = [slice(word_starts[first], word_starts[first + words]) for first in passages]
+
+    repeated = np.zeros(len(text), bool)
+    for extent in extents:
+        repeated[extent] = True
+    whole = np.logical_and.reduceat(repeated, sentence_starts)
+    whole[list(covered)] = True
+    gone = np.repeat(whole, lengths)
+    for extent in [extent for extent in extents if not gone[extent].any()]:
+        gone[extent] = True
+
+    cuts = np.union1d(sentence_starts, np.flatnonzero(np.diff(gone)) + 1)
+    pieces = [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+    touched = np.logical_or.reduceat(gone, sentence_starts)
+    return _without_sentences(pieces, set(np.flatnonzero(gone[cuts]).tolist())), int(touched.sum())
+
+
 def _without_sentences(sentences: list[str], covered: set[int]) -> str:
     """Where a removed sentence ended a line that keeps others, its line break stays."""
     kept: list[str] = []
@@ -74,10 +141,9 @@ def _without_sentences(sentences: list[str], covered: set[int]) -> str:
 
 
 @releasing_checkpoints
-def _later_occurrences(docs: DataFrame, width: int) -> DataFrame:
-    """Per document that has any, the sentences at which its ``repeats`` begin."""
-    schema = "doc_id long, high long, low long, first int, again boolean"
-    spans = checkpoint(docs.mapInArrow(partial(_hash_batches, width), schema))
+def _later_occurrences(hashed: DataFrame) -> DataFrame:
+    """Per document that has any, the places at which its ``repeats`` begin."""
+    spans = checkpoint(hashed)
     owners = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("owner"), F.count("*").alias("occurrences"))
     return (
         lookup_join(spans, owners.where("occurrences > 1"), _HASH, ["doc_id", "first"], how="inner")
@@ -87,17 +153,40 @@ def _later_occurrences(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def remove_repeated_spans(docs: DataFrame, sentences: int = 3) -> DataFrame:
+@releasing_checkpoints
+def _later_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Per document that has any, the words at which ``passages`` begin that an earlier document has.
+
+    A hash for every word would be several times the corpus. Anchors are about a tenth as many, and only the passages
+    whose anchor is in two documents are hashed. That misses no repeat.
+    """
+    runs = checkpoint(docs.mapInArrow(partial(_anchor_batches, words), "doc_id long, anchor long, first int, end int"))
+    spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    shared = checkpoint(spread.where("is_shared").select("anchor"))
+    suspect = lookup_join(probable_matches(runs, shared, ["anchor"]), shared, ["anchor"], ["doc_id", "first"], "inner")
+    suspects = checkpoint(suspect.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("runs")))
+    reread = probable_matches(docs, suspects, ["doc_id"]).join(suspects.hint("merge"), "doc_id")
+    later = _later_occurrences(reread.mapInArrow(partial(_passage_batches, words), _HASHED))
+    return later.withColumnRenamed("repeats", "passages")
+
+
+def remove_repeated_spans(docs: DataFrame, sentences: int = 3, words: int = 50) -> DataFrame:
     """Per document: the ``text`` without its repeats, ``n_removed_sentences`` and ``n_removed_chars``.
 
     Every run of that many ``sentences`` is a span, however short or long they are. Spans are equal if their 128-bit
     hashes are, with white space collapsed. A span's first occurrence is the earliest in the document with the smallest
     id. Sentences under any other go, so a later copy of a whole document becomes empty.
 
-    A text with too few sentences for one span stays, a null one becomes empty, and no documents give no rows. A long
+    A long repeat need not hold a whole span, so every run of that many ``words`` is compared likewise, as a passage.
+    Sentences that lie wholly under passages of earlier documents go too. Such a passage that is then still intact, as
+    in text without full stops, is cut out of its sentences, which keep their other words and count as removed.
+
+    A text with neither a span nor a passage stays, a null one becomes empty, and no documents give no rows. A long
     text is split in one task, in a few times its size. Null and repeated ids are treated as in ``distinct_documents``.
     """
     docs = texts(docs)
-    marked = docs.join(_later_occurrences(docs, sentences).hint("merge"), "doc_id", "left")
+    repeats = _later_occurrences(docs.mapInArrow(partial(_hash_batches, sentences), _HASHED))
+    passages = _later_passages(docs, words)
+    marked = docs.join(repeats.hint("merge"), "doc_id", "left").join(passages.hint("merge"), "doc_id", "left")
     schema = "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    return marked.mapInArrow(partial(_cut_out, sentences), schema)
+    return marked.mapInArrow(partial(_cut_out, sentences, words), schema)

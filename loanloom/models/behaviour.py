@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from loanloom.operators.frames import aggregate, rewrite, small_table
 from loanloom.operators.moments import mean_and_covariance
 from loanloom.schemas import COUNTERS, CUSTOMER_MONTH
 
+# MLlib caches a point in about 375 bytes, over ten times its size in Parquet, by which a scan is split.
+_POINTS_PER_TASK = 2**17
+
 _LOADINGS = {
     "component": "int",
     "column_name": "string",
@@ -34,6 +38,15 @@ def _squared_distance(centre: Sequence[str]) -> str:
     return " + ".join(f"pow({name} - {coordinate}, 2)" for name, coordinate in zip(COUNTERS, centre))
 
 
+def _in_small_partitions(points: DataFrame) -> DataFrame:
+    """All points, dealt out anew if any task would hold more than ``_POINTS_PER_TASK``."""
+    total, largest = points.groupBy(F.spark_partition_id()).count().selectExpr("sum(count)", "max(count)").first()
+    if largest <= _POINTS_PER_TASK:
+        return points
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(cores * math.ceil(total / _POINTS_PER_TASK / cores))
+
+
 @dataclass(frozen=True)
 class Segments:
     """K-means centres of the unscaled counters, ordered from the least to the most active."""
@@ -47,7 +60,8 @@ class Segments:
         least, greatest = points.selectExpr(f"min({point})", f"max({point})").first()
         if least == greatest:
             return cls([[float(value) for value in least or [0] * len(COUNTERS)]])
-        vectors = points.select(array_to_vector(F.array(*COUNTERS)).alias("features"))
+        counters = _in_small_partitions(points.select(*COUNTERS))
+        vectors = counters.select(array_to_vector(F.array(*COUNTERS)).alias("features"))
         # Counters are whole numbers, so centres that move by less than a tenth have settled.
         fitted = KMeans(k=segments, seed=seed, maxIter=200, tol=0.1).fit(vectors)
         return cls(sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum))

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.operators.frames import aggregate, rewrite, union_all
 from loanloom.schemas import quoted
@@ -14,6 +15,7 @@ from loanloom.schemas import quoted
 _SLOTS_PER_PARTITION = 64
 _PIECES_PER_PARTITION = 8
 _SMALLEST_PIECE = 32
+_FILTER_WORDS = 2**20
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -59,6 +61,21 @@ def _hot_slots(slots: DataFrame, pieces: int) -> dict[int, list[str]]:
     return hot
 
 
+def probable_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key ``other`` has, and a few more, without moving any: a cheap step before a join.
+
+    The keys of ``other`` are broadcast as a Bloom filter of bounded size. Beyond some ten million it lets more and more
+    rows through, but it never drops one that has a match.
+    """
+    _require_same_types(rows, other, keys)
+    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = f"pmod(shiftright({key}, 18), {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12))
+    marks = other.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+    words = aggregate(marks, ["_word"], {"_bits": "bit_or(_bits)"})
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def asof_join(
     facts: DataFrame, histories: Mapping[str, DataFrame], key: str, month: str, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loanloom.layers.gold import feature_store
+from loanloom.layers.gold import feature_store_from_stored
 from loanloom.layers.silver import CleaningRules, clean
 from loanloom.operators.frames import aggregate, small_table, union_all
 from loanloom.plans.backfill import stored_rules
@@ -57,7 +57,7 @@ def audit_store(store: Store) -> Audit:
     snapshots, tables = known_snapshots(store), store.tables()
     silver = {feed: store.silver[feed].read_as_found() for feed in FEEDS}
     sides = {("silver", feed.name): (silver[feed], _expected_silver(store, feed, snapshots)) for feed in FEEDS}
-    sides[_GOLD] = store.gold.read_as_found(), feature_store(silver)
+    sides[_GOLD] = store.gold.read_as_found(), feature_store_from_stored(silver)
 
     def compare(key: TableKey) -> dict[date, Difference]:
         return compare_rows(*sides[key], list(tables[key].schema))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.parsing import as_date
 from loanloom.layers.bronze import slice_feed, why_left_out
-from loanloom.layers.gold import feature_store
+from loanloom.layers.gold import feature_store_from_stored
 from loanloom.layers.silver import STANDARD_RULES, CleaningRules, clean
 from loanloom.operators.frames import small_table, union_all
 from loanloom.schemas import FEEDS, ORIGIN, SLICE, Feed
@@ -108,7 +108,7 @@ def require_same_rules(store: Store, feeds: Iterable[Feed], snapshots: Snapshots
 def assemble(store: Store, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:
     """Replace gold snapshots from stored silver, and return their row counts."""
     silver = concurrently(store.spark, lambda feed: store.silver[feed].read(snapshots), FEEDS)
-    return write_gold(store.gold, feature_store(dict(zip(FEEDS, silver))), snapshots, run)
+    return write_gold(store.gold, feature_store_from_stored(dict(zip(FEEDS, silver))), snapshots, run)
 
 
 def write_gold(table: SnapshotTable, gold: DataFrame, snapshots: Snapshots, run: int | None = None) -> dict[date, int]:

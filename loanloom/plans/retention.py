@@ -95,14 +95,34 @@ def _months(plan: list, *keys: TableKey) -> list[date]:
     return sorted({parse_day(day) for *table, day, _, erased in plan if tuple(table) in keys and erased})
 
 
+def _expired_customers(store: Store, cutoff: date) -> tuple[DataFrame, dict[tuple[str, str, date], int]]:
+    """Their ids, and how many of them each slice holds.
+
+    Ids are shuffled once, each with the numbers of the slices that hold it, and only the expired ones are stored.
+    """
+    tables, originals = store.tables() | _originals(store), _originals(store)
+    keys = list(tables)
+    sightings = union_all(
+        tables[key].read().selectExpr(
+            "customer_id",
+            f"unix_date(snapshot_date) * {len(keys)} + {number} AS slice",
+            f"{key in originals} AND snapshot_date >= {date_literal(cutoff)} AS is_current",
+        )
+        for number, key in enumerate(keys)
+    )
+    seen = {"slices": "collect_set(slice)", "is_current": "bool_or(is_current)"}
+    customers = aggregate(sightings.where("customer_id IS NOT NULL"), ["customer_id"], seen)
+    expired = checkpoint(customers.where("NOT is_current"))
+    counted = aggregate(expired.selectExpr("explode(slices) AS slice"), ["slice"], {"erased": "count(*)"})
+    days = f"date_from_unix_date(int(floor(slice / {len(keys)})))"
+    named = counted.selectExpr(f"pmod(slice, {len(keys)})", days, "erased").collect()
+    return checkpoint(expired.select("customer_id")), {(*keys[number], day): count for number, day, count in named}
+
+
 def _stage(store: Store, cutoff: date) -> list:
     """Set the survivors of every affected slice aside, and return the plan. No table of the store changes yet."""
     tables = store.tables() | _originals(store)
-    present = checkpoint(_stacked(tables, "customer_id").where("customer_id IS NOT NULL").distinct())
-    is_current = f"bool_or(layer IN ('bronze', 'late') AND snapshot_date >= {date_literal(cutoff)})"
-    expired = checkpoint(aggregate(present, ["customer_id"], {"is_current": is_current}).where("NOT is_current"))
-    counted = aggregate(present.join(expired, "customer_id"), list(SLICE), {"erased": "count(*)"})
-    erased = {tuple(row[:-1]): row.erased for row in counted.collect()}
+    expired, erased = _expired_customers(store, cutoff)
     plan = [
         [*key, day.isoformat(), stored.rows, erased.get((*key, day), 0)]
         for key, table in tables.items()

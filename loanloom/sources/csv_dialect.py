@@ -14,10 +14,10 @@ CSV_OPTIONS = {
 }
 
 # Bronze must give back any text, line breaks included. Such files cannot be split on reading, so they are kept small.
+# Only values with a comma, a quote or a line break are quoted; quoting all would add a third to the bytes.
 BRONZE_CSV_OPTIONS = {
     **CSV_OPTIONS,
     "multiLine": "true",
     "lineSep": "\n",
-    "quoteAll": "true",
     "maxRecordsPerFile": "1000000",
 }

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.cleaning import ascii_lower
@@ -16,6 +16,7 @@ from loanloom.operators.joins import lookup_join
 from loanloom.schemas import ORIGIN, quoted
 from loanloom.sources.csv_grammar import STRICT, TOLERANT, Quoting
 from loanloom.sources.quoted_breaks import join_quoted_breaks
+from loanloom.sources.text_lines import numbered_lines
 from loanloom.workspace import checkpoint
 
 
@@ -23,7 +24,20 @@ class BrokenFileError(ValueError):
     """A delivered file cannot be split into records."""
 
 
-def parse_records(lines: DataFrame, declared: Sequence[str], line_by_line: bool = False) -> DataFrame:
+def faulty_lines(count: int, file_name: str, line_no: int) -> BrokenFileError:
+    return BrokenFileError(f"{count} lines are no whole records, first line {line_no} of {file_name}")
+
+
+def parse_files(
+    spark: SparkSession, paths: Sequence[str], declared: Sequence[str], line_by_line: bool = False
+) -> DataFrame:
+    """``parse_records`` for the files at ``paths``. With ``line_by_line``, subfolders are searched too."""
+    return parse_records(numbered_lines(spark, paths, recursive=line_by_line), declared, line_by_line, listed=True)
+
+
+def parse_records(
+    lines: DataFrame, declared: Sequence[str], line_by_line: bool = False, listed: bool = False
+) -> DataFrame:
     """A row for each record or other line below a header: the ``declared`` columns as text, others, and ``ORIGIN``.
 
     Headers are matched in any order and ASCII case. Empty and missing fields are null and surplus ones are dropped;
@@ -33,6 +47,8 @@ def parse_records(lines: DataFrame, declared: Sequence[str], line_by_line: bool
     By default, quoted fields may hold line breaks, a quote inside a plain field is text, undeclared columns are kept,
     and a header that lacks a column or repeats one raises. ``line_by_line`` is for files of unknown quality: no line
     affects another, any stray quote breaks its line, undeclared columns are ignored and a bad header rejects its file.
+
+    If the driver has ``listed`` the files, it can also broadcast a row for each, and no line has to go to its header.
     """
     if line_by_line:
         quoting, headers = STRICT, checkpoint(read_headers(lines.where("line_no = 1"), declared, STRICT))
@@ -45,8 +61,12 @@ def parse_records(lines: DataFrame, declared: Sequence[str], line_by_line: bool
 
     places = F.when(F.col("accepted"), F.array(*(F.array_position("header", key) for key in columns))).alias("places")
     layouts = headers.select("file_name", F.col("line_no").alias("header_no"), F.size("header").alias("width"), places)
-    # The headers grow with the number of files, and one file may hold most lines.
-    body = lookup_join(lines, layouts, ["file_name"], ["line_no"]).where("line_no != coalesce(header_no, 1)")
+    if listed:
+        laid_out = lines.join(F.broadcast(layouts), "file_name", "left")
+    else:
+        # A table of lines may name any number of files, and one file may hold most lines.
+        laid_out = lookup_join(lines, layouts, ["file_name"], ["line_no"])
+    body = laid_out.where("line_no != coalesce(header_no, 1)")
     fault = f"""CASE WHEN places IS NULL THEN 'file_rejected' WHEN coalesce(line, '') = '' THEN 'empty'
                      WHEN NOT {quoting.is_record("line")} THEN 'broken' END"""
     # A generator is computed once, where a plain column would be copied into every later filter on a field.
@@ -66,7 +86,7 @@ def whole_records(parsed: DataFrame) -> DataFrame:
     faulty = parsed.select(f"{ORIGIN}.*").where("coalesce(fault, shape) IS NOT NULL AND line != ''")
     count, first = faulty.selectExpr("count(*)", "min(struct(file_name, line_no))").first()
     if count:
-        raise BrokenFileError(f"{count} lines are no whole records, first line {first.line_no} of {first.file_name}")
+        raise faulty_lines(count, *first)
     return parsed.where(f"{ORIGIN}.fault IS NULL").drop(ORIGIN)
 
 

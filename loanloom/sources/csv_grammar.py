@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+# Every field is quoted, and none holds a quote.
+_ALL_QUOTED = r'\A"[^"]*+(?:","[^"]*+)*+"\z'
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,14 @@ class Quoting:
         return rf"({text} RLIKE r'\A(?:{self._field},)*+{_OPEN_FIELD}\z')"
 
     def fields(self, record: str) -> str:
-        """The values of a record, without their quotes."""
+        """The values of a record, without their quotes. One split does, unless its quoting is mixed or nested."""
         written = f"regexp_extract_all(concat({record}, ','), r'({self._field}),', 1)"
         inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
         unquoted = f"""transform({written}, field -> IF(startswith(field, '"'), {inside}, field))"""
-        return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+        return f"""
+            CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+                 WHEN {record} RLIKE r'{_ALL_QUOTED}' THEN split(substring({record}, 2, length({record}) - 2), '","')
+                 ELSE {unquoted} END"""
 
 
 STRICT = Quoting('[^",]*+')

@@ -10,15 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.parsing import as_type
-from loanloom.operators.frames import MissingColumnsError, aggregate, conform, empty_table, union_all
+from loanloom.operators.frames import MissingColumnsError, aggregate, conform, empty_table, rewrite, union_all
 from loanloom.schemas import ORIGIN, Schema, ddl, quoted
 from loanloom.snapshots import parse_snapshot
-from loanloom.sources.csv_feed import parse_records, whole_records
+from loanloom.sources.csv_feed import faulty_lines, parse_files
 from loanloom.sources.files import Folder
-from loanloom.sources.text_lines import numbered_lines
 from loanloom.workspace import concurrently
 
 _DATED = r"_([0-9]{4}_[0-9]{2}_[0-9]{2})\.(?:csv|parquet)"
+# A row's file, and its line there if that is no whole record.
+_SOURCE = ("_path", "_fault")
 
 
 class DatedFilesError(ValueError):
@@ -57,13 +58,32 @@ def read_dated_table(spark: SparkSession, path: str, schema: Schema, file_format
         converted |= dict.fromkeys(days, types)
 
     rows = union_all(parts)
-    totals = {"rows": "count(*)", "lost": "sum(_unreadable)", "strays": "count_if(NOT snapshot_date <=> _entry)"}
+    totals = _totals_per_entry(rows).collect()
+    if faulty := [entry for entry in totals if entry.faults]:
+        raise faulty_lines(sum(entry.faults for entry in faulty), *min(entry.first_fault for entry in faulty))
     entries = {day: Entry(0, converted[day], 0) for day in paths}
-    for day, count, lost, strays in aggregate(rows, ["_entry"], totals).collect():
+    for day, count, lost, strays, *_ in totals:
         if strays:
             raise DatedFilesError(f"{strays} rows of {paths[day]} are not dated {day}")
         entries[day] = Entry(count, converted[day], lost)
-    return DatedTable(rows.drop("_entry", "_unreadable"), entries)
+    return DatedTable(rows.drop(*_SOURCE, "_unreadable"), entries)
+
+
+def _totals_per_entry(rows: DataFrame) -> DataFrame:
+    """All checks in one pass. Rows are counted per file first, so that no path is parsed for every row."""
+    counts = {"rows": "count(*)", "lost": "sum(_unreadable)", "faults": "count(_fault)", "line_no": "min(_fault)"}
+    entry = f"to_date(regexp_extract(_path, r'{_DATED}(?:/[^/]*)?$', 1), 'yyyy_MM_dd')"
+    return aggregate(
+        rewrite(aggregate(rows, ["_path", "snapshot_date"], counts), {"entry": entry}),
+        ["entry"],
+        {
+            "rows": "sum(rows)",
+            "lost": "sum(lost)",
+            "strays": "sum(IF(snapshot_date <=> entry, 0, rows))",
+            "faults": "sum(faults)",
+            "first_fault": "min(struct(_path, line_no)) FILTER (WHERE faults > 0)",
+        },
+    )
 
 
 def _entries(folder: Folder, file_format: str) -> dict[date, str]:
@@ -78,8 +98,10 @@ def _entries(folder: Folder, file_format: str) -> dict[date, str]:
 
 
 def _scan_csv(spark: SparkSession, paths: dict[date, str], schema: Schema) -> list[tuple[list[date], DataFrame]]:
-    parsed = parse_records(numbered_lines(spark, list(paths.values())), list(schema))
-    return [(list(paths), whole_records(parsed.selectExpr("*", f"{ORIGIN}.file_name AS _path")))]
+    parsed = parse_files(spark, list(paths.values()), list(schema))
+    fault = f"IF(coalesce({ORIGIN}.fault, {ORIGIN}.shape) IS NULL, NULL, {ORIGIN}.line_no) AS _fault"
+    rows = parsed.where(f"{ORIGIN}.line != ''").selectExpr("*", f"{ORIGIN}.file_name AS _path", fault)
+    return [(list(paths), rows.drop(ORIGIN))]
 
 
 def _scan_parquet(spark: SparkSession, paths: dict[date, str], schema: Schema) -> list[tuple[list[date], DataFrame]]:
@@ -91,13 +113,14 @@ def _scan_parquet(spark: SparkSession, paths: dict[date, str], schema: Schema) -
             raise MissingColumnsError(f"{paths[day]} lacks {missing}")
         alike[ddl(dict(columns))].append(day)
     scans = ((days, spark.read.schema(columns).parquet(*map(paths.get, days))) for columns, days in alike.items())
-    return [(days, rows.selectExpr("*", "_metadata.file_path AS _path")) for days, rows in scans]
+    source = "_metadata.file_path AS _path", "bigint(NULL) AS _fault"
+    return [(days, rows.selectExpr("*", *source)) for days, rows in scans]
 
 
 def _converted(found: DataFrame, schema: Schema) -> tuple[DataFrame, dict[str, str]]:
-    """The rows in their declared types, with their ``_entry`` and ``_unreadable`` values, and the types found."""
+    """The rows in their declared types, with their ``_SOURCE`` and ``_unreadable`` values, and the types found."""
     values, converted = {}, {}
-    for name, kind in found.drop("_path").dtypes:
+    for name, kind in found.drop(*_SOURCE).dtypes:
         wanted, values[name] = schema.get(name, "string"), quoted(name)
         if kind != wanted:
             from_text = kind == "string" and wanted != "double"
@@ -106,7 +129,7 @@ def _converted(found: DataFrame, schema: Schema) -> tuple[DataFrame, dict[str, s
     losses = [f"int({quoted(name)} IS NOT NULL AND {values[name]} IS NULL)" for name in converted]
     rows = found.selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in values.items()),
-        f"to_date(regexp_extract(_path, r'{_DATED}(?:/[^/]*)?$', 1), 'yyyy_MM_dd') AS _entry",
+        *_SOURCE,
         f"{' + '.join(losses) or 0} AS _unreadable",
     )
     return rows, converted

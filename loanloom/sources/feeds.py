@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators.frames import conform, empty_table, rewrite
 from loanloom.schemas import FEEDS, LANDED_LINES, LOAN_OUTCOMES, LOAN_RESENDS, ORIGIN, Feed, Schema, ddl, quoted
 from loanloom.sources.csv_dialect import CSV_OPTIONS
-from loanloom.sources.csv_feed import parse_records, whole_records
+from loanloom.sources.csv_feed import parse_files, parse_records, whole_records
 from loanloom.sources.files import Folder
 from loanloom.sources.landed_csv import read_lines
-from loanloom.sources.text_lines import numbered_lines
 from loanloom.workspace import concurrently
 
 
@@ -60,12 +59,13 @@ class Feeds:
         """
         location = self.location(feed.delivered_as)
         if not _is_parquet(location):
-            return self._parsed(numbered_lines(self.spark, [location], recursive=self._line_by_line), feed)
+            return self._traced(parse_files(self.spark, [location], list(feed.raw), self._line_by_line))
         if Folder(self.spark, location).is_empty():
             return empty_table(self.spark, feed.raw)
         delivered = self.spark.read.parquet(location, mergeSchema=True)
         if delivered.columns == list(LANDED_LINES):
-            return self._parsed(rewrite(delivered, {"ending": r"'\n'"}), feed)
+            lines = rewrite(delivered, {"ending": r"'\n'"})
+            return self._traced(parse_records(lines, list(feed.raw), self._line_by_line))
         text = delivered.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in delivered.columns))
         return conform(text, feed.raw)
 
@@ -102,8 +102,7 @@ class Feeds:
     def stream_resends(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream_declared("loan_resends", LOAN_RESENDS, files_per_batch)
 
-    def _parsed(self, lines: DataFrame, feed: Feed) -> DataFrame:
-        parsed = parse_records(lines, list(feed.raw), self._line_by_line)
+    def _traced(self, parsed: DataFrame) -> DataFrame:
         kept = {"source_file": f"{ORIGIN}.file_name", "source_line": f"string({ORIGIN}.line_no)"}
         return rewrite(parsed, kept) if self._keep_origin else parsed
 
@@ -111,7 +110,7 @@ class Feeds:
         location = self.location(table)
         if _is_parquet(location):
             return self.spark.read.schema(ddl(schema)).parquet(location)
-        text = whole_records(parse_records(numbered_lines(self.spark, [location]), list(schema)))
+        text = whole_records(parse_files(self.spark, [location], list(schema)))
         return text.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
     def _stream_declared(self, table: str, schema: Schema, files_per_batch: int | None) -> DataFrame:

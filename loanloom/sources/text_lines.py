@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators.frames import aggregate
 from loanloom.workspace import checkpoint
@@ -35,5 +36,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], recursive: bool =
     )
     blocks = aggregate(staged, ["file_name", "block"], {"lines": "count(*)", "last_read": "max(read_order)"})
     shift = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_read AS shift"
-    shifted = staged.join(checkpoint(blocks.selectExpr("file_name", "block", shift)), ["file_name", "block"])
+    # One row per block is no more than the driver has held to plan the scan.
+    shifts = F.broadcast(checkpoint(blocks.selectExpr("file_name", "block", shift)))
+    shifted = staged.join(shifts, ["file_name", "block"])
     return shifted.selectExpr("file_name", "read_order + shift AS line_no", "line", "ending")

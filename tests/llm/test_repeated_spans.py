@@ -73,4 +73,38 @@ def test_only_the_number_of_sentences_makes_a_span(spark):
     long_sentence = " ".join(f"word{n}" for n in range(90))
     texts = [f"Start {n}. Hi. No spam. Bye. Middle {n}. {long_sentence}. End {n}." for n in range(2)]
     found = by_id(remove_repeated_spans(documents(spark, texts)))
-    assert [found[0].text, found[1].text] == [texts[0], texts[1].replace("Hi. No spam. Bye. ", "")]
+    assert [found[0].text, found[1].text] == [texts[0], "Start 1. Middle 1. End 1."]
+
+
+def test_a_passage_is_found_wherever_it_lies_in_a_sentence(spark):
+    def run_on(name, length):
+        return "".join(f"{name}{n} " for n in range(length))
+
+    shared = {n: run_on(f"shared{n}_", 50 + n % 3 - 1) for n in range(60)}
+    texts = [f"{run_on(f'a{n}_', 7)}{shared[n]}tail{n}" for n in shared]
+    texts += [f"{run_on(f'b{n}_', n)}{shared[n]}end{n}" for n in shared]
+    found = by_id(remove_repeated_spans(documents(spark, texts).repartition(5)))
+    for n, passage in shared.items():
+        is_long = len(passage.split()) >= 50
+        assert (found[n].text, found[n].n_removed_sentences) == (texts[n], 0)
+        assert found[60 + n].text == (texts[60 + n].replace(passage, "") if is_long else texts[60 + n])
+        assert found[60 + n].n_removed_sentences == is_long
+
+
+def test_passages_against_one_pass_over_all_windows(spark):
+    draw, length = random.Random(10), 6
+    texts = [" ".join(draw.choices(["a", "b", "c", "a."], [9, 9, 4, 2], k=draw.randrange(40))) for _ in range(120)]
+    seen, wanted = set(), {}
+    for doc_id, text in enumerate(texts):
+        words = text.split()
+        windows = {at: tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+        later = [set(range(at, at + length)) for at, window in windows.items() if window in seen]
+        seen.update(windows.values())
+        ends = [0, *(at + 1 for at, word in enumerate(words[:-1]) if word.endswith(".")), len(words)]
+        sentences = [set(range(start, end)) for start, end in zip(ends, ends[1:])]
+        gone = set().union(*(sentence for sentence in sentences if sentence <= set().union(*later)))
+        gone = gone.union(*(window for window in later if not window & gone))
+        left = [word for at, word in enumerate(words) if at not in gone]
+        wanted[doc_id] = left, sum(bool(sentence & gone) for sentence in sentences)
+    found = by_id(remove_repeated_spans(documents(spark, texts).repartition(5), sentences=40, words=length))
+    assert outcome_of(found) == wanted

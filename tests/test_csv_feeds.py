@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import random
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,10 +18,11 @@ from loanloom.plans.line_accounts import line_counts
 from loanloom.plans.queries import backfill_all_layers
 from loanloom.schemas import ATTRIBUTES, FEEDS
 from loanloom.sources.csv_feed import BrokenFileError
+from loanloom.sources.csv_grammar import STRICT, TOLERANT
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
 from loanloom.streaming.queries import stream_silver_attributes
-from tests.support import arrow_table, assert_same_rows, rows_of, values_of
+from tests.support import arrow_table, assert_same_rows, frame, plan_of, rows_of, values_of
 
 HEADER = "Customer_ID,Name,Age,SSN,Occupation,snapshot_date"
 JUNE = date(2023, 6, 1)
@@ -153,3 +155,20 @@ def test_a_column_that_only_one_parquet_file_has_is_kept(spark, tmp_path):
         pq.write_table(arrow_table([row], ATTRIBUTES.raw | more), folder / f"{name}.parquet")
     bronze = bronze_attributes(spark, str(tmp_path), [JUNE])
     assert_same_rows(rows_of(bronze.select("customer_id", "desk")), [("a", None), ("b", "north"), ("c", None)])
+
+
+def test_lines_are_not_shuffled_however_many_files_there_are(spark, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    files = {f"part{n}": f"{HEADER}\nCU{n},plain,{n},,,{JUNE}\n" for n in range(3)}
+    delivered = Feeds(spark, deliver(tmp_path, **files)).delivery(ATTRIBUTES)
+    assert "Exchange hashpartitioning" not in plan_of(delivered)
+    assert sorted(values_of(delivered, "customer_id")) == ["CU0", "CU1", "CU2"]
+
+
+@pytest.mark.parametrize("quoting", [STRICT, TOLERANT], ids=["strict", "tolerant"])
+def test_every_short_record_is_split_as_python_splits_it(spark, quoting):
+    lines = [{"line": "".join(chars)} for size in range(1, 9) for chars in product('é,"', repeat=size)]
+    records = frame(spark, lines, {"line": "string"}).where(quoting.is_record("line"))
+    found = dict(rows_of(records.selectExpr("line", quoting.fields("line"))))
+    assert {'"é","é"', '"",","', '"é"","', 'é,"é,"'} <= found.keys()
+    assert found == {line: next(csv.reader([line], strict=True)) for line in found}

@@ -14,9 +14,10 @@ from loanloom.plans.backfill import rebuild
 from loanloom.plans.datamart import import_datamart, usual_folders
 from loanloom.plans.publish import publish_features
 from loanloom.schemas import ATTRIBUTES, FINANCIALS, LOANS
+from loanloom.sources.csv_feed import BrokenFileError
 from loanloom.sources.dated_files import DatedFilesError, Entry, read_dated_table
 from loanloom.sources.store import Store
-from tests.support import SUMMER, assert_matches_sql, assert_same_rows, database, files_under, rows_of
+from tests.support import SUMMER, assert_matches_sql, assert_same_rows, database, files_under, plan_of, rows_of
 
 MAY, JUNE, JULY = SUMMER
 DRIFT = {MAY: "num_bank_accounts", JUNE: "num_bank_accounts::DOUBLE", JULY: "num_bank_accounts || '.0'"}
@@ -108,3 +109,22 @@ def test_entries_that_lack_a_column_or_contradict_their_names_are_refused(spark,
         write_entry(tmp_path, f"{name}.parquet", f"SELECT DATE '{MAY}' AS snapshot_date {columns}")
     with pytest.raises(error):
         read_dated_table(spark, str(tmp_path), COUNTS, "parquet")
+
+
+def test_csv_entries_are_split_only_once_to_be_checked(spark, tmp_path, monkeypatch):
+    (tmp_path / "t_2023_05_01.csv").write_text(f"snapshot_date,accounts\n{MAY},1\n\n{MAY},x\n")
+    plans, frames = [], type(spark.range(0))
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda rows: (plans.append(plan_of(rows)), collect(rows))[1])
+    table = read_dated_table(spark, str(tmp_path), COUNTS, "csv")
+    assert sum("Generate stack" in plan for plan in plans) == 1
+    assert table.entries == {MAY: Entry(2, {"snapshot_date": "string", "accounts": "string"}, 1)}
+    assert_same_rows(rows_of(table.rows), [(MAY, 1), (MAY, None)])
+
+
+def test_faulty_csv_lines_are_counted_over_all_entries(spark, tmp_path):
+    # These broken, short and long lines are made up for the test.
+    (tmp_path / "t_2023_05_01.csv").write_text(f'snapshot_date,accounts\n{MAY},1\n{MAY},"2"x\n{MAY}\n')
+    (tmp_path / "t_2023_06_01.csv").write_text(f"snapshot_date,accounts\n{JUNE},1,2\n")
+    with pytest.raises(BrokenFileError, match="3 lines are no whole records, first line 3 of .*t_2023_05_01.csv"):
+        read_dated_table(spark, str(tmp_path), COUNTS, "csv")

@@ -88,6 +88,19 @@ def test_segments_are_settled_and_tight(spark, sample_dir, tmp_path):
     assert len(behaviour.Segments.load(spark, str(tmp_path)).centres) == 6
 
 
+def test_segments_are_fitted_on_all_points_in_small_partitions(spark, monkeypatch):
+    sizes, fit = [], behaviour.KMeans.fit
+
+    def measured_fit(model, vectors):
+        sizes.extend(values_of(vectors.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return fit(model, vectors)
+
+    monkeypatch.setattr(behaviour.KMeans, "fit", measured_fit)
+    points = spark.range(180_000, numPartitions=1).selectExpr(*(f"int(id % 6) AS {name}" for name in COUNTERS))
+    assert [centre[0] for centre in behaviour.Segments.fit(points).centres] == pytest.approx(list(range(6)))
+    assert sum(sizes) == 180_000 and max(sizes) < 140_000
+
+
 def test_equal_points_make_one_segment_and_no_components(spark):
     points = frame(spark, [{"customer_id": f"CU{n}", **dict.fromkeys(COUNTERS, 7)} for n in range(9)], GOLD)
     assert set(values_of(behaviour.Segments.fit(points).assign(points), "segment")) == {0}
