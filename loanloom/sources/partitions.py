@@ -2,14 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from loanloom.sources.files import Folder
 
 STARTED = "_STARTED"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# How many writes of each session rely on that setting. It must not change while any of them runs.
+_writing: Counter[str] = Counter()
+_writing_lock = Lock()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 36) -> Iterator[None]:
+    """Have each task of a partitioned write keep a file open per partition, where it would sort and spill its rows.
+
+    A task that meets more than ``open_files`` partitions sorts the rest. Spark offers this only for a whole session, so
+    it is set from the first such block until the last has ended. A value that the user has set is left alone.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _writing_lock:
+        is_ours = session in _writing or spark.conf.get(_OPEN_FILES, None) is None
+        if is_ours:
+            if session not in _writing:
+                spark.conf.set(_OPEN_FILES, open_files)
+            _writing[session] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writing_lock:
+                _writing[session] -= 1
+                if not _writing[session]:
+                    del _writing[session]
+                    spark.conf.unset(_OPEN_FILES)
+
 
 def mark_started(folder: Folder, partitions: Iterable[str]) -> None:
     """Leave a mark in each existing partition. It disappears with the partition's old files when they are replaced."""
@@ -25,5 +58,6 @@ def overwrite_partitions(writer: DataFrameWriter, folder: Folder, partitions: Se
     no rows as it was, stale rows included, so the caller has to deal with the partitions that are not returned.
     """
     mark_started(folder, partitions)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder.path)
+    with unsorted_writes(writer._spark):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder.path)
     return {name for name in partitions if folder.exists(name) and not folder.exists(f"{name}/{STARTED}")}
