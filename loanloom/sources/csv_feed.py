@@ -109,7 +109,11 @@ def read_headers(files: DataFrame, declared: Sequence[str], quoting: Quoting) ->
 
 def _first_lines(lines: DataFrame, known_column: str) -> DataFrame:
     """Each file's first line or, after blank ones, the first that could be a header."""
-    candidates = lines.where(F.expr("line_no = 1 AND line != ''") | F.lower("line").contains(known_column))
+    names_column = F.lower("line").contains(known_column)
+    if "_" in known_column:
+        # An underscore has no case, so lines without one need not be lower-cased to be ruled out.
+        names_column = F.col("line").contains("_") & names_column
+    candidates = lines.where(F.expr("line_no = 1 AND line != ''") | names_column)
     return aggregate(candidates, ["file_name"], {"top": "min(struct(line_no, line))"}).select("file_name", "top.*")
 
 

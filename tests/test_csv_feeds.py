@@ -17,7 +17,7 @@ from loanloom.plans.backfill import ingest
 from loanloom.plans.line_accounts import line_counts
 from loanloom.plans.queries import backfill_all_layers
 from loanloom.schemas import ATTRIBUTES, FEEDS
-from loanloom.sources.csv_feed import BrokenFileError
+from loanloom.sources.csv_feed import BrokenFileError, _first_lines
 from loanloom.sources.csv_grammar import STRICT, TOLERANT
 from loanloom.sources.feeds import Feeds
 from loanloom.sources.store import Store
@@ -172,3 +172,11 @@ def test_every_short_record_is_split_as_python_splits_it(spark, quoting):
     found = dict(rows_of(records.selectExpr("line", quoting.fields("line"))))
     assert {'"é","é"', '"",","', '"é"","', 'é,"é,"'} <= found.keys()
     assert found == {line: next(csv.reader([line], strict=True)) for line in found}
+
+
+def test_only_lines_with_an_underscore_are_lower_cased_to_find_the_header(spark):
+    texts = "array('', 'CU0', 'x,Customer_ID', 'CU1,customer_id')"
+    lines = spark.range(4).selectExpr("'a' AS file_name", "id + 1 AS line_no", f"{texts}[int(id)] AS line")
+    headers = _first_lines(lines, "customer_id")
+    assert ", _) AND Contains(lower(" in headers._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(headers) == [("a", 3, "x,Customer_ID")]
