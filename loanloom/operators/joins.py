@@ -67,13 +67,29 @@ def probable_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     The keys of ``other`` are broadcast as a Bloom filter of bounded size. Beyond some ten million it lets more and more
     rows through, but it never drops one that has a match.
     """
+    return _filter_join(rows, other, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not among the distinct ``unwanted`` ones. Rows with a null key stay.
+
+    Only the ``probable_matches`` are shuffled, to be looked up exactly. All others stay in the task that read them.
+    """
+    marks = unwanted.selectExpr(*map(quoted, keys), "true AS _unwanted")
+    doubtful = lookup_join(probable_matches(rows, unwanted, keys), marks, keys, spread_by)
+    cleared = doubtful.where("_unwanted IS NULL").drop("_unwanted")
+    return _filter_join(rows, unwanted, keys, "left_anti").unionByName(cleared)
+
+
+def _filter_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` to a Bloom filter of the keys of ``other``."""
     _require_same_types(rows, other, keys)
     key = f"xxhash64({', '.join(map(quoted, keys))})"
     word = f"pmod(shiftright({key}, 18), {_FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12))
     marks = other.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
     words = aggregate(marks, ["_word"], {"_bits": "bit_or(_bits)"})
-    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), how)
 
 
 def asof_join(

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loanloom.operators.frames import aggregate, empty_table, small_table, union_all
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import without_keys
 from loanloom.plans import publish
 from loanloom.plans.backfill import assemble, refine, row_counts, stored_rules
 from loanloom.schemas import ATTRIBUTES, CUSTOMER_MONTH, FEEDS, SLICE, Feed
@@ -132,10 +132,7 @@ def _stage(store: Store, cutoff: date) -> list:
     def set_aside(key: TableKey) -> None:
         table, months = tables[key], _months(plan, key)
         spread_by = [name for name in table.schema if name not in CUSTOMER_MONTH]
-        marked = lookup_join(
-            table.read(months), expired.selectExpr("customer_id", "true AS _expired"), ["customer_id"], spread_by
-        )
-        _stage_of(store, key).replace(marked.where("_expired IS NULL").drop("_expired"), months)
+        _stage_of(store, key).replace(without_keys(table.read(months), expired, ["customer_id"], spread_by), months)
 
     concurrently(store.spark, set_aside, [key for key in _originals(store) if _months(plan, key)])
     return plan
@@ -152,7 +149,7 @@ def _apply(store: Store, run: int, plan: list) -> None:
     def restore(key: TableKey) -> None:
         months = due(key)
         if months:
-            tables[key].replace(_stage_of(store, key).read(months).hint("rebalance", "snapshot_date"), months, run)
+            tables[key].replace(_stage_of(store, key).read(months), months, run)
 
     def clean_again(feed: Feed) -> None:
         refine(store, feed, due(("silver", feed.name), ("bronze", feed.name)), rules, run)

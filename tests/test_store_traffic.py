@@ -6,7 +6,8 @@ import csv
 from itertools import product
 
 from loanloom.layers import gold
-from loanloom.operators.joins import probable_matches
+from loanloom.operators import joins
+from loanloom.operators.joins import probable_matches, without_keys
 from loanloom.plans import retention
 from loanloom.plans.audit import audit_store
 from loanloom.plans.backfill import assemble
@@ -70,3 +71,14 @@ def test_a_purge_sets_down_no_ids_but_the_expired_ones(summer_store, monkeypatch
     assert report == {
         (*key, day): sum((customer, day) in held[key] for customer in expired) for key in held for day in SUMMER
     }
+
+
+def test_removing_keys_shuffles_little_more_than_their_rows(spark, monkeypatch):
+    shuffled, join = [], joins.lookup_join
+    monkeypatch.setattr(joins, "lookup_join", lambda rows, *rest: (shuffled.append(rows.count()), join(rows, *rest))[1])
+    # So small a filter lets some rows through that have to stay.
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 16)
+    rows = spark.range(4000).selectExpr("nullif(id % 2000, 7) AS key", "id")
+    kept = without_keys(rows, spark.range(0, 2000, 10).toDF("key"), ["key"], ["id"])
+    assert sorted(values_of(kept, "id")) == [number for number in range(4000) if number % 10]
+    assert 400 < shuffled[0] < 1200
