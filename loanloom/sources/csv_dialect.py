@@ -17,6 +17,8 @@ CSV_OPTIONS = {
 # Only values with a comma, a quote or a line break are quoted; quoting all would add a third to the bytes.
 BRONZE_CSV_OPTIONS = {
     **CSV_OPTIONS,
+    # The default is NUL, which the reader then drops from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "maxRecordsPerFile": "1000000",
