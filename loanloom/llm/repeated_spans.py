@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import ranges, slices
 from loanloom.llm.corpus import texts
-from loanloom.operators.joins import lookup_join, probable_matches
+from loanloom.operators.joins import certain_misses, lookup_join, probable_matches
 from loanloom.workspace import checkpoint, releasing_checkpoints
 
 # A sentence ends at a full stop before white space, at an ideographic one, or with its line. It keeps the white space.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
 _WORD = re.compile(r"\S+")
 _HASH = ["high", "low"]
-_HASHED = "doc_id long, high long, low long, first int, again boolean"
+_HASHED = "doc_id long, high long, low long, first int"
+_SPANS = f"{_HASHED}, leads boolean, again boolean"
+_RUNS = f"{_SPANS}, end int, anchor long"
 
 
 def split_sentences(text: str) -> list[str]:
@@ -37,27 +39,42 @@ def _span_hashes(text: str, width: int) -> list[bytes]:
     return [xxhash.xxh3_128_digest(b"\n".join(run)) for run in zip(*(sentences[at:] for at in range(width)))]
 
 
+def _halves(hashes: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
+
+
+def _leaders(doc_ids: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each row, the first row with the same hash in the document with the smallest id."""
+    order = np.lexsort((doc_ids, low, high))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = np.diff(np.stack([high, low])[:, order]).any(axis=0)
+    leaders = np.empty_like(order)
+    leaders[order] = order[is_new][np.cumsum(is_new) - 1]
+    return leaders
+
+
 def _hash_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each span's hash, its ``first`` sentence, and whether its own text has had it before."""
+    """Each span's hash, its ``first`` sentence, and whether it ``leads`` its equals in the batch or comes ``again``."""
     for batch in slices(batches, 2**22):
         per_text = [_span_hashes(text, width) for text in batch["text"].to_pylist()]
         counts = np.array([len(hashes) for hashes in per_text])
-        owners = np.repeat(np.arange(len(batch)), counts)
-        high, low = np.frombuffer(b"".join(chain.from_iterable(per_text)), "<i8").reshape(-1, 2).T
-        # The sort is stable, so a span that follows its equal from the same text is a later occurrence.
-        order = np.lexsort((low, high))
-        again = np.zeros(len(owners), bool)
-        again[order[1:]] = ~np.diff(np.stack([high, low, owners])[:, order]).any(axis=0)
-        columns = [batch["doc_id"].take(owners), high, low, ranges(0 * counts, counts).astype(np.int32), again]
-        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "again"])
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+        high, low = _halves(chain.from_iterable(per_text))
+        leads = _leaders(doc_ids, high, low) == np.arange(len(doc_ids))
+        columns = [doc_ids, high, low, ranges(0 * counts, counts).astype(np.int32), leads, ~leads]
+        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "leads", "again"])
+
 
+def _tokens(text: str) -> list[bytes]:
+    return list(map(str.encode, text.split()))
 
-def _anchors(text: str, words: int) -> np.ndarray:
+
+def _anchors(tokens: list[bytes], words: int) -> np.ndarray:
     """A row of ``anchor``, ``first`` and ``end`` for each run of neighbouring passages that have the same anchor.
 
     A passage's anchor is the least hash among its stretches of half its length, so equal passages have equal anchors.
     """
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, ["", *text.split()])), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *tokens]), np.uint64)
     if len(hashes) <= words:
         return np.empty((0, 3), np.int64)
     sums, half = np.cumsum(hashes), (words + 1) // 2
@@ -66,13 +83,25 @@ def _anchors(text: str, words: int) -> np.ndarray:
     return np.column_stack([least[cuts[:-1]], cuts[:-1], cuts[1:]])
 
 
-def _anchor_batches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_batches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run with the hash of all its words. It comes ``again`` if an earlier document of the batch has it."""
     for batch in slices(batches, 2**22):
-        per_text = [_anchors(text, words) for text in batch["text"].to_pylist()]
-        owners = np.repeat(np.arange(len(batch)), [len(runs) for runs in per_text])
+        per_text, hashes = [], []
+        for tokens in map(_tokens, batch["text"].to_pylist()):
+            per_text.append(_anchors(tokens, words))
+            stretches = (tokens[first : end - 1 + words] for _, first, end in per_text[-1].tolist())
+            hashes += map(xxhash.xxh3_128_digest, map(b" ".join, stretches))
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(runs) for runs in per_text])
+        high, low = _halves(hashes)
         anchor, first, end = np.concatenate(per_text).T
-        columns = [batch["doc_id"].take(owners), anchor, first.astype(np.int32), end.astype(np.int32)]
-        yield pa.record_batch(columns, names=["doc_id", "anchor", "first", "end"])
+        leaders = _leaders(doc_ids, high, low)
+        leads, again = leaders == np.arange(len(doc_ids)), doc_ids != doc_ids[leaders]
+        columns = [doc_ids, high, low, first.astype(np.int32), leads, again, end.astype(np.int32), anchor]
+        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "leads", "again", "end", "anchor"])
+
+
+def _starts(runs: list[dict]) -> list[int]:
+    return [first for run in runs for first in range(run["first"], run["end"])]
 
 
 def _passage_batches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,24 +109,21 @@ def _passage_batches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in slices(batches, 2**20):
         hashes, firsts, counts = [], [], []
         for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), strict=True):
-            tokens = [word.encode() for word in text.split()]
-            starts = [first for run in runs for first in range(run["first"], run["end"])]
+            tokens, starts = _tokens(text), _starts(runs)
             hashes += (xxhash.xxh3_128_digest(b" ".join(tokens[first : first + words])) for first in starts)
             firsts += starts
             counts.append(len(starts))
-        high, low = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
-        owners = batch["doc_id"].take(np.repeat(np.arange(len(batch)), counts))
-        columns = [owners, high, low, np.array(firsts, np.int32), np.zeros(len(firsts), bool)]
-        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first", "again"])
+        columns = [np.repeat(batch["doc_id"].to_numpy(), counts), *_halves(hashes), np.array(firsts, np.int32)]
+        yield pa.record_batch(columns, names=["doc_id", *_HASH, "first"])
 
 
 def _cut_out(width: int, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 2**22):
         kept, sentence_counts, char_counts = [], [], []
-        for text, repeats, passages in zip(*(batch[name].to_pylist() for name in ("text", "repeats", "passages"))):
+        for text, repeats, runs in zip(*(batch[name].to_pylist() for name in ("text", "repeats", "runs"))):
             covered = {first + step for first in repeats or () for step in range(width)}
-            if passages:
-                rest, count = _without_passages(text, covered, passages, words)
+            if runs:
+                rest, count = _without_passages(text, covered, _starts(runs), words)
             else:
                 rest, count = _without_sentences(split_sentences(text), covered) if covered else text, len(covered)
             kept.append(rest)
@@ -140,34 +166,48 @@ def _without_sentences(sentences: list[str], covered: set[int]) -> str:
     return "".join(kept)
 
 
-@releasing_checkpoints
-def _later_occurrences(hashed: DataFrame) -> DataFrame:
-    """Per document that has any, the places at which its ``repeats`` begin."""
-    spans = checkpoint(hashed)
-    owners = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("owner"), F.count("*").alias("occurrences"))
-    return (
-        lookup_join(spans, owners.where("occurrences > 1"), _HASH, ["doc_id", "first"], how="inner")
-        .where("again OR doc_id != owner")
-        .groupBy("doc_id")
-        .agg(F.collect_list("first").alias("repeats"))
-    )
+def _across_batches(hashed: DataFrame) -> DataFrame:
+    """The rows without their hashes. One that ``leads`` in its batch now comes ``again`` if an earlier document has it.
+
+    Only leaders meet by hash, so a hash that is everywhere brings one row per batch to its task. All other rows keep
+    the verdict of their batch.
+    """
+    owner = "min(doc_id) OVER (PARTITION BY high, low, IF(leads, NULL, doc_id))"
+    return hashed.withColumn("again", F.expr(f"again OR doc_id > {owner}")).drop(*_HASH, "leads")
+
+
+def _runs_per_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
 
 
-@releasing_checkpoints
 def _later_passages(docs: DataFrame, words: int) -> DataFrame:
-    """Per document that has any, the words at which ``passages`` begin that an earlier document has.
+    """Per document that has any, the ``runs`` of words at which passages begin that an earlier document has.
 
-    A hash for every word would be several times the corpus. Anchors are about a tenth as many, and only the passages
-    whose anchor is in two documents are hashed. That misses no repeat.
+    A hash for every word would be several times the corpus, and runs are about a tenth as many. A run that an earlier
+    document has word for word is settled at once, and its original stands for it from then on. Of the others, only
+    those whose anchor is in two documents are hashed passage by passage. That misses no repeat.
     """
-    runs = checkpoint(docs.mapInArrow(partial(_anchor_batches, words), "doc_id long, anchor long, first int, end int"))
-    spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    runs = checkpoint(_across_batches(docs.mapInArrow(partial(_run_batches, words), _RUNS)))
+    copies, originals = runs.where("again"), runs.where("NOT again")
+    spread = originals.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = checkpoint(spread.where("is_shared").select("anchor"))
-    suspect = lookup_join(probable_matches(runs, shared, ["anchor"]), shared, ["anchor"], ["doc_id", "first"], "inner")
-    suspects = checkpoint(suspect.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("runs")))
+    likely = probable_matches(originals, shared, ["anchor"])
+    suspects = checkpoint(_runs_per_document(lookup_join(likely, shared, ["anchor"], ["doc_id", "first"], "inner")))
     reread = probable_matches(docs, suspects, ["doc_id"]).join(suspects.hint("merge"), "doc_id")
-    later = _later_occurrences(reread.mapInArrow(partial(_passage_batches, words), _HASHED))
-    return later.withColumnRenamed("repeats", "passages")
+
+    passages = checkpoint(reread.mapInArrow(partial(_passage_batches, words), _HASHED))
+    owners = passages.groupBy(*_HASH).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owned = lookup_join(passages, owners.where("owner < last").drop("last"), _HASH, ["doc_id", "first"], "inner")
+    later = owned.where("doc_id != owner").selectExpr("doc_id", "first", "first + 1 AS end")
+    return _runs_per_document(copies.select(*later.columns).union(later))
+
+
+@releasing_checkpoints
+def _cuts(docs: DataFrame, sentences: int, words: int) -> DataFrame:
+    """Per document that loses anything: the sentences at which its ``repeats`` begin, and its ``runs`` of passages."""
+    spans = _across_batches(docs.mapInArrow(partial(_hash_batches, sentences), _SPANS))
+    repeats = checkpoint(spans.where("again").groupBy("doc_id").agg(F.collect_list("first").alias("repeats")))
+    return repeats.join(_later_passages(docs, words), "doc_id", "full")
 
 
 def remove_repeated_spans(docs: DataFrame, sentences: int = 3, words: int = 50) -> DataFrame:
@@ -185,8 +225,9 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 3, words: int = 50)
     text is split in one task, in a few times its size. Null and repeated ids are treated as in ``distinct_documents``.
     """
     docs = texts(docs)
-    repeats = _later_occurrences(docs.mapInArrow(partial(_hash_batches, sentences), _HASHED))
-    passages = _later_passages(docs, words)
-    marked = docs.join(repeats.hint("merge"), "doc_id", "left").join(passages.hint("merge"), "doc_id", "left")
+    cuts = _cuts(docs, sentences, words)
+    # Texts that lose nothing stay in the task that read them.
+    whole = certain_misses(docs, cuts, ["doc_id"]).selectExpr("*", "0L AS n_removed_sentences", "0L AS n_removed_chars")
+    marked = probable_matches(docs, cuts, ["doc_id"]).join(cuts.hint("merge"), "doc_id", "left")
     schema = "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    return marked.mapInArrow(partial(_cut_out, sentences, words), schema)
+    return marked.mapInArrow(partial(_cut_out, sentences, words), schema).unionByName(whole)

@@ -70,6 +70,11 @@ def probable_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     return _filter_join(rows, other, keys, "left_semi")
 
 
+def certain_misses(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that are no ``probable_matches``, again without moving any. ``other`` has none of them."""
+    return _filter_join(rows, other, keys, "left_anti")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not among the distinct ``unwanted`` ones. Rows with a null key stay.
 
@@ -78,7 +83,7 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], spre
     marks = unwanted.selectExpr(*map(quoted, keys), "true AS _unwanted")
     doubtful = lookup_join(probable_matches(rows, unwanted, keys), marks, keys, spread_by)
     cleared = doubtful.where("_unwanted IS NULL").drop("_unwanted")
-    return _filter_join(rows, unwanted, keys, "left_anti").unionByName(cleared)
+    return certain_misses(rows, unwanted, keys).unionByName(cleared)
 
 
 def _filter_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,8 +8,10 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
+from loanloom.llm import repeated_spans
 from loanloom.llm.queries import repeated_passages
 from loanloom.llm.repeated_spans import remove_repeated_spans, split_sentences
+from loanloom.operators import joins
 from tests.llm.support import by_id, documents, prose
 
 
@@ -108,3 +110,32 @@ def test_passages_against_one_pass_over_all_windows(spark):
         wanted[doc_id] = left, sum(bool(sentence & gone) for sentence in sentences)
     found = by_id(remove_repeated_spans(documents(spark, texts).repartition(5), sentences=40, words=length))
     assert outcome_of(found) == wanted
+
+
+def test_copies_are_not_stored_word_by_word(spark, monkeypatch):
+    stored, checkpoint = [], repeated_spans.checkpoint
+
+    def counting(rows):
+        rows = checkpoint(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(repeated_spans, "checkpoint", counting)
+    passage = "".join(f"word{n} " for n in range(2000))
+    texts = [f"start{n} {passage}end{n}" for n in range(20)]
+    found = by_id(remove_repeated_spans(documents(spark, texts).repartition(5)))
+    assert [found[n].text for n in range(20)] == [texts[0], *(text.replace(passage, "") for text in texts[1:])]
+    assert sum(stored) < 20 * 2000 / 4
+
+
+def test_repeats_inside_copies_are_found_however_the_texts_are_batched(spark, monkeypatch):
+    # So small a filter lets texts through that lose nothing.
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    chorus = "".join(f"la{n} " for n in range(70))
+    texts = [f"{chorus}break{n % 3} {chorus}end{n}" for n in range(40)] + [f"Own text {n}." for n in range(40)]
+    wanted = [texts[0], *(text.replace(chorus, "") for text in texts[1:3])]
+    wanted += [*(f"end{n}" for n in range(3, 40)), *texts[40:]]
+    docs = documents(spark, texts)
+    for dealt in (docs.repartition(7), docs.coalesce(1).sortWithinPartitions(docs.doc_id.desc())):
+        found = by_id(remove_repeated_spans(dealt))
+        assert [found[n].text for n in range(80)] == wanted
