@@ -60,7 +60,8 @@ def audit_store(store: Store) -> Audit:
     sides[_GOLD] = store.gold.read_as_found(), feature_store_from_stored(silver)
 
     def compare(key: TableKey) -> dict[date, Difference]:
-        return compare_rows(*sides[key], list(tables[key].schema))
+        # Gold has few rows and is dear to derive, so a first pass over it would cost more than it saves.
+        return (match_rows if key == _GOLD else compare_rows)(*sides[key], list(tables[key].schema))
 
     compared = dict(zip(sides, concurrently(store.spark, compare, sides)))
     differing = {
@@ -86,25 +87,43 @@ def compare_rows(stored: DataFrame, expected: DataFrame, columns: Sequence[str])
     A first pass sums the rows' 64-bit hashes, which shuffles no row and settles every sound month. Only the other
     months are then matched row by row.
     """
-    both = union_all(rows.selectExpr(*columns, f"{side} AS _side") for side, rows in ((1, stored), (-1, expected)))
-    # The hash skips nulls, so it is told where they are.
-    digest = f"xxhash64({', '.join(columns)}, {', '.join(f'isnull({name})' for name in columns)})"
     totals = {
         "stored": "count_if(_side = 1)",
         "expected": "count_if(_side = -1)",
-        "differs": f"sum(_side * CAST({digest} AS decimal(20, 0))) != 0",
+        "differs": "sum(_side * CAST(_high AS decimal(20, 0))) != 0",
     }
-    monthly = aggregate(both, ["snapshot_date"], totals).collect()
+    monthly = aggregate(_hashed_sides(stored, expected, columns), ["snapshot_date"], totals).collect()
     found = {month.snapshot_date: Difference(month.stored, month.expected) for month in monthly}
     suspect = [month.snapshot_date for month in monthly if month.differs]
     if suspect:
-        balances = aggregate(both.where(in_snapshots(suspect)), columns, {"_excess": "sum(_side)"})
-        unmatched = {"missing": "sum(greatest(-_excess, 0))", "surplus": "sum(greatest(_excess, 0))"}
-        for day, missing, surplus in aggregate(balances, ["snapshot_date"], unmatched).collect():
-            found[day] = found[day]._replace(missing_rows=missing, surplus_rows=surplus)
+        found |= match_rows(stored.where(in_snapshots(suspect)), expected.where(in_snapshots(suspect)), columns)
     return found
 
 
+def match_rows(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> dict[date, Difference]:
+    """The result of ``compare_rows`` in one pass, which matches the rows of all months copy by copy.
+
+    A row travels as its 128-bit hash, so neither the shuffle nor a task's memory grows with the width of the table.
+    """
+    copies = {"_stored": "count_if(_side = 1)", "_expected": "count_if(_side = -1)"}
+    balances = aggregate(_hashed_sides(stored, expected, columns), ["snapshot_date", "_high", "_low"], copies)
+    totals = {
+        "stored_rows": "sum(_stored)",
+        "expected_rows": "sum(_expected)",
+        "missing_rows": "sum(greatest(_expected - _stored, 0))",
+        "surplus_rows": "sum(greatest(_stored - _expected, 0))",
+    }
+    return {day: Difference(*counts) for day, *counts in aggregate(balances, ["snapshot_date"], totals).collect()}
+
+
+def _hashed_sides(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's snapshot, two differently seeded hashes of its values, and its ``_side``: 1 if stored, or else -1."""
+    both = union_all(rows.selectExpr(*columns, f"{side} AS _side") for side, rows in ((1, stored), (-1, expected)))
+    # The hash skips nulls, so it is told where they are.
+    values = ", ".join([*columns, *(f"isnull({name})" for name in columns)])
+    return both.selectExpr("snapshot_date", f"xxhash64({values}) AS _high", f"xxhash64(1, {values}) AS _low", "_side")
+
+
 def _expected_silver(store: Store, feed: Feed, snapshots: Snapshots) -> DataFrame:
     """Bronze cleaned as each silver slice says that it was, and by the store's rules where there is none."""
     usual, slices = CleaningRules(**stored_rules(store).of(feed)), store.silver[feed].slices()

@@ -7,9 +7,10 @@ from itertools import product
 
 from loanloom.layers import gold
 from loanloom.operators import joins
+from loanloom.operators.frames import aggregate
 from loanloom.operators.joins import probable_matches, without_keys
-from loanloom.plans import retention
-from loanloom.plans.audit import audit_store
+from loanloom.plans import audit, retention
+from loanloom.plans.audit import Difference, audit_store, compare_rows, match_rows
 from loanloom.plans.backfill import assemble
 from loanloom.schemas import ATTRIBUTES, CLICKSTREAM, CUSTOMER_MONTH, LOANS
 from loanloom.sources.snapshot_table import SnapshotTable
@@ -82,3 +83,47 @@ def test_removing_keys_shuffles_little_more_than_their_rows(spark, monkeypatch):
     kept = without_keys(rows, spark.range(0, 2000, 10).toDF("key"), ["key"], ["id"])
     assert sorted(values_of(kept, "id")) == [number for number in range(4000) if number % 10]
     assert 400 < shuffled[0] < 1200
+
+
+def test_comparing_rows_shuffles_none_of_their_values(spark, monkeypatch):
+    def wide(first, end):
+        texts = (f"sha2(concat(id, ' {number}'), 256) AS text_{number}" for number in range(8))
+        return spark.range(first, end).selectExpr(f"DATE '{JUNE}' AS snapshot_date", *texts)
+
+    def noting_columns(*given):
+        groups = aggregate(*given)
+        shuffled.update(kind for _, kind in groups.dtypes)
+        return groups
+
+    shuffled, stored, expected = set(), wide(0, 1000), wide(30, 1010)
+    monkeypatch.setattr(audit, "aggregate", noting_columns)
+    assert compare_rows(stored, expected, stored.columns) == {JUNE: Difference(1000, 980, 10, 30)}
+    assert shuffled == {"date", "bigint", "boolean"}
+
+
+def test_rows_match_by_their_values_and_their_places(spark):
+    schema = {"snapshot_date": "date", "a": "string", "b": "string", "c": "float"}
+    stored = [(MAY, "x", None, 1.0), (MAY, "xy", "z", 1.0), (MAY, "", "", 1.0), *[(JUNE, "x", "y", 0.0)] * 3]
+    expected = [(MAY, None, "x", 1.0), (MAY, "x", "yz", 1.0), (MAY, "", None, 1.0), (JUNE, "x", "y", -0.0)]
+    unknown = [(JULY, None, None, float("nan"))]
+    sides = (frame(spark, [dict(zip(schema, row)) for row in rows + unknown], schema) for rows in (stored, expected))
+    assert match_rows(*sides, list(schema)) == {
+        MAY: Difference(3, 3, 3, 3),
+        JUNE: Difference(3, 1, 0, 2),
+        JULY: Difference(1, 1, 0, 0),
+    }
+
+
+def test_an_audit_derives_stale_gold_only_once(spark, summer_store, monkeypatch):
+    derived, join = spark.sparkContext.accumulator(0), gold.feature_store
+
+    def counting(batches):
+        for batch in batches:
+            derived.add(batch.num_rows)
+            yield batch
+
+    rows = summer_store.gold.row_count()
+    summer_store.gold.replace(summer_store.gold.read().limit(0), [JUNE])
+    monkeypatch.setattr(gold, "feature_store", lambda silver: (wide := join(silver)).mapInArrow(counting, wide.schema))
+    assert audit_store(summer_store).findings == {("gold", "feature_store", JUNE): "rows differ"}
+    assert derived.value == rows
